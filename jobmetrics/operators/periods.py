@@ -1,0 +1,39 @@
+"""Cutting a backlog into consecutive periods that are worked off one after the other."""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+class Period(NamedTuple):
+    """A span of time: a filter for its rows, and a label that changes if these rows change."""
+
+    label: str
+    contains: Column
+
+
+def split_by_time(rows: DataFrame, time: str, identifier: str, count: int) -> list[Period]:
+    """Cut the range of a non-null timestamp into ``count`` equal periods, leaving out empty ones.
+
+    Only the two named columns are read, and one row per period is collected.
+    """
+    if count < 1:
+        raise ValueError(f"The number of periods must be at least 1, not {count}")
+    moments = rows.select(F.unix_micros(time).alias("moment"), identifier)
+    first, last = moments.select(F.min("moment"), F.max("moment")).first()
+    if first is None:
+        return []
+    length = (last - first) // count + 1
+    spans = moments.groupBy(F.expr(f"(moment - {first}) div {length}").alias("number")).agg(
+        F.min("moment").alias("start"),
+        F.max("moment").alias("end"),
+        F.sum(F.xxhash64(identifier).cast("decimal(38, 0)")).alias("checksum"),
+    )
+    return [
+        Period(
+            f"{span.start}_{span.end}_{int(span.checksum):x}",
+            F.col(time).between(*(F.timestamp_micros(F.lit(at)) for at in (span.start, span.end))),
+        )
+        for span in sorted(spans.collect())
+    ]
