@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from jobmetrics.plans.changes import archive, history, merging
 from jobmetrics.plans.curation import curated, labels, quality
 from jobmetrics.plans.education import requirements, returns
-from jobmetrics.plans.ingest import incremental, inspection, landing
+from jobmetrics.plans.ingest import incremental, inspection, landing, losses
 from jobmetrics.plans.kpis import report, single
 from jobmetrics.plans.models import category, salary, segments, similar_skills
 from jobmetrics.plans.pay import breakdowns, comparisons, distribution, trends
@@ -33,12 +33,16 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         inspection.infer_export_types,
         landing.land_csv_exports,
         incremental.incremental_csv_load,
+        losses.unreadable_export_values,
+        losses.export_reconciliation,
         curated.clean_postings,
         curated.enrich_postings,
         curated.sql_over_postings,
         quality.rejected_postings,
         quality.cleaning_audit,
         quality.posting_column_profile,
+        quality.date_format_audit,
+        quality.conflicting_listings,
         labels.keyword_rule_labels,
         distribution.category_salary_quartiles,
         distribution.salary_histogram,
@@ -72,6 +76,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         merging.merge_posting_updates,
         merging.refresh_category_totals,
         history.posting_version_history,
+        history.listings_as_of,
         history.salary_revisions,
         percentiles.approx_salary_percentiles,
         counts.approx_distinct_by_agency,

@@ -47,7 +47,7 @@ def row_digest(schema: StructType) -> Column:
     A 64-bit hash would merge different rows from a few billion rows on. With 256 bits the chance
     of any collision among a trillion rows is below 1e-50.
     """
-    # FE stands for null and FF ends a field. Neither byte occurs in UTF-8, so different rows never
-    # have the same encoding.
-    fields = [f"coalesce(binary({_text_sql(field)}), X'FE'), X'FF'" for field in schema]
-    return sha256(F.expr(f"concat({', '.join(fields)})"))
+    # FE stands for null and FF separates fields. Neither byte occurs in UTF-8, so different rows
+    # never have the same encoding.
+    fields = ", ".join(f"coalesce({_text_sql(field)}, string(X'FE'))" for field in schema)
+    return sha256(F.expr(f"concat_ws(string(X'FF'), {fields})"))

@@ -31,16 +31,16 @@ def as_word(text: Column, keyword: str) -> Column:
 
 
 def classify(
-    text: Column,
+    lowered: Column,
     ladder: Sequence[Rung],
     occurs: Callable[[Column, str], Column] = anywhere,
 ) -> Column:
-    """A struct with ``label`` and ``rank`` of the first rung whose keyword occurs, in any case.
+    """A struct with ``label`` and ``rank`` of the first rung whose keyword is in the text.
 
     The order of the ladder decides, not the place in the text. Null text and text without any
-    keyword get the fallback label and rank.
+    keyword get the fallback label and rank. The text must be in lower case. Convert it in an
+    earlier projection, as Spark would repeat the conversion for every keyword.
     """
-    lowered = F.lower(text)
     hits = [F.when(occurs(lowered, rung.keyword.lower()), at) for at, rung in enumerate(ladder)]
     first = F.coalesce(*hits, F.lit(len(ladder)))
     labels = F.lit([*(rung.label for rung in ladder), FALLBACK_LABEL])

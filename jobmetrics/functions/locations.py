@@ -24,5 +24,7 @@ def area(location: Column) -> Column:
     """The borough of an address, else ``city``, ``unmatched`` or, without address, ``unknown``."""
     result = F.when(location.isNull(), "unknown")
     for borough in BOROUGHS:
-        result = result.when(names_place(location, [borough]), borough)
+        # The substring test is much cheaper than the pattern and rules out most boroughs.
+        is_named = F.lower(location).contains(borough) & names_place(location, [borough])
+        result = result.when(is_named, borough)
     return result.when(names_place(location, CITY_NAMES), "city").otherwise("unmatched")

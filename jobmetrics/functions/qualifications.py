@@ -18,7 +18,9 @@ EDUCATION_LADDER = (
 )
 
 _NUMBER_WORDS = ["one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten"]
-_NUMBER_OF_YEARS = rf"(?<![a-z0-9])(\d\d?|{'|'.join(_NUMBER_WORDS)}) year"
+
+# Finding " year" and looking back is several times faster than trying every number everywhere.
+_NUMBER_OF_YEARS = rf" year(?<=(?<![a-z0-9])(\d\d?|{'|'.join(_NUMBER_WORDS)}) year)"
 
 
 def required_years(text: Column) -> Column:

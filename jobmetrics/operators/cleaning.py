@@ -53,14 +53,15 @@ def clean(raw: DataFrame) -> DataFrame:
 
 def enrich(postings: DataFrame, ladder: Sequence[Rung] = EDUCATION_LADDER) -> DataFrame:
     """Add ``avg_salary``, the middle of the pay range, and ``education_level`` and ``edu_rank``."""
-    education = classify(F.col("minimum_qual_requirements"), ladder)
-    return postings.withColumns(
+    lowered = postings.withColumn("lowered_requirements", F.lower("minimum_qual_requirements"))
+    education = classify(F.col("lowered_requirements"), ladder)
+    return lowered.withColumns(
         {
             "avg_salary": range_midpoint(),
             "education_level": education["label"],
             "edu_rank": education["rank"],
         }
-    )
+    ).drop("lowered_requirements")
 
 
 def with_repeats(raw: DataFrame, identity: StructType | None = None) -> DataFrame:
@@ -71,11 +72,16 @@ def with_repeats(raw: DataFrame, identity: StructType | None = None) -> DataFram
     return enrich(keep_valid(raw.withColumn(POSTING_KEY, row_digest(identity or raw.schema))))
 
 
-def curate(raw: DataFrame, *columns: str | Column) -> DataFrame:
-    """The given columns or expressions of ``enrich(clean(raw))``, and ``posting_key``.
+def without_repeats(keyed: DataFrame, *columns: str | Column) -> DataFrame:
+    """One row per ``posting_key`` of :func:`with_repeats`, with the given columns or expressions.
 
-    Comparing whole rows shuffles every description. Here only the digest and the wanted columns
-    are shuffled, and copies are merged in each task first. A later filter on these columns is
-    pushed down to the scan.
+    Comparing whole rows shuffles every description. Here only the key and the wanted columns are
+    shuffled, and copies are merged in each task first. A later filter on these columns is pushed
+    down to the scan.
     """
-    return with_repeats(raw).select(POSTING_KEY, *columns).distinct()
+    return keyed.select(POSTING_KEY, *columns).distinct()
+
+
+def curate(raw: DataFrame, *columns: str | Column) -> DataFrame:
+    """``posting_key`` and the given columns or expressions of ``enrich(clean(raw))``."""
+    return without_repeats(with_repeats(raw), *columns)

@@ -85,3 +85,13 @@ def join_lookup(
 ) -> DataFrame:
     """:func:`join_stored` for a lookup table that has yet to be computed."""
     return join_stored(rows, materialize(lookup), keys, how)
+
+
+def narrowed_to(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that have one of a few stored keys; all rows if the keys are many.
+
+    Joining a small batch to the result costs a scan of the large table instead of its shuffle.
+    """
+    if not fits_broadcast(keys):
+        return history
+    return join_null_safe(history, F.broadcast(keys), keys.columns, "left_semi")

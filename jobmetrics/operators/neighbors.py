@@ -1,4 +1,9 @@
-"""Exact nearest neighbors of many vectors among a bounded set of candidates."""
+"""Exact nearest neighbors of many sparse vectors among a bounded set of candidates.
+
+A vector is held in two array columns, ``indices`` and ``weights``.
+"""
+
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -8,30 +13,38 @@ from pyspark.sql import functions as F
 _ROWS_PER_PRODUCT = 512
 
 
-def nearest(vector: Column, candidates: DataFrame, count: int, max_candidates: int) -> Column:
-    """Names of the ``count`` candidates with the largest dot product, largest first.
+def nearest(candidates: DataFrame, size: int, count: int, limit: int, also: Column) -> Column:
+    """For a row's vector, ``name`` and dot product ``score`` of the ``count`` best candidates.
 
-    ``candidates`` has a name and a vector column and is broadcast as a matrix, so the vectors are
-    not shuffled. Raises ``ValueError`` if it has more than ``max_candidates`` rows.
+    The candidate named by ``also``, if any, is included whatever its score. ``candidates`` has a
+    ``name`` and a vector of ``size`` dimensions. It is broadcast as a matrix, so the rows are not
+    shuffled; raises ``ValueError`` if it has more than ``limit`` rows.
     """
-    rows = candidates.orderBy(candidates.columns[0]).take(max_candidates + 1)
-    if len(rows) > max_candidates:
-        raise ValueError(f"There are more than {max_candidates} candidates")
-    if not rows:
-        return F.array().cast("array<string>")
-    names, vectors = zip(*rows)
+
+    def as_matrix(indices: Sequence, weights: Sequence) -> np.ndarray:
+        matrix = np.zeros((len(indices), size))
+        for row, positions, values in zip(matrix, indices, weights):
+            row[positions] = values
+        return matrix
+
+    table = candidates.orderBy("name").limit(limit + 1).toArrow().to_pandas()
+    if len(table) > limit:
+        raise ValueError(f"There are more than {limit} candidates")
     shared = candidates.sparkSession.sparkContext.broadcast(
-        (np.array(names, dtype=object), np.array(vectors).T)
+        (table["name"].to_list(), as_matrix(table["indices"], table["weights"]).T)
     )
 
-    @F.pandas_udf("array<string>")
-    def best_names(batch: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<struct<name: string, score: double>>")
+    def best_candidates(indices: pd.Series, weights: pd.Series, wanted: pd.Series) -> pd.Series:
         names, matrix = shared.value
-        best = []
-        for start in range(0, len(batch), _ROWS_PER_PRODUCT):
-            block = np.stack(batch.iloc[start : start + _ROWS_PER_PRODUCT].to_list())
-            ranking = np.argsort(-(block @ matrix), axis=1, kind="stable")
-            best += names[ranking[:, :count]].tolist()
-        return pd.Series(best, dtype=object)
-
-    return best_names(vector)
+        place_of = {name: place for place, name in enumerate(names)}
+        found = []
+        for start in range(0, len(indices), _ROWS_PER_PRODUCT):
+            block = slice(start, start + _ROWS_PER_PRODUCT)
+            products = as_matrix(indices.iloc[block], weights.iloc[block]) @ matrix
+            for scores, name in zip(products, wanted.iloc[block]):
+                places = {*np.argsort(-scores, kind="stable")[:count], place_of.get(name)} - {None}
+                found.append([{"name": names[at], "score": scores[at]} for at in places])
+        return pd.Series(found, dtype=object)
+
+    return best_candidates("indices", "weights", also)

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from jobmetrics.operators.lookup import join_lookup
 from jobmetrics.operators.skew import hot_key_test
+from jobmetrics.settings import shuffle_partitions
 from jobmetrics.sources.workspace import materialize
 
 _BLOCK = "scan_block"
 
+# Blocks are dealt to tasks by hash, which only evens out if there are several for each.
+_BLOCKS_PER_TASK = 4
+
 
 class Scan(NamedTuple):
     """A window function together with the rules for computing it block by block."""
@@ -86,8 +90,9 @@ def _scan_in_window(
 def _scan_in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:
+    block_count = _BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)
     # Range borders come from a sample. Storing the blocks makes both passes see the same ones.
-    ranged = rows.repartitionByRange(*keys, *order)
+    ranged = rows.repartitionByRange(block_count, *keys, *order)
     blocks = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
     block_keys = [*keys, _BLOCK]
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmetrics.functions.salary import has_valid_range, range_midpoint
-from jobmetrics.operators.listings import CHANGE_ORDER, as_changes, is_withdrawal
+from jobmetrics.operators.listings import CHANGE_ORDER, as_changes, is_withdrawal, latest_changes
 from jobmetrics.operators.ordered import next_row, previous_row, scan_groups, sum_before
-from jobmetrics.schema import LISTING_KEY
+from jobmetrics.schema import LISTING_KEY, POSTING_COLUMNS
 from jobmetrics.sources.tables import read_table, write_table
 from jobmetrics.sources.workspace import output_folder
 
@@ -52,6 +52,18 @@ def posting_version_history(
     return write_table(history, f"{output_folder(spark, output_dir)}/version_history")
 
 
+def listings_as_of(spark: SparkSession, data_dir: str, instant: str | None = None) -> DataFrame:
+    """The listings of the feed as they stood at an instant, with all their raw values.
+
+    By default the instant lies 365 days before the feed's latest change.
+    """
+    changes = as_changes(read_table(spark, data_dir, "posting_updates"))
+    year_ago = changes.select(F.max("changed_at") - F.expr("INTERVAL 365 DAYS")).scalar()
+    until = F.lit(instant).cast("timestamp") if instant else year_ago
+    standing = latest_changes(changes.where(F.col("changed_at") <= until)).where(~is_withdrawal())
+    return standing.select("update_id", "changed_at", *POSTING_COLUMNS)
+
+
 def salary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raises and cuts of advertised pay from one update of a listing to the next.
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from jobmetrics.operators.listings import CHANGE_ORDER, as_changes, is_withdrawal, latest_changes
-from jobmetrics.operators.lookup import join_lookup, join_null_safe, join_stored
+from jobmetrics.operators.lookup import join_lookup, join_null_safe, join_stored, narrowed_to
 from jobmetrics.operators.periods import split_by_time
 from jobmetrics.schema import LISTING_KEY, POSTING_SCHEMA
 from jobmetrics.sources.batch_store import Batch, BatchStore
+from jobmetrics.sources.workspace import materialize
 
 _CHANGE_FIELDS = [
     StructField("update_id", LongType()),
@@ -48,9 +49,13 @@ class ListingTable:
 
     def apply(self, batch: Batch, changes: DataFrame) -> DataFrame:
         """Store and return the changes that take effect: per listing the last, if it is news."""
-        version = F.struct(*CHANGE_ORDER)
-        held = self._changes().groupBy(*LISTING_KEY).agg(F.max(version).alias("held"))
         offered = latest_changes(changes.select(self._change_schema.names))
+        if not self._store.part_count("changes"):
+            return batch.append("changes", offered)
+        offered = materialize(offered)
+        version = F.struct(*CHANGE_ORDER)
+        earlier = narrowed_to(self._changes(), offered.select(*LISTING_KEY))
+        held = earlier.groupBy(*LISTING_KEY).agg(F.max(version).alias("held"))
         compared = join_null_safe(offered, held, LISTING_KEY, "left")
         is_news = F.col("held").isNull() | (version > F.col("held"))
         return batch.append("changes", compared.where(is_news).drop("held"))

@@ -4,8 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmetrics.operators.cleaning import clean, enrich
-from jobmetrics.sources.postings import read_postings
+from jobmetrics.operators.cleaning import POSTING_KEY, clean, enrich
+from jobmetrics.sources.postings import read_postings, read_valid
 from jobmetrics.sources.tables import write_table
 from jobmetrics.sources.workspace import output_folder
 
@@ -52,5 +52,7 @@ def sql_over_postings(
     The view stays in the session for further statements. ``parameters`` gives the values of
     ``:name`` markers. The default statement shows annual pay by year and education level.
     """
-    enrich(clean(read_postings(spark, data_dir))).createOrReplaceTempView(view)
+    # Going by the key lets Spark leave the columns that a statement ignores out of the shuffle.
+    curated = read_valid(spark, data_dir).dropDuplicates([POSTING_KEY]).drop(POSTING_KEY)
+    curated.createOrReplaceTempView(view)
     return spark.sql(statement, args=dict(parameters or {}))

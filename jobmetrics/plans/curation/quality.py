@@ -7,7 +7,8 @@ from jobmetrics.functions.dates import parse_date
 from jobmetrics.functions.digest import row_digest
 from jobmetrics.operators.cleaning import rejection_reason
 from jobmetrics.operators.profiling import profile_columns
-from jobmetrics.sources.postings import read_postings
+from jobmetrics.schema import LISTING_KEY
+from jobmetrics.sources.postings import read_curated, read_postings
 from jobmetrics.sources.tables import write_table
 from jobmetrics.sources.workspace import output_folder
 
@@ -69,3 +70,42 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def posting_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, exact distinct values and longest text of every column of the raw postings."""
     return profile_columns(read_postings(spark, data_dir))
+
+
+def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways in which the raw postings spell their two dates, and how many cleaning cannot read.
+
+    A ``shape`` is the text with 9 for every digit and A for every letter, as in ``99/99/9999``.
+    """
+    dates = read_postings(spark, data_dir).unpivot(
+        [], ["posting_date", "post_until"], "column_name", "text"
+    )
+    text, count = F.col("text"), F.col("count")
+    spellings = dates.where(text.isNotNull()).groupBy("column_name", "text").count()
+    shape = F.regexp_replace(F.regexp_replace(text, r"\d", "9"), r"\p{L}", "A")
+    return spellings.groupBy("column_name", shape.alias("shape")).agg(
+        F.sum(count).alias("value_count"),
+        F.sum(F.when(parse_date(text).isNull(), count).otherwise(0)).alias("unreadable_count"),
+        F.min(text).alias("example"),
+    )
+
+
+def conflicting_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that cleaning leaves in more than once, and that every KPI thus counts too often.
+
+    Their rows differ somewhere, if only in the spelling of a date. The lowest and highest salary
+    and the first and last posting date show whether the difference matters.
+    """
+    return (
+        read_curated(spark, data_dir, *LISTING_KEY, "posting_date", "avg_salary")
+        .where(F.col("job_id").isNotNull())
+        .groupBy(*LISTING_KEY)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("avg_salary").alias("min_salary"),
+            F.max("avg_salary").alias("max_salary"),
+            F.min("posting_date").alias("first_posted"),
+            F.max("posting_date").alias("last_posted"),
+        )
+        .where(F.col("row_count") > 1)
+    )

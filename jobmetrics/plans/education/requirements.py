@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from jobmetrics.functions.keywords import FALLBACK_LABEL, as_word, classify
 from jobmetrics.functions.qualifications import EDUCATION_LADDER
-from jobmetrics.sources.postings import read_curated
+from jobmetrics.operators.cleaning import without_repeats
+from jobmetrics.sources.postings import read_curated, read_valid
 
 _LEVELS = (*(rung.label for rung in EDUCATION_LADDER), FALLBACK_LABEL)
 
@@ -38,10 +39,11 @@ def education_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ``lowest_level`` is the lowest degree named as a word, which is usually the real minimum.
     """
     text = F.col("minimum_qual_requirements")
+    lowered = read_valid(spark, data_dir).withColumn("minimum_qual_requirements", F.lower(text))
     whole_word = classify(text, EDUCATION_LADDER, as_word)["label"].alias("whole_word_level")
     lowest = classify(text, EDUCATION_LADDER[::-1], as_word)["label"].alias("lowest_level")
     return (
-        read_curated(spark, data_dir, "education_level", whole_word, lowest)
+        without_repeats(lowered, "education_level", whole_word, lowest)
         .groupBy("education_level", "whole_word_level", "lowest_level")
         .agg(F.count("*").alias("job_count"))
     )

@@ -1,10 +1,9 @@
 """Keeping a curated table current while CSV exports arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobmetrics.operators.cleaning import POSTING_KEY, with_repeats
-from jobmetrics.operators.lookup import fits_broadcast, join_stored
+from jobmetrics.operators.lookup import join_stored, narrowed_to
 from jobmetrics.operators.periods import split_by_time
 from jobmetrics.operators.summaries import first_per_group
 from jobmetrics.schema import POSTING_SCHEMA
@@ -43,29 +42,26 @@ class ExportLoader:
 
     def load(self, deliveries: DataFrame, batches: int = 1) -> None:
         """Load the deliveries not seen before, oldest first, in up to ``batches`` batches."""
-        if not self._store.labels():
-            with self._store.batch("start") as batch:
-                batch.append("curated_postings", _first_arrivals(deliveries.limit(0)))
         unseen = materialize(deliveries.select(*_ARRIVAL).join(self.files(), "file_id", "anti"))
+        new_files = join_stored(deliveries, unseen.select("file_id"), ["file_id"], "left_semi")
         for period in split_by_time(unseen, "delivered_at", "file_id", batches):
             # The time filter reaches the scan, which then skips the content of older files.
-            arrived = deliveries.where(period.contains)
-            new_files = join_stored(arrived, unseen.select("file_id"), ["file_id"], "left_semi")
-            self._load_batch(period.label, new_files)
+            self._load_batch(period.label, new_files.where(period.contains))
+        if not self._store.labels():
+            self._load_batch("empty", new_files)
 
     def _load_batch(self, label: str, deliveries: DataFrame) -> None:
         seen = with_header(deliveries).select("file_id", "file_name", "delivered_at", "status")
-        new_postings = self._not_yet_stored(materialize(_first_arrivals(deliveries)))
         with self._store.batch(label) as batch:
-            batch.append("curated_postings", new_postings)
+            batch.append("curated_postings", self._not_yet_stored(_first_arrivals(deliveries)))
             batch.append("files", seen)
 
     def _not_yet_stored(self, postings: DataFrame) -> DataFrame:
-        stored, offered = self.postings().select(POSTING_KEY), postings.select(POSTING_KEY)
-        if fits_broadcast(offered):
-            # A small batch then costs one scan of the stored keys instead of their shuffle.
-            stored = stored.join(F.broadcast(offered), POSTING_KEY, "left_semi")
-        return postings.join(stored, POSTING_KEY, "left_anti")
+        if not self._store.labels():
+            return postings
+        offered = materialize(postings)
+        stored = narrowed_to(self.postings().select(POSTING_KEY), offered.select(POSTING_KEY))
+        return offered.join(stored, POSTING_KEY, "left_anti")
 
 
 def incremental_csv_load(

@@ -1,9 +1,11 @@
 """The KPI report: clean and enrich once, then store all six KPIs and the chart series."""
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +57,20 @@ def write_report(raw: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Store each KPI of raw postings and the chart series as a table, and return them by name.
 
     Only the columns that the KPIs read are cached, and the cache is released even if a write fails.
+    The KPIs run side by side, as each ends in stages that are too small to keep a cluster busy.
     """
+
+    def store(name: str, result: DataFrame) -> DataFrame:
+        return write_table(result, f"{output_dir}/{name}")
+
     with cached(curate(raw, *_KPI_INPUTS).drop(POSTING_KEY)) as postings:
-        tables = {
-            name: write_table(result, f"{output_dir}/{name}")
-            for name, result in compute_kpis(postings).items()
-        }
+        postings.count()
+        with ThreadPoolExecutor(len(KPIS)) as pool:
+            writes = {
+                name: pool.submit(inheritable_thread_target(raw.sparkSession)(store), name, result)
+                for name, result in compute_kpis(postings).items()
+            }
+        tables = {name: write.result() for name, write in writes.items()}
     chart = measures.chart_series(tables["top_categories"])
     return tables | {CHART: write_table(chart, f"{output_dir}/{CHART}")}
 

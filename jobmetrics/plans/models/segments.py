@@ -5,38 +5,41 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmetrics.functions.qualifications import EDUCATION_LADDER
 from jobmetrics.functions.salary import periods_per_year
 from jobmetrics.functions.statistics import clamp
-from jobmetrics.plans.models.features import skill_terms, value_terms, word_terms
+from jobmetrics.plans.models.features import skill_terms, word_terms
 from jobmetrics.sources.postings import read_curated
 from jobmetrics.sources.tables import write_table
 from jobmetrics.sources.workspace import materialize, output_folder
 
 _VOCABULARY_SIZE = 2048
+_MIN_TERM_SHARE = 0.002
 _ITERATIONS = 15
 _TERMS_IN_NAME = 4
 
+# The terms of a posting form a vector of length 1; schooling and log pay get this weight beside it.
+_NUMERIC_WEIGHT = 0.5
+
 # Yearly pay outside this range is a typing error and must not found a segment of its own.
 _PLAUSIBLE_PAY = (10_000.0, 500_000.0)
 
 
 def _with_features(postings: DataFrame) -> DataFrame:
-    """Add terms, schooling and pay, on scales that give each of the three a similar say."""
-    yearly_pay = F.col("avg_salary") * F.coalesce(
-        periods_per_year(F.col("salary_frequency")), F.lit(1)
-    )
-    terms = F.concat(skill_terms(), word_terms("business_title"), value_terms("education_level"))
+    """Add the terms, and schooling and pay on scales that give them about as much say."""
+    periods = F.coalesce(periods_per_year(F.col("salary_frequency")), F.lit(1))
+    yearly_pay = F.col("avg_salary") * periods
+    top_rank = max(rung.rank for rung in EDUCATION_LADDER)
     return postings.withColumns(
         {
             "yearly_pay": yearly_pay,
-            "terms": terms,
-            "schooling": F.col("edu_rank") / max(rung.rank for rung in EDUCATION_LADDER) / 2,
-            "pay_level": F.log(clamp(yearly_pay, *_PLAUSIBLE_PAY)) / 2,
+            "terms": F.concat(skill_terms(), word_terms("business_title")),
+            "schooling": _NUMERIC_WEIGHT * F.col("edu_rank") / top_rank,
+            "pay_level": _NUMERIC_WEIGHT * F.log(clamp(yearly_pay, *_PLAUSIBLE_PAY)),
         }
     )
 
@@ -44,9 +47,10 @@ def _with_features(postings: DataFrame) -> DataFrame:
 def _fit(postings: DataFrame, segments: int) -> PipelineModel:
     stages = [
         CountVectorizer(
-            inputCol="terms", outputCol="present", vocabSize=_VOCABULARY_SIZE, binary=True
+            inputCol="terms", outputCol="present", vocabSize=_VOCABULARY_SIZE, minDF=_MIN_TERM_SHARE
         ),
-        Normalizer(inputCol="present", outputCol="profile"),
+        IDF(inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="profile"),
         VectorAssembler(inputCols=["profile", "schooling", "pay_level"], outputCol="features"),
         KMeans(k=segments, maxIter=_ITERATIONS, seed=1, predictionCol="segment"),
     ]
@@ -77,7 +81,7 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
 
 
 def posting_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 12
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 20
 ) -> DataFrame:
     """Assign every posting to a market segment by k-means over skills, title, education and pay.
 

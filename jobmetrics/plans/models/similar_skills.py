@@ -24,30 +24,26 @@ def spelling_key(skill: Column) -> Column:
 
 
 def context_vectors(frequent: FrequentSets) -> DataFrame:
-    """Per ``skill`` a unit ``vector``: the square roots of the shares of its companion skills.
+    """Per ``skill`` a sparse unit vector: the square roots of the shares of its companions.
 
     The dot product of two such vectors is the Bhattacharyya coefficient of the two distributions:
     1 for the same companions in the same proportions, 0 for none in common.
     """
     most_common = top_rows(frequent.singles, "support", "a", _CONTEXT_SKILLS)
-    common = [row.a for row in most_common.collect()]
-    contexts = F.lit(common).cast("array<string>")
+    contexts = most_common.select(
+        F.col("a").alias("context"), (F.row_number().over(Window.orderBy("a")) - 1).alias("index")
+    )
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("skill", "context")
     companions = (
-        frequent.co_occurrences()
-        .select(both_ways, "support")
-        .where(F.col("context").isin(common))
+        join_lookup(frequent.co_occurrences().select(both_ways, "support"), contexts, ["context"])
         .groupBy("skill")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("context", "support"))).alias("counts"),
+            F.collect_list(F.struct("index", "support")).alias("counts"),
             F.sum("support").alias("total"),
         )
     )
-
-    def root_share(context: Column) -> Column:
-        return F.sqrt(F.zeroifnull(F.try_element_at("counts", context)) / F.col("total"))
-
-    return companions.select("skill", F.transform(contexts, root_share).alias("vector"))
+    weights = F.transform("counts.support", lambda count: F.sqrt(count / F.col("total")))
+    return companions.select("skill", "counts.index", weights).toDF("skill", "indices", "weights")
 
 
 def related_skills(
@@ -71,26 +67,22 @@ def related_skills(
     spelled = join_lookup(skills.select("*", key), usual.drop("posting_count"), ["key"], "left")
 
     # An established skill is its own nearest neighbor, hence one more.
-    vectors = established.select("skill", "vector").toDF("related_skill", "related_vector")
-    similar = nearest(F.col("vector"), vectors, limit + 1, _ESTABLISHED_ONE_IN)
-    candidates = spelled.withColumn(
-        "related_skill", F.explode(F.array_union(similar, F.array("usual_form")))
-    ).where(F.col("related_skill") != F.col("skill"))
-
-    products = F.zip_with("vector", "related_vector", lambda own, other: own * other)
-    similarity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    is_spelling = F.col("related_skill").eqNullSafe(F.col("usual_form"))
-    scored = join_stored(candidates, vectors, ["related_skill"]).select(
-        "skill",
-        "posting_count",
-        "related_skill",
-        F.when(is_spelling, "spelling").otherwise("alternative").alias("relation"),
-        similarity.alias("similarity"),
+    neighbors = nearest(
+        established.withColumnRenamed("skill", "name"),
+        size=_CONTEXT_SKILLS,
+        count=limit + 1,
+        limit=_ESTABLISHED_ONE_IN,
+        also=F.col("usual_form"),
+    )
+    is_spelling = F.col("related_skill") == F.col("usual_form")
+    relation = F.when(is_spelling, "spelling").otherwise("alternative").alias("relation")
+    scored = (
+        spelled.select("*", F.inline(neighbors).alias("related_skill", "similarity"))
+        .where((F.col("related_skill") != F.col("skill")) & (F.col("similarity") > 0))
+        .select("skill", "posting_count", "related_skill", relation, "similarity")
     )
     ranking = Window.partitionBy("skill").orderBy(
         F.col("relation") != "spelling", F.desc("similarity"), "related_skill"
     )
-    ranked = scored.where(F.col("similarity") > 0).withColumn(
-        "related_rank", F.row_number().over(ranking)
-    )
+    ranked = scored.withColumn("related_rank", F.row_number().over(ranking))
     return ranked.where(F.col("related_rank") <= limit)

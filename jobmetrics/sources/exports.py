@@ -118,14 +118,18 @@ def is_well_formed() -> Column:
     return F.array_size("fields") == F.array_size("names")
 
 
-def as_postings(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The well-formed records as raw postings. Columns that a file lacks are null."""
+def posting_texts(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The well-formed records with the text of each posting column; null where a file lacks it."""
+    texts = [
+        f"get(fields, int(array_position(names, '{name}')) - 1) AS {name}"
+        for name in POSTING_SCHEMA.names
+    ]
+    return records.where(is_well_formed()).selectExpr(*keep, *texts)
 
-    def field_named(name: str) -> Column:
-        return F.get("fields", F.array_position("names", name).cast("int") - 1)
 
-    texts = [field_named(name).alias(name) for name in POSTING_SCHEMA.names]
-    return _with_posting_types(records.where(is_well_formed()).select(*keep, *texts))
+def as_postings(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The well-formed records as raw postings, with numbers typed and empty fields null."""
+    return _with_posting_types(posting_texts(records, keep))
 
 
 def delivered_postings(deliveries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from jobmetrics.operators.summaries import last_per_group
 from jobmetrics.sources.batch_store import Batch, BatchStore
-from jobmetrics.sources.workspace import cached
 from jobmetrics.streaming.runner import Pace, run_stream
 
 # An upsert table is rewritten as one part when it has this many.
@@ -56,12 +55,8 @@ def publish_board(
     """
 
     def replace_board(batch: Batch, rows: DataFrame, _batch_no: int) -> None:
-        if finish is None:
-            batch.replace("board", rows)
-            return
-        # Without the cache, reading the rows twice would update the stream's state twice.
-        with cached(rows):
-            batch.replace("board", finish(rows))
+        # Storing the totals first keeps ``finish`` from updating the stream's state twice.
+        batch.replace("board", finish(batch.replace("totals", rows)) if finish else rows)
 
     _run_into_store(totals, "complete", folder, pace, replace_board)
     spark = totals.sparkSession
