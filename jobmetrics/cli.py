@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmetrics.catalog import JOBS
 from jobmetrics.plans.curation.curated import sql_over_postings
 from jobmetrics.plans.kpis.report import report_from_csv
-from jobmetrics.sources.tables import write_table
+from jobmetrics.sources.outputs import replace_table
 from jobmetrics.streaming.runner import Pace
 
 
@@ -55,7 +55,7 @@ def _run(options: argparse.Namespace) -> None:
 
     result = job(_session(), options.data_dir, **parameters)
     if options.output and not stores_itself:
-        result = write_table(result, f"{options.output}/{options.job}")
+        result = replace_table(result, f"{options.output}/{options.job}")
     _show(options.job, result, options.show)
 
 
@@ -70,7 +70,7 @@ def _sql(options: argparse.Namespace) -> None:
         _session(), options.data_dir, options.statement, parameters=dict(options.set)
     )
     if options.output:
-        answer = write_table(answer, f"{options.output}/answer")
+        answer = replace_table(answer, f"{options.output}/answer")
     _show("answer", answer, options.show)
 
 

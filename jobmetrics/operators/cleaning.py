@@ -72,16 +72,18 @@ def with_repeats(raw: DataFrame, identity: StructType | None = None) -> DataFram
     return enrich(keep_valid(raw.withColumn(POSTING_KEY, row_digest(identity or raw.schema))))
 
 
-def without_repeats(keyed: DataFrame, *columns: str | Column) -> DataFrame:
-    """One row per ``posting_key`` of :func:`with_repeats`, with the given columns or expressions.
+def without_repeats(postings: DataFrame, *columns: str | Column) -> DataFrame:
+    """The given columns or expressions, once for each ``posting_key`` of :func:`with_repeats`.
 
     Comparing whole rows shuffles every description. Here only the key and the wanted columns are
     shuffled, and copies are merged in each task first. A later filter on these columns is pushed
-    down to the scan.
+    down to the scan. Postings without a key, such as a stored curated table, are already distinct.
     """
-    return keyed.select(POSTING_KEY, *columns).distinct()
+    if POSTING_KEY not in postings.columns:
+        return postings.select(*columns)
+    return postings.select(POSTING_KEY, *columns).distinct().drop(POSTING_KEY)
 
 
 def curate(raw: DataFrame, *columns: str | Column) -> DataFrame:
-    """``posting_key`` and the given columns or expressions of ``enrich(clean(raw))``."""
+    """The given columns or expressions of ``enrich(clean(raw))``, with a much smaller shuffle."""
     return without_repeats(with_repeats(raw), *columns)

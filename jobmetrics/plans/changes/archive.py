@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from jobmetrics.operators.listings import is_withdrawal
 from jobmetrics.schema import POSTING_COLUMNS
+from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_postings
-from jobmetrics.sources.tables import read_table, write_table
-from jobmetrics.sources.workspace import output_folder
+from jobmetrics.sources.tables import read_table
 
 
 def distinct_versions(raw: DataFrame, updates: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def union_posting_versions(
     """
     updates = read_table(spark, data_dir, "posting_updates")
     versions = distinct_versions(read_postings(spark, data_dir), updates)
-    return write_table(versions, f"{output_folder(spark, output_dir)}/posting_versions").select(
+    return replace_table(versions, f"{output_folder(spark, output_dir)}/posting_versions").select(
         "job_id",
         "posting_type",
         "agency",

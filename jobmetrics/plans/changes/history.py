@@ -7,8 +7,8 @@ from jobmetrics.functions.salary import has_valid_range, range_midpoint
 from jobmetrics.operators.listings import CHANGE_ORDER, as_changes, is_withdrawal, latest_changes
 from jobmetrics.operators.ordered import next_row, previous_row, scan_groups, sum_before
 from jobmetrics.schema import LISTING_KEY, POSTING_COLUMNS
-from jobmetrics.sources.tables import read_table, write_table
-from jobmetrics.sources.workspace import output_folder
+from jobmetrics.sources.outputs import output_folder, replace_table
+from jobmetrics.sources.tables import read_table
 
 _TRACKED = ("business_title", "salary_range_from", "salary_range_to")
 
@@ -49,7 +49,7 @@ def posting_version_history(
     spans of a listing never overlap, and only the last can be open.
     """
     history = version_spans(read_table(spark, data_dir, "posting_updates"))
-    return write_table(history, f"{output_folder(spark, output_dir)}/version_history")
+    return replace_table(history, f"{output_folder(spark, output_dir)}/version_history")
 
 
 def listings_as_of(spark: SparkSession, data_dir: str, instant: str | None = None) -> DataFrame:

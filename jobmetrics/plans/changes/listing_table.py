@@ -1,16 +1,13 @@
 """A stored table of listings that takes in changes without being rewritten."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from jobmetrics.operators.listings import CHANGE_ORDER, as_changes, is_withdrawal, latest_changes
+from jobmetrics.operators.listings import CHANGE_ORDER, is_withdrawal, latest_changes
 from jobmetrics.operators.lookup import join_lookup, join_null_safe, join_stored, narrowed_to
-from jobmetrics.operators.periods import split_by_time
 from jobmetrics.schema import LISTING_KEY, POSTING_SCHEMA
-from jobmetrics.sources.batch_store import Batch, BatchStore
+from jobmetrics.sources.batch_store import MAX_PARTS, Batch, BatchStore
 from jobmetrics.sources.workspace import materialize
 
 _CHANGE_FIELDS = [
@@ -20,16 +17,6 @@ _CHANGE_FIELDS = [
 ]
 
 
-def pending_batches(
-    store: BatchStore, updates: DataFrame, batches: int
-) -> Iterator[tuple[str, DataFrame]]:
-    """Cut the feed by time of publication; yield label and changes of each part not yet stored."""
-    done = set(store.labels())
-    for period in split_by_time(updates, "process_date", "update_id", batches):
-        if period.label not in done:
-            yield period.label, as_changes(updates.where(period.contains))
-
-
 class ListingTable:
     """Starting rows, overlaid by the deciding change of every listing that has one.
 
@@ -50,8 +37,12 @@ class ListingTable:
     def apply(self, batch: Batch, changes: DataFrame) -> DataFrame:
         """Store and return the changes that take effect: per listing the last, if it is news."""
         offered = latest_changes(changes.select(self._change_schema.names))
-        if not self._store.part_count("changes"):
+        parts = self._store.part_count("changes")
+        if not parts:
             return batch.append("changes", offered)
+        if parts >= MAX_PARTS:
+            batch.replace("changes", latest_changes(self._changes()))
+
         offered = materialize(offered)
         version = F.struct(*CHANGE_ORDER)
         earlier = narrowed_to(self._changes(), offered.select(*LISTING_KEY))
@@ -63,7 +54,9 @@ class ListingTable:
     def rows(self) -> DataFrame:
         """The table, with the ``update_id`` behind each row; null for a starting row."""
         changed = latest_changes(self._changes()).where(~is_withdrawal())
-        both = changed.unionByName(self._unchanged_rows(), allowMissingColumns=True)
+        listings = self._changes().select(*LISTING_KEY).distinct()
+        unchanged = join_lookup(self._starting_rows(), listings, LISTING_KEY, "left_anti")
+        both = changed.unionByName(unchanged, allowMissingColumns=True)
         return both.select("update_id", *self._row_schema.names)
 
     def rows_of(self, listings: DataFrame) -> DataFrame:
@@ -76,15 +69,6 @@ class ListingTable:
         current = deciding.where(~is_withdrawal()).unionByName(unchanged)
         return current.select(self._row_schema.names)
 
-    def compact(self, batch: Batch) -> None:
-        """Rewrite the table without superseded rows and changes. Its content stays the same."""
-        batch.replace("starting_rows", self._unchanged_rows())
-        batch.replace("changes", latest_changes(self._changes()))
-
-    def _unchanged_rows(self) -> DataFrame:
-        changed = self._changes().select(*LISTING_KEY).distinct()
-        return join_lookup(self._starting_rows(), changed, LISTING_KEY, "left_anti")
-
     def _starting_rows(self) -> DataFrame:
         return self._store.read("starting_rows", self._row_schema)
 

@@ -1,5 +1,7 @@
 """Keeping the postings table and its category totals in step with the change feed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,25 +13,35 @@ from jobmetrics.functions.tallies import (
     tally,
     tally_mean,
 )
+from jobmetrics.operators.backlog import pending_batches
 from jobmetrics.operators.cleaning import curate, rejection_reason
-from jobmetrics.operators.listings import is_withdrawal
-from jobmetrics.plans.changes.listing_table import ListingTable, pending_batches
+from jobmetrics.operators.listings import as_changes, is_withdrawal
+from jobmetrics.plans.changes.listing_table import ListingTable
 from jobmetrics.schema import LISTING_KEY
-from jobmetrics.sources.batch_store import BatchStore
+from jobmetrics.sources.batch_store import Batch, BatchStore
+from jobmetrics.sources.outputs import output_folder
 from jobmetrics.sources.postings import read_postings
 from jobmetrics.sources.tables import read_table
-from jobmetrics.sources.workspace import output_folder
+
+
+def _work_off(
+    store: BatchStore, updates: DataFrame, batches: int, apply: Callable[[Batch, DataFrame], object]
+) -> None:
+    """Apply the updates that the store has not seen. Each batch also records which it held."""
+    seen = store.read("seen_updates") if store.part_count("seen_updates") else None
+    for pending in pending_batches(updates, "update_id", "process_date", seen, batches):
+        with store.batch("updates") as batch:
+            apply(batch, as_changes(pending))
+            batch.append("seen_updates", pending.select("update_id").distinct())
 
 
 def merge_updates(store: BatchStore, raw: DataFrame, updates: DataFrame, batches: int) -> DataFrame:
     """Apply updates to the stored table and return it. An empty store starts from ``raw``."""
     table = ListingTable(store)
-    if not store.labels():
+    if store.last_label() is None:
         with store.batch("start") as batch:
             table.start(batch, raw.distinct())
-    for label, changes in pending_batches(store, updates, batches):
-        with store.batch(label) as batch:
-            table.apply(batch, changes)
+    _work_off(store, updates, batches, table.apply)
     return table.rows()
 
 
@@ -52,18 +64,20 @@ def refresh_totals(
         .agg(*sum_tallies())
     )
     table = ListingTable(store, contributions.schema)
-    if not store.labels():
+    if store.last_label() is None:
         with store.batch("start") as batch:
             batch.replace("totals", _category_totals(table.start(batch, contributions)))
 
-    counted_pay = F.when(~is_withdrawal() & rejection_reason().isNull(), range_midpoint())
-    for label, changes in pending_batches(store, updates, batches):
-        with store.batch(label) as batch:
-            applied = table.apply(batch, changes.select("*", *tally(counted_pay)))
-            added = applied.select("job_category", *TALLY_COLUMNS)
-            taken_back = table.rows_of(applied).select("job_category", *negated_tally())
-            moves = store.read("totals").unionByName(added).unionByName(taken_back)
-            batch.replace("totals", _category_totals(moves))
+    counted = tally(F.when(~is_withdrawal() & rejection_reason().isNull(), range_midpoint()))
+
+    def correct_totals(batch: Batch, changes: DataFrame) -> None:
+        applied = table.apply(batch, changes.select("*", *counted))
+        added = applied.select("job_category", *TALLY_COLUMNS)
+        taken_back = table.rows_of(applied).select("job_category", *negated_tally())
+        moves = store.read("totals").unionByName(added).unionByName(taken_back)
+        batch.replace("totals", _category_totals(moves))
+
+    _work_off(store, updates, batches, correct_totals)
     return store.read("totals").select(
         "job_category", F.col("tally_rows").alias("job_count"), tally_mean().alias("mean_salary")
     )
@@ -76,7 +90,7 @@ def merge_posting_updates(
 
     The last change of a listing replaces all its rows, or removes them if it is a withdrawal.
     "Last" goes by the time of the change and not of its arrival, so late or repeated updates do no
-    harm. A run that was stopped goes on after its last complete batch.
+    harm. A later run takes only the updates that no complete batch has held.
     """
     store = BatchStore(spark, f"{output_folder(spark, output_dir)}/merged_postings")
     updates = read_table(spark, data_dir, "posting_updates")

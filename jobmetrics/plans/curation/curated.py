@@ -5,11 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmetrics.operators.cleaning import POSTING_KEY, clean, enrich
-from jobmetrics.sources.postings import read_postings, read_valid
-from jobmetrics.sources.tables import write_table
-from jobmetrics.sources.workspace import output_folder
-
-CURATED_TABLE = "curated_postings"
+from jobmetrics.sources.outputs import output_folder, replace_table
+from jobmetrics.sources.postings import CURATED_TABLE, read_postings, read_valid
 
 PAY_BY_YEAR_AND_EDUCATION = """
     SELECT year(posting_date) AS posting_year,
@@ -35,9 +32,10 @@ def enrich_postings(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store ``curated_postings``: clean postings with salary midpoint, education level and rank.
 
     The midpoint is in the unit in which the posting states its pay. Each run replaces the table.
+    The analyses take ``output_dir`` as their data folder too, and then skip the cleaning.
     """
     curated = enrich(clean(read_postings(spark, data_dir)))
-    return write_table(curated, f"{output_folder(spark, output_dir)}/{CURATED_TABLE}")
+    return replace_table(curated, f"{output_folder(spark, output_dir)}/{CURATED_TABLE}")
 
 
 def sql_over_postings(
@@ -52,7 +50,9 @@ def sql_over_postings(
     The view stays in the session for further statements. ``parameters`` gives the values of
     ``:name`` markers. The default statement shows annual pay by year and education level.
     """
-    # Going by the key lets Spark leave the columns that a statement ignores out of the shuffle.
-    curated = read_valid(spark, data_dir).dropDuplicates([POSTING_KEY]).drop(POSTING_KEY)
+    curated = read_valid(spark, data_dir)
+    if POSTING_KEY in curated.columns:
+        # Going by the key lets Spark leave the columns that a statement ignores out of the shuffle.
+        curated = curated.dropDuplicates([POSTING_KEY]).drop(POSTING_KEY)
     curated.createOrReplaceTempView(view)
     return spark.sql(statement, args=dict(parameters or {}))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from jobmetrics.functions.keywords import FALLBACK_LABEL, FALLBACK_RANK
-from jobmetrics.operators.cleaning import POSTING_KEY, with_repeats, without_repeats
+from jobmetrics.operators.cleaning import POSTING_KEY, with_repeats
 from jobmetrics.operators.summaries import first_per_group
 from jobmetrics.sources.postings import read_postings
 from jobmetrics.sources.tables import read_table
@@ -38,7 +38,7 @@ def _pages(rules: DataFrame, size: int) -> Iterator[list[Row]]:
 def _winner(ladder: Sequence[Row]) -> Column:
     """The position of the first rule that matches, or the length of the ladder if none does."""
     hits = [
-        F.when(F.col(f"lowered_{rule.text_column}").contains(F.lower(F.lit(rule.keyword))), position)
+        F.when(F.contains(f"lowered_{rule.text_column}", F.lower(F.lit(rule.keyword))), position)
         for position, rule in enumerate(ladder)
         if rule.text_column in SEARCHABLE_COLUMNS
     ]
@@ -62,7 +62,8 @@ def _apply_page(raw: DataFrame, page: Sequence[Row], keep: Sequence[str]) -> Dat
     winners = [_winner(ladder).alias(f"winner_{at}") for at, ladder in enumerate(ladders)]
     outcomes = [_outcome(ladder, F.col(f"winner_{at}")) for at, ladder in enumerate(ladders)]
     lowered = {f"lowered_{name}": F.lower(name) for name in SEARCHABLE_COLUMNS}
-    return without_repeats(with_repeats(raw).withColumns(lowered), *keep, *winners).select(
+    searched = with_repeats(raw).withColumns(lowered).select(POSTING_KEY, *keep, *winners)
+    return searched.distinct().select(
         POSTING_KEY, *keep, F.inline(F.array(*outcomes).cast(_OUTCOMES))
     )
 

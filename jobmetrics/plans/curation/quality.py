@@ -8,13 +8,12 @@ from jobmetrics.functions.digest import row_digest
 from jobmetrics.operators.cleaning import rejection_reason
 from jobmetrics.operators.profiling import profile_columns
 from jobmetrics.schema import LISTING_KEY
+from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_curated, read_postings
-from jobmetrics.sources.tables import write_table
-from jobmetrics.sources.workspace import output_folder
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
-    """Each distinct row that cleaning drops, whole, with its ``reason`` and number of ``copies``."""
+    """Each distinct row that cleaning drops, whole, with its ``reason`` and its ``copies``."""
     rejected = raw.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
     return rejected.groupBy(rejected.columns).agg(F.count("*").alias("copies"))
 
@@ -28,7 +27,7 @@ def rejected_postings(
     show its fault.
     """
     path = f"{output_folder(spark, output_dir)}/quarantine"
-    return write_table(rejected_rows(read_postings(spark, data_dir)), path).select(
+    return replace_table(rejected_rows(read_postings(spark, data_dir)), path).select(
         "job_id",
         "posting_type",
         "agency",

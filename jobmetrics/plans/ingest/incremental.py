@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmetrics.operators.backlog import pending_batches
 from jobmetrics.operators.cleaning import POSTING_KEY, with_repeats
-from jobmetrics.operators.lookup import join_stored, narrowed_to
-from jobmetrics.operators.periods import split_by_time
+from jobmetrics.operators.lookup import narrowed_to
 from jobmetrics.operators.summaries import first_per_group
 from jobmetrics.schema import POSTING_SCHEMA
 from jobmetrics.sources.batch_store import BatchStore
-from jobmetrics.sources.exports import delivered_postings, with_header
-from jobmetrics.sources.tables import read_table
-from jobmetrics.sources.workspace import materialize, output_folder
+from jobmetrics.sources.exports import delivered_postings, read_exports, with_header
+from jobmetrics.sources.outputs import output_folder
+from jobmetrics.sources.postings import CURATED_TABLE
+from jobmetrics.sources.workspace import materialize
 
 _ARRIVAL = ("delivered_at", "file_id")
 _FILES_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp, status string"
@@ -34,7 +35,7 @@ class ExportLoader:
 
     def postings(self) -> DataFrame:
         """The curated table. ``first_file_id`` is the first file that delivered a posting."""
-        return self._store.read("curated_postings")
+        return self._store.read(CURATED_TABLE)
 
     def files(self) -> DataFrame:
         """Every file seen so far. Its ``status`` is ``ok``, or the reason why it was skipped."""
@@ -42,25 +43,28 @@ class ExportLoader:
 
     def load(self, deliveries: DataFrame, batches: int = 1) -> None:
         """Load the deliveries not seen before, oldest first, in up to ``batches`` batches."""
-        unseen = materialize(deliveries.select(*_ARRIVAL).join(self.files(), "file_id", "anti"))
-        new_files = join_stored(deliveries, unseen.select("file_id"), ["file_id"], "left_semi")
-        for period in split_by_time(unseen, "delivered_at", "file_id", batches):
-            # The time filter reaches the scan, which then skips the content of older files.
-            self._load_batch(period.label, new_files.where(period.contains))
-        if not self._store.labels():
-            self._load_batch("empty", new_files)
-
-    def _load_batch(self, label: str, deliveries: DataFrame) -> None:
+        seen = None if self._is_new() else self.files()
+        for new_files in pending_batches(deliveries, "file_id", "delivered_at", seen, batches):
+            self._load_batch(new_files)
+        if self._is_new():
+            # Nothing has been delivered yet. An empty batch creates the tables.
+            self._load_batch(deliveries)
+
+    def _is_new(self) -> bool:
+        return self._store.last_label() is None
+
+    def _load_batch(self, deliveries: DataFrame) -> None:
         seen = with_header(deliveries).select("file_id", "file_name", "delivered_at", "status")
-        with self._store.batch(label) as batch:
-            batch.append("curated_postings", self._not_yet_stored(_first_arrivals(deliveries)))
+        with self._store.batch("load") as batch:
+            batch.append(CURATED_TABLE, self._not_yet_stored(_first_arrivals(deliveries)))
             batch.append("files", seen)
 
     def _not_yet_stored(self, postings: DataFrame) -> DataFrame:
-        if not self._store.labels():
+        if self._is_new():
             return postings
         offered = materialize(postings)
-        stored = narrowed_to(self.postings().select(POSTING_KEY), offered.select(POSTING_KEY))
+        keys = self._store.read(CURATED_TABLE, f"{POSTING_KEY} binary")
+        stored = narrowed_to(keys, offered.select(POSTING_KEY))
         return offered.join(stored, POSTING_KEY, "left_anti")
 
 
@@ -74,7 +78,7 @@ def incremental_csv_load(
     file nor a second run changes anything.
     """
     loader = ExportLoader(spark, f"{output_folder(spark, output_dir)}/loaded_exports")
-    loader.load(read_table(spark, data_dir, "posting_files"), batches)
+    loader.load(read_exports(spark, data_dir), batches)
     return loader.postings().select(
         "first_file_id",
         "job_id",

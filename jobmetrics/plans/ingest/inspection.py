@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmetrics.functions.csv_text import fitting_types
-from jobmetrics.sources.exports import data_records, is_usable, is_well_formed, with_header
-from jobmetrics.sources.tables import read_table
+from jobmetrics.sources.exports import (
+    data_records,
+    is_usable,
+    is_well_formed,
+    read_exports,
+    with_header,
+)
 
 
 def header_names(deliveries: DataFrame) -> DataFrame:
@@ -27,10 +32,9 @@ def header_names(deliveries: DataFrame) -> DataFrame:
 def file_checks(deliveries: DataFrame) -> DataFrame:
     """One row per file with its status and its numbers of fields, records and malformed records."""
     about_file = ["file_id", "file_name", "status"]
-    header_fields = F.coalesce(F.array_size("names"), F.lit(0))
     return (
         data_records(with_header(deliveries), about_file)
-        .groupBy(*about_file, header_fields.alias("header_fields"))
+        .groupBy(*about_file, "header_fields")
         .agg(
             F.count("record").alias("data_records"),
             F.count_if(~is_well_formed()).alias("malformed_records"),
@@ -40,7 +44,7 @@ def file_checks(deliveries: DataFrame) -> DataFrame:
 
 def column_types(deliveries: DataFrame) -> DataFrame:
     """For each column of each usable file, the narrowest type that fits all its filled values."""
-    records = data_records(with_header(deliveries).where(is_usable()), ["file_id"])
+    records = data_records(with_header(deliveries).where(is_usable()), ["file_id", "names"])
     cells = records.select("*", F.posexplode("names").alias("position", "column_name"))
     field = F.get("fields", "position")
     values = cells.withColumn("value", F.when(is_well_formed() & (field != ""), field))
@@ -58,7 +62,7 @@ def column_types(deliveries: DataFrame) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the header fields of every export to column names, and flag names that collide."""
-    return header_names(read_table(spark, data_dir, "posting_files"))
+    return header_names(read_exports(spark, data_dir))
 
 
 def check_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +71,7 @@ def check_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     The status is ``empty``, ``name_collision``, ``missing_column`` or ``ok``. A record is malformed
     if it has more or fewer fields than the header.
     """
-    return file_checks(read_table(spark, data_dir, "posting_files"))
+    return file_checks(read_exports(spark, data_dir))
 
 
 def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,4 +80,4 @@ def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
     All values of the well-formed records are looked at. A column is ``bigint``, ``double`` or
     ``timestamp`` if every filled value is one, and otherwise ``string``.
     """
-    return column_types(read_table(spark, data_dir, "posting_files"))
+    return column_types(read_exports(spark, data_dir))

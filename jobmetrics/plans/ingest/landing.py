@@ -10,10 +10,11 @@ from jobmetrics.sources.exports import (
     data_records,
     is_usable,
     is_well_formed,
+    read_exports,
     with_header,
 )
-from jobmetrics.sources.tables import read_table, write_table
-from jobmetrics.sources.workspace import cached, output_folder
+from jobmetrics.sources.outputs import output_folder, replace_table
+from jobmetrics.sources.workspace import cached
 
 
 class Landed(NamedTuple):
@@ -35,15 +36,12 @@ def land(deliveries: DataFrame, output_dir: str) -> Landed:
     records = records.withColumn("record", F.when(~is_well_formed(), F.col("record")))
     with cached(records):
         malformed = records.where(F.col("record").isNotNull()).select(
-            "file_id",
-            F.size("names").alias("header_fields"),
-            F.size("fields").alias("record_fields"),
-            "record",
+            "file_id", "header_fields", F.size("fields").alias("record_fields"), "record"
         )
         return Landed(
-            write_table(as_postings(records, ["file_id"]), f"{output_dir}/postings"),
-            write_table(malformed, f"{output_dir}/malformed_records"),
-            write_table(skipped, f"{output_dir}/skipped_files"),
+            replace_table(as_postings(records, ["file_id"]), f"{output_dir}/postings"),
+            replace_table(malformed, f"{output_dir}/malformed_records"),
+            replace_table(skipped, f"{output_dir}/skipped_files"),
         )
 
 
@@ -53,7 +51,7 @@ def land_csv_exports(
     """Store the records of all usable exports as one typed table of raw postings.
 
     Columns are matched by header name; repeats stay and dates remain text. Records with the wrong
-    number of fields go to ``malformed_records``, and unusable files are listed in ``skipped_files``.
+    number of fields go to ``malformed_records``, and ``skipped_files`` lists the unusable files.
     """
-    deliveries = read_table(spark, data_dir, "posting_files")
+    deliveries = read_exports(spark, data_dir)
     return land(deliveries, output_folder(spark, output_dir)).postings

@@ -13,10 +13,10 @@ from jobmetrics.sources.exports import (
     delivered_postings,
     is_usable,
     posting_texts,
+    read_exports,
     with_header,
 )
 from jobmetrics.sources.postings import read_postings
-from jobmetrics.sources.tables import read_table
 
 
 def unreadable_export_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def unreadable_export_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per file and column that has any, with their number and the first in sort order.
     """
-    files = with_header(read_table(spark, data_dir, "posting_files")).where(is_usable())
+    files = with_header(read_exports(spark, data_dir)).where(is_usable())
     cells = [
         F.struct(
             F.lit(field.name).alias("column_name"),
@@ -55,7 +55,7 @@ def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         numbered = keep_valid(raw).where(F.col("job_id").isNotNull())
         return numbered.select(*listing, range_midpoint().alias(source))
 
-    exported = offers(delivered_postings(read_table(spark, data_dir, "posting_files")), "exported")
+    exported = offers(delivered_postings(read_exports(spark, data_dir)), "exported")
     stored = offers(read_postings(spark, data_dir), "stored")
     # One aggregate over both sources needs no join, and so no care for much repeated listings.
     same_pay = (F.min("exported") == F.min("stored")) & (F.max("exported") == F.max("stored"))

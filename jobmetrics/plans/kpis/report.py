@@ -9,12 +9,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmetrics.operators.cleaning import POSTING_KEY, curate
+from jobmetrics.operators.cleaning import with_repeats, without_repeats
 from jobmetrics.plans.kpis import measures
-from jobmetrics.sources.exports import delivered_postings, read_deliveries, read_uniform_csv
-from jobmetrics.sources.postings import read_postings
-from jobmetrics.sources.tables import table_path, write_table
-from jobmetrics.sources.workspace import cached, output_folder
+from jobmetrics.sources.exports import (
+    delivered_postings,
+    exports_path,
+    read_deliveries,
+    read_uniform_csv,
+)
+from jobmetrics.sources.outputs import output_folder, replace_table
+from jobmetrics.sources.postings import read_valid
+from jobmetrics.sources.workspace import cached
 
 
 class Kpi(NamedTuple):
@@ -53,26 +58,27 @@ def compute_kpis(postings: DataFrame) -> dict[str, DataFrame]:
     return {name: kpi.compute(postings) for name, kpi in KPIS.items()}
 
 
-def write_report(raw: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Store each KPI of raw postings and the chart series as a table, and return them by name.
+def write_report(valid: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Store each KPI and the chart series as a table, and return these tables by name.
 
-    Only the columns that the KPIs read are cached, and the cache is released even if a write fails.
-    The KPIs run side by side, as each ends in stages that are too small to keep a cluster busy.
+    ``valid`` holds curated postings or those of :func:`with_repeats`. Only the columns that the
+    KPIs read are cached, and the cache is released even if a write fails. The KPIs run side by
+    side, as each ends in stages that are too small to keep a cluster busy.
     """
 
     def store(name: str, result: DataFrame) -> DataFrame:
-        return write_table(result, f"{output_dir}/{name}")
+        return replace_table(result, f"{output_dir}/{name}")
 
-    with cached(curate(raw, *_KPI_INPUTS).drop(POSTING_KEY)) as postings:
+    spark = valid.sparkSession
+    with cached(without_repeats(valid, *_KPI_INPUTS)) as postings:
         postings.count()
         with ThreadPoolExecutor(len(KPIS)) as pool:
             writes = {
-                name: pool.submit(inheritable_thread_target(raw.sparkSession)(store), name, result)
+                name: pool.submit(inheritable_thread_target(spark)(store), name, result)
                 for name, result in compute_kpis(postings).items()
             }
         tables = {name: write.result() for name, write in writes.items()}
-    chart = measures.chart_series(tables["top_categories"])
-    return tables | {CHART: write_table(chart, f"{output_dir}/{CHART}")}
+    return tables | {CHART: store(CHART, measures.chart_series(tables["top_categories"]))}
 
 
 def report_from_csv(
@@ -84,8 +90,10 @@ def report_from_csv(
     With ``same_layout`` all files must have the same header and may then be of any size.
     """
     if same_layout:
-        return write_report(read_uniform_csv(spark, input_path), output_dir)
-    return write_report(delivered_postings(read_deliveries(spark, input_path)), output_dir)
+        raw = read_uniform_csv(spark, input_path)
+    else:
+        raw = delivered_postings(read_deliveries(spark, input_path))
+    return write_report(with_repeats(raw), output_dir)
 
 
 def stack_kpis(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -105,8 +113,7 @@ def stack_kpis(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the six KPIs of the postings, each as its own table, and return them stacked."""
-    raw = read_postings(spark, data_dir)
-    return stack_kpis(write_report(raw, output_folder(spark, output_dir)))
+    return stack_kpis(write_report(read_valid(spark, data_dir), output_folder(spark, output_dir)))
 
 
 def csv_to_kpi_report(
@@ -116,5 +123,5 @@ def csv_to_kpi_report(
 
     A record counts once however many files repeat it. The KPIs are returned stacked.
     """
-    deliveries = table_path(data_dir, "posting_files")
-    return stack_kpis(report_from_csv(spark, deliveries, output_folder(spark, output_dir)))
+    exports = exports_path(spark, data_dir)
+    return stack_kpis(report_from_csv(spark, exports, output_folder(spark, output_dir)))

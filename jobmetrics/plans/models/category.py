@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from jobmetrics.operators.summaries import HORIZON_MONTHS, top_rows
 from jobmetrics.plans.models.features import recent_test, skill_terms, value_terms, word_terms
+from jobmetrics.plans.models.storage import load_model, save_model
+from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_curated
-from jobmetrics.sources.tables import write_table
-from jobmetrics.sources.workspace import materialize, output_folder
+from jobmetrics.sources.workspace import materialize
 
 # The model has one weight per category and term and is sent to every executor, so both are bounded:
 # it knows the most common ones, which makes at most 32 MB.
@@ -48,7 +49,7 @@ def _fit(examples: DataFrame) -> PipelineModel:
 
 def propose_categories(model_path: str, postings: DataFrame) -> DataFrame:
     """Add ``predicted_category`` from a stored model to enriched postings."""
-    scored = PipelineModel.load(model_path).transform(_with_terms(postings))
+    scored = load_model(postings.sparkSession, model_path).transform(_with_terms(postings))
     return scored.select(*postings.columns, "predicted_category")
 
 
@@ -74,9 +75,9 @@ def predict_job_category(
         scored = others.withColumn("predicted_category", F.lit(None).cast("string"))
     else:
         model = _fit(examples)
-        model.write().overwrite().save(f"{folder}/category_model")
+        save_model(spark, model, f"{folder}/category_model")
         scored = model.transform(others)
-    proposed = write_table(
+    proposed = replace_table(
         scored.select(*shown, "predicted_category"), f"{folder}/proposed_categories"
     )
 
@@ -84,5 +85,5 @@ def predict_job_category(
         F.count("*").alias("job_count"),
         F.avg((F.col("predicted_category") == category).cast("int")).alias("accuracy"),
     )
-    write_table(accuracy, f"{folder}/category_model_accuracy")
+    replace_table(accuracy, f"{folder}/category_model_accuracy")
     return proposed

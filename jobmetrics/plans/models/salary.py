@@ -11,9 +11,10 @@ from jobmetrics.functions.qualifications import required_years
 from jobmetrics.functions.statistics import clamp
 from jobmetrics.operators.summaries import HORIZON_MONTHS
 from jobmetrics.plans.models.features import recent_test, value_terms, word_terms
+from jobmetrics.plans.models.storage import load_model, save_model
+from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_annual
-from jobmetrics.sources.tables import write_table
-from jobmetrics.sources.workspace import materialize, output_folder
+from jobmetrics.sources.workspace import materialize
 
 # Few enough terms for the normal equations, which fit the model in a single pass.
 _VOCABULARY_SIZE = 1024
@@ -61,7 +62,7 @@ def suggest_salaries(model_path: str, postings: DataFrame) -> DataFrame:
     """Add ``predicted_salary`` from a stored model to enriched postings."""
     years = required_years(F.col("minimum_qual_requirements"))
     described = _with_features(postings.withColumn("required_years", years))
-    scored = PipelineModel.load(model_path).transform(described)
+    scored = load_model(postings.sparkSession, model_path).transform(described)
     return scored.select(*postings.columns, "predicted_salary")
 
 
@@ -86,9 +87,9 @@ def predict_salary(
         scored = recent.withColumn("predicted_salary", F.lit(None).cast("double"))
     else:
         model = _fit(past)
-        model.write().overwrite().save(f"{folder}/salary_model")
+        save_model(spark, model, f"{folder}/salary_model")
         scored = model.transform(recent)
-    suggested = write_table(
+    suggested = replace_table(
         scored.select(*shown, "predicted_salary"), f"{folder}/suggested_salaries"
     )
 
@@ -98,5 +99,5 @@ def predict_salary(
         F.avg(F.abs(F.col("predicted_salary") - salary)).alias("mean_absolute_error"),
         F.avg(F.abs(F.col("old_median") - salary)).alias("baseline_error"),
     )
-    write_table(errors, f"{folder}/salary_model_error")
+    replace_table(errors, f"{folder}/salary_model_error")
     return suggested

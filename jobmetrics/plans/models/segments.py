@@ -13,9 +13,10 @@ from jobmetrics.functions.qualifications import EDUCATION_LADDER
 from jobmetrics.functions.salary import periods_per_year
 from jobmetrics.functions.statistics import clamp
 from jobmetrics.plans.models.features import skill_terms, word_terms
+from jobmetrics.plans.models.storage import save_model
+from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_curated
-from jobmetrics.sources.tables import write_table
-from jobmetrics.sources.workspace import materialize, output_folder
+from jobmetrics.sources.workspace import materialize
 
 _VOCABULARY_SIZE = 2048
 _MIN_TERM_SHARE = 0.002
@@ -98,13 +99,13 @@ def posting_segments(
         assigned, names = postings.withColumn("segment", F.lit(0)), [""]
     else:
         model = _fit(postings, segments)
-        model.write().overwrite().save(f"{folder}/segment_model")
+        save_model(spark, model, f"{folder}/segment_model")
         vectorizer, *_, clusters = model.stages
         assigned = model.transform(postings)
         names = _segment_names(vectorizer.vocabulary, np.array(clusters.clusterCenters()))
     name = F.get(F.lit(names), "segment").alias("segment_name")
-    segmented = write_table(
+    segmented = replace_table(
         assigned.select(*shown, "yearly_pay", "segment", name), f"{folder}/posting_segments"
     )
-    write_table(segment_profiles(segmented), f"{folder}/segment_profiles")
+    replace_table(segment_profiles(segmented), f"{folder}/segment_profiles")
     return segmented

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from jobmetrics.functions.locations import area
 from jobmetrics.functions.salary import periods_per_year
+from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_curated
-from jobmetrics.sources.tables import write_table
-from jobmetrics.sources.workspace import output_folder
 
 
 def annualized_salary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +63,4 @@ def agency_category_year_totals(
         F.max("cell_max").alias("max_salary"),
     )
     summary = totals.select("rolled_up", *dimensions, "job_count", "mean_salary", "max_salary")
-    return write_table(summary, f"{output_folder(spark, output_dir)}/agency_category_year_totals")
+    return replace_table(summary, f"{output_folder(spark, output_dir)}/agency_category_year_totals")

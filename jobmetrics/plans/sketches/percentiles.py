@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_curated
-from jobmetrics.sources.tables import write_table
-from jobmetrics.sources.workspace import output_folder
 
 # Gives a rank error of about 0.3% at 99% confidence, in at most some 25 kB per sketch.
 SKETCH_SIZE = 1024
@@ -44,4 +43,4 @@ def approx_salary_percentiles(
     """
     postings = read_curated(spark, data_dir, "agency", "posting_date", "avg_salary")
     path = f"{output_folder(spark, output_dir)}/salary_sketches"
-    return percentiles_from(write_table(monthly_sketches(postings), path))
+    return percentiles_from(replace_table(monthly_sketches(postings), path))

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmetrics.functions.titles import plain_title
-from jobmetrics.operators.cleaning import POSTING_KEY
 from jobmetrics.operators.intervals import daily_totals
 from jobmetrics.sources.postings import read_curated, read_valid
 from jobmetrics.sources.workspace import materialize
@@ -23,21 +22,28 @@ def vacancies_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed_as(posting_type: str) -> Column:
         return F.bool_or(F.col("posting_type").eqNullSafe(posting_type))
 
-    unnumbered = F.when(F.col("job_id").isNull(), F.col(POSTING_KEY))
-    vacancies = listings.groupBy("agency", "job_id", unnumbered).agg(
+    # Listings without a number are counted together where they are alike, as that many vacancies.
+    is_unnumbered = F.col("job_id").isNull()
+    kind = F.when(is_unnumbered, F.struct("posting_type", "number_of_positions"))
+    groups = listings.groupBy("agency", "job_id", kind).agg(
         F.count("*").alias("listings"),
+        F.when(is_unnumbered, F.count("*")).otherwise(1).alias("vacancies"),
         listed_as("Internal").alias("internal"),
         listed_as("External").alias("external"),
         F.coalesce(F.max("number_of_positions"), F.lit(0)).alias("positions"),
     )
+
+    def total(per_vacancy: Column) -> Column:
+        return F.sum(F.col("vacancies") * per_vacancy.cast("bigint"))
+
     internal, external = F.col("internal"), F.col("external")
-    return vacancies.groupBy("agency").agg(
+    return groups.groupBy("agency").agg(
         F.sum("listings").alias("listing_count"),
-        F.count("*").alias("vacancy_count"),
-        F.count_if(internal & ~external).alias("internal_only"),
-        F.count_if(external & ~internal).alias("external_only"),
-        F.count_if(internal & external).alias("both_types"),
-        F.sum("positions").alias("position_count"),
+        F.sum("vacancies").alias("vacancy_count"),
+        total(internal & ~external).alias("internal_only"),
+        total(external & ~internal).alias("external_only"),
+        total(internal & external).alias("both_types"),
+        total(F.col("positions")).alias("position_count"),
     )
 
 

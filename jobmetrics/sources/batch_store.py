@@ -1,62 +1,75 @@
 """Parquet tables that change together, one batch at a time, and survive a stop at any point.
 
 A batch writes its rows to new folders and then publishes one small file that lists the folders of
-every table. Readers follow the newest list, so they never see half a batch, and the labels of the
-published batches tell a restarted job what is already done. A store has one writer at a time.
+every table. Readers follow the newest list, so they never see half a batch. A store has one writer
+at a time.
 """
 
 import json
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from jobmetrics.sources.files import list_names, publish_text, read_text
+from jobmetrics.sources.files import OwnPaths, list_names, read_text
 from jobmetrics.sources.tables import write_table
 
+# A table whose rows supersede each other should be rewritten when it has this many parts.
+MAX_PARTS = 16
+
+# Replaced parts stay for this many further batches, so that their readers can finish.
+GRACE_BATCHES = 100
+
 
 class Batch:
     """The writes of one batch. Each method returns the rows that it has just stored."""
 
-    def __init__(self, root: str, parts: dict[str, list[str]]) -> None:
+    def __init__(self, root: str, parts: dict[str, list[str]], own: OwnPaths) -> None:
         self._root = root
+        self._own = own
         self.parts = parts
+        self.replaced: list[str] = []
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
-        part = f"{table}/{uuid4().hex}"
-        stored = write_table(rows, f"{self._root}/{part}")
-        self.parts.setdefault(table, []).append(part)
+        folder = self._own.new_folder(f"{self._root}/{table}")
+        stored = write_table(rows, folder)
+        self.parts.setdefault(table, []).append(folder.removeprefix(f"{self._root}/"))
         return stored
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make rows the whole content of a table. They may be derived from its old content."""
-        self.parts[table] = []
+        self.replaced += [f"{self._root}/{part}" for part in self.parts.pop(table, [])]
         return self.append(table, rows)
 
 
 class BatchStore:
-    """The tables and the record of batches below one folder."""
+    """The tables and the record of batches below one folder.
+
+    A long-running writer clears away what it wrote itself and has long since replaced. Whatever
+    earlier runs wrote is never removed.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root
         self._record = f"{root}/_batches"
+        self._own = OwnPaths(spark)
+        self._expiring: deque[list[str]] = deque()
 
-    def labels(self) -> list[str]:
-        """The labels of the published batches, oldest first."""
-        return [name.removesuffix(".json").partition("-")[2] for name in self._entries()]
+    def last_label(self) -> str | None:
+        """The label of the newest published batch; None in a new store."""
+        return self._state(self._last_number())["label"]
 
     def part_count(self, table: str) -> int:
         """How many appends a table consists of; 0 if it was never written."""
-        return len(self._parts().get(table, []))
+        return len(self._paths(table))
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """A table as of the newest batch. Given a schema, one never written reads as empty."""
-        paths = [f"{self._root}/{part}" for part in self._parts().get(table, [])]
-        if paths:
+        if paths := self._paths(table):
             reader = self._spark.read.schema(schema) if schema else self._spark.read
             return reader.parquet(*paths)
         if schema:
@@ -66,19 +79,31 @@ class BatchStore:
     @contextmanager
     def batch(self, label: str) -> Iterator[Batch]:
         """Collect writes, and publish them together if the block ends without an error."""
-        entries = self._entries()
-        batch = Batch(self._root, self._parts())
+        last = self._last_number()
+        batch = Batch(self._root, self._state(last)["parts"], self._own)
         yield batch
-        if self._entries() != entries:
+        if self._last_number() != last:
             raise RuntimeError(f"Another job has written to {self._root} during batch {label}")
-        entry = f"{self._record}/{len(entries):010d}-{label}.json"
-        publish_text(self._spark, entry, json.dumps(batch.parts))
+        state = {"label": label, "parts": batch.parts}
+        self._own.publish_text(self._entry(last + 1), json.dumps(state))
+
+        self._expiring.append([self._entry(last), *batch.replaced])
+        if len(self._expiring) > GRACE_BATCHES:
+            for path in self._expiring.popleft():
+                self._own.discard(path)
+
+    def _entry(self, number: int) -> str:
+        return f"{self._record}/{number:010d}.json"
+
+    def _last_number(self) -> int:
+        entries = [name for name in list_names(self._spark, self._record) if name.endswith(".json")]
+        return int(entries[-1].removesuffix(".json")) if entries else 0
 
-    def _entries(self) -> list[str]:
-        return [name for name in list_names(self._spark, self._record) if name.endswith(".json")]
+    def _state(self, number: int) -> dict:
+        if not number:
+            return {"label": None, "parts": {}}
+        return json.loads(read_text(self._spark, self._entry(number)))
 
-    def _parts(self) -> dict[str, list[str]]:
-        entries = self._entries()
-        if not entries:
-            return {}
-        return json.loads(read_text(self._spark, f"{self._record}/{entries[-1]}"))
+    def _paths(self, table: str) -> list[str]:
+        parts = self._state(self._last_number())["parts"].get(table, [])
+        return [f"{self._root}/{part}" for part in parts]

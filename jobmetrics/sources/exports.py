@@ -22,7 +22,8 @@ from jobmetrics.functions.names import normalized_name
 from jobmetrics.operators.cleaning import normalize_columns
 from jobmetrics.operators.skew import use_all_cores
 from jobmetrics.schema import POSTING_SCHEMA, REQUIRED_COLUMNS
-from jobmetrics.sources.files import require_input
+from jobmetrics.sources.files import exists, require_input
+from jobmetrics.sources.tables import table_path
 
 USABLE = "ok"
 
@@ -31,7 +32,8 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Deliveries from a table whose path ends in ``.parquet``, or else from CSV files.
 
     The path may name a file, a folder or a glob pattern. Each file becomes one row and so must be
-    smaller than 2 GB; its ``file_id`` is a hash of its path.
+    smaller than 2 GB; Spark passes over files of zero bytes. ``file_id`` is a hash of path and
+    time, so a corrected file under an old name is a new delivery.
     """
     require_input(spark, path)
     if path.rstrip("/").endswith(".parquet"):
@@ -40,7 +42,7 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
         spark.read.format("binaryFile")
         .load(path)
         .select(
-            F.xxhash64("path").alias("file_id"),
+            F.xxhash64("path", "modificationTime").alias("file_id"),
             F.substring_index("path", "/", -1).alias("file_name"),
             # A filter on this column keeps Spark from opening the other files at all.
             F.col("_metadata.file_modification_time").alias("delivered_at"),
@@ -49,6 +51,20 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def exports_path(spark: SparkSession, data_dir: str) -> str:
+    """The table ``posting_files`` of a data folder, or else its folder of files, ``exports``."""
+    table = table_path(data_dir, "posting_files")
+    for path in (table, f"{data_dir}/exports"):
+        if exists(spark, path):
+            return path
+    raise FileNotFoundError(f"Input not found: neither {table} nor {data_dir}/exports exists")
+
+
+def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries of a data folder."""
+    return read_deliveries(spark, exports_path(spark, data_dir))
+
+
 def read_uniform_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw postings from CSV files of any size that all have the same header.
 
@@ -77,6 +93,11 @@ def _with_posting_types(texts: DataFrame) -> DataFrame:
     )
 
 
+def _evaluated_once(value: Column) -> Column:
+    """A value behind a generator. A plain column is computed anew in every pushed-down filter."""
+    return F.explode(F.array(value))
+
+
 def with_header(deliveries: DataFrame) -> DataFrame:
     """Add each file's ``header`` fields, their normalized ``names`` and the file's ``status``."""
     names = F.col("names")
@@ -86,8 +107,9 @@ def with_header(deliveries: DataFrame) -> DataFrame:
         .when(F.size(F.array_except(F.lit([*REQUIRED_COLUMNS]), names)) > 0, "missing_column")
         .otherwise(USABLE)
     )
+    header = split_fields(first_record(F.col("content")))
     return (
-        deliveries.withColumn("header", split_fields(first_record(F.col("content"))))
+        deliveries.withColumn("header", _evaluated_once(header))
         .withColumn("names", F.transform("header", normalized_name))
         .withColumn("status", status)
     )
@@ -101,29 +123,29 @@ def is_usable() -> Column:
 def data_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record after the header: its text ``record`` and its ``fields``.
 
-    ``files`` comes from :func:`with_header`; its ``names`` and the columns in ``keep`` are carried
-    along. A file without such records gives one row with a null record, so that it is not lost.
+    ``files`` comes from :func:`with_header`, and its columns in ``keep`` are carried along. So are
+    the number of ``header_fields`` and the ``places`` of the posting columns among them. A file
+    without such records gives one row with a null record, so that it is not lost.
     """
-    records = split_records(F.col("content"))
-    body = F.filter(records, lambda _record, position: position > 0)
-    exploded = files.select(*keep, "names", F.explode_outer(body).alias("record"))
-    # Behind a generator the record is split once. As a plain column it would be split again for
-    # every filter that Spark pushes below it.
-    fields = F.explode(F.array(split_fields(F.col("record"))))
-    return use_all_cores(exploded).withColumn("fields", fields)
+    places = F.transform(
+        F.lit(POSTING_SCHEMA.names), lambda name: F.array_position("names", name).cast("int") - 1
+    )
+    layout = {"header_fields": F.coalesce(F.array_size("names"), F.lit(0)), "places": places}
+    body = F.filter(split_records(F.col("content")), lambda _record, position: position > 0)
+    record = F.explode_outer(body).alias("record")
+    records = files.withColumns(layout).select(*keep, *layout, record)
+    fields = split_fields(F.col("record"))
+    return use_all_cores(records).withColumn("fields", _evaluated_once(fields))
 
 
 def is_well_formed() -> Column:
     """Whether a record has as many fields as its file's header; null for a null record."""
-    return F.array_size("fields") == F.array_size("names")
+    return F.array_size("fields") == F.col("header_fields")
 
 
 def posting_texts(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The well-formed records with the text of each posting column; null where a file lacks it."""
-    texts = [
-        f"get(fields, int(array_position(names, '{name}')) - 1) AS {name}"
-        for name in POSTING_SCHEMA.names
-    ]
+    texts = [f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(POSTING_SCHEMA.names)]
     return records.where(is_well_formed()).selectExpr(*keep, *texts)
 
 

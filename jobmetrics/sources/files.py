@@ -10,10 +10,15 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is at the path or matches the glob pattern."""
+    system, location = _locate(spark, path)
+    return bool(system.globStatus(location))
+
+
 def require_input(spark: SparkSession, path: str) -> str:
     """Return the path or glob pattern, or raise ``FileNotFoundError`` if nothing is there."""
-    system, location = _locate(spark, path)
-    if not system.globStatus(location):
+    if not exists(spark, path):
         raise FileNotFoundError(f"Input not found: {path}")
     return path
 
@@ -62,3 +67,29 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+class OwnPaths:
+    """Creates files and folders, and can remove these again but nothing else."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def new_folder(self, parent: str) -> str:
+        """An unused path below ``parent`` for Spark to write to."""
+        path = f"{parent}/{uuid4().hex}"
+        self._made.add(path)
+        return path
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a file with :func:`publish_text`."""
+        publish_text(self._spark, path, text)
+        self._made.add(path)
+
+    def discard(self, path: str) -> None:
+        """Remove a path if this object made it; any other path is left alone."""
+        if path in self._made:
+            self._made.remove(path)
+            system, location = _locate(self._spark, path)
+            system.delete(location, True)

@@ -1,10 +1,18 @@
-"""The postings table of a data folder, raw or curated."""
+"""The postings of a data folder, raw or curated.
+
+A folder without the raw table may instead hold the curated one, as ``enrich_postings`` stores it.
+Jobs then read only the columns that they use and need no shuffle to remove repeats.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from jobmetrics.functions.salary import is_annual
-from jobmetrics.operators.cleaning import curate, with_repeats
-from jobmetrics.sources.tables import read_table
+from jobmetrics.operators.cleaning import with_repeats, without_repeats
+from jobmetrics.sources.files import exists
+from jobmetrics.sources.outputs import read_output
+from jobmetrics.sources.tables import read_table, table_path
+
+CURATED_TABLE = "curated_postings"
 
 
 def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,18 +21,21 @@ def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, enriched postings with their repeats, for results that repeats cannot change.
+    """Valid, enriched postings that may hold repeats, for results that repeats cannot change.
 
     This spares a shuffle and lets Spark skip the columns that the result does not use.
     """
+    curated = f"{data_dir}/{CURATED_TABLE}"
+    if exists(spark, curated) and not exists(spark, table_path(data_dir, "postings")):
+        return read_output(spark, curated)
     return with_repeats(read_postings(spark, data_dir))
 
 
 def read_curated(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
     """The given columns or expressions of the valid, distinct and enriched postings."""
-    return curate(read_postings(spark, data_dir), *columns)
+    return without_repeats(read_valid(spark, data_dir), *columns)
 
 
 def read_annual(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
     """:func:`read_curated` for the postings that state their pay per year."""
-    return curate(read_postings(spark, data_dir).where(is_annual()), *columns)
+    return without_repeats(read_valid(spark, data_dir).where(is_annual()), *columns)

@@ -1,7 +1,5 @@
 """Parquet tables. A data folder holds each input table as ``<name>.parquet``, file or folder."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,8 +32,7 @@ def stream_table(
     return reader.parquet(path)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store rows as the table at ``path``, in place of an earlier run's, and read them back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a folder that does not exist yet, and read them back."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +29,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder that the caller chose for a job's tables, or a new one in the shared folder."""
-    return output_dir or f"{shared_folder(spark)}/jobmetrics/output-{uuid4().hex}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in the shared folder, kept until the application ends.
 
     This cuts their lineage, and later steps read only the columns that they use.
     """
     spark = rows.sparkSession
-    return write_table(rows, make_temporary_folder(spark, f"{shared_folder(spark)}/jobmetrics"))
+    folder = make_temporary_folder(spark, f"{shared_folder(spark)}/jobmetrics")
+    return write_table(rows, f"{folder}/rows")
 
 
 @contextmanager

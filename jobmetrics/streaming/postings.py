@@ -12,8 +12,8 @@ from jobmetrics.operators.cleaning import POSTING_KEY, with_repeats
 from jobmetrics.operators.summaries import HORIZON_MONTHS, horizon_start
 from jobmetrics.plans.kpis import measures
 from jobmetrics.schema import POSTING_SCHEMA
+from jobmetrics.sources.outputs import output_folder
 from jobmetrics.sources.tables import stream_table
-from jobmetrics.sources.workspace import output_folder
 from jobmetrics.streaming.repeats import drop_repeats, drop_repeats_within
 from jobmetrics.streaming.runner import CATCH_UP, Pace
 from jobmetrics.streaming.sinks import append_to_table, publish_board, upsert_into_table

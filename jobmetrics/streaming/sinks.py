@@ -24,7 +24,7 @@ def _run_into_store(
     store = BatchStore(stream.sparkSession, folder)
 
     def write_once(rows: DataFrame, batch_no: int) -> None:
-        if str(batch_no) in store.labels():
+        if store.last_label() == str(batch_no):
             # Spark replays a batch to rebuild its state, so the rows must still be computed.
             rows.write.format("noop").mode("append").save()
             return

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from jobmetrics.functions.dates import MICROS_PER_DAY, utc_week_start
 from jobmetrics.operators.listings import CHANGE_ORDER, as_changes, is_withdrawal, latest_changes
 from jobmetrics.schema import LISTING_KEY, UPDATE_SCHEMA
+from jobmetrics.sources.outputs import output_folder
 from jobmetrics.sources.tables import stream_table
-from jobmetrics.sources.workspace import output_folder
 from jobmetrics.streaming.repeats import drop_repeats
 from jobmetrics.streaming.runner import CATCH_UP, Pace
 from jobmetrics.streaming.sinks import upsert_into_table

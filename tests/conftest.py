@@ -21,6 +21,7 @@ def spark() -> SparkSession:
             ("spark.ui.enabled", "false"),
             ("spark.ui.showConsoleProgress", "false"),
             ("spark.sql.ui.retainedExecutions", "10"),
+            ("spark.python.sql.dataFrameDebugging.enabled", "false"),
         ]
     )
     session = SparkSession.builder.master("local[4]").config(conf=conf).getOrCreate()

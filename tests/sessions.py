@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from jobmetrics.sources import batch_store
+from jobmetrics.sources import files
 
 
 @contextmanager
@@ -27,8 +27,8 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 @contextmanager
 def stopped_at_batch(number: int, after_publishing: bool = False) -> Iterator[None]:
-    """Expect the block to fail when its n-th batch has written its files, counting from 1."""
-    publish, published = batch_store.publish_text, []
+    """Expect the block to fail when its n-th batch or table is written, counting from 1."""
+    publish, published = files.publish_text, []
 
     def publish_or_stop(*arguments) -> None:
         published.append(arguments)
@@ -38,5 +38,5 @@ def stopped_at_batch(number: int, after_publishing: bool = False) -> Iterator[No
             raise OSError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
-        patch.setattr(batch_store, "publish_text", publish_or_stop)
+        patch.setattr(files, "publish_text", publish_or_stop)
         yield
