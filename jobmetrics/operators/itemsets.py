@@ -50,13 +50,6 @@ class FrequentSets:
         candidates = self._heads.withColumn("b", F.explode("tail"))
         return materialize(self._frequent(candidates, "a", "b"))
 
-    def co_occurrences(self) -> DataFrame:
-        """All pairs ``a``, ``b`` of frequent items, however rare the pair itself is."""
-        pairs = self._totals(self._heads.withColumn("b", F.explode("tail")), "a", "b")
-        for end in ("a", "b"):
-            pairs = join_stored(pairs, self.singles.select("a").toDF(end), [end], "left_semi")
-        return pairs
-
     @cached_property
     def triples(self) -> DataFrame:
         """The frequent triples ``a``, ``b``, ``c``, stored."""

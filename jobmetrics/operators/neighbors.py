@@ -1,6 +1,6 @@
 """Exact nearest neighbors of many sparse vectors among a bounded set of candidates.
 
-A vector is held in two array columns, ``indices`` and ``weights``.
+A vector has a ``name`` and is held in two array columns, ``indices`` and ``weights``.
 """
 
 from collections.abc import Sequence
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 _ROWS_PER_PRODUCT = 512
 
 
-def nearest(candidates: DataFrame, size: int, count: int, limit: int, also: Column) -> Column:
-    """For a row's vector, ``name`` and dot product ``score`` of the ``count`` best candidates.
+def nearest(candidates: DataFrame, size: int, count: int, bound: int) -> Column:
+    """For a row's vector, the ``count`` other candidates with the largest dot product, best first.
 
-    The candidate named by ``also``, if any, is included whatever its score. ``candidates`` has a
-    ``name`` and a vector of ``size`` dimensions. It is broadcast as a matrix, so the rows are not
-    shuffled; raises ``ValueError`` if it has more than ``limit`` rows.
+    Each is a struct of ``name`` and ``score``; equal scores go by name. The candidates, of ``size``
+    dimensions, are broadcast as a matrix, so the rows are not shuffled. The caller proves that
+    there are at most ``bound`` of them, and gets a ``ValueError`` if that is wrong.
     """
 
     def as_matrix(indices: Sequence, weights: Sequence) -> np.ndarray:
@@ -27,24 +27,24 @@ def nearest(candidates: DataFrame, size: int, count: int, limit: int, also: Colu
             row[positions] = values
         return matrix
 
-    table = candidates.orderBy("name").limit(limit + 1).toArrow().to_pandas()
-    if len(table) > limit:
-        raise ValueError(f"There are more than {limit} candidates")
+    table = candidates.orderBy("name").limit(bound + 1).toArrow().to_pandas()
+    if len(table) > bound:
+        raise ValueError(f"There are more than {bound} candidates")
     shared = candidates.sparkSession.sparkContext.broadcast(
         (table["name"].to_list(), as_matrix(table["indices"], table["weights"]).T)
     )
 
     @F.pandas_udf("array<struct<name: string, score: double>>")
-    def best_candidates(indices: pd.Series, weights: pd.Series, wanted: pd.Series) -> pd.Series:
+    def best_candidates(own_names: pd.Series, indices: pd.Series, weights: pd.Series) -> pd.Series:
         names, matrix = shared.value
-        place_of = {name: place for place, name in enumerate(names)}
         found = []
         for start in range(0, len(indices), _ROWS_PER_PRODUCT):
             block = slice(start, start + _ROWS_PER_PRODUCT)
             products = as_matrix(indices.iloc[block], weights.iloc[block]) @ matrix
-            for scores, name in zip(products, wanted.iloc[block]):
-                places = {*np.argsort(-scores, kind="stable")[:count], place_of.get(name)} - {None}
-                found.append([{"name": names[at], "score": scores[at]} for at in places])
+            for own_name, scores in zip(own_names.iloc[block], products):
+                best = np.argsort(-scores, kind="stable")[: count + 1]
+                others = [at for at in best if names[at] != own_name][:count]
+                found.append([{"name": names[at], "score": scores[at]} for at in others])
         return pd.Series(found, dtype=object)
 
-    return best_candidates("indices", "weights", also)
+    return best_candidates("name", "indices", "weights")

@@ -1,88 +1,119 @@
 """Skills that stand in for each other, found by the company that they keep in postings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmetrics.operators.itemsets import FrequentSets
 from jobmetrics.operators.lookup import join_lookup, join_stored
 from jobmetrics.operators.neighbors import nearest
-from jobmetrics.operators.summaries import first_per_group, top_rows
+from jobmetrics.operators.summaries import top_rows
 from jobmetrics.plans.skills.combinations import MIN_POSTINGS, read_skill_baskets
 from jobmetrics.sources.workspace import materialize
 
 # A skill is described by how often it occurs with each of this many most common skills.
-_CONTEXT_SKILLS = 256
+_DIMENSIONS = 256
 
-# A skill is established if it makes up one in this many mentions, so there are at most this many.
+# Only a skill in common use is worth suggesting: one that makes up one in this many mentions. By
+# that definition there are at most this many such skills, however large the data is.
 _ESTABLISHED_ONE_IN = 10_000
 
+# In shorter names a single letter makes another word, as in "c++" and "c#".
+_LETTERS_PER_TYPO = 6
+
 
 def spelling_key(skill: Column) -> Column:
-    """A skill without a leading "and" or "or", spacing, punctuation and doubled letters."""
-    letters = F.regexp_replace(skill, r"^(?:and|or)\s|[^\p{L}\p{Nd}+#]", "")
-    return F.regexp_replace(letters, r"(\p{L})\1", "$1")
+    """A skill without a leading "and" or "or", spacing, punctuation and doubled inner letters."""
+    letters = F.regexp_replace(skill, r"^(?:and|or)\s+(?=\p{L})|[^\p{L}\p{Nd}+#]", "")
+    return F.regexp_replace(letters, r"(?<=\p{L}{3})(\p{L})\1(?=\p{L}{2})", "$1")
+
 
+def usual_forms(baskets: DataFrame) -> DataFrame:
+    """Every ``skill`` with its ``posting_count`` and ``name``, the most common of its spellings."""
+    counts = materialize(
+        baskets.select(F.explode("items").alias("skill"), "support")
+        .groupBy("skill")
+        .agg(F.sum("support").alias("posting_count"))
+        .withColumn("key", spelling_key(F.col("skill")))
+    )
+    most_common = F.min(F.struct(-F.col("posting_count"), "skill"))["skill"]
+    names = counts.groupBy("key").agg(most_common.alias("name"))
+    return join_lookup(counts, names, ["key"]).drop("key")
 
-def context_vectors(frequent: FrequentSets) -> DataFrame:
-    """Per ``skill`` a sparse unit vector: the square roots of the shares of its companions.
+
+def context_vectors(baskets: DataFrame, forms: DataFrame) -> DataFrame:
+    """Per ``name`` a sparse unit vector: the square roots of the shares of its companions.
 
     The dot product of two such vectors is the Bhattacharyya coefficient of the two distributions:
     1 for the same companions in the same proportions, 0 for none in common.
     """
-    most_common = top_rows(frequent.singles, "support", "a", _CONTEXT_SKILLS)
-    contexts = most_common.select(
-        F.col("a").alias("context"), (F.row_number().over(Window.orderBy("a")) - 1).alias("index")
+    common = [row.skill for row in top_rows(forms, "posting_count", "skill", _DIMENSIONS).collect()]
+    companions = F.filter("items", lambda item: item.isin(common))
+    index = F.array_position(F.lit(common).cast("array<string>"), F.col("companion")) - 1
+    by_spelling = (
+        baskets.withColumn("companion", F.explode(companions))
+        .withColumn("skill", F.explode(F.array_remove("items", F.col("companion"))))
+        .groupBy("skill", "companion")
+        .agg(F.sum("support").alias("support"))
     )
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("skill", "context")
-    companions = (
-        join_lookup(frequent.co_occurrences().select(both_ways, "support"), contexts, ["context"])
-        .groupBy("skill")
+    by_name = (
+        join_stored(by_spelling, forms.select("skill", "name"), ["skill"])
+        .groupBy("name", index.alias("index"))
+        .agg(F.sum("support").alias("support"))
+        .groupBy("name")
         .agg(
             F.collect_list(F.struct("index", "support")).alias("counts"),
             F.sum("support").alias("total"),
         )
     )
     weights = F.transform("counts.support", lambda count: F.sqrt(count / F.col("total")))
-    return companions.select("skill", "counts.index", weights).toDF("skill", "indices", "weights")
+    return by_name.select("name", F.col("counts.index").alias("indices"), weights.alias("weights"))
+
+
+def _learned_relations(baskets: DataFrame, forms: DataFrame, limit: int, minimum: int) -> DataFrame:
+    usage = forms.groupBy("name").agg(
+        F.max("posting_count").alias("posting_count"), F.sum("posting_count").alias("mentions")
+    )
+    well_known = usage.where(F.col("mentions") >= minimum)
+    skills = materialize(context_vectors(baskets, forms).join(well_known, "name"))
+    all_mentions = forms.select(F.sum("posting_count")).scalar()
+    established = skills.where(F.col("mentions") * _ESTABLISHED_ONE_IN >= all_mentions)
+    neighbors = nearest(established, _DIMENSIONS, limit, bound=_ESTABLISHED_ONE_IN)
+    related = skills.select("*", F.posexplode(neighbors).alias("place", "neighbor")).select(
+        F.col("name").alias("skill"),
+        "posting_count",
+        F.col("neighbor.name").alias("related_skill"),
+        F.least("neighbor.score", F.lit(1.0)).alias("similarity"),
+        (F.col("place") + 1).alias("related_rank"),
+    )
+
+    related_counts = skills.select("name", "posting_count").toDF("related_skill", "related_count")
+    is_typo = F.levenshtein("skill", "related_skill") * _LETTERS_PER_TYPO <= F.length("skill")
+    is_rarer = F.col("posting_count") < F.col("related_count")
+    return (
+        join_stored(related.where(F.col("similarity") > 0), related_counts, ["related_skill"])
+        .withColumn("relation", F.when(is_typo & is_rarer, "spelling").otherwise("alternative"))
+        .drop("related_count")
+    )
 
 
 def related_skills(
     spark: SparkSession, data_dir: str, limit: int = 5, min_postings: int = MIN_POSTINGS
 ) -> DataFrame:
-    """For each skill in ``min_postings`` postings, the established skills that can stand in for it.
+    """For each skill, its usual spelling or the established skills that can stand in for it.
 
-    Two skills are similar if postings name them together with the same other skills. A ``relation``
-    of ``spelling`` marks the usual form of the same word, into which the skill can be merged; it is
-    listed first. The other rows are an ``alternative`` each, the most similar first.
+    A variant that differs only in spacing, punctuation or a doubled letter points to the usual
+    form, however rare it is, and its postings count for that form. A form with ``min_postings``
+    gets the ``limit`` established skills that postings name with the most similar companions. The
+    ``relation`` is ``spelling`` where the skill can be merged into the related one, which includes
+    a typing error that keeps the company of the right word, and otherwise ``alternative``.
     """
-    frequent = FrequentSets(read_skill_baskets(spark, data_dir), min_postings)
-    counts = frequent.singles.toDF("skill", "posting_count")
-    skills = materialize(join_stored(context_vectors(frequent), counts, ["skill"]))
-    mentions = counts.select(F.sum("posting_count")).first()[0] or 0
-    established = skills.where(F.col("posting_count") * _ESTABLISHED_ONE_IN >= mentions)
-
-    key = spelling_key(F.col("skill")).alias("key")
-    forms = established.select(key, F.col("skill").alias("usual_form"), "posting_count")
-    usual = first_per_group(forms, ["key"], -F.col("posting_count"), "usual_form")
-    spelled = join_lookup(skills.select("*", key), usual.drop("posting_count"), ["key"], "left")
-
-    # An established skill is its own nearest neighbor, hence one more.
-    neighbors = nearest(
-        established.withColumnRenamed("skill", "name"),
-        size=_CONTEXT_SKILLS,
-        count=limit + 1,
-        limit=_ESTABLISHED_ONE_IN,
-        also=F.col("usual_form"),
-    )
-    is_spelling = F.col("related_skill") == F.col("usual_form")
-    relation = F.when(is_spelling, "spelling").otherwise("alternative").alias("relation")
-    scored = (
-        spelled.select("*", F.inline(neighbors).alias("related_skill", "similarity"))
-        .where((F.col("related_skill") != F.col("skill")) & (F.col("similarity") > 0))
-        .select("skill", "posting_count", "related_skill", relation, "similarity")
-    )
-    ranking = Window.partitionBy("skill").orderBy(
-        F.col("relation") != "spelling", F.desc("similarity"), "related_skill"
+    baskets = read_skill_baskets(spark, data_dir)
+    forms = materialize(usual_forms(baskets))
+    variants = forms.where(F.col("skill") != F.col("name")).select(
+        "skill",
+        "posting_count",
+        F.col("name").alias("related_skill"),
+        F.lit("spelling").alias("relation"),
+        F.lit(1.0).alias("similarity"),
+        F.lit(1).alias("related_rank"),
     )
-    ranked = scored.withColumn("related_rank", F.row_number().over(ranking))
-    return ranked.where(F.col("related_rank") <= limit)
+    return variants.unionByName(_learned_relations(baskets, forms, limit, min_postings))

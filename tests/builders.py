@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobmetrics.schema import POSTING_COLUMNS, POSTING_SCHEMA, UPDATE_SCHEMA
@@ -88,6 +89,11 @@ def csv_text(rows: Iterable[Mapping], columns: Sequence[str] = POSTING_COLUMNS,
     return text.getvalue()
 
 
+def as_frame(spark: SparkSession, rows: Iterable[Mapping], table: str = "postings") -> DataFrame:
+    """Rows as a DataFrame with the layout of an input table."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[table]))
+
+
 def write_data(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Add one file to each named table of a data folder, and return the folder."""
     for name, rows in tables.items():

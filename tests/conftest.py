@@ -7,9 +7,10 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-from jobmetrics.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.builders import awkward_tables, write_data
-from tests.sessions import settings
+from tests.sessions import AS_IF_HUGE, settings
+
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -20,12 +21,18 @@ def spark() -> SparkSession:
             ("spark.sql.session.timeZone", "UTC"),
             ("spark.ui.enabled", "false"),
             ("spark.ui.showConsoleProgress", "false"),
-            ("spark.sql.ui.retainedExecutions", "10"),
+            # The rest only shortens the many small jobs of a test run.
+            ("spark.driver.memory", "4g"),
+            ("spark.driver.extraJavaOptions", QUICK_START_JVM),
             ("spark.python.sql.dataFrameDebugging.enabled", "false"),
+            ("spark.sql.artifact.isolation.enabled", "false"),
+            ("spark.sql.codegen.cache.maxEntries", "5000"),
+            ("spark.sql.ui.explainMode", "simple"),
+            ("spark.sql.ui.retainedExecutions", "10"),
         ]
     )
     session = SparkSession.builder.master("local[4]").config(conf=conf).getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -49,9 +56,12 @@ def empty_data(tmp_path_factory) -> str:
     return write_data(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables(), []))
 
 
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "output")
+
+
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    """Send small tables down the routes for large ones: no broadcast, and many keys are hot."""
-    limits = {BROADCAST_BYTES: -1, HOT_KEY_ROWS: 5, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, limits):
+    with settings(spark, AS_IF_HUGE):
         yield

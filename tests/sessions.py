@@ -6,8 +6,12 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from jobmetrics.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from jobmetrics.sources import files
 
+# Sends small tables down the routes for large ones: no broadcast, and many keys are hot.
+AS_IF_HUGE = {BROADCAST_BYTES: -1, HOT_KEY_ROWS: 5, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:

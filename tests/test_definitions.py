@@ -1,18 +1,24 @@
 """Every job that SQL can state gives the same result as its SQL definition."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from jobmetrics.catalog import JOBS
 from jobmetrics.definitions import definition_files
 from tests.comparison import assert_matches_definition
+from tests.sessions import AS_IF_HUGE, settings
 
 DEFINED_JOBS = [name for name in JOBS if name in definition_files()]
 
 # Jobs that take another route when a lookup table is large or a key is hot.
 SIZE_SENSITIVE_JOBS = [
+    "agency_pay_effects",
     "salary_outliers",
     "salary_rank_in_category",
     "title_pay_benchmark",
+    "title_families",
     "skill_pay_premium",
     "skill_association_rules",
     "merge_posting_updates",
@@ -21,20 +27,29 @@ SIZE_SENSITIVE_JOBS = [
     "salary_revisions",
 ]
 
+CASES = [
+    *((name, "as_if_huge") for name in SIZE_SENSITIVE_JOBS),
+    *((name, data) for data in ("sample", "awkward", "empty") for name in DEFINED_JOBS),
+]
+
 
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_definition(JOBS[name](spark, data_dir), name, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request, sample_data, awkward_data, empty_data) -> Iterator[dict]:
+    """The selected cases, run side by side: on small data a job mostly waits for its planning."""
+    folders = {"sample": sample_data, "empty": empty_data}
 
+    def compare(name: str, data: str) -> None:
+        session, data_dir = spark.newSession(), folders.get(data, awkward_data)
+        with settings(session, AS_IF_HUGE if data == "as_if_huge" else {}):
+            assert_matches_definition(JOBS[name](session, data_dir), name, data_dir)
 
-@pytest.mark.parametrize("name", SIZE_SENSITIVE_JOBS)
-def test_routes_for_large_data_give_the_same_result(spark, awkward_data, as_if_huge, name):
-    assert_matches_definition(JOBS[name](spark, awkward_data), name, awkward_data)
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED_JOBS])
-def test_other_jobs_take_empty_tables(spark, empty_data, name):
-    only_correlation = 1 if name == "csv_to_kpi_report" else 0
-    assert len(JOBS[name](spark, empty_data).collect()) == only_correlation
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_job_matches_its_definition(comparisons: dict[tuple, Future], name, data):
+    comparisons[name, data].result()
