@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobmetrics.functions.qualifications import EDUCATION_LADDER
 from jobmetrics.functions.salary import periods_per_year
 from jobmetrics.functions.statistics import clamp
-from jobmetrics.plans.models.features import skill_terms, word_terms
+from jobmetrics.plans.models.features import skill_terms, value_terms, word_terms
 from jobmetrics.plans.models.storage import save_model
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_curated
@@ -35,10 +35,12 @@ def _with_features(postings: DataFrame) -> DataFrame:
     periods = F.coalesce(periods_per_year(F.col("salary_frequency")), F.lit(1))
     yearly_pay = F.col("avg_salary") * periods
     top_rank = max(rung.rank for rung in EDUCATION_LADDER)
+    # Every posting has one of a few education levels, so the vocabulary is never empty.
+    terms = F.concat(skill_terms(), word_terms("business_title"), value_terms("education_level"))
     return postings.withColumns(
         {
             "yearly_pay": yearly_pay,
-            "terms": F.concat(skill_terms(), word_terms("business_title")),
+            "terms": terms,
             "schooling": _NUMERIC_WEIGHT * F.col("edu_rank") / top_rank,
             "pay_level": _NUMERIC_WEIGHT * F.log(clamp(yearly_pay, *_PLAUSIBLE_PAY)),
         }

@@ -100,7 +100,10 @@ def write_data(folder: Path, **tables: Sequence[Mapping]) -> str:
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         part = table / f"part-{len(list(table.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[name]), part)
+        # A running stream must not see the file before it is complete.
+        draft = table / "_draft"
+        pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[name]), draft)
+        draft.rename(part)
     return str(folder)
 
 

@@ -25,6 +25,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def defined_rows(name: str, data_dir: str) -> list[dict]:
+    """The rows of a SQL definition."""
+    return run_sql(definition(name), data_dir).to_pylist()
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a table as tuples."""
     if isinstance(table, DataFrame):

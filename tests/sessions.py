@@ -1,10 +1,11 @@
-"""Helpers for changing and interrupting what a Spark session does."""
+"""Helpers for changing, inspecting and interrupting what a Spark session does."""
 
+import io
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from jobmetrics.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from jobmetrics.sources import files
@@ -29,9 +30,17 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark starts with, one step per line and nothing left out."""
+    in_full = {"spark.sql.maxMetadataStringLength": 9999, "spark.sql.debug.maxToStringFields": 999}
+    with settings(result.sparkSession, in_full), redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 @contextmanager
 def stopped_at_batch(number: int, after_publishing: bool = False) -> Iterator[None]:
-    """Expect the block to fail when its n-th batch or table is written, counting from 1."""
+    """Expect the block to fail when its n-th batch has written its files, counting from 1."""
     publish, published = files.publish_text, []
 
     def publish_or_stop(*arguments) -> None:
