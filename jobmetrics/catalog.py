@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from jobmetrics.plans.changes import archive, history, merging
-from jobmetrics.plans.curation import curated, labels, quality
+from jobmetrics.plans.changes import activity, archive, history, merging
+from jobmetrics.plans.curation import curated, labels, naming, quality
 from jobmetrics.plans.education import requirements, returns
-from jobmetrics.plans.ingest import incremental, inspection, landing, losses
+from jobmetrics.plans.ingest import deliveries, incremental, inspection, landing, losses
 from jobmetrics.plans.kpis import report, single
 from jobmetrics.plans.models import category, salary, segments, similar_skills
 from jobmetrics.plans.pay import breakdowns, comparisons, distribution, trends
@@ -35,6 +35,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         incremental.incremental_csv_load,
         losses.unreadable_export_values,
         losses.export_reconciliation,
+        deliveries.export_layouts,
+        deliveries.export_overlap,
         curated.clean_postings,
         curated.enrich_postings,
         curated.sql_over_postings,
@@ -43,6 +45,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         quality.posting_column_profile,
         quality.date_format_audit,
         quality.conflicting_listings,
+        naming.name_variants,
+        naming.postings_by_field,
         labels.keyword_rule_labels,
         distribution.category_salary_quartiles,
         distribution.salary_histogram,
@@ -53,6 +57,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         breakdowns.agency_category_year_totals,
         trends.agency_rolling_salary,
         trends.category_yearly_growth,
+        trends.like_for_like_pay_growth,
         comparisons.title_pay_benchmark,
         comparisons.agency_pay_effects,
         requirements.education_mix_by_agency,
@@ -69,6 +74,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         combinations.skill_centrality,
         combinations.skill_association_rules,
         openings.vacancies_by_agency,
+        openings.internal_external_gaps,
         openings.open_postings_by_day,
         openings.repost_runs,
         titles.title_families,
@@ -78,6 +84,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         history.posting_version_history,
         history.listings_as_of,
         history.salary_revisions,
+        activity.edited_fields,
+        activity.listing_survival,
         percentiles.approx_salary_percentiles,
         counts.approx_distinct_by_agency,
         counts.approx_frequent_skills,

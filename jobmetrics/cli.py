@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmetrics.catalog import JOBS
 from jobmetrics.plans.curation.curated import sql_over_postings
 from jobmetrics.plans.kpis.report import report_from_csv
+from jobmetrics.settings import SESSION_DEFAULTS, apply_defaults
 from jobmetrics.sources.outputs import replace_table
 from jobmetrics.streaming.runner import Pace
 
 
 def _session() -> SparkSession:
     """The session, with master and resources left to ``spark-submit``."""
-    return SparkSession.builder.appName("jobmetrics").getOrCreate()
+    spark = SparkSession.builder.appName("jobmetrics").getOrCreate()
+    apply_defaults(spark, SESSION_DEFAULTS)
+    return spark
 
 
 def _parameter(text: str) -> tuple[str, object]:

@@ -12,10 +12,11 @@ from jobmetrics.functions.dates import parse_date
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# All repetitions are possessive, so matching takes linear time and no stack on long fields.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
-_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+# The repeated groups are possessive, so matching takes linear time and no stack on long fields.
+# The character classes inside them are not, as Java has a faster loop for the greedy kind.
+_QUOTED = r'"(?:[^"]+|"")*+"'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*),"
 
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"

@@ -14,7 +14,7 @@ from pyspark.sql.types import (
 
 from jobmetrics.functions.names import quoted
 
-DIGEST_BYTES = 32
+_DIGEST_BYTES = 32
 
 
 def _text_sql(field: StructField) -> str:
@@ -38,7 +38,12 @@ def canonical_text(field: StructField) -> Column:
 
 def sha256(value: Column) -> Column:
     """The SHA-256 of a value, as bytes."""
-    return F.unhex(F.sha2(value, DIGEST_BYTES * 8))
+    return F.unhex(F.sha2(value, _DIGEST_BYTES * 8))
+
+
+def short_identity(text: Column) -> Column:
+    """At most 32 bytes that are equal exactly for equal texts: the text itself, or its digest."""
+    return F.when(F.octet_length(text) < _DIGEST_BYTES, text.cast("binary")).otherwise(sha256(text))
 
 
 def row_digest(schema: StructType) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmetrics.operators.lookup import join_stored, prepare_lookup
+from jobmetrics.operators.lookup import join_stored, regrouping
 from jobmetrics.sources.workspace import materialize
 
 _STEPS_PER_CHECKPOINT = 5
@@ -65,8 +65,6 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         arcs.groupBy("node").agg(F.count("*").alias("link_count"), F.sum("weight").alias("total"))
     )
     even_share = 1 / max(nodes.count(), 1)
-    with_sender = prepare_lookup(arcs, nodes, ["node"])
-
     scores = nodes.withColumn("score", F.lit(even_share))
     # Every link runs both ways, so a node's incoming arcs also give its own count and total.
     received = F.sum(F.col("score") * F.col("weight") / F.col("total"))
@@ -75,8 +73,9 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         F.sum("weight").alias("total"),
         ((1 - damping) * even_share + damping * received).alias("score"),
     )
-    for step in range(1, iterations + 1):
-        scores = with_sender(scores).groupBy(F.col("other").alias("node")).agg(*next_values)
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+    with regrouping(arcs, nodes, "node", by="other") as by_receiver:
+        for step in range(1, iterations + 1):
+            scores = by_receiver(scores).agg(*next_values).withColumnRenamed("other", "node")
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
+                scores = materialize(scores)
     return scores

@@ -81,12 +81,13 @@ class FrequentSets:
             .select("basket", F.explode("items").alias("a"), *self._measures)
         )
         measures = [F.first(name).alias(name) for name in self._measures]
-        return (
+        pruned = (
             join_stored(members, self.singles.select("a"), ["a"], "left_semi")
             .groupBy("basket")
             .agg(F.sort_array(F.collect_list("a")).alias("items"), *measures)
-            .drop("basket")
         )
+        # Variants of one boilerplate list have now become equal.
+        return self._totals(pruned, "items")
 
     @staticmethod
     def _in_strips(baskets: DataFrame) -> DataFrame:

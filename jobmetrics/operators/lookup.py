@@ -5,16 +5,17 @@ are. Otherwise both sides are shuffled, with the rows of each hot key salted ove
 Null keys match each other, as they do in ``GROUP BY``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from jobmetrics.functions.names import quoted
 from jobmetrics.operators.skew import hot_key_test
 from jobmetrics.settings import broadcast_bytes, shuffle_partitions
-from jobmetrics.sources.workspace import materialize
+from jobmetrics.sources.workspace import cached, materialize
 
 _SALT = "lookup_salt"
 _MAX_SALTS = 1024
@@ -46,28 +47,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= broadcast_bytes(table.sparkSession)
 
 
-def prepare_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+def _shuffled_join(
+    rows: DataFrame, keys: Sequence[str], how: str
 ) -> Callable[[DataFrame], DataFrame]:
-    """Choose once how to join ``rows`` to ``lookup``, or to any other table of that size.
-
-    Returns the join as a function of that table, for loops that refine one value per key. Both
-    arguments are scanned to make the choice, so they should be stored tables.
-    """
-    if fits_broadcast(lookup):
-        return lambda table: join_null_safe(rows, F.broadcast(table), keys, how)
-
+    """Find the hot keys of the rows, and return their join as a function of the lookup table."""
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return lambda table: join_null_safe(rows, table.hint("merge"), keys, how)
 
     salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-    salts_of_key = F.when(is_hot, salts).otherwise(1)
-    # The salt comes from the row's content, so a retried task sends each row to the same place.
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*map(quoted, rows.columns)), salts_of_key))
+    # The salt is not random, so a retried task sends each row to the same place. The partition
+    # number is part of it to separate rows that are exact copies.
+    spread = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), F.lit(salts))
+    salted = rows.withColumn(_SALT, F.when(is_hot, spread).otherwise(0))
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
 
     def join_salted(table: DataFrame) -> DataFrame:
-        copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts_of_key - 1)))
+        copies = table.withColumn(_SALT, F.explode(all_salts))
         return join_null_safe(salted, copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
     return join_salted
@@ -77,7 +73,9 @@ def join_stored(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows to a stored lookup table; ``how`` is inner, left, left_semi or left_anti."""
-    return prepare_lookup(rows, lookup, keys, how)(lookup)
+    if fits_broadcast(lookup):
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return _shuffled_join(rows, keys, how)(lookup)
 
 
 def join_lookup(
@@ -87,6 +85,26 @@ def join_lookup(
     return join_stored(rows, materialize(lookup), keys, how)
 
 
+@contextmanager
+def regrouping(
+    pairs: DataFrame, lookup: DataFrame, key: str, by: str
+) -> Iterator[Callable[[DataFrame], GroupedData]]:
+    """The step of a loop: join a table to ``pairs`` on ``key``, and group them ``by`` a column.
+
+    ``pairs`` is stored and has one row per combination of the two columns. The step takes any table
+    of the size of the stored ``lookup``. If that is small then so is every group, and the pairs are
+    partitioned by group once and cached, so that no step shuffles them.
+    """
+    if fits_broadcast(lookup):
+        with cached(pairs.repartition(by)) as placed:
+            # Spark relies on the partitioning of a cache only once it is filled.
+            placed.count()
+            yield lambda table: join_null_safe(placed, F.broadcast(table), [key]).groupBy(by)
+    else:
+        join = _shuffled_join(pairs, [key], "inner")
+        yield lambda table: join(table).groupBy(by)
+
+
 def narrowed_to(history: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large table that have one of a few stored keys; all rows if the keys are many.
 

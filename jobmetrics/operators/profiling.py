@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from jobmetrics.functions.digest import DIGEST_BYTES, canonical_text, sha256
+from jobmetrics.functions.digest import canonical_text, short_identity
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -16,10 +16,9 @@ def profile_columns(table: DataFrame) -> DataFrame:
     values = F.array(*[canonical_text(field) for field in table.schema])
     cells = table.select(F.posexplode(values).alias("position", "value"))
     value = F.col("value")
-    is_short = F.octet_length(value) < DIGEST_BYTES
     distinct_values = cells.groupBy(
         "position",
-        F.when(is_short, value.cast("binary")).otherwise(sha256(value)).alias("identity"),
+        short_identity(value).alias("identity"),
         F.length(value).alias("length"),
         (F.trim(value) == "").alias("is_blank"),
     ).count()

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmetrics.functions.statistics import clamp, varies
-from jobmetrics.operators.lookup import prepare_lookup
+from jobmetrics.operators.lookup import regrouping
 from jobmetrics.sources.workspace import materialize
 
-_SWEEPS_PER_CHECKPOINT = 3
+_SWEEPS_PER_CHECKPOINT = 5
 
 # Two predictors count as collinear if 1 - r² is within floating-point noise of zero.
 _COLLINEAR_BELOW = 1e-12
@@ -72,11 +72,12 @@ def adjusted_effects(
         return materialize(cells.groupBy(levels).agg(*zeros))
 
     effects = zero_effects(factor)
-    with_factor_effects = prepare_lookup(cells, effects, [factor])
-    with_control_effects = prepare_lookup(cells, zero_effects(control), [control])
-    for sweep in range(1, sweeps + 1):
-        control_effects = with_factor_effects(effects).groupBy(control).agg(*fit)
-        effects = with_control_effects(control_effects).groupBy(factor).agg(*fit)
-        if sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            effects = materialize(effects)
+    with (
+        regrouping(cells, effects, factor, by=control) as by_control,
+        regrouping(cells, zero_effects(control), control, by=factor) as by_factor,
+    ):
+        for sweep in range(1, sweeps + 1):
+            effects = by_factor(by_control(effects).agg(*fit)).agg(*fit)
+            if sweep % _SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps:
+                effects = materialize(effects)
     return effects

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys and inputs that would give one task too much work."""
 
 from collections.abc import Sequence
 
@@ -29,11 +29,12 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash.isin([group.key_hash for group in largest]) if largest else None
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Redistribute a scan that has fewer partitions than the cluster has cores.
+def even_out(rows: DataFrame, piece_bytes: int) -> DataFrame:
+    """Deal rows out to all cores if one piece of their input could be more than a core's share.
 
-    Well-compressed input can be one small file and still be a lot of work. A large input already
-    has enough partitions and is not shuffled.
+    ``piece_bytes`` is the size of the largest piece that a scan cannot split. An input of so many
+    bytes for every core is even enough as it is, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if estimated_bytes < cores * piece_bytes else rows

@@ -8,19 +8,18 @@ from jobmetrics.operators.lookup import narrowed_to
 from jobmetrics.operators.summaries import first_per_group
 from jobmetrics.schema import POSTING_SCHEMA
 from jobmetrics.sources.batch_store import BatchStore
-from jobmetrics.sources.exports import delivered_postings, read_exports, with_header
+from jobmetrics.sources.exports import ARRIVAL_ORDER, delivered_postings, read_exports, with_header
 from jobmetrics.sources.outputs import output_folder
 from jobmetrics.sources.postings import CURATED_TABLE
 from jobmetrics.sources.workspace import materialize
 
-_ARRIVAL = ("delivered_at", "file_id")
 _FILES_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp, status string"
 
 
 def _first_arrivals(deliveries: DataFrame) -> DataFrame:
     """Each distinct valid posting of the deliveries, enriched, with the first file that had it."""
-    records = with_repeats(delivered_postings(deliveries, _ARRIVAL), identity=POSTING_SCHEMA)
-    firsts = first_per_group(records, [POSTING_KEY], *_ARRIVAL)
+    records = with_repeats(delivered_postings(deliveries, ARRIVAL_ORDER), identity=POSTING_SCHEMA)
+    firsts = first_per_group(records, [POSTING_KEY], *ARRIVAL_ORDER)
     return firsts.withColumnRenamed("file_id", "first_file_id").drop("delivered_at")
 
 

@@ -1,6 +1,7 @@
 """Market segments: clusters of postings with similar skills, titles, education and pay."""
 
 from collections.abc import Sequence
+from statistics import geometric_mean
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from jobmetrics.functions.qualifications import EDUCATION_LADDER
 from jobmetrics.functions.salary import periods_per_year
 from jobmetrics.functions.statistics import clamp
-from jobmetrics.plans.models.features import skill_terms, value_terms, word_terms
+from jobmetrics.plans.models.features import skill_terms, word_terms
 from jobmetrics.plans.models.storage import save_model
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_curated
@@ -31,18 +32,20 @@ _PLAUSIBLE_PAY = (10_000.0, 500_000.0)
 
 
 def _with_features(postings: DataFrame) -> DataFrame:
-    """Add the terms, and schooling and pay on scales that give them about as much say."""
+    """Add the terms, and schooling and pay as deviations from the middle of their scales."""
     periods = F.coalesce(periods_per_year(F.col("salary_frequency")), F.lit(1))
     yearly_pay = F.col("avg_salary") * periods
-    top_rank = max(rung.rank for rung in EDUCATION_LADDER)
-    # Every posting has one of a few education levels, so the vocabulary is never empty.
-    terms = F.concat(skill_terms(), word_terms("business_title"), value_terms("education_level"))
+    relative_pay = clamp(yearly_pay, *_PLAUSIBLE_PAY) / geometric_mean(_PLAUSIBLE_PAY)
+    # No rank lies exactly in the middle, so no posting is a zero vector, which has no direction.
+    relative_rank = F.col("edu_rank") / max(rung.rank for rung in EDUCATION_LADDER) - 0.5
+    # A term that all postings have gets no weight, but keeps the vocabulary from being empty.
+    terms = F.concat(skill_terms(), word_terms("business_title"), F.lit(["any="]))
     return postings.withColumns(
         {
             "yearly_pay": yearly_pay,
             "terms": terms,
-            "schooling": _NUMERIC_WEIGHT * F.col("edu_rank") / top_rank,
-            "pay_level": _NUMERIC_WEIGHT * F.log(clamp(yearly_pay, *_PLAUSIBLE_PAY)),
+            "schooling": _NUMERIC_WEIGHT * relative_rank,
+            "pay_level": _NUMERIC_WEIGHT * F.log(relative_pay),
         }
     )
 
@@ -55,7 +58,15 @@ def _fit(postings: DataFrame, segments: int) -> PipelineModel:
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="profile"),
         VectorAssembler(inputCols=["profile", "schooling", "pay_level"], outputCol="features"),
-        KMeans(k=segments, maxIter=_ITERATIONS, seed=1, predictionCol="segment"),
+        KMeans(
+            k=segments,
+            distanceMeasure="cosine",
+            # The block solver fails if there are fewer different postings than segments.
+            solver="row",
+            maxIter=_ITERATIONS,
+            seed=1,
+            predictionCol="segment",
+        ),
     ]
     return Pipeline(stages=stages).fit(postings)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmetrics.operators.summaries import HORIZON_MONTHS
-from jobmetrics.sources.postings import read_curated
+from jobmetrics.sources.postings import read_annual, read_curated
 
 
 def agency_rolling_salary(
@@ -64,3 +64,31 @@ def category_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly.withColumns(
         {"count_ratio": growth("job_count"), "salary_ratio": growth("mean_salary")}
     )
+
+
+def like_for_like_pay_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly growth of annual pay per job category, free of changes in the mix of jobs.
+
+    A posting is matched if its agency advertised its title code in that category the year before.
+    ``salary_ratio`` divides the pay of the matched postings by what they would have offered then.
+    """
+    job = ["job_category", "agency", "title_code_no"]
+    year = F.year("posting_date").alias("posting_year")
+    cells = (
+        read_annual(spark, data_dir, *job, year, "avg_salary")
+        .groupBy(*job, "posting_year")
+        .agg(F.count("*").alias("postings"), F.avg("avg_salary").alias("pay"))
+    )
+    year_before = Window.partitionBy(job).orderBy("posting_year").rangeBetween(-1, -1)
+    is_known = F.col("agency").isNotNull() & F.col("title_code_no").isNotNull()
+    matched = F.when(F.col("old_pay").isNotNull(), F.col("postings"))
+    new_total, old_total = F.sum(matched * F.col("pay")), F.sum(matched * F.col("old_pay"))
+    return (
+        cells.withColumn("old_pay", F.when(is_known, F.first("pay").over(year_before)))
+        .groupBy("job_category", "posting_year")
+        .agg(
+            F.sum("postings").alias("job_count"),
+            F.sum(matched.otherwise(0)).alias("matched_count"),
+            F.try_divide(new_total, old_total).alias("salary_ratio"),
+        )
+    )

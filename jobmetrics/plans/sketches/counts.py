@@ -6,40 +6,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmetrics.functions.skills import skill_mentions
-from jobmetrics.operators.skew import use_all_cores
+from jobmetrics.operators.skew import even_out
 from jobmetrics.sources.postings import read_curated, read_valid
 from jobmetrics.sources.workspace import materialize
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six times as large.
 _HLL_BITS = 14
+_MERGE_GROUPS = 256
+
+# Spark cuts no scan finer than this, though so much compressed text is a lot of work.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 # A frequent-items sketch that tracks m items is off by at most this many times n / m.
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
-def _distinct_estimate(name: str) -> Column:
-    # The sketch would pass over empty text, so it is given hashes.
-    hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _HLL_BITS))
+def _hashed(name: str) -> Column:
+    """A sketch would pass over empty text, so it is given hashes."""
+    return F.when(F.col(name).isNotNull(), F.xxhash64(name))
 
 
 def approx_distinct_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different job numbers, titles and skills each agency has, within 5%.
 
     Repeated postings cannot change a distinct count, so they are not removed first. Only one
-    HyperLogLog sketch per agency and measure leaves each task.
+    HyperLogLog sketch per agency and measure leaves each task. They are merged in two steps, so
+    that no task receives those of the whole scan.
     """
-    counted = ["agency", "job_id", "business_title"]
-    postings = use_all_cores(read_valid(spark, data_dir).select(*counted, "preferred_skills"))
-    skills = skill_mentions(F.col("preferred_skills"))
+    postings = read_valid(spark, data_dir).select(
+        "agency",
+        _hashed("job_id").alias("distinct_jobs"),
+        _hashed("business_title").alias("distinct_titles"),
+        "preferred_skills",
+    )
+    measures = ["distinct_jobs", "distinct_titles", "distinct_skills"]
     return (
-        postings.select(*counted, F.explode_outer(skills).alias("skill"))
+        even_out(postings, _SMALLEST_SPLIT_BYTES)
+        .withColumn("skill", F.explode_outer(skill_mentions(F.col("preferred_skills"))))
+        .withColumn("distinct_skills", _hashed("skill"))
+        .groupBy("agency", F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(*[F.hll_sketch_agg(name, _HLL_BITS).alias(name) for name in measures])
         .groupBy("agency")
-        .agg(
-            _distinct_estimate("job_id").alias("distinct_jobs"),
-            _distinct_estimate("business_title").alias("distinct_titles"),
-            _distinct_estimate("skill").alias("distinct_skills"),
-        )
+        .agg(*[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in measures])
     )
 
 

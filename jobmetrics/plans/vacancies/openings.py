@@ -47,6 +47,39 @@ def vacancies_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def internal_external_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency, whether its staff and the public are offered a vacancy on the same terms.
+
+    Of the vacancies listed both ways, the best pay and the first posting date of the internal and
+    the external listing are compared.
+    """
+
+    def as_listed(posting_type: str, name: str) -> Column:
+        return F.when(F.col("posting_type") == posting_type, F.col(name))
+
+    pay = {kind: F.max(as_listed(kind, "avg_salary")) for kind in ("Internal", "External")}
+    posted = {kind: F.min(as_listed(kind, "posting_date")) for kind in ("Internal", "External")}
+    return (
+        read_valid(spark, data_dir)
+        .where(F.col("job_id").isNotNull())
+        .groupBy("agency", "job_id")
+        .agg(
+            (pay["Internal"] > pay["External"]).alias("more_inside"),
+            (pay["Internal"] < pay["External"]).alias("more_outside"),
+            F.datediff(posted["External"], posted["Internal"]).alias("head_start"),
+        )
+        .where(F.col("head_start").isNotNull())
+        .groupBy("agency")
+        .agg(
+            F.count("*").alias("vacancy_count"),
+            F.count_if("more_inside").alias("internal_pays_more"),
+            F.count_if("more_outside").alias("external_pays_more"),
+            F.count_if(F.col("head_start") > 0).alias("internal_first"),
+            F.avg("head_start").alias("mean_head_start_days"),
+        )
+    )
+
+
 def open_postings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and open postings and open positions on every day from the first to the last posting.
 

@@ -1,10 +1,21 @@
 """Tuning settings, read from the Spark session so that they can be given with ``--conf``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.jobmetrics.broadcastBytes"
 HOT_KEY_ROWS = "spark.jobmetrics.hotKeyRows"
 
+# Spark settings that suit these jobs. The command line applies them unless they are given.
+SESSION_DEFAULTS = {
+    # Postings compress about tenfold, so even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A task sorts its input once it holds this many sketches, and there are more than the default
+    # of 128 agencies and categories.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
+}
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """Largest measured size of a lookup table that is still broadcast."""
@@ -19,3 +30,11 @@ def hot_key_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of tasks after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session leaves open, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

@@ -20,12 +20,16 @@ from jobmetrics.functions.csv_text import (
 )
 from jobmetrics.functions.names import normalized_name
 from jobmetrics.operators.cleaning import normalize_columns
-from jobmetrics.operators.skew import use_all_cores
+from jobmetrics.operators.skew import even_out
 from jobmetrics.schema import POSTING_SCHEMA, REQUIRED_COLUMNS
 from jobmetrics.sources.files import exists, require_input
 from jobmetrics.sources.tables import table_path
 
 USABLE = "ok"
+ARRIVAL_ORDER = ("delivered_at", "file_id")
+
+# A file is held in a single value, which Spark limits to this size.
+_MAX_FILE_BYTES = 2**31
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
@@ -135,7 +139,7 @@ def data_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     record = F.explode_outer(body).alias("record")
     records = files.withColumns(layout).select(*keep, *layout, record)
     fields = split_fields(F.col("record"))
-    return use_all_cores(records).withColumn("fields", _evaluated_once(fields))
+    return even_out(records, _MAX_FILE_BYTES).withColumn("fields", _evaluated_once(fields))
 
 
 def is_well_formed() -> Column:

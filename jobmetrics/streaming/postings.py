@@ -16,7 +16,7 @@ from jobmetrics.sources.outputs import output_folder
 from jobmetrics.sources.tables import stream_table
 from jobmetrics.streaming.repeats import drop_repeats, drop_repeats_within
 from jobmetrics.streaming.runner import CATCH_UP, Pace
-from jobmetrics.streaming.sinks import append_to_table, publish_board, upsert_into_table
+from jobmetrics.streaming.sinks import append_to_table, publish_board
 
 _MAX_DAYS_PER_MONTH = 31
 
@@ -51,10 +51,10 @@ def stream_top_categories(
 def stream_top_posting_per_agency(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each agency's best-paid posting current. The state is one row per agency."""
+    """Keep each agency's best-paid posting current. State and table hold one row per agency."""
     best = measures.best_offers(_valid_postings(spark, data_dir, pace))
     folder = f"{output_folder(spark, output_dir)}/live_top_postings"
-    return upsert_into_table(best, ["agency"], folder, pace)
+    return publish_board(best, folder, pace)
 
 
 def stream_agency_trailing_salary(

@@ -1,12 +1,12 @@
 """Starting streaming queries with a checkpoint and with state that is kept on disk."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from jobmetrics.settings import apply_defaults
+
 # The keys of all rows ever seen do not fit on the heap, where Spark's default store holds them.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,25 +31,17 @@ class Pace(NamedTuple):
 CATCH_UP = Pace()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for the duration of a block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a query with its checkpoint in ``folder`` until it ends, fails or is stopped."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint")
-    with _defaults(spark, _STATE_SETTINGS):
+    # A query copies the session's settings when it starts, so they can be put back at once.
+    applied = apply_defaults(spark, _STATE_SETTINGS)
+    try:
         query = writer.start()
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:

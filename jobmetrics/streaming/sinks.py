@@ -2,17 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from jobmetrics.operators.summaries import last_per_group
-from jobmetrics.sources.batch_store import Batch, BatchStore
+from jobmetrics.sources.batch_store import MAX_PARTS, Batch, BatchStore
+from jobmetrics.sources.files import require_input
 from jobmetrics.streaming.runner import Pace, run_stream
 
-# An upsert table is rewritten as one part when it has this many.
-MAX_PARTS = 16
-
 
 def _run_into_store(
     stream: DataFrame,
@@ -64,28 +61,44 @@ def publish_board(
     return BatchStore(spark, folder).read("board", schema)
 
 
+def _newest(versions: DataFrame) -> DataFrame:
+    return last_per_group(versions, ["key"], "batch_no").where(F.col("row").isNotNull())
+
+
 def upsert_into_table(
-    states: DataFrame, keys: Sequence[str], folder: str, pace: Pace, deleted: Column | None = None
+    states: DataFrame, keys: Sequence[str], folder: str, pace: Pace, deleted: str | None = None
 ) -> DataFrame:
-    """Keep the table ``rows`` equal to a streaming aggregate by ``keys``, and return that table.
+    """Keep a table equal to a streaming aggregate by ``keys``, and return that table.
 
-    A micro-batch writes only the keys that it touched, and the newest row of a key is the valid
-    one. A row for which ``deleted`` holds removes its key. Superseded and deleted rows leave the
-    table whenever it is rewritten.
+    A micro-batch adds a version for each key that it touched, and the newest is the valid one. A
+    row in which the column ``deleted`` is true removes its key. Superseded and deleted rows leave
+    the table whenever it is rewritten.
     """
     store = BatchStore(states.sparkSession, folder)
-    schema = StructType([*states.schema.fields, StructField("batch_no", LongType())])
+    row = F.struct([name for name in states.columns if name != deleted])
+    if deleted:
+        row = F.when(~F.col(deleted), row)
+    changes = states.select(F.struct(*keys).alias("key"), row.alias("row"))
 
-    def valid_rows(versions: DataFrame) -> DataFrame:
-        newest = last_per_group(versions, keys, "batch_no")
-        return newest if deleted is None else newest.where(~deleted)
+    def numbered(rows: DataFrame, batch_no: int) -> DataFrame:
+        return rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
 
     def upsert(batch: Batch, rows: DataFrame, batch_no: int) -> None:
-        touched = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        if store.part_count("rows") < MAX_PARTS:
-            batch.append("rows", touched)
+        touched = numbered(rows, batch_no)
+        if store.part_count("versions") < MAX_PARTS:
+            batch.append("versions", touched)
         else:
-            batch.replace("rows", valid_rows(touched.unionByName(store.read("rows", schema))))
+            batch.replace("versions", _newest(touched.unionByName(store.read("versions"))))
+
+    _run_into_store(changes, "update", folder, pace, upsert)
+    return _newest(store.read("versions", numbered(changes, 0).schema)).select("row.*")
+
 
-    _run_into_store(states, "update", folder, pace, upsert)
-    return valid_rows(store.read("rows", schema)).drop("batch_no")
+def read_live(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that any of these sinks keeps in a folder, as of its last complete micro-batch."""
+    store = BatchStore(spark, folder)
+    if store.part_count("versions"):
+        return _newest(store.read("versions")).select("row.*")
+    if store.part_count("board"):
+        return store.read("board")
+    return spark.read.parquet(require_input(spark, f"{folder}/rows"))

@@ -68,8 +68,8 @@ def stream_current_listings(
     changes = _changes(spark, data_dir, pace).select(
         *LISTING_KEY, *CHANGE_ORDER, "change_type", *_LISTING_STATE
     )
-    folder = f"{output_folder(spark, output_dir)}/live_listings"
-    listings = upsert_into_table(
-        latest_changes(changes), LISTING_KEY, folder, pace, deleted=is_withdrawal()
+    listings = latest_changes(changes).select(
+        *LISTING_KEY, "update_id", *_LISTING_STATE, is_withdrawal().alias("withdrawn")
     )
-    return listings.select(*LISTING_KEY, "update_id", *_LISTING_STATE)
+    folder = f"{output_folder(spark, output_dir)}/live_listings"
+    return upsert_into_table(listings, LISTING_KEY, folder, pace, deleted="withdrawn")

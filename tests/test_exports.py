@@ -5,9 +5,10 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobmetrics.definitions import definition
-from jobmetrics.plans.ingest import inspection, losses
+from jobmetrics.plans.ingest import deliveries, inspection, losses
 from jobmetrics.plans.ingest.incremental import ExportLoader, incremental_csv_load
 from jobmetrics.plans.ingest.landing import land_csv_exports
 from jobmetrics.plans.kpis.report import csv_to_kpi_report
@@ -57,6 +58,26 @@ def test_inferred_types(spark, data_dir):
     assert_same_rows(inspection.infer_export_types(spark, data_dir), expected)
 
 
+def test_layouts(spark, data_dir):
+    times = defaultdict(list)
+    for f in plain_exports(data_dir):
+        missing = [name for name in POSTING_COLUMNS if name not in f.names]
+        extra = dict.fromkeys(name for name in f.names if name not in POSTING_COLUMNS)
+        if f.names:
+            times[f.status, *map(",".join, (f.names, missing, extra))].append(f.delivered_at)
+    expected = [(*layout, len(seen), min(seen), max(seen)) for layout, seen in times.items()]
+    assert_same_rows(deliveries.export_layouts(spark, data_dir), expected)
+
+
+def test_overlap(spark, data_dir):
+    seen, expected = set(), []
+    for f in plain_exports(data_dir):
+        if records := {tuple(row.values()) for row in f.postings}:
+            expected.append((f.file_id, len(f.postings), len(records), len(records - seen)))
+        seen |= records
+    assert_same_rows(deliveries.export_overlap(spark, data_dir), expected)
+
+
 def test_unreadable_values(spark, data_dir):
     lost = defaultdict(list)
     for f in plain_exports(data_dir):
@@ -108,6 +129,12 @@ def test_very_long_fields_are_read_whole(spark, tmp_path):
     assert delivered_postings(read_exports(spark, data_dir)).toArrow().to_pylist() == [row]
 
 
+def test_the_records_of_one_large_file_are_spread_over_all_cores(spark, tmp_path):
+    data_dir = write_data(tmp_path, posting_files=[delivery(1, csv_text([posting()] * 400))])
+    tasks = delivered_postings(read_exports(spark, data_dir)).select(F.spark_partition_id())
+    assert tasks.distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_a_stray_quote_does_not_swallow_the_following_records(spark, tmp_path):
     content = csv_text([posting(job_id=n, business_title="PIPE fitter") for n in range(3)])
     data_dir = write_data(tmp_path, posting_files=[delivery(1, content.replace("PIPE", '5"'))])

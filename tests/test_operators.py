@@ -101,8 +101,9 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_limit(spark):
             assert ("Broadcast" in physical_plan(join_stored(rows, lookup, ["id"]))) == is_broadcast
 
 
-def test_a_hot_key_is_joined_in_many_tasks(spark, as_if_huge):
-    rows = spark.range(8000).select(F.lit(1).cast("bigint").alias("id"), F.col("id").alias("place"))
+@pytest.mark.parametrize("payload", ["id", "'exact copies'"])
+def test_a_hot_key_is_joined_in_many_tasks(spark, as_if_huge, payload):
+    rows = spark.range(0, 8000, 1, 40).selectExpr("1L AS id", f"{payload} AS payload")
     tasks = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}
     with settings(spark, tasks):
         joined = join_stored(rows, spark.range(10), ["id"])

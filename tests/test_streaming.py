@@ -4,6 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -34,6 +35,12 @@ def deliver_third(folder, number: int) -> str:
     return write_data(folder, **{name: rows[number::3] for name, rows in tables.items()})
 
 
+def assert_ends_as_defined(spark, job, data_dir: str, output_dir: str) -> None:
+    assert_matches_definition(job(spark, data_dir, output_dir), job.__name__, data_dir)
+    (folder,) = Path(output_dir).iterdir()
+    assert_matches_definition(sinks.read_live(spark, str(folder)), job.__name__, data_dir)
+
+
 @pytest.mark.parametrize("job", PUBLISHING_STREAMS)
 def test_stops_and_batch_borders_do_not_change_the_result(spark, tmp_path, output_dir, job):
     data_dir = deliver_third(tmp_path, 0)
@@ -43,7 +50,7 @@ def test_stops_and_batch_borders_do_not_change_the_result(spark, tmp_path, outpu
     with stopped_at_batch(1, after_publishing=True):
         job(spark, data_dir, output_dir, FILE_BY_FILE)
     deliver_third(tmp_path, 2)
-    assert_matches_definition(job(spark, data_dir, output_dir), job.__name__, data_dir)
+    assert_ends_as_defined(spark, job, data_dir, output_dir)
 
 
 def test_a_replayed_batch_is_not_appended_twice(spark, tmp_path, output_dir):
@@ -56,7 +63,7 @@ def test_a_replayed_batch_is_not_appended_twice(spark, tmp_path, output_dir):
     for record in commits.glob("*1*"):
         record.unlink()
     deliver_third(tmp_path, 2)
-    assert_matches_definition(job(spark, data_dir, output_dir), job.__name__, data_dir)
+    assert_ends_as_defined(spark, job, data_dir, output_dir)
 
 
 def test_agencies_leave_and_rejoin_as_the_horizon_moves(spark, tmp_path, output_dir):
@@ -94,7 +101,7 @@ def test_a_withdrawal_outlives_the_rewrite_of_the_table(spark, tmp_path, output_
 
     assert listed_after(update(1, 1), update(2, 1, job_id=2)) == [(1, 1), (2, 2)]
     assert listed_after(update(3, 5, change_type="withdraw")) == [(2, 2)]
-    assert BatchStore(spark, f"{output_dir}/live_listings").read("rows").count() == 1
+    assert BatchStore(spark, f"{output_dir}/live_listings").read("versions").count() == 1
     assert listed_after(update(4, made=4, published=9)) == [(2, 2)]
     assert listed_after(update(5, 6)) == [(1, 5), (2, 2)]
 
