@@ -1,5 +1,7 @@
 """Reading dates from text, and calendar arithmetic."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_STARTS_WITH_YEAR), text.try_cast("date"))
 
 
+def date_literal(day: date | None) -> Column:
+    """A date as a column. ``lit`` alone fails on years before 1000, which typing errors produce."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def utc_week_start(instant: Column) -> Column:
     """The Monday that starts an instant's week in UTC, whatever the session's time zone."""
     micros = F.unix_micros(instant)

@@ -2,22 +2,25 @@
 
 Subtracting one floating-point sum from another loses small amounts next to large ones. A tally
 therefore adds amounts as decimals. An amount too large for the decimal type, which can only be a
-data error, goes to a separate floating-point sum instead of failing the job.
+data error, goes to a separate floating-point sum instead of failing the job. That sum counts only
+while the tally holds such a row.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TALLY_COLUMNS = ("tally_rows", "tally_sum", "tally_overflow")
+TALLY_COLUMNS = ("tally_rows", "tally_sum", "tally_huge_rows", "tally_huge_sum")
 
 
 def tally(amount: Column) -> list[Column]:
     """The tally of a single row; all zero for a null amount."""
     exact = amount.try_cast("decimal(28, 10)")
+    is_huge = amount.isNotNull() & exact.isNull()
     return [
         amount.isNotNull().cast("bigint").alias("tally_rows"),
         F.coalesce(exact, F.lit(0)).cast("decimal(38, 10)").alias("tally_sum"),
-        F.coalesce(F.when(exact.isNull(), amount), F.lit(0.0)).alias("tally_overflow"),
+        is_huge.cast("bigint").alias("tally_huge_rows"),
+        F.when(is_huge, amount).otherwise(0.0).alias("tally_huge_sum"),
     ]
 
 
@@ -33,5 +36,6 @@ def negated_tally() -> list[Column]:
 
 def tally_mean() -> Column:
     """The mean amount of a tally; null if it holds no rows."""
-    total = F.col("tally_sum").cast("double") + F.col("tally_overflow")
+    huge = F.when(F.col("tally_huge_rows") > 0, F.col("tally_huge_sum")).otherwise(0.0)
+    total = F.col("tally_sum").cast("double") + huge
     return F.try_divide(total, F.col("tally_rows"))

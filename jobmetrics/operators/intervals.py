@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmetrics.functions.dates import date_literal
+
 _ENDS = ("first_day", "last_day")
 
 
@@ -30,7 +32,7 @@ def daily_totals(intervals: DataFrame, start: date | None, end: date | None) ->
     """
     amounts = [name for name in intervals.columns if name not in _ENDS]
     first_day, last_day = F.col("first_day"), F.col("last_day")
-    start_day, end_day = F.lit(start).cast("date"), F.lit(end).cast("date")
+    start_day, end_day = date_literal(start), date_literal(end)
     inside = intervals.where(
         (first_day <= last_day) & (first_day <= end_day) & (last_day >= start_day)
     ).withColumns(

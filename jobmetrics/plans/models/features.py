@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmetrics.functions.dates import date_literal
 from jobmetrics.functions.skills import skill_set
 from jobmetrics.functions.titles import title_words
 
@@ -32,4 +33,4 @@ def recent_test(postings: DataFrame, months: int) -> Column:
     """A predicate for the postings of the last ``months`` of a stored table."""
     # The date is fetched once, since training runs the filter many times.
     latest = postings.select(F.max("posting_date")).first()[0]
-    return F.col("posting_date") >= F.add_months(F.lit(latest).cast("date"), -months)
+    return F.col("posting_date") >= F.add_months(date_literal(latest), -months)

@@ -25,6 +25,9 @@ _PRIOR_POSTINGS = 2.0
 # Pay in the outer half percent is mostly mistyped. For learning it is moved to these quantiles.
 _PLAUSIBLE_QUANTILES = [0.005, 0.995]
 
+# Far outside this range Spark's asinh is infinite, and one such typing error would spoil the fit.
+_SCALABLE_PAY = (-1e6, 1e100)
+
 _TITLES = ("business_title", "civil_service_title")
 _FACTS = ("agency", "job_category", "title_code_no", "education_level")
 
@@ -38,7 +41,7 @@ def _with_features(postings: DataFrame) -> DataFrame:
 def _fit(examples: DataFrame) -> PipelineModel:
     """Ridge regression of pay, on a logarithmic scale, on the terms and on time."""
     # asinh grows like the logarithm and is also defined for zero and negative pay.
-    scaled = F.asinh("avg_salary")
+    scaled = F.asinh(clamp(F.col("avg_salary"), *_SCALABLE_PAY))
     size, (low, high), spread = examples.select(
         F.count("*"), F.percentile_approx(scaled, _PLAUSIBLE_QUANTILES), F.stddev_pop(scaled)
     ).first()

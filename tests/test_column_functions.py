@@ -142,7 +142,8 @@ def test_pay_arithmetic(spark):
 
 
 def test_taking_a_huge_amount_out_of_a_tally_leaves_no_trace(spark):
-    amounts = spark.createDataFrame([(0.1,), (0.2,), (1e17,), (1e300,), (None,)], "pay double")
+    values = [0.1, 0.2, 1e17, 3e18, 1e300, math.inf, None]
+    amounts = spark.createDataFrame([(value,) for value in values], "pay double")
     pay = F.col("pay")
     taken_out = amounts.where(pay > 1).select(tally(pay)).select(negated_tally())
     rest = amounts.select(tally(pay)).union(taken_out).select(sum_tallies())

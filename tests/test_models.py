@@ -104,6 +104,12 @@ def test_one_bare_posting_is_enough_to_learn_from(spark, tmp_path):
     assert posting_segments(spark, data_dir).count() == 2
 
 
+def test_absurd_pay_and_dates_do_not_break_learning(spark, tmp_path):
+    past = [posting(pay, posting_date="0200") for pay in (-1e19, 50_000, 1.7e308)]
+    data_dir = write_data(tmp_path, postings=[*past, posting(posting_date="0221-03-04")])
+    assert math.isfinite(predict_salary(spark, data_dir).first().predicted_salary)
+
+
 @pytest.mark.parametrize("job", [predict_salary, predict_job_category])
 def test_nothing_is_predicted_without_older_postings(spark, tmp_path, job):
     result = job(spark, write_data(tmp_path, postings=[posting()]))

@@ -138,8 +138,9 @@ def test_frequent_sets_count_long_baskets_in_full(spark):
         assert_same_rows(found, expected)
 
 
-def test_daily_totals_across_new_year(spark):
-    rng, start, end = random.Random(6), date(2019, 12, 20), date(2021, 1, 1)
+@pytest.mark.parametrize("year", [2019, 221])
+def test_daily_totals_across_new_year(spark, year):
+    rng, start, end = random.Random(6), date(year, 12, 20), date(year + 2, 1, 1)
     firsts = [start + timedelta(rng.randrange(-30, 400)) for _ in range(200)]
     spans = [(day, day + timedelta(rng.choice([-1, 0, 11, 900])), day.day) for day in firsts]
     table = spark.createDataFrame(spans, "first_day date, last_day date, amount bigint")
