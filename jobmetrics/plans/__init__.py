@@ -1,6 +1,6 @@
 """Batch jobs, by topic.
 
-A job is a function of a Spark session and a data folder that returns a DataFrame. Jobs that store
-tables also take an ``output_dir``. Where plain SQL can state what a job returns, that statement
-lies beside it in a file of the same name.
+A job takes a Spark session and its inputs, as a data folder or as DataFrames by table name, and
+returns a DataFrame. Jobs that store tables also take an ``output_dir``. Where plain SQL can state
+what a job returns, that statement lies beside it in a file of the same name.
 """

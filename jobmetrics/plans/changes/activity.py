@@ -8,10 +8,10 @@ from jobmetrics.functions.digest import canonical_text, short_identity
 from jobmetrics.operators.listings import CHANGE_ORDER, as_changes, is_withdrawal
 from jobmetrics.operators.ordered import previous_row, scan_groups
 from jobmetrics.schema import LISTING_KEY, POSTING_SCHEMA
-from jobmetrics.sources.tables import read_table
+from jobmetrics.sources.tables import Inputs, read_table
 
 
-def edited_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def edited_fields(spark: SparkSession, data: Inputs) -> DataFrame:
     """Per agency, how many updates changed each column from the listing's previous version.
 
     A null ``column_name`` counts the updates that changed nothing. Withdrawals are passed over.
@@ -19,7 +19,7 @@ def edited_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = [field for field in POSTING_SCHEMA if field.name not in LISTING_KEY]
     texts = F.array(*map(canonical_text, fields))
     versions = (
-        as_changes(read_table(spark, data_dir, "posting_updates"))
+        as_changes(read_table(spark, data, "posting_updates"))
         .where(~is_withdrawal())
         .withColumn("state", F.transform(texts, short_identity))
         .select(*LISTING_KEY, *CHANGE_ORDER, "agency", "state")
@@ -38,14 +38,14 @@ def edited_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_survival(spark: SparkSession, data: Inputs) -> DataFrame:
     """Per agency, the share of listings that are still up each week after they first appeared.
 
     A listing ends if its last change is a withdrawal. The others count as ``at_risk`` for as long
     as the feed has watched them (Kaplan and Meier, 1958), so that young listings do not bias the
     share. There is a row for each week, counted from 0, in which listings were withdrawn.
     """
-    changes = as_changes(read_table(spark, data_dir, "posting_updates"))
+    changes = as_changes(read_table(spark, data, "posting_updates"))
     moment, order = F.unix_micros("changed_at"), F.struct(*CHANGE_ORDER)
     listings = changes.groupBy(*LISTING_KEY).agg(
         F.min_by("agency", F.when(~is_withdrawal(), order)).alias("agency"),

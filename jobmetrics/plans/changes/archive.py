@@ -7,7 +7,7 @@ from jobmetrics.operators.listings import is_withdrawal
 from jobmetrics.schema import POSTING_COLUMNS
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_postings
-from jobmetrics.sources.tables import read_table
+from jobmetrics.sources.tables import Inputs, read_table
 
 
 def distinct_versions(raw: DataFrame, updates: DataFrame) -> DataFrame:
@@ -24,15 +24,15 @@ def distinct_versions(raw: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def union_posting_versions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Store ``posting_versions``: each distinct version from the export or the feed, uncleaned.
 
     The archive holds all posting columns. The result has the main ones, and for each version how
     often the export holds it and how many different updates announce it.
     """
-    updates = read_table(spark, data_dir, "posting_updates")
-    versions = distinct_versions(read_postings(spark, data_dir), updates)
+    updates = read_table(spark, data, "posting_updates")
+    versions = distinct_versions(read_postings(spark, data), updates)
     return replace_table(versions, f"{output_folder(spark, output_dir)}/posting_versions").select(
         "job_id",
         "posting_type",

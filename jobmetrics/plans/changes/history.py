@@ -8,7 +8,7 @@ from jobmetrics.operators.listings import CHANGE_ORDER, as_changes, is_withdrawa
 from jobmetrics.operators.ordered import next_row, previous_row, scan_groups, sum_before
 from jobmetrics.schema import LISTING_KEY, POSTING_COLUMNS
 from jobmetrics.sources.outputs import output_folder, replace_table
-from jobmetrics.sources.tables import read_table
+from jobmetrics.sources.tables import Inputs, read_table
 
 _TRACKED = ("business_title", "salary_range_from", "salary_range_to")
 
@@ -41,36 +41,36 @@ def held_at(instant: Column) -> Column:
 
 
 def posting_version_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Store ``version_history``: every version of each changed listing and when it held.
 
     A version holds from its change until the listing's next change, which may be a withdrawal. The
     spans of a listing never overlap, and only the last can be open.
     """
-    history = version_spans(read_table(spark, data_dir, "posting_updates"))
+    history = version_spans(read_table(spark, data, "posting_updates"))
     return replace_table(history, f"{output_folder(spark, output_dir)}/version_history")
 
 
-def listings_as_of(spark: SparkSession, data_dir: str, instant: str | None = None) -> DataFrame:
+def listings_as_of(spark: SparkSession, data: Inputs, instant: str | None = None) -> DataFrame:
     """The listings of the feed as they stood at an instant, with all their raw values.
 
     By default the instant lies 365 days before the feed's latest change.
     """
-    changes = as_changes(read_table(spark, data_dir, "posting_updates"))
+    changes = as_changes(read_table(spark, data, "posting_updates"))
     year_ago = changes.select(F.max("changed_at") - F.expr("INTERVAL 365 DAYS")).scalar()
     until = F.lit(instant).cast("timestamp") if instant else year_ago
     standing = latest_changes(changes.where(F.col("changed_at") <= until)).where(~is_withdrawal())
     return standing.select("update_id", "changed_at", *POSTING_COLUMNS)
 
 
-def salary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_revisions(spark: SparkSession, data: Inputs) -> DataFrame:
     """The raises and cuts of advertised pay from one update of a listing to the next.
 
     Withdrawals and updates without a valid salary range are passed over.
     """
     offers = (
-        as_changes(read_table(spark, data_dir, "posting_updates"))
+        as_changes(read_table(spark, data, "posting_updates"))
         .where(~is_withdrawal() & has_valid_range())
         .select(*LISTING_KEY, *CHANGE_ORDER, "agency", range_midpoint().alias("salary"))
         .distinct()

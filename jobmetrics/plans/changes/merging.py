@@ -21,7 +21,7 @@ from jobmetrics.schema import LISTING_KEY
 from jobmetrics.sources.batch_store import Batch, BatchStore
 from jobmetrics.sources.outputs import output_folder
 from jobmetrics.sources.postings import read_postings
-from jobmetrics.sources.tables import read_table
+from jobmetrics.sources.tables import Inputs, read_table
 
 
 def _work_off(
@@ -84,7 +84,7 @@ def refresh_totals(
 
 
 def merge_posting_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Upsert the change feed into a stored copy of the distinct raw postings, in batches.
 
@@ -93,12 +93,12 @@ def merge_posting_updates(
     harm. A later run takes only the updates that no complete batch has held.
     """
     store = BatchStore(spark, f"{output_folder(spark, output_dir)}/merged_postings")
-    updates = read_table(spark, data_dir, "posting_updates")
-    return merge_updates(store, read_postings(spark, data_dir), updates, batches)
+    updates = read_table(spark, data, "posting_updates")
+    return merge_updates(store, read_postings(spark, data), updates, batches)
 
 
 def refresh_category_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep stored counts and mean salaries per job category current as the change feed comes in.
 
@@ -106,5 +106,5 @@ def refresh_category_totals(
     batch for the listings that it adds, edits, moves or withdraws, and no batch is applied twice.
     """
     store = BatchStore(spark, f"{output_folder(spark, output_dir)}/category_totals")
-    updates = read_table(spark, data_dir, "posting_updates")
-    return refresh_totals(store, read_postings(spark, data_dir), updates, batches)
+    updates = read_table(spark, data, "posting_updates")
+    return refresh_totals(store, read_postings(spark, data), updates, batches)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmetrics.operators.cleaning import POSTING_KEY, clean, enrich
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import CURATED_TABLE, read_postings, read_valid
+from jobmetrics.sources.tables import Inputs
 
 PAY_BY_YEAR_AND_EDUCATION = """
     SELECT year(posting_date) AS posting_year,
@@ -19,28 +20,28 @@ PAY_BY_YEAR_AND_EDUCATION = """
 """
 
 
-def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_postings(spark: SparkSession, data: Inputs) -> DataFrame:
     """Postings without exact repeats, with parsed dates and a usable salary range.
 
     Repeats are found before the dates are parsed, so two rows that only spell a date differently
     both stay. A missing or unreadable closing date is no reason to drop a posting.
     """
-    return clean(read_postings(spark, data_dir))
+    return clean(read_postings(spark, data))
 
 
-def enrich_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enrich_postings(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
     """Store ``curated_postings``: clean postings with salary midpoint, education level and rank.
 
     The midpoint is in the unit in which the posting states its pay. Each run replaces the table.
     The analyses take ``output_dir`` as their data folder too, and then skip the cleaning.
     """
-    curated = enrich(clean(read_postings(spark, data_dir)))
+    curated = enrich(clean(read_postings(spark, data)))
     return replace_table(curated, f"{output_folder(spark, output_dir)}/{CURATED_TABLE}")
 
 
 def sql_over_postings(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     statement: str = PAY_BY_YEAR_AND_EDUCATION,
     view: str = "jobs",
     parameters: Mapping[str, object] | None = None,
@@ -50,7 +51,7 @@ def sql_over_postings(
     The view stays in the session for further statements. ``parameters`` gives the values of
     ``:name`` markers. The default statement shows annual pay by year and education level.
     """
-    curated = read_valid(spark, data_dir)
+    curated = read_valid(spark, data)
     if POSTING_KEY in curated.columns:
         # Going by the key lets Spark leave the columns that a statement ignores out of the shuffle.
         curated = curated.dropDuplicates([POSTING_KEY]).drop(POSTING_KEY)

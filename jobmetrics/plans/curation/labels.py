@@ -15,7 +15,7 @@ from jobmetrics.functions.keywords import FALLBACK_LABEL, FALLBACK_RANK
 from jobmetrics.operators.cleaning import POSTING_KEY, with_repeats
 from jobmetrics.operators.summaries import first_per_group
 from jobmetrics.sources.postings import read_postings
-from jobmetrics.sources.tables import read_table
+from jobmetrics.sources.tables import Inputs, read_table
 from jobmetrics.sources.workspace import materialize
 
 SEARCHABLE_COLUMNS = (
@@ -87,12 +87,12 @@ def label_postings(
     return winners.drop(POSTING_KEY, "page_no")
 
 
-def keyword_rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_rule_labels(spark: SparkSession, data: Inputs) -> DataFrame:
     """Label every posting once per rule set of ``keyword_rules``, such as seniority or license.
 
     A keyword is plain text and matches in any case, also inside a word. The matching rule with the
     smallest priority wins, then the smallest ``rule_id``. Without a match the label is ``Other``.
     """
-    rules = read_table(spark, data_dir, "keyword_rules")
+    rules = read_table(spark, data, "keyword_rules")
     keep = ["job_id", "posting_type", "business_title"]
-    return label_postings(read_postings(spark, data_dir), rules, keep)
+    return label_postings(read_postings(spark, data), rules, keep)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from jobmetrics.operators.lookup import join_lookup, join_stored
 from jobmetrics.operators.summaries import first_per_group
 from jobmetrics.sources.postings import read_curated
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
 
-def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_variants(spark: SparkSession, data: Inputs) -> DataFrame:
     """Agency and category names that differ from a more common one only in case or spacing.
 
     The KPIs count each as a group of its own. ``usual_name`` is the name to correct it to.
@@ -17,7 +18,7 @@ def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["agency", "job_category"]
     plain = F.trim(F.regexp_replace(F.lower("name"), r"[\s\p{Z}]+", " "))
     names = materialize(
-        read_curated(spark, data_dir, *columns)
+        read_curated(spark, data, *columns)
         .unpivot([], columns, "column_name", "name")
         .where(F.col("name").isNotNull())
         .groupBy("column_name", "name")
@@ -49,14 +50,14 @@ def compound_categories(categories: DataFrame) -> DataFrame:
     return halves.groupBy(name).agg(F.min_by(F.array("head", "tail"), cut).alias("fields"))
 
 
-def postings_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+def postings_by_field(spark: SparkSession, data: Inputs) -> DataFrame:
     """Postings and mean pay per field of work, counting a posting for each field that it names.
 
     Agencies run two categories together where both apply, and ``top_categories`` takes that for a
     third. ``shared_count`` is the number of such postings of a field.
     """
     categories = materialize(
-        read_curated(spark, data_dir, "job_category", "avg_salary")
+        read_curated(spark, data, "job_category", "avg_salary")
         .groupBy("job_category")
         .agg(F.count("*").alias("postings"), F.sum("avg_salary").alias("pay"))
     )

@@ -10,6 +10,7 @@ from jobmetrics.operators.profiling import profile_columns
 from jobmetrics.schema import LISTING_KEY
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_curated, read_postings
+from jobmetrics.sources.tables import Inputs
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 
 def rejected_postings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Store the postings that cleaning drops in ``quarantine``, so that agencies can fix them.
 
@@ -27,7 +28,7 @@ def rejected_postings(
     show its fault.
     """
     path = f"{output_folder(spark, output_dir)}/quarantine"
-    return replace_table(rejected_rows(read_postings(spark, data_dir)), path).select(
+    return replace_table(rejected_rows(read_postings(spark, data)), path).select(
         "job_id",
         "posting_type",
         "agency",
@@ -40,13 +41,13 @@ def rejected_postings(
     )
 
 
-def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_audit(spark: SparkSession, data: Inputs) -> DataFrame:
     """Per agency, how many raw rows were repeats, failed each cleaning rule or were kept.
 
     These counts add up to ``raw_rows``. ``lost_post_until`` counts the kept rows whose closing
     date was given but could not be read.
     """
-    raw = read_postings(spark, data_dir)
+    raw = read_postings(spark, data)
     closing = F.col("post_until")
     distinct_rows = raw.groupBy(
         row_digest(raw.schema).alias("digest"),
@@ -66,17 +67,17 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def posting_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_column_profile(spark: SparkSession, data: Inputs) -> DataFrame:
     """Nulls, blanks, exact distinct values and longest text of every column of the raw postings."""
-    return profile_columns(read_postings(spark, data_dir))
+    return profile_columns(read_postings(spark, data))
 
 
-def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_format_audit(spark: SparkSession, data: Inputs) -> DataFrame:
     """The ways in which the raw postings spell their two dates, and how many cleaning cannot read.
 
     A ``shape`` is the text with 9 for every digit and A for every letter, as in ``99/99/9999``.
     """
-    dates = read_postings(spark, data_dir).unpivot(
+    dates = read_postings(spark, data).unpivot(
         [], ["posting_date", "post_until"], "column_name", "text"
     )
     text, count = F.col("text"), F.col("count")
@@ -89,14 +90,14 @@ def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def conflicting_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def conflicting_listings(spark: SparkSession, data: Inputs) -> DataFrame:
     """Listings that cleaning leaves in more than once, and that every KPI thus counts too often.
 
     Their rows differ somewhere, if only in the spelling of a date. The lowest and highest salary
     and the first and last posting date show whether the difference matters.
     """
     return (
-        read_curated(spark, data_dir, *LISTING_KEY, "posting_date", "avg_salary")
+        read_curated(spark, data, *LISTING_KEY, "posting_date", "avg_salary")
         .where(F.col("job_id").isNotNull())
         .groupBy(*LISTING_KEY)
         .agg(

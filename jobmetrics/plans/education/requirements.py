@@ -9,6 +9,7 @@ from jobmetrics.functions.keywords import FALLBACK_LABEL, as_word, classify
 from jobmetrics.functions.qualifications import EDUCATION_LADDER
 from jobmetrics.operators.cleaning import without_repeats
 from jobmetrics.sources.postings import read_curated, read_valid
+from jobmetrics.sources.tables import Inputs
 
 _LEVELS = (*(rung.label for rung in EDUCATION_LADDER), FALLBACK_LABEL)
 
@@ -18,12 +19,12 @@ def _column_name(level: str) -> str:
     return re.sub(r"(?<=[a-z])(?=[A-Z][a-z])", "_", level).lower()
 
 
-def education_mix_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+def education_mix_by_agency(spark: SparkSession, data: Inputs) -> DataFrame:
     """A cross table of agencies and the education levels that their postings ask for.
 
     ``mean_edu_rank`` is taken over the postings that name an education at all.
     """
-    postings = read_curated(spark, data_dir, "agency", "education_level", "edu_rank")
+    postings = read_curated(spark, data, "agency", "education_level", "edu_rank")
     level, rank = F.col("education_level"), F.col("edu_rank")
     return postings.groupBy("agency").agg(
         F.count("*").alias("job_count"),
@@ -32,14 +33,14 @@ def education_mix_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def education_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def education_keyword_audit(spark: SparkSession, data: Inputs) -> DataFrame:
     """Count postings by their education label and by two stricter readings of the same text.
 
     ``whole_word_level`` ignores keywords inside other words, as in "undergraduate".
     ``lowest_level`` is the lowest degree named as a word, which is usually the real minimum.
     """
     text = F.col("minimum_qual_requirements")
-    lowered = read_valid(spark, data_dir).withColumn("minimum_qual_requirements", F.lower(text))
+    lowered = read_valid(spark, data).withColumn("minimum_qual_requirements", F.lower(text))
     whole_word = classify(text, EDUCATION_LADDER, as_word)["label"].alias("whole_word_level")
     lowest = classify(text, EDUCATION_LADDER[::-1], as_word)["label"].alias("lowest_level")
     return (

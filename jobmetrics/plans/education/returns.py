@@ -8,11 +8,12 @@ from jobmetrics.functions.qualifications import required_years
 from jobmetrics.functions.statistics import pearson
 from jobmetrics.operators.regression import fit_plane
 from jobmetrics.sources.postings import read_annual, read_curated
+from jobmetrics.sources.tables import Inputs
 
 
-def salary_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_by_education(spark: SparkSession, data: Inputs) -> DataFrame:
     """Number and share of postings, and lowest, mean and highest pay, per education level."""
-    postings = read_curated(spark, data_dir, "education_level", "edu_rank", "avg_salary")
+    postings = read_curated(spark, data, "education_level", "edu_rank", "avg_salary")
     job_count = F.count("*")
     # The window sees one row per level.
     all_levels = F.sum(job_count).over(Window.partitionBy())
@@ -25,13 +26,13 @@ def salary_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def education_correlation_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def education_correlation_by_category(spark: SparkSession, data: Inputs) -> DataFrame:
     """Per job category, the correlation of education rank and pay where an education is named.
 
     It is null in a category that always asks for the same rank or always pays the same.
     """
     return (
-        read_curated(spark, data_dir, "job_category", "edu_rank", "avg_salary")
+        read_curated(spark, data, "job_category", "edu_rank", "avg_salary")
         .where(F.col("edu_rank") > 0)
         .groupBy("job_category")
         .agg(
@@ -41,23 +42,23 @@ def education_correlation_by_category(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
-def salary_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_by_experience(spark: SparkSession, data: Inputs) -> DataFrame:
     """Mean annual pay by the years of experience and the education that a posting asks for."""
     years = required_years(F.col("minimum_qual_requirements")).alias("required_years")
     return (
-        read_annual(spark, data_dir, years, "education_level", "avg_salary")
+        read_annual(spark, data, years, "education_level", "avg_salary")
         .groupBy("required_years", "education_level")
         .agg(F.count("*").alias("job_count"), F.avg("avg_salary").alias("mean_salary"))
     )
 
 
-def salary_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_regression(spark: SparkSession, data: Inputs) -> DataFrame:
     """What one step of education rank adds to annual pay, apart from pay growth over time.
 
     A least-squares fit over the postings that name an education, with time counted in years from
     the first of them. If the data cannot separate rank from time, only ``job_count`` is given.
     """
-    postings = read_annual(spark, data_dir, "posting_date", "edu_rank", "avg_salary")
+    postings = read_annual(spark, data, "posting_date", "edu_rank", "avg_salary")
     ranked = postings.where(F.col("edu_rank") > 0)
     first_day = ranked.select(F.min("posting_date")).scalar()
     timed = ranked.withColumn("years", years_between(first_day, F.col("posting_date")))

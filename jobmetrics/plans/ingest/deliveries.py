@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from jobmetrics.functions.digest import row_digest
 from jobmetrics.schema import POSTING_SCHEMA
 from jobmetrics.sources.exports import ARRIVAL_ORDER, delivered_postings, read_exports, with_header
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
 
-def export_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_layouts(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each sequence of columns in which exports have come, when, and what it lacks or adds.
 
     A new row shows that a source has changed its format. Names are normalized and joined by commas.
@@ -19,7 +20,7 @@ def export_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(names, ",")
 
     names, expected = F.col("names"), F.lit(POSTING_SCHEMA.names)
-    layouts = with_header(read_exports(spark, data_dir)).where(names.isNotNull())
+    layouts = with_header(read_exports(spark, data)).where(names.isNotNull())
     return (
         layouts.groupBy("status", names)
         .agg(
@@ -34,12 +35,12 @@ def export_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_overlap(spark: SparkSession, data: Inputs) -> DataFrame:
     """For each export with loadable records, how many of them no earlier export had delivered.
 
     A file without ``new_records`` was sent for nothing.
     """
-    records = delivered_postings(read_exports(spark, data_dir), ARRIVAL_ORDER)
+    records = delivered_postings(read_exports(spark, data), ARRIVAL_ORDER)
     digest = row_digest(POSTING_SCHEMA).alias("digest")
     copies = materialize(records.groupBy(*ARRIVAL_ORDER, digest).count())
     first_file = F.min_by("file_id", F.struct(*ARRIVAL_ORDER)).alias("file_id")

@@ -11,6 +11,7 @@ from jobmetrics.sources.batch_store import BatchStore
 from jobmetrics.sources.exports import ARRIVAL_ORDER, delivered_postings, read_exports, with_header
 from jobmetrics.sources.outputs import output_folder
 from jobmetrics.sources.postings import CURATED_TABLE
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
 _FILES_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp, status string"
@@ -68,7 +69,7 @@ class ExportLoader:
 
 
 def incremental_csv_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Add the exports that have not been loaded yet to the curated table, and return that table.
 
@@ -77,7 +78,7 @@ def incremental_csv_load(
     file nor a second run changes anything.
     """
     loader = ExportLoader(spark, f"{output_folder(spark, output_dir)}/loaded_exports")
-    loader.load(read_exports(spark, data_dir), batches)
+    loader.load(read_exports(spark, data), batches)
     return loader.postings().select(
         "first_file_id",
         "job_id",

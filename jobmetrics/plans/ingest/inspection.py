@@ -11,6 +11,7 @@ from jobmetrics.sources.exports import (
     read_exports,
     with_header,
 )
+from jobmetrics.sources.tables import Inputs
 
 
 def header_names(deliveries: DataFrame) -> DataFrame:
@@ -60,24 +61,24 @@ def column_types(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_headers(spark: SparkSession, data: Inputs) -> DataFrame:
     """Map the header fields of every export to column names, and flag names that collide."""
-    return header_names(read_exports(spark, data_dir))
+    return header_names(read_exports(spark, data))
 
 
-def check_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_export_files(spark: SparkSession, data: Inputs) -> DataFrame:
     """Tell for every export whether it can be loaded, and count its malformed records.
 
     The status is ``empty``, ``name_collision``, ``missing_column`` or ``ok``. A record is malformed
     if it has more or fewer fields than the header.
     """
-    return file_checks(read_exports(spark, data_dir))
+    return file_checks(read_exports(spark, data))
 
 
-def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_export_types(spark: SparkSession, data: Inputs) -> DataFrame:
     """Infer the column types of every usable export, to show where a stray value makes text.
 
     All values of the well-formed records are looked at. A column is ``bigint``, ``double`` or
     ``timestamp`` if every filled value is one, and otherwise ``string``.
     """
-    return column_types(read_exports(spark, data_dir))
+    return column_types(read_exports(spark, data))

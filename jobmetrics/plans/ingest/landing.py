@@ -14,6 +14,7 @@ from jobmetrics.sources.exports import (
     with_header,
 )
 from jobmetrics.sources.outputs import output_folder, replace_table
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import cached
 
 
@@ -45,13 +46,11 @@ def land(deliveries: DataFrame, output_dir: str) -> Landed:
         )
 
 
-def land_csv_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def land_csv_exports(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
     """Store the records of all usable exports as one typed table of raw postings.
 
     Columns are matched by header name; repeats stay and dates remain text. Records with the wrong
     number of fields go to ``malformed_records``, and ``skipped_files`` lists the unusable files.
     """
-    deliveries = read_exports(spark, data_dir)
+    deliveries = read_exports(spark, data)
     return land(deliveries, output_folder(spark, output_dir)).postings

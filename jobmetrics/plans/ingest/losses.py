@@ -17,14 +17,15 @@ from jobmetrics.sources.exports import (
     with_header,
 )
 from jobmetrics.sources.postings import read_postings
+from jobmetrics.sources.tables import Inputs
 
 
-def unreadable_export_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreadable_export_values(spark: SparkSession, data: Inputs) -> DataFrame:
     """The texts in number columns, such as ``$58,000``, that loading silently turns into null.
 
     One row per file and column that has any, with their number and the first in sort order.
     """
-    files = with_header(read_exports(spark, data_dir)).where(is_usable())
+    files = with_header(read_exports(spark, data)).where(is_usable())
     cells = [
         F.struct(
             F.lit(field.name).alias("column_name"),
@@ -43,7 +44,7 @@ def unreadable_export_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_reconciliation(spark: SparkSession, data: Inputs) -> DataFrame:
     """Per agency, how far the CSV exports and the postings table agree on listings and their pay.
 
     Valid postings with a job number are compared. A listing that both sources hold has the same pay
@@ -55,8 +56,8 @@ def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         numbered = keep_valid(raw).where(F.col("job_id").isNotNull())
         return numbered.select(*listing, range_midpoint().alias(source))
 
-    exported = offers(delivered_postings(read_exports(spark, data_dir)), "exported")
-    stored = offers(read_postings(spark, data_dir), "stored")
+    exported = offers(delivered_postings(read_exports(spark, data)), "exported")
+    stored = offers(read_postings(spark, data), "stored")
     # One aggregate over both sources needs no join, and so no care for much repeated listings.
     same_pay = (F.min("exported") == F.min("stored")) & (F.max("exported") == F.max("stored"))
     listings = (

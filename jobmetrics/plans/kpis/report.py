@@ -13,12 +13,13 @@ from jobmetrics.operators.cleaning import with_repeats, without_repeats
 from jobmetrics.plans.kpis import measures
 from jobmetrics.sources.exports import (
     delivered_postings,
-    exports_path,
     read_deliveries,
+    read_exports,
     read_uniform_csv,
 )
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_valid
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import cached
 
 
@@ -111,17 +112,18 @@ def stack_kpis(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stacked.select("kpi", "subject", "kpi_value", *_DETAILS)
 
 
-def kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def kpi_report(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
     """Store the six KPIs of the postings, each as its own table, and return them stacked."""
-    return stack_kpis(write_report(read_valid(spark, data_dir), output_folder(spark, output_dir)))
+    return stack_kpis(write_report(read_valid(spark, data), output_folder(spark, output_dir)))
 
 
 def csv_to_kpi_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """The whole way from delivered CSV exports to the stored KPIs and chart series.
 
-    A record counts once however many files repeat it. The KPIs are returned stacked.
+    Each file is read by its own header, and a record counts once however many files repeat it. The
+    KPIs are returned stacked. Raises ``FileNotFoundError`` if the exports are missing.
     """
-    exports = exports_path(spark, data_dir)
-    return stack_kpis(report_from_csv(spark, exports, output_folder(spark, output_dir)))
+    raw = delivered_postings(read_exports(spark, data))
+    return stack_kpis(write_report(with_repeats(raw), output_folder(spark, output_dir)))

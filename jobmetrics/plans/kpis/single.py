@@ -6,49 +6,50 @@ from jobmetrics.operators.summaries import HORIZON_MONTHS
 from jobmetrics.plans.kpis import measures
 from jobmetrics.plans.kpis.measures import BOARD_SIZE, MEDIAN_ACCURACY
 from jobmetrics.sources.postings import read_curated, read_valid
+from jobmetrics.sources.tables import Inputs
 
 
-def top_categories(spark: SparkSession, data_dir: str, limit: int = BOARD_SIZE) -> DataFrame:
+def top_categories(spark: SparkSession, data: Inputs, limit: int = BOARD_SIZE) -> DataFrame:
     """The job categories with the most postings, with their mean salary."""
-    postings = read_curated(spark, data_dir, "job_category", "avg_salary")
+    postings = read_curated(spark, data, "job_category", "avg_salary")
     return measures.largest_groups(postings, limit=limit)
 
 
-def category_chart_series(spark: SparkSession, data_dir: str, limit: int = BOARD_SIZE) -> DataFrame:
+def category_chart_series(spark: SparkSession, data: Inputs, limit: int = BOARD_SIZE) -> DataFrame:
     """The bars of the chart of postings per job category, tallest first."""
-    return measures.chart_series(top_categories(spark, data_dir, limit))
+    return measures.chart_series(top_categories(spark, data, limit))
 
 
 def category_salary_distribution(
-    spark: SparkSession, data_dir: str, accuracy: int = MEDIAN_ACCURACY
+    spark: SparkSession, data: Inputs, accuracy: int = MEDIAN_ACCURACY
 ) -> DataFrame:
     """Lowest, highest, mean and approximate median salary of every job category."""
-    postings = read_curated(spark, data_dir, "job_category", "avg_salary")
+    postings = read_curated(spark, data, "job_category", "avg_salary")
     return measures.salary_distribution(postings, accuracy=accuracy)
 
 
-def education_salary_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def education_salary_correlation(spark: SparkSession, data: Inputs) -> DataFrame:
     """How closely salary follows the education asked for; null if either never varies."""
-    return measures.education_correlation(read_curated(spark, data_dir, "edu_rank", "avg_salary"))
+    return measures.education_correlation(read_curated(spark, data, "edu_rank", "avg_salary"))
 
 
-def top_posting_per_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_posting_per_agency(spark: SparkSession, data: Inputs) -> DataFrame:
     """The best-paid posting of every agency."""
-    return measures.ranked_offers(read_valid(spark, data_dir))
+    return measures.ranked_offers(read_valid(spark, data))
 
 
 def agency_trailing_salary(
-    spark: SparkSession, data_dir: str, months: int = HORIZON_MONTHS
+    spark: SparkSession, data: Inputs, months: int = HORIZON_MONTHS
 ) -> DataFrame:
     """Mean salary per agency over the last months of the data."""
-    postings = read_curated(spark, data_dir, "agency", "posting_date", "avg_salary")
+    postings = read_curated(spark, data, "agency", "posting_date", "avg_salary")
     return measures.trailing_salary(postings, months=months)
 
 
-def top_paying_skills(spark: SparkSession, data_dir: str, limit: int = BOARD_SIZE) -> DataFrame:
+def top_paying_skills(spark: SparkSession, data: Inputs, limit: int = BOARD_SIZE) -> DataFrame:
     """The preferred skills with the highest mean salary among postings in the city.
 
     A single mention is enough to be listed; ``skill_pay_premium`` is the steadier measure.
     """
-    postings = read_curated(spark, data_dir, "work_location", "preferred_skills", "avg_salary")
+    postings = read_curated(spark, data, "work_location", "preferred_skills", "avg_salary")
     return measures.best_paid_skills(postings, limit=limit)

@@ -11,6 +11,7 @@ from jobmetrics.plans.models.features import recent_test, skill_terms, value_ter
 from jobmetrics.plans.models.storage import load_model, save_model
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_curated
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
 # The model has one weight per category and term and is sent to every executor, so both are bounded:
@@ -54,7 +55,7 @@ def propose_categories(model_path: str, postings: DataFrame) -> DataFrame:
 
 
 def predict_job_category(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, months: int = HORIZON_MONTHS
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, months: int = HORIZON_MONTHS
 ) -> DataFrame:
     """Learn job categories from older postings, and propose one for all other postings.
 
@@ -64,7 +65,7 @@ def predict_job_category(
     """
     folder = output_folder(spark, output_dir)
     shown = ["job_id", "posting_type", "business_title", "posting_date", "job_category"]
-    described = _with_terms(read_curated(spark, data_dir, *shown, *_INPUTS))
+    described = _with_terms(read_curated(spark, data, *shown, *_INPUTS))
     postings = materialize(described.select(*shown, "terms"))
     category = F.col("job_category")
     is_labeled = category.isNotNull() & (category != "")

@@ -14,6 +14,7 @@ from jobmetrics.plans.models.features import recent_test, value_terms, word_term
 from jobmetrics.plans.models.storage import load_model, save_model
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_annual
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
 # Few enough terms for the normal equations, which fit the model in a single pass.
@@ -70,7 +71,7 @@ def suggest_salaries(model_path: str, postings: DataFrame) -> DataFrame:
 
 
 def predict_salary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, months: int = HORIZON_MONTHS
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, months: int = HORIZON_MONTHS
 ) -> DataFrame:
     """Learn annual pay from older postings, and suggest a salary for those of the last ``months``.
 
@@ -81,7 +82,7 @@ def predict_salary(
     folder = output_folder(spark, output_dir)
     shown = ["job_id", "posting_type", "business_title", "posting_date", "avg_salary"]
     years = required_years(F.col("minimum_qual_requirements")).alias("required_years")
-    annual = read_annual(spark, data_dir, *shown, "civil_service_title", *_FACTS, years)
+    annual = read_annual(spark, data, *shown, "civil_service_title", *_FACTS, years)
     postings = materialize(_with_features(annual).select(*shown, "terms", "time"))
     is_recent = recent_test(postings, months)
     past, recent = postings.where(~is_recent), postings.where(is_recent)

@@ -17,6 +17,7 @@ from jobmetrics.plans.models.features import skill_terms, word_terms
 from jobmetrics.plans.models.storage import save_model
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_curated
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
 _VOCABULARY_SIZE = 2048
@@ -95,7 +96,7 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
 
 
 def posting_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 20
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, segments: int = 20
 ) -> DataFrame:
     """Assign every posting to a market segment by k-means over skills, title, education and pay.
 
@@ -104,9 +105,9 @@ def posting_segments(
     """
     folder = output_folder(spark, output_dir)
     shown = ["job_id", "posting_type", "business_title", "job_category", "education_level"]
-    inputs = ["preferred_skills", "edu_rank", "avg_salary", "salary_frequency"]
-    described = _with_features(read_curated(spark, data_dir, *shown, *inputs))
-    postings = materialize(described.drop(*inputs))
+    traits = ["preferred_skills", "edu_rank", "avg_salary", "salary_frequency"]
+    described = _with_features(read_curated(spark, data, *shown, *traits))
+    postings = materialize(described.drop(*traits))
 
     if postings.isEmpty():
         assigned, names = postings.withColumn("segment", F.lit(0)), [""]

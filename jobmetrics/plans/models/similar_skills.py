@@ -7,6 +7,7 @@ from jobmetrics.operators.lookup import join_lookup, join_stored
 from jobmetrics.operators.neighbors import nearest
 from jobmetrics.operators.summaries import top_rows
 from jobmetrics.plans.skills.combinations import MIN_POSTINGS, read_skill_baskets
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
 # A skill is described by how often it occurs with each of this many most common skills.
@@ -96,7 +97,7 @@ def _learned_relations(baskets: DataFrame, forms: DataFrame, limit: int, minimum
 
 
 def related_skills(
-    spark: SparkSession, data_dir: str, limit: int = 5, min_postings: int = MIN_POSTINGS
+    spark: SparkSession, data: Inputs, limit: int = 5, min_postings: int = MIN_POSTINGS
 ) -> DataFrame:
     """For each skill, its usual spelling or the established skills that can stand in for it.
 
@@ -106,7 +107,7 @@ def related_skills(
     ``relation`` is ``spelling`` where the skill can be merged into the related one, which includes
     a typing error that keeps the company of the right word, and otherwise ``alternative``.
     """
-    baskets = read_skill_baskets(spark, data_dir)
+    baskets = read_skill_baskets(spark, data)
     forms = materialize(usual_forms(baskets))
     variants = forms.where(F.col("skill") != F.col("name")).select(
         "skill",

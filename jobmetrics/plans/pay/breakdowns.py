@@ -7,16 +7,17 @@ from jobmetrics.functions.locations import area
 from jobmetrics.functions.salary import periods_per_year
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_curated
+from jobmetrics.sources.tables import Inputs
 
 
-def annualized_salary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def annualized_salary_by_category(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each job category's mean pay as stated, next to its mean once all pay is put per year.
 
     The gap shows how far hourly and daily rates pull the plain mean down. Postings with an unknown
     pay frequency are counted but left out of the yearly mean.
     """
     periods = periods_per_year(F.col("salary_frequency")).alias("periods")
-    postings = read_curated(spark, data_dir, "job_category", "avg_salary", periods)
+    postings = read_curated(spark, data, "job_category", "avg_salary", periods)
     return postings.groupBy("job_category").agg(
         F.count("*").alias("job_count"),
         F.count_if(F.col("periods") > 1).alias("converted_count"),
@@ -26,21 +27,21 @@ def annualized_salary_by_category(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def salary_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_by_borough(spark: SparkSession, data: Inputs) -> DataFrame:
     """Postings and mean pay per borough, and how many addresses cannot be placed in the city.
 
     ``city`` stands for addresses that name the city but no borough, ``unmatched`` for those that
     name neither, and ``unknown`` for postings without an address.
     """
     placed = area(F.col("work_location")).alias("area")
-    postings = read_curated(spark, data_dir, placed, "avg_salary")
+    postings = read_curated(spark, data, placed, "avg_salary")
     return postings.groupBy("area").agg(
         F.count("*").alias("job_count"), F.avg("avg_salary").alias("mean_salary")
     )
 
 
 def agency_category_year_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Store postings and pay by agency, job category and year with all subtotals, for dashboards.
 
@@ -49,7 +50,7 @@ def agency_category_year_totals(
     """
     dimensions = ["agency", "job_category", "posting_year"]
     year = F.year("posting_date").alias("posting_year")
-    postings = read_curated(spark, data_dir, "agency", "job_category", year, "avg_salary")
+    postings = read_curated(spark, data, "agency", "job_category", year, "avg_salary")
     # A cube copies its input once per grouping, so it is given cells rather than postings.
     cells = postings.groupBy(dimensions).agg(
         F.count("*").alias("cell_rows"),

@@ -9,6 +9,7 @@ from jobmetrics.functions.tallies import TALLY_COLUMNS, sum_tallies, tally, tall
 from jobmetrics.operators.lookup import join_lookup
 from jobmetrics.operators.regression import adjusted_effects
 from jobmetrics.sources.postings import read_annual
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
 _TITLE_DAY = ("title_code_no", "posting_date")
@@ -56,26 +57,26 @@ def peer_pay(postings: DataFrame, days: int) -> DataFrame:
     )
 
 
-def title_pay_benchmark(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+def title_pay_benchmark(spark: SparkSession, data: Inputs, days: int = 365) -> DataFrame:
     """Each annual posting next to the mean pay of other agencies for the same official title.
 
     Peers are the postings of the same day and of the ``days`` days before, so later postings never
     change a row. A posting without agency or title code has no peers and is no one's peer.
     """
     shown = ["job_id", "posting_type", "agency", "title_code_no", "posting_date", "avg_salary"]
-    postings = materialize(read_annual(spark, data_dir, *shown))
+    postings = materialize(read_annual(spark, data, *shown))
     compared = join_lookup(postings, peer_pay(postings, days), _TITLE_AGENCY_DAY, "left")
     return compared.select(*shown, "peer_count", "peer_salary").fillna(0, "peer_count")
 
 
-def agency_pay_effects(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
+def agency_pay_effects(spark: SparkSession, data: Inputs, sweeps: int = 10) -> DataFrame:
     """How much more or less each agency pays for the same official titles.
 
     A ``pay_index`` of 1.05 means 5% above the usual annual pay for the agency's mix of titles. It
     comes from fitting log pay as a title effect plus an agency effect.
     """
     postings = (
-        read_annual(spark, data_dir, "agency", "title_code_no", "avg_salary")
+        read_annual(spark, data, "agency", "title_code_no", "avg_salary")
         .where(F.col("avg_salary") > 0)
         .dropna(subset=["agency", "title_code_no"])
         .withColumn("log_pay", F.log("avg_salary"))

@@ -9,6 +9,7 @@ from jobmetrics.functions.salary import band_start
 from jobmetrics.operators.lookup import join_lookup
 from jobmetrics.operators.quantiles import exact_quantiles, value_ranks
 from jobmetrics.sources.postings import read_curated
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
 # Pay is only comparable within one field of work and one unit.
@@ -21,24 +22,24 @@ _QUARTILES = {
 }
 
 
-def category_salary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_salary_quartiles(spark: SparkSession, data: Inputs) -> DataFrame:
     """Salary quartiles per job category and pay frequency, for published pay bands.
 
     Each quartile is a salary that was really offered, never an interpolation.
     """
-    postings = read_curated(spark, data_dir, *_PAY_GROUP, "avg_salary")
+    postings = read_curated(spark, data, *_PAY_GROUP, "avg_salary")
     quartiles = exact_quantiles(postings, _PAY_GROUP, "avg_salary", _QUARTILES)
     return quartiles.withColumnRenamed("group_rows", "job_count")
 
 
-def salary_outliers(spark: SparkSession, data_dir: str, reach: float = 1.5) -> DataFrame:
+def salary_outliers(spark: SparkSession, data: Inputs, reach: float = 1.5) -> DataFrame:
     """Postings with implausible pay, such as an extra digit or an hourly rate marked as annual.
 
     A posting is listed if it lies more than ``reach`` interquartile ranges outside the middle half
     of the postings with its job category and pay frequency.
     """
     shown = ["job_id", "posting_type", *_PAY_GROUP, "avg_salary"]
-    postings = materialize(read_curated(spark, data_dir, *shown))
+    postings = materialize(read_curated(spark, data, *shown))
     margin = reach * (F.col("q3_salary") - F.col("q1_salary"))
     fences = exact_quantiles(postings, _PAY_GROUP, "avg_salary", _QUARTILES).select(
         *_PAY_GROUP,
@@ -54,13 +55,13 @@ def salary_outliers(spark: SparkSession, data_dir: str, reach: float = 1.5) -> D
     )
 
 
-def salary_rank_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_rank_in_category(spark: SparkSession, data: Inputs) -> DataFrame:
     """Where each posting's pay stands in its job category, as a rank and as a share.
 
     The best pay has rank 1. Equal pay shares a rank and leaves a gap after it.
     """
     shown = ["job_id", "posting_type", "job_category", "business_title", "avg_salary"]
-    postings = materialize(read_curated(spark, data_dir, *shown))
+    postings = materialize(read_curated(spark, data, *shown))
     at_or_below = F.col("rows_below") + F.col("rows_at")
     standings = value_ranks(postings, ["job_category"], "avg_salary").select(
         "job_category",
@@ -72,10 +73,10 @@ def salary_rank_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*shown, "pay_rank", "share_at_or_below")
 
 
-def salary_histogram(spark: SparkSession, data_dir: str, band_width: float = 10_000) -> DataFrame:
+def salary_histogram(spark: SparkSession, data: Inputs, band_width: float = 10_000) -> DataFrame:
     """Postings per job category and salary band, with each band's share and the running share."""
     band = band_start(F.col("avg_salary"), band_width).alias("band_from")
-    postings = read_curated(spark, data_dir, "job_category", band)
+    postings = read_curated(spark, data, "job_category", band)
     in_band, in_category = F.col("rows_at"), F.col("group_rows")
     return value_ranks(postings, ["job_category"], "band_from").select(
         "job_category",

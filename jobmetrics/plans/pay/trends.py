@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from jobmetrics.operators.summaries import HORIZON_MONTHS
 from jobmetrics.sources.postings import read_annual, read_curated
+from jobmetrics.sources.tables import Inputs
 
 
 def agency_rolling_salary(
-    spark: SparkSession, data_dir: str, months: int = HORIZON_MONTHS
+    spark: SparkSession, data: Inputs, months: int = HORIZON_MONTHS
 ) -> DataFrame:
     """Each agency's mean salary over a moving span of months, as a monthly series without gaps.
 
@@ -16,7 +17,7 @@ def agency_rolling_salary(
     postings, not months, and is null while the span holds none.
     """
     month_start = F.trunc("posting_date", "month").alias("month_start")
-    postings = read_curated(spark, data_dir, "agency", month_start, "avg_salary")
+    postings = read_curated(spark, data, "agency", month_start, "avg_salary")
     active_months = postings.groupBy("agency", F.col("month_start").alias("active_month")).agg(
         F.count("*").alias("posted"), F.sum("avg_salary").alias("pay")
     )
@@ -45,14 +46,14 @@ def agency_rolling_salary(
     )
 
 
-def category_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_yearly_growth(spark: SparkSession, data: Inputs) -> DataFrame:
     """Postings and mean pay per job category and year, and their ratios to the year before.
 
     The ratios are null if the category had no postings in the calendar year just before.
     """
     year = F.year("posting_date").alias("posting_year")
     yearly = (
-        read_curated(spark, data_dir, "job_category", year, "avg_salary")
+        read_curated(spark, data, "job_category", year, "avg_salary")
         .groupBy("job_category", "posting_year")
         .agg(F.count("*").alias("job_count"), F.avg("avg_salary").alias("mean_salary"))
     )
@@ -66,7 +67,7 @@ def category_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def like_for_like_pay_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def like_for_like_pay_growth(spark: SparkSession, data: Inputs) -> DataFrame:
     """Yearly growth of annual pay per job category, free of changes in the mix of jobs.
 
     A posting is matched if its agency advertised its title code in that category the year before.
@@ -75,7 +76,7 @@ def like_for_like_pay_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ["job_category", "agency", "title_code_no"]
     year = F.year("posting_date").alias("posting_year")
     cells = (
-        read_annual(spark, data_dir, *job, year, "avg_salary")
+        read_annual(spark, data, *job, year, "avg_salary")
         .groupBy(*job, "posting_year")
         .agg(F.count("*").alias("postings"), F.avg("avg_salary").alias("pay"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobmetrics.functions.skills import skill_mentions
 from jobmetrics.operators.skew import even_out
 from jobmetrics.sources.postings import read_curated, read_valid
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six times as large.
@@ -26,14 +27,14 @@ def _hashed(name: str) -> Column:
     return F.when(F.col(name).isNotNull(), F.xxhash64(name))
 
 
-def approx_distinct_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_by_agency(spark: SparkSession, data: Inputs) -> DataFrame:
     """Estimate how many different job numbers, titles and skills each agency has, within 5%.
 
     Repeated postings cannot change a distinct count, so they are not removed first. Only one
     HyperLogLog sketch per agency and measure leaves each task. They are merged in two steps, so
     that no task receives those of the whole scan.
     """
-    postings = read_valid(spark, data_dir).select(
+    postings = read_valid(spark, data).select(
         "agency",
         _hashed("job_id").alias("distinct_jobs"),
         _hashed("business_title").alias("distinct_titles"),
@@ -78,10 +79,10 @@ def frequent_values(rows: DataFrame, column: str, min_share: float, error: float
 
 
 def approx_frequent_skills(
-    spark: SparkSession, data_dir: str, min_share: float = 0.005, error: float = 0.001
+    spark: SparkSession, data: Inputs, min_share: float = 0.005, error: float = 0.001
 ) -> DataFrame:
     """The skills that make up ``min_share`` of all mentions, counted to within ``error`` of all."""
-    postings = read_curated(spark, data_dir, "preferred_skills")
+    postings = read_curated(spark, data, "preferred_skills")
     mentions = postings.select(F.explode(skill_mentions(F.col("preferred_skills"))).alias("skill"))
     return frequent_values(mentions, "skill", min_share, error).withColumnsRenamed(
         {"estimate": "mention_count", "total": "total_mentions"}

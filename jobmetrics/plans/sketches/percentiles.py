@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_curated
+from jobmetrics.sources.tables import Inputs
 
 # Gives a rank error of about 0.3% at 99% confidence, in at most some 25 kB per sketch.
 SKETCH_SIZE = 1024
@@ -34,13 +35,13 @@ def percentiles_from(sketches: DataFrame, by: str = "agency") -> DataFrame:
 
 
 def approx_salary_percentiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Store ``salary_sketches`` per agency and month, and estimate percentiles from them.
 
     The result gives each agency's 10th, 50th and 90th percentile over all months, well within 1%
     of the true rank. The stored sketches answer any other period without reading postings again.
     """
-    postings = read_curated(spark, data_dir, "agency", "posting_date", "avg_salary")
+    postings = read_curated(spark, data, "agency", "posting_date", "avg_salary")
     path = f"{output_folder(spark, output_dir)}/salary_sketches"
     return percentiles_from(replace_table(monthly_sketches(postings), path))

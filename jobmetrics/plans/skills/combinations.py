@@ -11,19 +11,20 @@ from jobmetrics.operators.graphs import page_rank
 from jobmetrics.operators.itemsets import FrequentSets
 from jobmetrics.operators.lookup import join_stored
 from jobmetrics.sources.postings import read_curated
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
 MIN_POSTINGS = 5
 
 
-def read_skill_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_skill_baskets(spark: SparkSession, data: Inputs) -> DataFrame:
     """A stored table of the non-empty skill sets, with their postings' ``support`` and ``pay``.
 
     Postings with the same list are added up first, so a boilerplate list is parsed and combined
     only once.
     """
     lists = (
-        read_curated(spark, data_dir, "preferred_skills", "avg_salary")
+        read_curated(spark, data, "preferred_skills", "avg_salary")
         .where(F.col("preferred_skills").isNotNull())
         .groupBy("preferred_skills")
         .agg(F.count("*").alias("support"), F.sum("avg_salary").alias("pay"))
@@ -36,12 +37,12 @@ def _posting_count(baskets: DataFrame) -> int:
     return baskets.select(F.sum("support")).first()[0] or 0
 
 
-def skill_pairs(spark: SparkSession, data_dir: str, min_postings: int = MIN_POSTINGS) -> DataFrame:
+def skill_pairs(spark: SparkSession, data: Inputs, min_postings: int = MIN_POSTINGS) -> DataFrame:
     """Pairs of skills that postings name together, with the mean pay of these postings.
 
     ``lift`` says how many times more often a pair occurs than if its skills were independent.
     """
-    baskets = read_skill_baskets(spark, data_dir)
+    baskets = read_skill_baskets(spark, data)
     frequent = FrequentSets(baskets, min_postings, sums=["pay"])
     pairs = frequent.pairs
     for end in ("a", "b"):
@@ -59,13 +60,13 @@ def skill_pairs(spark: SparkSession, data_dir: str, min_postings: int = MIN_POST
 
 def skill_centrality(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     min_postings: int = MIN_POSTINGS,
     iterations: int = 20,
     damping: float = 0.85,
 ) -> DataFrame:
     """Rank skills by PageRank over ``skill_pairs``, to find those that carry across many jobs."""
-    pairs = FrequentSets(read_skill_baskets(spark, data_dir), min_postings).pairs
+    pairs = FrequentSets(read_skill_baskets(spark, data), min_postings).pairs
     links = pairs.select("a", "b", "support").toDF("node", "other", "weight")
     return page_rank(links, iterations, damping).select(
         F.col("node").alias("skill"), "link_count", F.col("score").alias("centrality")
@@ -74,7 +75,7 @@ def skill_centrality(
 
 def skill_association_rules(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     min_postings: int = MIN_POSTINGS,
     min_share: float = 0.001,
     min_confidence: float = 0.25,
@@ -84,7 +85,7 @@ def skill_association_rules(
     The three must occur together in ``min_postings`` postings and in ``min_share`` of all postings
     with skills. ``confidence`` is the share of postings with the first two that name the third.
     """
-    baskets = read_skill_baskets(spark, data_dir)
+    baskets = read_skill_baskets(spark, data)
     by_share = math.ceil(Fraction(str(min_share)) * _posting_count(baskets))
     frequent = FrequentSets(baskets, max(min_postings, by_share))
 

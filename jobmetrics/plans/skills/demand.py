@@ -9,6 +9,7 @@ from jobmetrics.functions.skills import skill_mentions, skill_set
 from jobmetrics.operators.lookup import join_stored
 from jobmetrics.operators.summaries import HORIZON_MONTHS, horizon_start
 from jobmetrics.sources.postings import read_annual, read_curated
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
 
@@ -23,17 +24,17 @@ def totals_by_skill(postings: DataFrame, keys: Sequence[str], *totals: Column) -
     return by_skill.groupBy(*keys, "skill").agg(*totals)
 
 
-def posting_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_skills(spark: SparkSession, data: Inputs) -> DataFrame:
     """One row for every mention of a skill in the free-text skill list of a clean posting."""
     shown = ["job_id", "posting_type", "posting_date"]
-    postings = read_curated(spark, data_dir, *shown, "preferred_skills")
+    postings = read_curated(spark, data, *shown, "preferred_skills")
     mentions = skill_mentions(F.col("preferred_skills"))
     return postings.select(*shown, F.explode(mentions).alias("skill"))
 
 
-def top_skills_per_category(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_skills_per_category(spark: SparkSession, data: Inputs, limit: int = 10) -> DataFrame:
     """The skills that each job category asks for most, with the share of its postings that do."""
-    postings = read_curated(spark, data_dir, "job_category", "preferred_skills")
+    postings = read_curated(spark, data, "job_category", "preferred_skills")
     counts = totals_by_skill(postings, ["job_category"], F.count("*").alias("posting_count"))
     # The category's own total sorts first. Spark applies the limit in every task before it
     # shuffles, so the window never receives all skills of a category.
@@ -53,12 +54,12 @@ def top_skills_per_category(spark: SparkSession, data_dir: str, limit: int = 10)
     ).where(F.col("skill").isNotNull())
 
 
-def skill_pay_premium(spark: SparkSession, data_dir: str, min_postings: int = 10) -> DataFrame:
+def skill_pay_premium(spark: SparkSession, data: Inputs, min_postings: int = 10) -> DataFrame:
     """Annual pay of the postings with a skill, against the usual pay of their job categories.
 
     A ``pay_ratio`` above 1 means that the skill pays more than its fields of work explain.
     """
-    postings = read_annual(spark, data_dir, "job_category", "preferred_skills", "avg_salary")
+    postings = read_annual(spark, data, "job_category", "preferred_skills", "avg_salary")
     totals = F.count("*").alias("postings"), F.sum("avg_salary").alias("pay")
     cells = materialize(totals_by_skill(postings, ["job_category"], *totals))
     is_total = F.col("skill").isNull()
@@ -81,10 +82,10 @@ def skill_pay_premium(spark: SparkSession, data_dir: str, min_postings: int = 10
 
 
 def skill_demand_shift(
-    spark: SparkSession, data_dir: str, months: int = HORIZON_MONTHS
+    spark: SparkSession, data: Inputs, months: int = HORIZON_MONTHS
 ) -> DataFrame:
     """Rising and fading skills: their postings in the last ``months`` and in the span before."""
-    postings = read_curated(spark, data_dir, "posting_date", "preferred_skills")
+    postings = read_curated(spark, data, "posting_date", "preferred_skills")
     is_recent = F.col("posting_date") >= horizon_start(postings, months)
     compared = postings.where(F.col("posting_date") >= horizon_start(postings, 2 * months))
     counts = materialize(

@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 from jobmetrics.functions.titles import plain_title
 from jobmetrics.operators.intervals import daily_totals
 from jobmetrics.sources.postings import read_curated, read_valid
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
 
-def vacancies_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+def vacancies_by_agency(spark: SparkSession, data: Inputs) -> DataFrame:
     """Vacancies and positions per agency, counting a job listed internally and externally once.
 
     Listings with one ``job_id`` form a vacancy, and a listing without one is a vacancy of its own.
     A vacancy has as many positions as the largest number that any of its listings states.
     """
-    listings = read_curated(
-        spark, data_dir, "agency", "job_id", "posting_type", "number_of_positions"
-    )
+    listings = read_curated(spark, data, "agency", "job_id", "posting_type", "number_of_positions")
 
     def listed_as(posting_type: str) -> Column:
         return F.bool_or(F.col("posting_type").eqNullSafe(posting_type))
@@ -47,7 +46,7 @@ def vacancies_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def internal_external_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def internal_external_gaps(spark: SparkSession, data: Inputs) -> DataFrame:
     """Per agency, whether its staff and the public are offered a vacancy on the same terms.
 
     Of the vacancies listed both ways, the best pay and the first posting date of the internal and
@@ -60,7 +59,7 @@ def internal_external_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     pay = {kind: F.max(as_listed(kind, "avg_salary")) for kind in ("Internal", "External")}
     posted = {kind: F.min(as_listed(kind, "posting_date")) for kind in ("Internal", "External")}
     return (
-        read_valid(spark, data_dir)
+        read_valid(spark, data)
         .where(F.col("job_id").isNotNull())
         .groupBy("agency", "job_id")
         .agg(
@@ -80,13 +79,13 @@ def internal_external_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def open_postings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_postings_by_day(spark: SparkSession, data: Inputs) -> DataFrame:
     """New and open postings and open positions on every day from the first to the last posting.
 
     A posting is open from its posting date through its closing date. One whose closing date is
     missing or too early is counted in ``new_without_end`` and never as open.
     """
-    postings = read_curated(spark, data_dir, "posting_date", "post_until", "number_of_positions")
+    postings = read_curated(spark, data, "posting_date", "post_until", "number_of_positions")
     spans = materialize(
         postings.groupBy("posting_date", "post_until").agg(
             F.count("*").alias("postings"), F.sum("number_of_positions").alias("positions")
@@ -110,7 +109,7 @@ def open_postings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_totals(intervals, first_day, last_day)
 
 
-def repost_runs(spark: SparkSession, data_dir: str, max_gap_days: int = 180) -> DataFrame:
+def repost_runs(spark: SparkSession, data: Inputs, max_gap_days: int = 180) -> DataFrame:
     """Hard-to-fill posts: runs in which a unit advertises one title under several job numbers.
 
     A job number counts on the day it first appeared. A run ends when more than ``max_gap_days``
@@ -118,7 +117,7 @@ def repost_runs(spark: SparkSession, data_dir: str, max_gap_days: int = 180) ->
     """
     post = ["agency", "division_work_unit", "title"]
     days = (
-        read_valid(spark, data_dir)
+        read_valid(spark, data)
         .withColumn("title", plain_title(F.col("business_title")))
         .dropna(subset=[*post, "job_id"])
         .groupBy(*post, "job_id")

@@ -7,10 +7,11 @@ from jobmetrics.functions.titles import plain_title
 from jobmetrics.operators.graphs import connected_components
 from jobmetrics.operators.lookup import join_lookup, join_stored
 from jobmetrics.sources.postings import read_curated
+from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
 
-def title_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_families(spark: SparkSession, data: Inputs) -> DataFrame:
     """Group advertised titles that share an official title code, directly or through other titles.
 
     A family is named after its alphabetically first title. Titles are never paired: each is tied to
@@ -18,7 +19,7 @@ def title_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     title = plain_title(F.col("business_title")).alias("title")
     code = F.nullif(F.col("title_code_no"), F.lit("")).alias("code")
-    postings = read_curated(spark, data_dir, title, code).where(F.col("title") != "")
+    postings = read_curated(spark, data, title, code).where(F.col("title") != "")
     uses = materialize(postings.groupBy("title", "code").count())
     titles = materialize(
         uses.groupBy("title").agg(F.sum("count").alias("job_count"), F.min("code").alias("node"))

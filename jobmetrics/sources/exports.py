@@ -6,7 +6,7 @@ layouts are read in one job. Files that share a layout can also be read by Spark
 which puts no limit on their size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from jobmetrics.operators.cleaning import normalize_columns
 from jobmetrics.operators.skew import even_out
 from jobmetrics.schema import POSTING_SCHEMA, REQUIRED_COLUMNS
 from jobmetrics.sources.files import exists, require_input
-from jobmetrics.sources.tables import table_path
+from jobmetrics.sources.tables import Inputs, has_table, read_table
 
 USABLE = "ok"
 ARRIVAL_ORDER = ("delivered_at", "file_id")
@@ -55,18 +55,12 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def exports_path(spark: SparkSession, data_dir: str) -> str:
-    """The table ``posting_files`` of a data folder, or else its folder of files, ``exports``."""
-    table = table_path(data_dir, "posting_files")
-    for path in (table, f"{data_dir}/exports"):
-        if exists(spark, path):
-            return path
-    raise FileNotFoundError(f"Input not found: neither {table} nor {data_dir}/exports exists")
-
-
-def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries of a data folder."""
-    return read_deliveries(spark, exports_path(spark, data_dir))
+def read_exports(spark: SparkSession, data: Inputs) -> DataFrame:
+    """The table ``posting_files``, or in a data folder without it the files below ``exports``."""
+    is_table = isinstance(data, Mapping) or has_table(spark, data, "posting_files")
+    if not is_table and exists(spark, f"{data}/exports"):
+        return read_deliveries(spark, f"{data}/exports")
+    return read_table(spark, data, "posting_files")
 
 
 def read_uniform_csv(spark: SparkSession, path: str) -> DataFrame:

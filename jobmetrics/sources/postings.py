@@ -1,41 +1,45 @@
-"""The postings of a data folder, raw or curated.
+"""The postings among a job's inputs, raw or curated.
 
-A folder without the raw table may instead hold the curated one, as ``enrich_postings`` stores it.
+In place of the raw table the inputs may hold the curated one, as ``enrich_postings`` stores it.
 Jobs then read only the columns that they use and need no shuffle to remove repeats.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from jobmetrics.functions.salary import is_annual
 from jobmetrics.operators.cleaning import with_repeats, without_repeats
 from jobmetrics.sources.files import exists
 from jobmetrics.sources.outputs import read_output
-from jobmetrics.sources.tables import read_table, table_path
+from jobmetrics.sources.tables import Inputs, has_table, read_table
 
 CURATED_TABLE = "curated_postings"
 
 
-def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_postings(spark: SparkSession, data: Inputs) -> DataFrame:
     """The raw postings."""
-    return read_table(spark, data_dir, "postings")
+    return read_table(spark, data, "postings")
 
 
-def read_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_valid(spark: SparkSession, data: Inputs) -> DataFrame:
     """Valid, enriched postings that may hold repeats, for results that repeats cannot change.
 
     This spares a shuffle and lets Spark skip the columns that the result does not use.
     """
-    curated = f"{data_dir}/{CURATED_TABLE}"
-    if exists(spark, curated) and not exists(spark, table_path(data_dir, "postings")):
-        return read_output(spark, curated)
-    return with_repeats(read_postings(spark, data_dir))
+    if not has_table(spark, data, "postings"):
+        if has_table(spark, data, CURATED_TABLE):
+            return read_table(spark, data, CURATED_TABLE)
+        if not isinstance(data, Mapping) and exists(spark, f"{data}/{CURATED_TABLE}"):
+            return read_output(spark, f"{data}/{CURATED_TABLE}")
+    return with_repeats(read_postings(spark, data))
 
 
-def read_curated(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
+def read_curated(spark: SparkSession, data: Inputs, *columns: str | Column) -> DataFrame:
     """The given columns or expressions of the valid, distinct and enriched postings."""
-    return without_repeats(read_valid(spark, data_dir), *columns)
+    return without_repeats(read_valid(spark, data), *columns)
 
 
-def read_annual(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
+def read_annual(spark: SparkSession, data: Inputs, *columns: str | Column) -> DataFrame:
     """:func:`read_curated` for the postings that state their pay per year."""
-    return without_repeats(read_valid(spark, data_dir).where(is_annual()), *columns)
+    return without_repeats(read_valid(spark, data).where(is_annual()), *columns)

@@ -1,33 +1,43 @@
-"""Parquet tables. A data folder holds each input table as ``<name>.parquet``, file or folder."""
+"""Reading the input tables of a job, and writing Parquet."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from jobmetrics.sources.files import is_file, require_input
+from jobmetrics.sources.files import exists, is_file, require_input
+
+# What a job reads: a data folder that holds each table as ``<name>.parquet``, be that a file or a
+# folder, or else DataFrames from any source by table name.
+Inputs = str | Mapping[str, DataFrame]
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder."""
+def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table; raises ``FileNotFoundError`` if it is missing."""
-    return spark.read.parquet(require_input(spark, table_path(data_dir, name)))
+def has_table(spark: SparkSession, data: Inputs, name: str) -> bool:
+    """Whether a table is among the inputs."""
+    return name in data if isinstance(data, Mapping) else exists(spark, _table_path(data, name))
+
+
+def read_table(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
+    """Read an input table; raises ``FileNotFoundError`` if a data folder lacks it."""
+    if isinstance(data, Mapping):
+        return data[name]
+    return spark.read.parquet(require_input(spark, _table_path(data, name)))
 
 
 def stream_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    schema: StructType,
-    files_per_batch: int,
+    spark: SparkSession, data: Inputs, name: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
-    """Read an input table as a stream of its present and future files."""
-    path = require_input(spark, table_path(data_dir, name))
+    """An input table as a stream of its present and future files, or the stream given for it."""
+    if isinstance(data, Mapping):
+        return data[name]
+    path = require_input(spark, _table_path(data, name))
     if is_file(spark, path):
         # The file source refuses a plain file, but takes a pattern that matches only that file.
-        path = table_path(data_dir, "{" + name + "}")
+        path = _table_path(data, "{" + name + "}")
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 

@@ -13,7 +13,7 @@ from jobmetrics.operators.summaries import HORIZON_MONTHS, horizon_start
 from jobmetrics.plans.kpis import measures
 from jobmetrics.schema import POSTING_SCHEMA
 from jobmetrics.sources.outputs import output_folder
-from jobmetrics.sources.tables import stream_table
+from jobmetrics.sources.tables import Inputs, stream_table
 from jobmetrics.streaming.repeats import drop_repeats, drop_repeats_within
 from jobmetrics.streaming.runner import CATCH_UP, Pace
 from jobmetrics.streaming.sinks import append_to_table, publish_board
@@ -21,45 +21,45 @@ from jobmetrics.streaming.sinks import append_to_table, publish_board
 _MAX_DAYS_PER_MONTH = 31
 
 
-def _valid_postings(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    raw = stream_table(spark, data_dir, "postings", POSTING_SCHEMA, pace.files_per_batch)
+def _valid_postings(spark: SparkSession, data: Inputs, pace: Pace) -> DataFrame:
+    raw = stream_table(spark, data, "postings", POSTING_SCHEMA, pace.files_per_batch)
     return with_repeats(raw)
 
 
-def _curated_postings(spark: SparkSession, data_dir: str, pace: Pace, *columns: str) -> DataFrame:
-    postings = _valid_postings(spark, data_dir, pace)
+def _curated_postings(spark: SparkSession, data: Inputs, pace: Pace, *columns: str) -> DataFrame:
+    postings = _valid_postings(spark, data, pace)
     return drop_repeats(postings.select(POSTING_KEY, *columns), POSTING_KEY)
 
 
 def stream_enriched_postings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Clean and enrich postings as they arrive, and append each distinct valid one exactly once."""
-    postings = drop_repeats(_valid_postings(spark, data_dir, pace), POSTING_KEY).drop(POSTING_KEY)
+    postings = drop_repeats(_valid_postings(spark, data, pace), POSTING_KEY).drop(POSTING_KEY)
     return append_to_table(postings, f"{output_folder(spark, output_dir)}/live_postings", pace)
 
 
 def stream_top_categories(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """A live board of the job categories with the most postings, with their mean salary."""
-    postings = _curated_postings(spark, data_dir, pace, "job_category", "avg_salary")
+    postings = _curated_postings(spark, data, pace, "job_category", "avg_salary")
     folder = f"{output_folder(spark, output_dir)}/live_top_categories"
     return publish_board(measures.largest_groups(postings), folder, pace)
 
 
 def stream_top_posting_per_agency(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each agency's best-paid posting current. State and table hold one row per agency."""
-    best = measures.best_offers(_valid_postings(spark, data_dir, pace))
+    best = measures.best_offers(_valid_postings(spark, data, pace))
     folder = f"{output_folder(spark, output_dir)}/live_top_postings"
     return publish_board(best, folder, pace)
 
 
 def stream_agency_trailing_salary(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
     months: int = HORIZON_MONTHS,
@@ -69,7 +69,7 @@ def stream_agency_trailing_salary(
     Totals are kept per agency and day, so days and whole agencies leave the board as they fall
     behind. The horizon never moves back, so postings behind it need not be remembered.
     """
-    postings = _valid_postings(spark, data_dir, pace).select(
+    postings = _valid_postings(spark, data, pace).select(
         POSTING_KEY, "agency", "posting_date", "avg_salary"
     )
     daily = (
@@ -88,14 +88,14 @@ def stream_agency_trailing_salary(
 
 
 def stream_top_paying_skills(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """A live board of the best-paid skills in the city.
 
     The mean of every skill is kept, since a skill that has dropped off the board can come back.
     """
     postings = _curated_postings(
-        spark, data_dir, pace, "work_location", "preferred_skills", "avg_salary"
+        spark, data, pace, "work_location", "preferred_skills", "avg_salary"
     )
     folder = f"{output_folder(spark, output_dir)}/live_top_skills"
     return publish_board(measures.best_paid_skills(postings), folder, pace)

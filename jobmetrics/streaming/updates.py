@@ -7,7 +7,7 @@ from jobmetrics.functions.dates import MICROS_PER_DAY, utc_week_start
 from jobmetrics.operators.listings import CHANGE_ORDER, as_changes, is_withdrawal, latest_changes
 from jobmetrics.schema import LISTING_KEY, UPDATE_SCHEMA
 from jobmetrics.sources.outputs import output_folder
-from jobmetrics.sources.tables import stream_table
+from jobmetrics.sources.tables import Inputs, stream_table
 from jobmetrics.streaming.repeats import drop_repeats
 from jobmetrics.streaming.runner import CATCH_UP, Pace
 from jobmetrics.streaming.sinks import upsert_into_table
@@ -22,13 +22,13 @@ _LISTING_STATE = (
 )
 
 
-def _changes(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    updates = stream_table(spark, data_dir, "posting_updates", UPDATE_SCHEMA, pace.files_per_batch)
+def _changes(spark: SparkSession, data: Inputs, pace: Pace) -> DataFrame:
+    updates = stream_table(spark, data, "posting_updates", UPDATE_SCHEMA, pace.files_per_batch)
     return as_changes(updates)
 
 
 def stream_weekly_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count changes, new listings, withdrawals and late deliveries per agency and UTC week.
 
@@ -36,7 +36,7 @@ def stream_weekly_updates(
     counts as late if the feed published it more than a day after that.
     """
     delay = F.unix_micros("process_date") - F.unix_micros("changed_at")
-    changes = _changes(spark, data_dir, pace).select(
+    changes = _changes(spark, data, pace).select(
         "update_id",
         "change_type",
         "agency",
@@ -59,13 +59,13 @@ def stream_weekly_updates(
 
 
 def stream_current_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain the current state of every listing in the feed, and delete withdrawn ones.
 
     The stream's state remembers withdrawals, so only a newer update brings a listing back.
     """
-    changes = _changes(spark, data_dir, pace).select(
+    changes = _changes(spark, data, pace).select(
         *LISTING_KEY, *CHANGE_ORDER, "change_type", *_LISTING_STATE
     )
     listings = latest_changes(changes).select(

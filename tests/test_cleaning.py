@@ -108,6 +108,12 @@ def test_analyses_give_the_same_result_on_the_stored_table(
     assert_matches_definition(JOBS[name](spark, curated_folder), name, awkward_data)
 
 
+def test_jobs_take_dataframes_in_place_of_a_folder(spark):
+    raw = as_frame(spark, [posting(1), posting(1), posting(3)])
+    for inputs in ({"postings": raw}, {"curated_postings": enrich(clean(raw))}):
+        assert rows_of(JOBS["top_categories"](spark, inputs)) == [("Transit", 2, 2)]
+
+
 def test_quarantine_holds_whole_rows(spark, tmp_path, output_dir):
     faulty = posting(posting_date="", salary_range_to=None, job_description="Ties up boats")
     rejected_postings(spark, write_data(tmp_path, postings=[faulty, faulty, posting()]), output_dir)

@@ -1,5 +1,6 @@
 """Streams across several micro-batches, stops and restarts."""
 
+import json
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -8,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from jobmetrics.schema import POSTING_SCHEMA
 from jobmetrics.sources.batch_store import BatchStore
 from jobmetrics.streaming import postings, sinks, updates
 from jobmetrics.streaming.runner import Pace
@@ -106,6 +108,13 @@ def test_a_withdrawal_outlives_the_rewrite_of_the_table(spark, tmp_path, output_
     assert listed_after(update(5, 6)) == [(1, 5), (2, 2)]
 
 
+def test_a_stream_from_another_source(spark, tmp_path):
+    (tmp_path / "postings.json").write_text("\n".join(json.dumps(posting(n)) for n in (1, 1, 3)))
+    source = spark.readStream.json(str(tmp_path), POSTING_SCHEMA)
+    board = postings.stream_top_categories(spark, {"postings": source})
+    assert rows_of(board) == [("Transit", 2, 2)]
+
+
 def test_a_running_stream_publishes_as_files_arrive(spark, tmp_path, output_dir):
     store = BatchStore(spark, f"{output_dir}/live_top_categories")
 
