@@ -3,6 +3,7 @@
 import argparse
 import ast
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -44,9 +45,21 @@ def _list(_options: argparse.Namespace) -> None:
         print(f"{name:35}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _own_parameters(name: str) -> dict[str, object]:
+    """What a job takes beyond the session and its inputs, with the defaults."""
+    parameters = list(inspect.signature(JOBS[name]).parameters.values())[2:]
+    return {parameter.name: parameter.default for parameter in parameters}
+
+
+def _describe(options: argparse.Namespace) -> None:
+    print(inspect.getdoc(JOBS[options.job]), end="\n\n")
+    for name, default in _own_parameters(options.job).items():
+        print(f"  {name} = {default!r}")
+
+
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    accepted = list(inspect.signature(job).parameters)[2:]
+    accepted = list(_own_parameters(options.job))
     parameters = dict(options.set)
     if options.every:
         parameters["pace"] = Pace(interval=options.every)
@@ -90,6 +103,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
+    describe = commands.add_parser("describe", help="show a job's rules and parameters")
+    describe.add_argument("job", choices=JOBS, metavar="job")
+    describe.set_defaults(command=_describe)
+
     run = commands.add_parser("run", parents=[querying], help="run a job on a data folder")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")
@@ -114,6 +131,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("jobmetrics").setLevel(logging.INFO)
     try:
         options.command(options)
     except (FileNotFoundError, ValueError) as error:

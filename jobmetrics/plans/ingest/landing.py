@@ -37,7 +37,11 @@ def land(deliveries: DataFrame, output_dir: str) -> Landed:
     records = records.withColumn("record", F.when(~is_well_formed(), F.col("record")))
     with cached(records):
         malformed = records.where(F.col("record").isNotNull()).select(
-            "file_id", "header_fields", F.size("fields").alias("record_fields"), "record"
+            "file_id",
+            "record_no",
+            "header_fields",
+            F.size("fields").alias("record_fields"),
+            "record",
         )
         return Landed(
             replace_table(as_postings(records, ["file_id"]), f"{output_dir}/postings"),

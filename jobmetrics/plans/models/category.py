@@ -2,13 +2,20 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmetrics.operators.summaries import HORIZON_MONTHS, top_rows
-from jobmetrics.plans.models.features import recent_test, skill_terms, value_terms, word_terms
-from jobmetrics.plans.models.storage import load_model, save_model
+from jobmetrics.operators.summaries import HORIZON_MONTHS
+from jobmetrics.plans.models.features import (
+    most_common,
+    recent_test,
+    skill_terms,
+    term_marker,
+    value_terms,
+    word_terms,
+)
+from jobmetrics.plans.models.storage import load_model, report_scores, save_model
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_curated
 from jobmetrics.sources.tables import Inputs
@@ -34,14 +41,10 @@ def _with_terms(postings: DataFrame) -> DataFrame:
 
 def _fit(examples: DataFrame) -> PipelineModel:
     """Naive Bayes over the terms, which is learned by one aggregation."""
-    counts = examples.groupBy("job_category").count()
-    common = top_rows(counts, "count", "job_category", _MODEL_CATEGORIES).collect()
-    categories = [row.job_category for row in common]
+    categories = [*most_common(examples, F.col("job_category"), _MODEL_CATEGORIES)]
     numbering = StringIndexerModel.from_labels(categories, "job_category", "label", "skip")
     stages = [
-        CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
-        ),
+        term_marker(most_common(examples, F.explode("terms"), _VOCABULARY_SIZE), "features"),
         NaiveBayes(rawPredictionCol="", probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
     ]
@@ -86,5 +89,5 @@ def predict_job_category(
         F.count("*").alias("job_count"),
         F.avg((F.col("predicted_category") == category).cast("int")).alias("accuracy"),
     )
-    replace_table(accuracy, f"{folder}/category_model_accuracy")
+    report_scores(accuracy, f"{folder}/category_model_accuracy")
     return proposed

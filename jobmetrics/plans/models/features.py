@@ -1,11 +1,15 @@
 """Describing a posting as a set of terms, and splitting postings into past and recent."""
 
+from collections.abc import Iterable
+
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmetrics.functions.dates import date_literal
 from jobmetrics.functions.skills import skill_set
 from jobmetrics.functions.titles import title_words
+from jobmetrics.operators.summaries import top_rows
 
 
 def _tagged(tag: str, values: Column) -> Column:
@@ -29,6 +33,17 @@ def skill_terms() -> Column:
     return _tagged("skill", skill_set(F.col("preferred_skills")))
 
 
+def most_common(rows: DataFrame, value: Column, limit: int) -> dict[str, int]:
+    """The most common values with their counts, largest first and equals by name."""
+    counts = rows.select(value.alias("value")).groupBy("value").count()
+    return dict(top_rows(counts, "count", "value", limit).collect())
+
+
+def term_marker(vocabulary: Iterable[str], output: str) -> CountVectorizerModel:
+    """A pipeline stage that turns ``terms`` into a vector with a 1 for each known term."""
+    return CountVectorizerModel.from_vocabulary([*vocabulary], "terms", output, binary=True)
+
+
 def recent_test(postings: DataFrame, months: int) -> Column:
     """A predicate for the postings of the last ``months`` of a stored table."""
     # The date is fetched once, since training runs the filter many times.

@@ -1,7 +1,7 @@
 """Suggesting annual pay for a posting from what similar postings offered in the past."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,14 @@ from jobmetrics.functions.dates import years_between
 from jobmetrics.functions.qualifications import required_years
 from jobmetrics.functions.statistics import clamp
 from jobmetrics.operators.summaries import HORIZON_MONTHS
-from jobmetrics.plans.models.features import recent_test, value_terms, word_terms
-from jobmetrics.plans.models.storage import load_model, save_model
+from jobmetrics.plans.models.features import (
+    most_common,
+    recent_test,
+    term_marker,
+    value_terms,
+    word_terms,
+)
+from jobmetrics.plans.models.storage import load_model, report_scores, save_model
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_annual
 from jobmetrics.sources.tables import Inputs
@@ -47,9 +53,7 @@ def _fit(examples: DataFrame) -> PipelineModel:
         F.count("*"), F.percentile_approx(scaled, _PLAUSIBLE_QUANTILES), F.stddev_pop(scaled)
     ).first()
     stages = [
-        CountVectorizer(
-            inputCol="terms", outputCol="present", vocabSize=_VOCABULARY_SIZE, binary=True
-        ),
+        term_marker(most_common(examples, F.explode("terms"), _VOCABULARY_SIZE), "present"),
         VectorAssembler(inputCols=["present", "time"], outputCol="features"),
         LinearRegression(
             solver="normal", standardization=False, regParam=_PRIOR_POSTINGS * spread / size
@@ -103,5 +107,5 @@ def predict_salary(
         F.avg(F.abs(F.col("predicted_salary") - salary)).alias("mean_absolute_error"),
         F.avg(F.abs(F.col("old_median") - salary)).alias("baseline_error"),
     )
-    replace_table(errors, f"{folder}/salary_model_error")
+    report_scores(errors, f"{folder}/salary_model_error")
     return suggested

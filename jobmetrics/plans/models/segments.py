@@ -6,14 +6,14 @@ from statistics import geometric_mean
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmetrics.functions.qualifications import EDUCATION_LADDER
 from jobmetrics.functions.salary import periods_per_year
 from jobmetrics.functions.statistics import clamp
-from jobmetrics.plans.models.features import skill_terms, word_terms
+from jobmetrics.plans.models.features import most_common, skill_terms, term_marker, word_terms
 from jobmetrics.plans.models.storage import save_model
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_curated
@@ -52,12 +52,14 @@ def _with_features(postings: DataFrame) -> DataFrame:
 
 
 def _fit(postings: DataFrame, segments: int) -> PipelineModel:
+    size = postings.count()
+    counts = most_common(postings, F.explode("terms"), _VOCABULARY_SIZE)
+    # The rarer a term, the more it says about a posting (inverse document frequency).
+    weights = {term: np.log(size / n) for term, n in counts.items() if n >= _MIN_TERM_SHARE * size}
     stages = [
-        CountVectorizer(
-            inputCol="terms", outputCol="present", vocabSize=_VOCABULARY_SIZE, minDF=_MIN_TERM_SHARE
-        ),
-        IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="profile"),
+        term_marker(weights, "present"),
+        ElementwiseProduct(scalingVec=[*weights.values()], inputCol="present", outputCol="scaled"),
+        Normalizer(inputCol="scaled", outputCol="profile"),
         VectorAssembler(inputCols=["profile", "schooling", "pay_level"], outputCol="features"),
         KMeans(
             k=segments,

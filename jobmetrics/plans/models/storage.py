@@ -1,9 +1,13 @@
-"""Storing models as versions, like the tables of other jobs."""
+"""Storing models and their scores as versions, like the tables of other jobs."""
+
+import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from jobmetrics.sources.outputs import current_version, new_version, replace_table
 
-from jobmetrics.sources.outputs import current_version, new_version
+_log = logging.getLogger(__name__)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
@@ -15,3 +19,8 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """The model that the last successful run stored at ``path``."""
     return PipelineModel.load(current_version(spark, path))
+
+
+def report_scores(scores: DataFrame, path: str) -> None:
+    """Store and log the one row that says how well a model does on held-out postings."""
+    _log.info("Held-out scores: %s", replace_table(scores, path).first().asDict())

@@ -6,6 +6,7 @@ at a time.
 """
 
 import json
+import logging
 from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from jobmetrics.sources.files import OwnPaths, list_names, read_text
 from jobmetrics.sources.tables import write_table
 
+_log = logging.getLogger(__name__)
+
 # A table whose rows supersede each other should be rewritten when it has this many parts.
 MAX_PARTS = 16
 
@@ -86,6 +89,7 @@ class BatchStore:
             raise RuntimeError(f"Another job has written to {self._root} during batch {label}")
         state = {"label": label, "parts": batch.parts}
         self._own.publish_text(self._entry(last + 1), json.dumps(state))
+        _log.info("Published batch %d of %s", last + 1, self._root)
 
         self._expiring.append([self._entry(last), *batch.replaced])
         if len(self._expiring) > GRACE_BATCHES:

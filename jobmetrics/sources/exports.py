@@ -119,7 +119,7 @@ def is_usable() -> Column:
 
 
 def data_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record after the header: its text ``record`` and its ``fields``.
+    """One row per record after the header: ``record_no``, its text ``record`` and its ``fields``.
 
     ``files`` comes from :func:`with_header`, and its columns in ``keep`` are carried along. So are
     the number of ``header_fields`` and the ``places`` of the posting columns among them. A file
@@ -130,8 +130,11 @@ def data_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
     layout = {"header_fields": F.coalesce(F.array_size("names"), F.lit(0)), "places": places}
     body = F.filter(split_records(F.col("content")), lambda _record, position: position > 0)
-    record = F.explode_outer(body).alias("record")
-    records = files.withColumns(layout).select(*keep, *layout, record)
+    records = (
+        files.withColumns(layout)
+        .select(*keep, *layout, F.posexplode_outer(body).alias("record_no", "record"))
+        .withColumn("record_no", F.col("record_no") + 1)
+    )
     fields = split_fields(F.col("record"))
     return even_out(records, _MAX_FILE_BYTES).withColumn("fields", _evaluated_once(fields))
 

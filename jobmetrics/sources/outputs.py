@@ -5,6 +5,7 @@ as published. The newest published version is the valid one. So a rerun replaces
 step, a failed run leaves it as it was, and no file disappears under a reader.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from jobmetrics.sources.files import exists, list_names, publish_text
 from jobmetrics.sources.tables import write_table
 from jobmetrics.sources.workspace import shared_folder
 
+_log = logging.getLogger(__name__)
+
 _VERSION = re.compile(r"v(\d+)-\w+")
 _PUBLISHED = "_PUBLISHED"
 
@@ -38,6 +41,7 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     folder = f"{path}/v{last + 1:06d}-{uuid4().hex[:8]}"
     yield folder
     publish_text(spark, f"{folder}/{_PUBLISHED}", "")
+    _log.info("Published %s", folder)
 
 
 def current_version(spark: SparkSession, path: str) -> str:

@@ -54,7 +54,8 @@ class Export:
         text = io.StringIO(content.removeprefix("\N{BYTE ORDER MARK}"), newline="")
         self.header, *self.records = [record for record in csv.reader(text) if record] or [[]]
         self.names = [re.sub("[ /-]", "_", field.lower()) for field in self.header]
-        self.malformed = [record for record in self.records if len(record) != len(self.header)]
+        numbered = enumerate(self.records, 1)
+        self.malformed = [(no, record) for no, record in numbered if len(record) != len(self.names)]
 
     @property
     def status(self) -> str:

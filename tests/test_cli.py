@@ -26,6 +26,12 @@ def test_every_job_is_listed_and_in_the_readme(capsys):
     assert [name for name in JOBS if f"`{name}`" not in readme] == []
 
 
+def test_a_job_is_described_with_its_parameters(capsys):
+    assert main(["describe", "salary_outliers"]) == 0
+    text = capsys.readouterr().out
+    assert "interquartile" in text and "reach = 1.5" in text
+
+
 def test_a_job_with_a_parameter_is_shown_and_stored(spark, data_dir, output_dir, capsys):
     arguments = ["run", "top_categories", data_dir, "--set", "limit=1", "--output", output_dir]
     assert main(arguments) == 0

@@ -1,5 +1,7 @@
 """Column expressions on single values. The garbled texts are made up for the tests."""
 
+import csv
+import io
 import itertools
 import math
 import random
@@ -9,6 +11,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobmetrics.functions.csv_text import split_fields, split_records
 from jobmetrics.functions.dates import parse_date, utc_week_start
 from jobmetrics.functions.digest import row_digest
 from jobmetrics.functions.keywords import Rung, as_word, classify
@@ -133,6 +136,20 @@ def test_random_skill_lists_against_plain_python(spark):
     assert_maps(spark, skill_mentions, {text: mentions(text) for text in texts})
 
 
+def test_random_tables_survive_a_round_trip_through_csv_text(spark):
+    rng, tables = random.Random(2), {}
+    characters = 'aé🚢 ,,""\r\n\\\t\0\N{LINE SEPARATOR}'
+    for _ in range(2000):
+        table = [
+            ["".join(rng.choices(characters, k=rng.randrange(4))) for _ in range(rng.randint(1, 4))]
+            for _ in range(rng.randrange(4))
+        ]
+        text = io.StringIO()
+        csv.writer(text, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerows(table)
+        tables[text.getvalue().removesuffix(rng.choice(["", "\r\n"]))] = table
+    assert_maps(spark, lambda text: F.transform(split_records(text), split_fields), tables)
+
+
 def test_pay_arithmetic(spark):
     assert_maps(spark, periods_per_year, {" HOURLY ": 2080, "Daily": 260, "day": None, None: None})
     bands = {0.0: 0, 10_000.0: 10_000, math.nextafter(30_000, 0): 20_000, -0.5: -10_000}

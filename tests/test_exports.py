@@ -113,9 +113,10 @@ def test_landing_accounts_for_every_file_and_record(spark, data_dir, output_dir)
 
     skipped = [(f.file_id, f.file_name, f.status) for f in files if f.status != "ok"]
     assert_same_rows(read_output(spark, f"{output_dir}/skipped_files"), skipped)
-    malformed = [(f.file_id, row) for f in files if f.status == "ok" for row in f.malformed]
+    malformed = [(f.file_id, *row) for f in files if f.status == "ok" for row in f.malformed]
     stored = read_output(spark, f"{output_dir}/malformed_records").collect()
-    assert sorted((row.file_id, *csv.reader([row.record])) for row in stored) == sorted(malformed)
+    found = [(row.file_id, row.record_no, *csv.reader([row.record])) for row in stored]
+    assert sorted(found) == sorted(malformed)
 
 
 def test_report_from_exports_equals_the_report_on_their_records(spark, data_dir, tmp_path):

@@ -42,6 +42,13 @@ def test_filters_pass_the_removal_of_repeats_and_reach_the_scan(plan_of):
     assert "EqualTo(salary_frequency,Annual)" in pushed
 
 
+@pytest.mark.parametrize("name", ["agency_trailing_salary", "salary_regression"])
+def test_the_anchor_date_costs_only_a_narrow_scan(plan_of, name):
+    scans = re.findall("ReadSchema: .*", plan_of(name))
+    assert len(scans) > 1
+    assert sum("job_description" in scan for scan in scans) == 1
+
+
 def test_boards_are_cut_to_size_before_they_are_shuffled(plan_of):
     assert "TakeOrderedAndProject" in plan_of("top_paying_skills")
     assert re.search("WindowGroupLimit .* Partial", plan_of("top_skills_per_category"))
