@@ -36,7 +36,7 @@ def pending_batches(
     pending = rows.select(identifier, time)
     if done is not None:
         pending = materialize(pending.distinct().join(done, identifier, "left_anti"))
-        rows = join_stored(rows, pending.select(identifier), [identifier], "left_semi")
     for period in _periods(pending, time, count):
-        start, end = (F.timestamp_micros(F.lit(moment)) for moment in period)
-        yield rows.where(F.col(time).between(start, end))
+        is_due = F.col(time).between(*(F.timestamp_micros(F.lit(moment)) for moment in period))
+        batch, due = rows.where(is_due), pending.where(is_due).select(identifier)
+        yield batch if done is None else join_stored(batch, due, [identifier], "left_semi")

@@ -1,6 +1,7 @@
 """Keeping a curated table current while CSV exports arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobmetrics.operators.backlog import pending_batches
 from jobmetrics.operators.cleaning import POSTING_KEY, with_repeats
@@ -63,8 +64,10 @@ class ExportLoader:
         if self._is_new():
             return postings
         offered = materialize(postings)
-        keys = self._store.read(CURATED_TABLE, f"{POSTING_KEY} binary")
-        stored = narrowed_to(keys, offered.select(POSTING_KEY))
+        keys = self._store.read(CURATED_TABLE, f"{POSTING_KEY} binary, posting_date date")
+        # A repeat has the date of its original, so files that hold only older dates are skipped.
+        is_near = F.col("posting_date") >= offered.select(F.min("posting_date")).scalar()
+        stored = narrowed_to(keys.where(is_near).select(POSTING_KEY), offered.select(POSTING_KEY))
         return offered.join(stored, POSTING_KEY, "left_anti")
 
 
