@@ -76,7 +76,9 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _report(options: argparse.Namespace) -> None:
-    tables = report_from_csv(_session(), options.input, options.output, options.same_layout)
+    tables = report_from_csv(
+        _session(), options.input, options.output, options.same_layout, options.multiline
+    )
     for name, rows in tables.items():
         _show(name, rows, options.show)
 
@@ -119,6 +121,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument(
         "--same-layout", action="store_true", help="all files share a header and may be of any size"
     )
+    report.add_argument(
+        "--no-multiline",
+        dest="multiline",
+        action="store_false",
+        help="with --same-layout: no field holds a line break, so files can be split among tasks",
+    )
     report.set_defaults(command=_report)
 
     sql = commands.add_parser("sql", parents=[querying], help="query the curated postings")

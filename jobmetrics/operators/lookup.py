@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from jobmetrics.functions.names import quoted
-from jobmetrics.operators.skew import hot_key_test
+from jobmetrics.operators.skew import estimated_bytes, hot_key_test
 from jobmetrics.settings import broadcast_bytes, shuffle_partitions
 from jobmetrics.sources.workspace import cached, materialize
 
 _SALT = "lookup_salt"
 _MAX_SALTS = 1024
 _FIELD_BYTES = 16
+_MIN_TASK_BYTES = 512 * 1024
 
 
 def join_null_safe(
@@ -96,7 +97,10 @@ def regrouping(
     partitioned by group once and cached, so that no step shuffles them.
     """
     if fits_broadcast(lookup):
-        with cached(pairs.repartition(by)) as placed:
+        # Spark does not merge the partitions of a cache, however small they are.
+        worthwhile = 2 + estimated_bytes(pairs) // _MIN_TASK_BYTES
+        tasks = min(worthwhile, shuffle_partitions(pairs.sparkSession))
+        with cached(pairs.repartition(tasks, by)) as placed:
             # Spark relies on the partitioning of a cache only once it is filled.
             placed.count()
             yield lambda table: join_null_safe(placed, F.broadcast(table), [key]).groupBy(by)

@@ -29,6 +29,11 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash.isin([group.key_hash for group in largest]) if largest else None
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's guess at the size of a result; for a stored table, the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def even_out(rows: DataFrame, piece_bytes: int) -> DataFrame:
     """Deal rows out to all cores if one piece of their input could be more than a core's share.
 
@@ -36,5 +41,4 @@ def even_out(rows: DataFrame, piece_bytes: int) -> DataFrame:
     bytes for every core is even enough as it is, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if estimated_bytes < cores * piece_bytes else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * piece_bytes else rows

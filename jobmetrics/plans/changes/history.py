@@ -1,5 +1,7 @@
 """What the change feed says about the past of each listing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,10 @@ from jobmetrics.schema import LISTING_KEY, POSTING_COLUMNS
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.tables import Inputs, read_table
 
-_TRACKED = ("business_title", "salary_range_from", "salary_range_to")
-
 
-def version_spans(updates: DataFrame) -> DataFrame:
+def version_spans(updates: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """Each version of each listing, numbered, with the span in which it held and what ended it."""
-    changes = as_changes(updates).select(*LISTING_KEY, *CHANGE_ORDER, "change_type", *_TRACKED)
+    changes = as_changes(updates).select(*LISTING_KEY, *CHANGE_ORDER, "change_type", *tracked)
     scanned = scan_groups(
         changes.distinct(),
         LISTING_KEY,
@@ -30,7 +30,7 @@ def version_spans(updates: DataFrame) -> DataFrame:
         F.col("changed_at").alias("valid_from"),
         F.col("successor.changed_at").alias("valid_to"),
         F.col("successor.change_type").alias("ended_by"),
-        *_TRACKED,
+        *tracked,
     )
 
 
@@ -41,14 +41,18 @@ def held_at(instant: Column) -> Column:
 
 
 def posting_version_history(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    tracked: Sequence[str] = ("business_title", "salary_range_from", "salary_range_to"),
 ) -> DataFrame:
     """Store ``version_history``: every version of each changed listing and when it held.
 
     A version holds from its change until the listing's next change, which may be a withdrawal. The
-    spans of a listing never overlap, and only the last can be open.
+    spans of a listing never overlap, and only the last can be open. ``tracked`` names the posting
+    columns that are kept for each version.
     """
-    history = version_spans(read_table(spark, data, "posting_updates"))
+    history = version_spans(read_table(spark, data, "posting_updates"), tracked)
     return replace_table(history, f"{output_folder(spark, output_dir)}/version_history")
 
 

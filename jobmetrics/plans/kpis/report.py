@@ -83,15 +83,20 @@ def write_report(valid: DataFrame, output_dir: str) -> dict[str, DataFrame]:
 
 
 def report_from_csv(
-    spark: SparkSession, input_path: str, output_dir: str, same_layout: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    same_layout: bool = False,
+    multiline: bool = True,
 ) -> dict[str, DataFrame]:
     """:func:`write_report` for CSV exports; raises ``FileNotFoundError`` if they are missing.
 
     ``input_path`` is a CSV file, a folder or pattern of them, or a Parquet table of deliveries.
-    With ``same_layout`` all files must have the same header and may then be of any size.
+    With ``same_layout`` all files must have the same header and may then be of any size. Such
+    files are also split among tasks if ``multiline`` is off, as no field holds a line break.
     """
     if same_layout:
-        raw = read_uniform_csv(spark, input_path)
+        raw = read_uniform_csv(spark, input_path, multiline)
     else:
         raw = delivered_postings(read_deliveries(spark, input_path))
     return write_report(with_repeats(raw), output_dir)

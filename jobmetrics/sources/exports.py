@@ -63,16 +63,17 @@ def read_exports(spark: SparkSession, data: Inputs) -> DataFrame:
     return read_table(spark, data, "posting_files")
 
 
-def read_uniform_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_uniform_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Raw postings from CSV files of any size that all have the same header.
 
     Columns beyond those of a posting are kept as text, and records with the wrong number of fields
-    are dropped. A file with another header fails the job instead of being misread.
+    are dropped. A file with another header fails the job instead of being misread. If no
+    field holds a line break, turn ``multiline`` off: only then can several tasks share one file.
     """
     table = spark.read.csv(
         require_input(spark, path),
         header=True,
-        multiLine=True,
+        multiLine=multiline,
         escape='"',
         enforceSchema=False,
         mode="DROPMALFORMED",

@@ -39,7 +39,7 @@ def test_a_job_with_a_parameter_is_shown_and_stored(spark, data_dir, output_dir,
     assert rows_of(read_output(spark, f"{output_dir}/top_categories")) == [("Transit", 2, 2)]
 
 
-@pytest.mark.parametrize("options", [[], ["--same-layout"]])
+@pytest.mark.parametrize("options", [[], ["--same-layout"], ["--same-layout", "--no-multiline"]])
 def test_report_from_csv_files(spark, tmp_path, output_dir, capsys, options):
     (tmp_path / "a.csv").write_text(csv_text([posting(1), posting(3)]))
     (tmp_path / "b.csv").write_text(csv_text([posting(3), posting(8)]))

@@ -155,6 +155,22 @@ def test_files_of_one_layout_through_sparks_csv_source(spark, tmp_path):
     assert read_uniform_csv(spark, str(tmp_path)).toArrow().to_pylist() == rows
 
 
+def test_a_file_without_line_breaks_in_fields_is_split_among_tasks(spark, tmp_path):
+    rows = [posting(job_id=job_id, business_title='Mate, "first"') for job_id in range(300)]
+    (tmp_path / "export.csv").write_text("\N{BYTE ORDER MARK}" + csv_text(rows), encoding="utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        table = read_uniform_csv(spark, str(tmp_path), multiline=False)
+        assert table.select(F.spark_partition_id()).distinct().count() > 1
+        assert table.orderBy("job_id").toArrow().to_pylist() == rows
+
+
+def test_a_file_of_another_layout_is_not_misread(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(csv_text([posting()]))
+    (tmp_path / "b.csv").write_text(csv_text([posting()], POSTING_COLUMNS[::-1]))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_uniform_csv(spark, str(tmp_path)).collect()
+
+
 def test_files_of_one_layout_must_have_the_needed_columns(spark, tmp_path):
     (tmp_path / "export.csv").write_text(csv_text([posting()], POSTING_COLUMNS[:-1]))
     with pytest.raises(ValueError, match="post_until"):

@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobmetrics.operators.backlog import pending_batches
-from jobmetrics.operators.graphs import connected_components
+from jobmetrics.operators.graphs import connected_components, page_rank
 from jobmetrics.operators.intervals import daily_totals
 from jobmetrics.operators.itemsets import FrequentSets
-from jobmetrics.operators.lookup import join_stored
+from jobmetrics.operators.lookup import join_stored, regrouping
 from jobmetrics.operators.neighbors import nearest
 from jobmetrics.operators.ordered import group_sum, next_row, previous_row, scan_groups, sum_before
 from jobmetrics.operators.quantiles import exact_quantiles
@@ -111,6 +111,26 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, as_if_huge, payload):
         assert max(row["count"] for row in per_task.collect()) < 8000 / 5
 
 
+def test_a_loop_step_over_a_small_table_does_not_shuffle(spark):
+    pairs = spark.range(100).selectExpr("id % 10 AS key", "id div 10 AS target")
+    lookup = spark.range(10).selectExpr("id AS key", "id AS value")
+    with regrouping(pairs, lookup, "key", by="target") as by_target:
+        step = by_target(lookup).sum("value")
+        above_the_cache = physical_plan(step).partition("InMemoryTableScan")[0]
+        assert "Exchange" not in above_the_cache
+        assert_same_rows(step, [(target, 45) for target in range(10)])
+
+
+def test_page_rank_against_matrix_products(spark, either_route):
+    weights = np.triu(np.random.default_rng(9).integers(0, 4, (12, 12)), 1)
+    links = [(int(a), int(b), int(weights[a, b])) for a, b in zip(*weights.nonzero())]
+    both_ways, scores = weights + weights.T, np.full(12, 1 / 12)
+    for _ in range(6):
+        scores = 0.1 / 12 + 0.9 * both_ways @ (scores / both_ways.sum(axis=0))
+    ranks = page_rank(spark.createDataFrame(links, "node int, other int, weight int"), 6, 0.9)
+    assert_same_rows(ranks.select("node", "score"), enumerate(scores.tolist()))
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(4).sample(range(300), 300)
     groups = [chain, [*range(1000, 1100)], [2000, 2001]]
