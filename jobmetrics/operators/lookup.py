@@ -10,7 +10,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import (
+    AtomicType,
+    BinaryType,
+    DateType,
+    IntegralType,
+    StringType,
+    StructField,
+)
 
 from jobmetrics.functions.names import quoted
 from jobmetrics.operators.skew import estimated_bytes, hot_key_test
@@ -19,6 +26,7 @@ from jobmetrics.sources.workspace import cached, materialize
 
 _SALT = "lookup_salt"
 _MAX_SALTS = 1024
+_EXACT_TYPES = (BinaryType, DateType, IntegralType, StringType)
 _FIELD_BYTES = 16
 _MIN_TASK_BYTES = 512 * 1024
 
@@ -48,6 +56,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= broadcast_bytes(table.sparkSession)
 
 
+def _salt(rows: DataFrame, salts: int) -> Column:
+    """A number below ``salts`` that a retried task computes the same for each row.
+
+    That rules out floating-point and nested columns, which may come from aggregates that depend on
+    the order of their input. The partition number separates rows that are otherwise equal.
+    """
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    return F.pmod(F.hash(F.spark_partition_id(), *map(quoted, exact)), F.lit(salts))
+
+
 def _shuffled_join(
     rows: DataFrame, keys: Sequence[str], how: str
 ) -> Callable[[DataFrame], DataFrame]:
@@ -57,13 +75,13 @@ def _shuffled_join(
         return lambda table: join_null_safe(rows, table.hint("merge"), keys, how)
 
     salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-    # The salt is not random, so a retried task sends each row to the same place. The partition
-    # number is part of it to separate rows that are exact copies.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), F.lit(salts))
-    salted = rows.withColumn(_SALT, F.when(is_hot, spread).otherwise(0))
+    salted = rows.withColumn(_SALT, F.when(is_hot, _salt(rows, salts)).otherwise(0))
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
 
     def join_salted(table: DataFrame) -> DataFrame:
+        # Hot keys are recognized by their hash, which depends on the type.
+        if any(table.schema[key].dataType != rows.schema[key].dataType for key in keys):
+            raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
         copies = table.withColumn(_SALT, F.explode(all_salts))
         return join_null_safe(salted, copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 

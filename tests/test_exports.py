@@ -18,7 +18,7 @@ from jobmetrics.sources.outputs import read_output
 from tests.builders import csv_text, delivery, posting, write_data
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of, run_sql
 from tests.plain_exports import NUMBER_COLUMNS, inferred_type, plain_exports, typed
-from tests.sessions import stopped_at_batch
+from tests.sessions import settings, stopped_at_batch
 
 
 @pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])

@@ -22,9 +22,12 @@ from jobmetrics.operators.quantiles import exact_quantiles
 from jobmetrics.operators.regression import fit_plane
 from jobmetrics.settings import BROADCAST_BYTES
 from tests.builders import as_frame, update
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.sessions import physical_plan, settings
 
+SKEWED = "key string, place bigint, value bigint"
+MANY_TASKS = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}
+
 
 @pytest.fixture(params=["small", "huge"])
 def either_route(request) -> None:
@@ -38,9 +41,6 @@ def skewed_rows(count: int = 300) -> list[tuple]:
     return [(key, place, rng.randrange(-50, 50)) for place, key in enumerate(keys)]
 
 
-SKEWED = "key string, place bigint, value bigint"
-
-
 def test_scans_within_groups(spark, either_route):
     rows, groups = skewed_rows(), defaultdict(list)
     for row in rows:
@@ -104,13 +104,27 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_limit(spark):
 @pytest.mark.parametrize("payload", ["id", "'exact copies'"])
 def test_a_hot_key_is_joined_in_many_tasks(spark, as_if_huge, payload):
     rows = spark.range(0, 8000, 1, 40).selectExpr("1L AS id", f"{payload} AS payload")
-    tasks = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}
-    with settings(spark, tasks):
+    with settings(spark, MANY_TASKS):
         joined = join_stored(rows, spark.range(10), ["id"])
         per_task = joined.groupBy(F.spark_partition_id()).count()
         assert max(row["count"] for row in per_task.collect()) < 8000 / 5
 
 
+def test_rounding_noise_does_not_move_a_hot_row_to_another_task(spark, as_if_huge):
+    def tasks_of_rows(total: float) -> list[tuple]:
+        rows = spark.range(200).selectExpr("1L AS id", "id AS place", f"{total}D AS total")
+        joined = join_stored(rows, spark.range(10), ["id"])
+        return sorted(rows_of(joined.select("place", F.spark_partition_id())))
+
+    with settings(spark, MANY_TASKS):
+        assert tasks_of_rows(0.1 + 0.2 + 0.3) == tasks_of_rows(0.3 + 0.2 + 0.1)
+
+
+def test_hot_keys_of_another_type_are_refused_rather_than_lost(spark, as_if_huge):
+    with pytest.raises(TypeError, match="same types"):
+        join_stored(spark.range(50).selectExpr("1 AS id"), spark.range(10), ["id"])
+
+
 def test_a_loop_step_over_a_small_table_does_not_shuffle(spark):
     pairs = spark.range(100).selectExpr("id % 10 AS key", "id div 10 AS target")
     lookup = spark.range(10).selectExpr("id AS key", "id AS value")
