@@ -51,6 +51,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         distribution.category_salary_quartiles,
         distribution.salary_histogram,
         distribution.salary_outliers,
+        distribution.salary_corrections,
         distribution.salary_rank_in_category,
         breakdowns.annualized_salary_by_category,
         breakdowns.salary_by_borough,

@@ -7,10 +7,10 @@ WITH openings AS (
 listings AS MATERIALIZED (
     SELECT opening.agency,
            closing.change_type = 'withdraw' AS ended,
-           (epoch_us(if(ended, closing.changed_at, (SELECT max(changed_at) FROM ${listing_changes})))
-               - epoch_us(opening.changed_at)) // (7 * 86400000000) AS weeks
+           if(ended, closing.changed_at, closing.feed_end) AS seen,
+           (epoch_us(seen) - epoch_us(opening.changed_at)) // (7 * 86400000000) AS weeks
     FROM openings opening
-    JOIN ${deciding_changes} closing
+    JOIN (SELECT *, max(changed_at) OVER () AS feed_end FROM ${deciding_changes}) closing
         ON opening.job_id = closing.job_id
         AND opening.posting_type IS NOT DISTINCT FROM closing.posting_type
 ),
@@ -18,7 +18,8 @@ steps AS (
     SELECT agency,
            weeks::INTEGER AS week_no,
            (SELECT count(*) FROM listings other
-            WHERE other.agency IS NOT DISTINCT FROM own.agency AND other.weeks >= own.weeks) AS at_risk,
+            WHERE other.agency IS NOT DISTINCT FROM own.agency
+              AND other.weeks >= own.weeks) AS at_risk,
            count(*) AS withdrawn
     FROM listings own
     WHERE ended

@@ -20,5 +20,6 @@ SELECT count(*) AS job_count,
        any_value(slope) AS per_edu_rank,
        regr_slope(left_over, years) AS per_year,
        if(min(pay) < max(pay),
-          1 - var_pop(left_over) * (1 - regr_r2(left_over, years)) / var_pop(pay), NULL) AS r_squared
+          1 - var_pop(left_over) * (1 - regr_r2(left_over, years)) / var_pop(pay),
+          NULL) AS r_squared
 FROM rest

@@ -13,8 +13,8 @@ from jobmetrics.sources.exports import (
     read_exports,
     with_header,
 )
-from jobmetrics.sources.outputs import output_folder, replace_table
-from jobmetrics.sources.tables import Inputs
+from jobmetrics.sources.outputs import new_versions, output_folder
+from jobmetrics.sources.tables import Inputs, write_table
 from jobmetrics.sources.workspace import cached
 
 
@@ -35,18 +35,14 @@ def land(deliveries: DataFrame, output_dir: str) -> Landed:
     records = data_records(files.where(is_usable()), ["file_id"])
     # The text of a record is only needed again if it goes to quarantine.
     records = records.withColumn("record", F.when(~is_well_formed(), F.col("record")))
-    with cached(records):
-        malformed = records.where(F.col("record").isNotNull()).select(
-            "file_id",
-            "record_no",
-            "header_fields",
-            F.size("fields").alias("record_fields"),
-            "record",
-        )
+    malformed = records.where(F.col("record").isNotNull()).select(
+        "file_id", "record_no", "header_fields", F.size("fields").alias("record_fields"), "record"
+    )
+    with new_versions(files.sparkSession, output_dir, Landed._fields) as folders, cached(records):
         return Landed(
-            replace_table(as_postings(records, ["file_id"]), f"{output_dir}/postings"),
-            replace_table(malformed, f"{output_dir}/malformed_records"),
-            replace_table(skipped, f"{output_dir}/skipped_files"),
+            write_table(as_postings(records, ["file_id"]), folders["postings"]),
+            write_table(malformed, folders["malformed_records"]),
+            write_table(skipped, folders["skipped_files"]),
         )
 
 

@@ -89,11 +89,15 @@ def best_paid_skills(
     places: Sequence[str] = CITY_PLACES,
     filler_words: Sequence[str] = FILLER_WORDS,
     limit: int = BOARD_SIZE,
+    min_mentions: int = 1,
 ) -> DataFrame:
     """The skills with the highest mean salary over their mentions in postings at the places."""
     skills = skill_mentions(F.col("preferred_skills"), filler_words)
     mentions = postings.where(names_place(F.col("work_location"), places)).select(
         F.explode(skills).alias("skill"), "avg_salary"
     )
-    means = mentions.groupBy("skill").agg(to_cents(F.avg("avg_salary")).alias("skill_val"))
-    return top_rows(means, "skill_val", "skill", limit)
+    means = mentions.groupBy("skill").agg(
+        to_cents(F.avg("avg_salary")).alias("skill_val"), F.count("*").alias("mentions")
+    )
+    common = means.where(F.col("mentions") >= min_mentions).drop("mentions")
+    return top_rows(common, "skill_val", "skill", limit)

@@ -17,9 +17,9 @@ from jobmetrics.sources.exports import (
     read_exports,
     read_uniform_csv,
 )
-from jobmetrics.sources.outputs import output_folder, replace_table
+from jobmetrics.sources.outputs import new_versions, output_folder
 from jobmetrics.sources.postings import read_valid
-from jobmetrics.sources.tables import Inputs
+from jobmetrics.sources.tables import Inputs, write_table
 from jobmetrics.sources.workspace import cached
 
 
@@ -63,23 +63,23 @@ def write_report(valid: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Store each KPI and the chart series as a table, and return these tables by name.
 
     ``valid`` holds curated postings or those of :func:`with_repeats`. Only the columns that the
-    KPIs read are cached, and the cache is released even if a write fails. The KPIs run side by
-    side, as each ends in stages that are too small to keep a cluster busy.
+    KPIs read are cached. The KPIs run side by side, as each ends in stages that are too small to
+    keep a cluster busy. If one fails, the cache is released and the previous report stays valid.
     """
-
-    def store(name: str, result: DataFrame) -> DataFrame:
-        return replace_table(result, f"{output_dir}/{name}")
-
     spark = valid.sparkSession
-    with cached(without_repeats(valid, *_KPI_INPUTS)) as postings:
+    with (
+        new_versions(spark, output_dir, [*KPIS, CHART]) as folders,
+        cached(without_repeats(valid, *_KPI_INPUTS)) as postings,
+        ThreadPoolExecutor(len(KPIS)) as pool,
+    ):
         postings.count()
-        with ThreadPoolExecutor(len(KPIS)) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(spark)(store), name, result)
-                for name, result in compute_kpis(postings).items()
-            }
+        writes = {
+            name: pool.submit(inheritable_thread_target(spark)(write_table), result, folders[name])
+            for name, result in compute_kpis(postings).items()
+        }
         tables = {name: write.result() for name, write in writes.items()}
-    return tables | {CHART: store(CHART, measures.chart_series(tables["top_categories"]))}
+        chart = measures.chart_series(tables["top_categories"])
+        return tables | {CHART: write_table(chart, folders[CHART])}
 
 
 def report_from_csv(

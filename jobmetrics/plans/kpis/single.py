@@ -1,7 +1,10 @@
 """Each KPI as a job of its own, which shuffles only the columns that it needs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmetrics.functions.locations import CITY_PLACES
 from jobmetrics.operators.summaries import HORIZON_MONTHS
 from jobmetrics.plans.kpis import measures
 from jobmetrics.plans.kpis.measures import BOARD_SIZE, MEDIAN_ACCURACY
@@ -46,10 +49,17 @@ def agency_trailing_salary(
     return measures.trailing_salary(postings, months=months)
 
 
-def top_paying_skills(spark: SparkSession, data: Inputs, limit: int = BOARD_SIZE) -> DataFrame:
+def top_paying_skills(
+    spark: SparkSession,
+    data: Inputs,
+    limit: int = BOARD_SIZE,
+    places: Sequence[str] = CITY_PLACES,
+    min_mentions: int = 1,
+) -> DataFrame:
     """The preferred skills with the highest mean salary among postings in the city.
 
-    A single mention is enough to be listed; ``skill_pay_premium`` is the steadier measure.
+    A posting is in the city if its address names one of the ``places`` as whole words. By default a
+    single mention is enough to be listed; ``skill_pay_premium`` is the steadier measure.
     """
     postings = read_curated(spark, data, "work_location", "preferred_skills", "avg_salary")
-    return measures.best_paid_skills(postings, limit=limit)
+    return measures.best_paid_skills(postings, places, limit=limit, min_mentions=min_mentions)

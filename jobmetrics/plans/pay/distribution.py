@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmetrics.functions.salary import band_start
+from jobmetrics.functions.salary import PERIODS_PER_YEAR, band_start, is_annual, salary_range
 from jobmetrics.operators.lookup import join_lookup
 from jobmetrics.operators.quantiles import exact_quantiles, value_ranks
 from jobmetrics.sources.postings import read_curated
@@ -32,6 +32,17 @@ def category_salary_quartiles(spark: SparkSession, data: Inputs) -> DataFrame:
     return quartiles.withColumnRenamed("group_rows", "job_count")
 
 
+def _outliers(postings: DataFrame, reach: float) -> DataFrame:
+    """The postings whose pay lies outside the fences of their group, with fences and quartiles."""
+    postings = materialize(postings)
+    margin = reach * (F.col("q3_salary") - F.col("q1_salary"))
+    fences = exact_quantiles(postings, _PAY_GROUP, "avg_salary", _QUARTILES).withColumns(
+        {"low_fence": F.col("q1_salary") - margin, "high_fence": F.col("q3_salary") + margin}
+    )
+    is_plausible = F.col("avg_salary").between(F.col("low_fence"), F.col("high_fence"))
+    return join_lookup(postings, fences, _PAY_GROUP).where(~is_plausible)
+
+
 def salary_outliers(spark: SparkSession, data: Inputs, reach: float = 1.5) -> DataFrame:
     """Postings with implausible pay, such as an extra digit or an hourly rate marked as annual.
 
@@ -39,19 +50,44 @@ def salary_outliers(spark: SparkSession, data: Inputs, reach: float = 1.5) -> Da
     of the postings with its job category and pay frequency.
     """
     shown = ["job_id", "posting_type", *_PAY_GROUP, "avg_salary"]
-    postings = materialize(read_curated(spark, data, *shown))
-    margin = reach * (F.col("q3_salary") - F.col("q1_salary"))
-    fences = exact_quantiles(postings, _PAY_GROUP, "avg_salary", _QUARTILES).select(
-        *_PAY_GROUP,
-        (F.col("q1_salary") - margin).alias("low_fence"),
-        (F.col("q3_salary") + margin).alias("high_fence"),
-    )
-    salary = F.col("avg_salary")
-    side = F.when(salary < F.col("low_fence"), "low").when(salary > F.col("high_fence"), "high")
+    side = F.when(F.col("avg_salary") < F.col("low_fence"), "low").otherwise("high")
+    outliers = _outliers(read_curated(spark, data, *shown), reach)
+    return outliers.select(*shown, "low_fence", "high_fence", side.alias("side"))
+
+
+def salary_corrections(spark: SparkSession, data: Inputs, reach: float = 1.5) -> DataFrame:
+    """The ``salary_outliers`` that a common slip explains, with the range that was probably meant.
+
+    The slips are an extra digit and an hourly or daily rate marked as annual. The first that brings
+    the pay into the middle half of its group is proposed, for the agency to confirm. The fences
+    would be too wide a target: a tenth of a director's real salary still lies within them.
+    """
+    low, high = salary_range()
+    readings = [
+        ("extra_digit_at_top", low, high / 10, F.lit(True)),
+        ("extra_digit_at_both_ends", low / 10, high / 10, low > F.col("high_fence")),
+    ]
+    for unit in ("hourly", "daily"):
+        periods = PERIODS_PER_YEAR[unit]
+        readings.append((f"{unit}_rate", low * periods, high * periods, is_annual()))
+    middle_half = F.col("q1_salary"), F.col("q3_salary")
+    proposals = [
+        F.when(
+            applies & (start <= end) & ((start + end) / 2).between(*middle_half),
+            F.struct(
+                F.lit(slip).alias("likely_error"),
+                start.alias("proposed_from"),
+                end.alias("proposed_to"),
+            ),
+        )
+        for slip, start, end, applies in readings
+    ]
+    shown = ["job_id", "posting_type", "agency", "salary_range_from", "salary_range_to"]
     return (
-        join_lookup(postings, fences, _PAY_GROUP)
-        .select(*shown, "low_fence", "high_fence", side.alias("side"))
-        .where(F.col("side").isNotNull())
+        _outliers(read_curated(spark, data, *shown, *_PAY_GROUP, "avg_salary"), reach)
+        .withColumn("proposal", F.coalesce(*proposals))
+        .where(F.col("proposal").isNotNull())
+        .select(*shown, "proposal.*")
     )
 
 

@@ -1,10 +1,4 @@
-SELECT job_id, posting_type, p.job_category, p.salary_frequency, avg_salary,
-       q1_salary - 1.5 * (q3_salary - q1_salary) AS low_fence,
-       q3_salary + 1.5 * (q3_salary - q1_salary) AS high_fence,
-       CASE WHEN avg_salary < low_fence THEN 'low' WHEN avg_salary > high_fence THEN 'high' END
-           AS side
-FROM ${enrich_postings} p
-JOIN ${category_salary_quartiles} q
-  ON p.job_category IS NOT DISTINCT FROM q.job_category
- AND p.salary_frequency IS NOT DISTINCT FROM q.salary_frequency
-WHERE side IS NOT NULL
+SELECT job_id, posting_type, job_category, salary_frequency, avg_salary, low_fence, high_fence,
+       if(avg_salary < low_fence, 'low', 'high') AS side
+FROM ${fenced_postings}
+WHERE avg_salary < low_fence OR avg_salary > high_fence

@@ -7,8 +7,8 @@ step, a failed run leaves it as it was, and no file disappears under a reader.
 
 import logging
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,15 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     _log.info("Published %s", folder)
 
 
+@contextmanager
+def new_versions(
+    spark: SparkSession, folder: str, names: Iterable[str]
+) -> Iterator[dict[str, str]]:
+    """:func:`new_version` for several results by name. None is published before all are written."""
+    with ExitStack() as stack:
+        yield {name: stack.enter_context(new_version(spark, f"{folder}/{name}")) for name in names}
+
+
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder with the valid version of a result; raises ``FileNotFoundError`` without one."""
     for _, folder in _versions(spark, path):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobmetrics.definitions import definition
 from jobmetrics.plans.ingest import deliveries, inspection, losses
 from jobmetrics.plans.ingest.incremental import ExportLoader, incremental_csv_load
-from jobmetrics.plans.ingest.landing import land_csv_exports
+from jobmetrics.plans.ingest.landing import Landed, land_csv_exports
 from jobmetrics.plans.kpis.report import csv_to_kpi_report
 from jobmetrics.schema import POSTING_COLUMNS
 from jobmetrics.sources.exports import delivered_postings, read_exports, read_uniform_csv
@@ -119,6 +119,14 @@ def test_landing_accounts_for_every_file_and_record(spark, data_dir, output_dir)
     assert sorted(found) == sorted(malformed)
 
 
+def test_landing_again_replaces_all_three_tables(spark, tmp_path, output_dir):
+    first = [delivery(1, csv_text([posting()]) + "End of export"), delivery(2, "")]
+    for number, files in enumerate([first, [delivery(3, csv_text([posting()]))]]):
+        land_csv_exports(spark, write_data(tmp_path / str(number), posting_files=files), output_dir)
+    stored = [read_output(spark, f"{output_dir}/{name}") for name in Landed._fields]
+    assert [rows_of(table.select("file_id")) for table in stored] == [[(3,)], [], []]
+
+
 def test_report_from_exports_equals_the_report_on_their_records(spark, data_dir, tmp_path):
     records = as_postings_table(data_dir, tmp_path)
     assert_matches_definition(csv_to_kpi_report(spark, data_dir), "kpi_report", records)
