@@ -1,4 +1,4 @@
-"""All jobs by name. Each takes a Spark session and a data folder and returns a DataFrame."""
+"""All jobs by name. Each takes a Spark session and its inputs, and returns a DataFrame."""
 
 from collections.abc import Callable
 

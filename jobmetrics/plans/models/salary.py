@@ -49,9 +49,10 @@ def _fit(examples: DataFrame) -> PipelineModel:
     """Ridge regression of pay, on a logarithmic scale, on the terms and on time."""
     # asinh grows like the logarithm and is also defined for zero and negative pay.
     scaled = F.asinh(clamp(F.col("avg_salary"), *_SCALABLE_PAY))
-    size, (low, high), spread = examples.select(
-        F.count("*"), F.percentile_approx(scaled, _PLAUSIBLE_QUANTILES), F.stddev_pop(scaled)
-    ).first()
+    # Unlike a sketch, exact quantiles do not depend on the order of the rows. Rounding leaves few
+    # enough different values to count them all.
+    limits = F.percentile(F.round(scaled, 3), _PLAUSIBLE_QUANTILES)
+    size, (low, high), spread = examples.select(F.count("*"), limits, F.stddev_pop(scaled)).first()
     stages = [
         term_marker(most_common(examples, F.explode("terms"), _VOCABULARY_SIZE), "present"),
         VectorAssembler(inputCols=["present", "time"], outputCol="features"),

@@ -27,6 +27,14 @@ def _hashed(name: str) -> Column:
     return F.when(F.col(name).isNotNull(), F.xxhash64(name))
 
 
+def _estimate(sketch: Column) -> Column:
+    """The distinct count of a sketch, whatever the order in which it was filled.
+
+    A sketch keeps a running estimate that depends on that order. A union with itself discards it.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_distinct_by_agency(spark: SparkSession, data: Inputs) -> DataFrame:
     """Estimate how many different job numbers, titles and skills each agency has, within 5%.
 
@@ -48,7 +56,7 @@ def approx_distinct_by_agency(spark: SparkSession, data: Inputs) -> DataFrame:
         .groupBy("agency", F.spark_partition_id() % _MERGE_GROUPS)
         .agg(*[F.hll_sketch_agg(name, _HLL_BITS).alias(name) for name in measures])
         .groupBy("agency")
-        .agg(*[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in measures])
+        .agg(*[_estimate(F.hll_union_agg(name)).alias(name) for name in measures])
     )
 
 

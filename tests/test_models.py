@@ -6,6 +6,7 @@ from collections import defaultdict
 from statistics import mean, median
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobmetrics.operators.cleaning import clean, enrich
 from jobmetrics.plans.models.category import predict_job_category, propose_categories
@@ -15,6 +16,7 @@ from jobmetrics.plans.models.similar_skills import related_skills
 from jobmetrics.sources.outputs import read_output
 from tests.builders import as_frame, posting, write_data
 from tests.comparison import assert_same_rows, defined_rows, rows_of
+from tests.sessions import settings
 
 OLD, RECENT = "2019-05-01", "2024-05-01"
 DECK_SKILLS = ["knots", "rigging", "navigation", "radar", "mooring", "first aid"]
@@ -88,6 +90,21 @@ def test_recent_values_do_not_leak_and_the_stored_model_agrees(
     assert scored.first()[-1] == prediction
 
 
+def test_suggestions_do_not_depend_on_how_the_postings_are_partitioned(spark):
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(40_000)))
+    pay = 30_000.0 + F.pmod(F.xxhash64("job_id"), F.lit(90_000))
+    day = F.when(F.col("job_id") == 0, RECENT).otherwise(OLD)
+    values = {"salary_range_from": pay, "salary_range_to": pay, "posting_date": day}
+    raw = as_frame(spark, [posting()]).withColumn("job_id", numbers).withColumns(values)
+
+    def suggestion(tasks: int) -> float:
+        layout = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.enabled": False}
+        with settings(spark, layout):
+            return predict_salary(spark, {"postings": raw}).first().predicted_salary
+
+    assert suggestion(1) == pytest.approx(suggestion(4), rel=1e-9)
+
+
 def test_predictions_for_awkward_postings_are_defined(spark, awkward_data):
     salaries = rows_of(predict_salary(spark, awkward_data).select("predicted_salary"))
     assert salaries and all(math.isfinite(salary) for (salary,) in salaries)

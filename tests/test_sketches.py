@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from jobmetrics.plans.sketches import counts, percentiles
 from jobmetrics.sources.outputs import read_output
-from tests.comparison import defined_rows
+from tests.builders import as_frame, posting
+from tests.comparison import assert_same_rows, defined_rows
 
 
 @pytest.fixture(params=["larger_sample_data", "awkward_data", "empty_data"])
@@ -71,6 +72,18 @@ def test_distinct_counts(spark, data_dir):
             assert abs(estimate - exact) <= (max(0.05 * exact, 2) if exact else 0)
 
 
+def test_distinct_counts_do_not_depend_on_repeats_or_order(spark):
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(40_000)))
+    # The agencies range from one job to many thousands.
+    raw = as_frame(spark, [posting()]).withColumn("job_id", numbers)
+    raw = raw.withColumn("agency", F.floor(F.log(1.5, "job_id")).cast("string"))
+    repeated = raw.union(raw).repartition(7)
+    once = counts.approx_distinct_by_agency(spark, {"postings": raw}).collect()
+    assert_same_rows(counts.approx_distinct_by_agency(spark, {"postings": repeated}), once)
+    exact = dict(raw.groupBy("agency").count().collect())
+    assert {row.agency: row.distinct_jobs for row in once} == pytest.approx(exact, rel=0.05)
+
+
 def assert_frequent_within_error(result, exact: Counter) -> None:
     total, rows = exact.total(), result.collect()
     reported = {value for value, _, _ in rows}
