@@ -11,10 +11,12 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     AtomicType,
     BinaryType,
     DateType,
     IntegralType,
+    NumericType,
     StringType,
     StructField,
 )
@@ -46,6 +48,9 @@ def _field_bytes(field: StructField) -> Column:
         return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
     if isinstance(field.dataType, AtomicType):
         return F.lit(_FIELD_BYTES)
+    if isinstance(field.dataType, ArrayType):
+        if isinstance(field.dataType.elementType, NumericType):
+            return (F.coalesce(F.array_size(value), F.lit(0)).cast("long") + 1) * _FIELD_BYTES
     return F.octet_length(F.to_json(F.array(value))) + _FIELD_BYTES
 
 

@@ -1,6 +1,7 @@
 """Tuning settings, read from the Spark session so that they can be given with ``--conf``."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +39,14 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     for key in unset:
         spark.conf.set(key, defaults[key])
     return unset
+
+
+@contextmanager
+def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """:func:`apply_defaults` for the duration of a block."""
+    applied = apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)

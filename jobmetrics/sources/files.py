@@ -69,6 +69,13 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder made by :func:`make_temporary_folder`; any other path is left alone."""
+    system, location = _locate(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 class OwnPaths:
     """Creates files and folders, and can remove these again but nothing else."""
 

@@ -1,17 +1,27 @@
 """Intermediate data: kept in the cluster's shared folder, so that it outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmetrics.sources.files import make_temporary_folder
+from jobmetrics.settings import defaults_applied
+from jobmetrics.sources.files import make_temporary_folder, remove_temporary_folder
 from jobmetrics.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffle files that led to it.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_steps: ContextVar[set[DataFrame]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -30,13 +40,46 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a table in the shared folder, kept until the application ends.
+    """Compute rows once into a table in the shared folder.
 
-    This cuts their lineage, and later steps read only the columns that they use.
+    This cuts their lineage, and later steps read only the columns that they use. The table is kept
+    until it is released or the application ends.
     """
     spark = rows.sparkSession
     folder = make_temporary_folder(spark, f"{shared_folder(spark)}/jobmetrics")
-    return write_table(rows, f"{folder}/rows")
+    with defaults_applied(spark, _DROP_SHUFFLE_FILES):
+        table = write_table(rows, f"{folder}/rows")
+    _folders[table] = folder
+    _steps.get(set()).add(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing will read again; ignore anything else."""
+    for table in tables:
+        if table in _folders:
+            remove_temporary_folder(table.sparkSession, _folders.pop(table))
+
+
+def stored_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that its result is stored and the tables made on the way released."""
+
+    @wraps(compute)
+    def compute_and_store(*arguments, **options) -> DataFrame:
+        steps: set[DataFrame] = set()
+        outer = _steps.set(steps)
+        try:
+            result = compute(*arguments, **options)
+            if result not in steps:
+                result = materialize(result)
+            steps.remove(result)
+        finally:
+            _steps.reset(outer)
+            release(*steps)
+        _steps.get(set()).add(result)
+        return result
+
+    return compute_and_store
 
 
 @contextmanager

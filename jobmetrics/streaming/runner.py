@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from jobmetrics.settings import apply_defaults
+from jobmetrics.settings import defaults_applied
 
 # The keys of all rows ever seen do not fit on the heap, where Spark's default store holds them.
 _STATE_SETTINGS = {
@@ -36,12 +36,8 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, pace:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint")
     # A query copies the session's settings when it starts, so they can be put back at once.
-    applied = apply_defaults(spark, _STATE_SETTINGS)
-    try:
+    with defaults_applied(spark, _STATE_SETTINGS):
         query = writer.start()
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
