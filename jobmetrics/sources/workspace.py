@@ -1,5 +1,6 @@
 """Intermediate data: kept in the cluster's shared folder, so that it outlives any executor."""
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -7,7 +8,7 @@ from contextvars import ContextVar
 from functools import wraps
 from weakref import WeakKeyDictionary
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmetrics.settings import defaults_applied
@@ -61,21 +62,28 @@ def release(*tables: DataFrame) -> None:
             remove_temporary_folder(table.sparkSession, _folders.pop(table))
 
 
+@contextmanager
+def temporary_tables() -> Iterator[set[DataFrame]]:
+    """Release the tables materialized during a block, except those taken out of the given set."""
+    steps: set[DataFrame] = set()
+    outer = _steps.set(steps)
+    try:
+        yield steps
+    finally:
+        _steps.reset(outer)
+        release(*steps)
+
+
 def stored_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a function so that its result is stored and the tables made on the way released."""
 
     @wraps(compute)
     def compute_and_store(*arguments, **options) -> DataFrame:
-        steps: set[DataFrame] = set()
-        outer = _steps.set(steps)
-        try:
+        with temporary_tables() as steps:
             result = compute(*arguments, **options)
             if result not in steps:
                 result = materialize(result)
             steps.remove(result)
-        finally:
-            _steps.reset(outer)
-            release(*steps)
         _steps.get(set()).add(result)
         return result
 
@@ -90,3 +98,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def travels_with_tasks(module: str) -> None:
+    """Send the code of a module or package along with tasks, so that executors need no copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
