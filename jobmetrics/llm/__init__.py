@@ -4,9 +4,6 @@ Every operator takes and returns DataFrames; :mod:`jobmetrics.llm.queries` appli
 folder. Nothing else in the library depends on this package.
 """
 
-import sys
+from jobmetrics.sources.workspace import travels_with_tasks
 
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so the executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+travels_with_tasks(__name__)

@@ -5,8 +5,9 @@ dictionary of the texts that it resembles. The difference of its two compressed
 their sum, is turned into a probability by a logistic curve that is fitted on further labelled
 texts.
 
-A text that mostly repeats itself gains little from either dictionary. To tell it from a short good
-text, the curve also sees the same normalized difference between no dictionary and the good one.
+A text that mostly repeats itself gains little from either dictionary, and so does a very short
+one. To tell these apart, the curve also sees the text's length and how much the good dictionary
+saves over using none and over not compressing.
 """
 
 from collections.abc import Iterator
@@ -19,21 +20,21 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmetrics.llm.arrays import as_bytes, to_lists
+from jobmetrics.llm.arrays import as_bytes
 from jobmetrics.llm.columns import column, text_or_empty
 from jobmetrics.llm.fitting import fit_logistic, logistic, sample_per_label
 from jobmetrics.llm.texts import chunks, over_chunks
 from jobmetrics.operators.lookup import join_stored
-from jobmetrics.sources.workspace import release
+from jobmetrics.sources.workspace import materialize, temporary_tables
 
 BAD, GOOD = 0, 1
-TEXTS_PER_LABEL = 4000
 
 _LEVEL = 3
+_FRAME_BYTES = 9
 _PIECE_BYTES = 1024
 # Pieces per label from which a dictionary is built. It bounds what is collected to 16 MB.
 _DICTIONARY_PIECES = 8192
-_SEGMENT_BYTES = 256
+_SEGMENT_BYTES = 128
 _MATCH_BYTES = 8
 
 
@@ -59,9 +60,7 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _build_dictionaries(texts: DataFrame, dictionary_bytes: int) -> list[bytes]:
     """The bad and the good dictionary, of one size so that neither has a head start."""
     pieces = texts.mapInArrow(_cut_pieces, "label int, piece binary")
-    drawn = sample_per_label(pieces, "piece", _DICTIONARY_PIECES)
-    table = drawn.toArrow().sort_by("pick")
-    release(drawn)
+    table = sample_per_label(pieces, "piece", _DICTIONARY_PIECES).toArrow().sort_by("pick")
     labels = table["label"].to_numpy()
     samples = [as_bytes(table["piece"].filter(labels == label)) for label in (BAD, GOOD)]
     available = min(sum(map(len, sample)) for sample in samples)
@@ -86,73 +85,79 @@ def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
     return np.array([len(compressor.compress(text)) for text in texts], np.float64)
 
 
-def _size_differences(texts: pa.Array, bad_dictionary: bytes, good_dictionary: bytes) -> np.ndarray:
-    """Per text, how much the good dictionary saves over the bad one and over none."""
-    size_with = partial(_compressed_sizes, as_bytes(texts))
+def _features(texts: pa.Array, bad_dictionary: bytes, good_dictionary: bytes) -> np.ndarray:
+    """Per text, the three normalized savings of the good dictionary, and its log length."""
+    contents = as_bytes(texts)
+    size_with = partial(_compressed_sizes, contents)
+    stored = np.array([len(content) + _FRAME_BYTES for content in contents])
     good = size_with(good_dictionary)[:, None]
-    others = np.column_stack([size_with(bad_dictionary), size_with(b"")])
-    return (others - good) / (others + good)
+    others = np.column_stack([size_with(bad_dictionary), size_with(b""), stored])
+    return np.column_stack([(others - good) / (others + good), np.log(stored)])
 
 
-def labelled_texts(
-    docs: DataFrame,
-    labels: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    label_column: str = "quality",
-    texts_per_label: int = TEXTS_PER_LABEL,
-) -> DataFrame:
-    """``text`` and ``label`` of at most ``texts_per_label`` ids for each label in ``labels``.
+def _calibrate(texts: DataFrame, dictionaries: list[bytes]) -> np.ndarray:
+    def measure(chunk: pa.Array) -> pa.Array:
+        return pa.array(_features(chunk, *dictionaries).tolist())
+
+    measured = texts.select("label", over_chunks(measure, F.col("text"), "array<double>"))
+    labels, features = zip(*sorted(measured.collect()))
+    return fit_logistic(np.array(features), np.array(labels) == GOOD)
+
+
+def _label_sizes(rows: DataFrame) -> np.ndarray:
+    return np.array(rows.select([F.count_if(F.col("label") == n) for n in (BAD, GOOD)]).first())
 
-    The ids are drawn first, so that the documents need no shuffle. Null ids and labels are ignored.
-    """
-    marks = labels.select(column(id_column).alias("doc_id"), column(label_column).alias("label"))
-    drawn = sample_per_label(marks.where(F.isnotnull("doc_id")), "doc_id", texts_per_label)
-    texts = docs.select(column(id_column).alias("doc_id"), column(text_column).alias("text"))
-    return join_stored(texts, drawn.select("doc_id", "label"), ["doc_id"]).select("text", "label")
 
+def _draw_texts(texts: DataFrame, marks: DataFrame, limit: int) -> DataFrame:
+    """Distinct labelled texts. Their ids are drawn first, so that the documents need no shuffle."""
+    drawn = sample_per_label(marks, "doc_id", limit).drop("pick")
+    examples = join_stored(texts, drawn, ["doc_id"]).groupBy("doc_id", "label")
+    return sample_per_label(materialize(examples.agg(F.min("text").alias("text"))), "text", limit)
 
+
+@temporary_tables()
 def train_quality_model(
-    examples: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
     text_column: str = "text",
-    label_column: str = "label",
-    texts_per_label: int = TEXTS_PER_LABEL,
-    dictionary_bytes: int = 110 * 1024,
+    label_column: str = "quality",
+    texts_per_label: int = 4000,
+    dictionary_bytes: int = 384 * 1024,
 ) -> QualityModel:
-    """Learn from texts labelled 1 (good) or 0 (bad); rows with other labels or none are ignored.
+    """Learn from the documents that ``labels`` marks by id as good (1) or bad (0).
 
-    At most ``texts_per_label`` distinct texts are drawn by hash, and a null text counts as empty.
-    Half of them go into the dictionaries and half calibrate the score. Unless each label has two
-    texts, the model gives every text the smoothed share of good ones, which is 0.5 without any.
+    At most ``texts_per_label`` distinct texts of each kind are drawn by hash. Half of them go into
+    the dictionaries and half calibrate the score, with a correction for how thinly each was drawn.
+
+    Null ids and other labels are ignored, a null text counts as empty, and repeated rows count
+    once. Unless each kind has two texts, the model gives every text the smoothed share of good
+    ones, which is 0.5 without any.
     """
-    examples = examples.where(column(label_column).isin(BAD, GOOD)).select(
-        column(label_column).cast("int").alias("label"), text_or_empty(text_column).alias("text")
-    )
-    sample = sample_per_label(examples, "text", texts_per_label)
-    sizes = {BAD: 0, GOOD: 0} | dict(sample.groupBy("label").count().collect())
-    if min(sizes.values()) < 2:
-        release(sample)
+    doc_id, label = column(id_column).alias("doc_id"), column(label_column)
+    marks = labels.where(label.isin(BAD, GOOD)).select(doc_id, label.cast("int").alias("label"))
+    marks = materialize(marks.dropna().distinct())
+    texts = docs.select(doc_id, text_or_empty(text_column).alias("text"))
+    sample = _draw_texts(texts, marks, texts_per_label)
+    sizes = _label_sizes(sample)
+    if sizes.min() < 2:
         log_odds = np.log((sizes[GOOD] + 1) / (sizes[BAD] + 1))
-        return QualityModel(b"", b"", np.array([0, 0, log_odds]))
+        return QualityModel(b"", b"", np.array([0, 0, 0, 0, log_odds]))
 
     calibrates = F.col("pick") % 2 == 1
     dictionaries = _build_dictionaries(sample.where(~calibrates), dictionary_bytes)
-
-    def measure(texts: pa.Array) -> pa.Array:
-        return to_lists(_size_differences(texts, *dictionaries).ravel(), np.full(len(texts), 2))
-
-    differences = over_chunks(measure, F.col("text"), "array<double>")
-    labels, features = zip(*sorted(sample.where(calibrates).select("label", differences).collect()))
-    release(sample)
-    return QualityModel(*dictionaries, fit_logistic(np.array(features), np.array(labels) == GOOD))
+    weights = _calibrate(sample.where(calibrates), dictionaries)
+    thinning = np.maximum(_label_sizes(marks) / texts_per_label, 1)
+    weights[-1] += np.log(thinning[GOOD] / thinning[BAD])
+    return QualityModel(*dictionaries, weights)
 
 
 def quality_score(model: QualityModel, text_column: str = "text") -> Column:
     """The probability that a whole text is good. A null text scores like the empty one."""
 
     def score(texts: pa.Array) -> pa.Array:
-        differences = _size_differences(texts, model.bad_dictionary, model.good_dictionary)
-        return pa.array(logistic(differences, model.weights))
+        features = _features(texts, model.bad_dictionary, model.good_dictionary)
+        return pa.array(logistic(features, model.weights))
 
     return over_chunks(score, text_or_empty(text_column), "double")
 

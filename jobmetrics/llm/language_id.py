@@ -21,7 +21,7 @@ from jobmetrics.llm.columns import column, text_or_empty, with_fields
 from jobmetrics.llm.fitting import fit_logistic, logistic, sample_per_label
 from jobmetrics.llm.kneser_ney import Level, cross_entropies, estimate, split_grams
 from jobmetrics.llm.texts import chunks, over_chunks, share
-from jobmetrics.sources.workspace import release
+from jobmetrics.sources.workspace import temporary_tables
 
 UNDETERMINED = "und"
 
@@ -121,6 +121,7 @@ def _calibrate(
     return usual_bits, weights, float(max(even_odds, rarely_exceeded))
 
 
+@temporary_tables()
 def train_identifier(
     docs: DataFrame,
     text_column: str = "text",
@@ -148,7 +149,6 @@ def train_identifier(
         "own long, own_bits double, backward_bits double, rival long, rival_bits double",
     )
     calibration = _calibrate(measures.toArrow(), len(trained), false_rejections)
-    release(sample)
     return LanguageIdentifier(*parts, *calibration)
 
 

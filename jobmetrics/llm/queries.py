@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobmetrics.llm.bpe import round_trip
 from jobmetrics.llm.columns import text_or_empty
-from jobmetrics.llm.compression_quality import labelled_texts, score_quality, train_quality_model
+from jobmetrics.llm.compression_quality import score_quality, train_quality_model
 from jobmetrics.llm.exact_dedup import find_duplicates, without_whitespace
 from jobmetrics.llm.jaccard_join import similarity_groups
 from jobmetrics.llm.language_id import identify_languages, train_identifier
@@ -105,7 +105,7 @@ def document_quality(spark: SparkSession, data: Inputs) -> DataFrame:
     docs, held_out = read_table(spark, data, "documents"), _held_out(3, 1)
     labels = read_table(spark, data, "labels").where(~held_out)
     score = F.col("quality_score")
-    return score_quality(docs, train_quality_model(labelled_texts(docs, labels))).select(
+    return score_quality(docs, train_quality_model(docs, labels)).select(
         "doc_id",
         held_out.alias("held_out"),
         score.alias("score"),
