@@ -7,7 +7,7 @@ table passes through every stage and stays empty.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmetrics.llm.compression_quality import drop_low_quality, labelled_texts, train_quality_model
+from jobmetrics.llm.compression_quality import drop_low_quality, train_quality_model
 from jobmetrics.llm.exact_dedup import drop_duplicates
 from jobmetrics.llm.jaccard_join import drop_near_duplicates
 from jobmetrics.llm.language_id import drop_unidentified, train_identifier
@@ -30,8 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: Inputs) -> D
 
     If none of the documents is labelled, all stay.
     """
-    examples = labelled_texts(docs, read_table(spark, sf_dir, "labels"))
-    return drop_low_quality(docs, train_quality_model(examples))
+    return drop_low_quality(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: Inputs) -> DataFrame:
