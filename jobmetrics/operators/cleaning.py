@@ -64,6 +64,15 @@ def enrich(postings: DataFrame, ladder: Sequence[Rung] = EDUCATION_LADDER) -> Da
     ).drop("lowered_requirements")
 
 
+def if_education_named(column: str) -> Column:
+    """A column of enriched postings, with null in those that name no education.
+
+    Aggregates pass over these nulls. A filter would do too, but Spark moves it to the scan, where
+    it runs the keyword ladder a second time and lowers the text anew for every keyword.
+    """
+    return F.when(F.col("edu_rank") > 0, F.col(column)).alias(column)
+
+
 def with_repeats(raw: DataFrame, identity: StructType | None = None) -> DataFrame:
     """Valid, enriched postings with their ``posting_key``; repeats are still in. No shuffle.
 

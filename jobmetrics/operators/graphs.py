@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmetrics.operators.lookup import join_stored, regrouping
-from jobmetrics.sources.workspace import materialize
+from jobmetrics.sources.workspace import materialize, release, stored_result
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -32,6 +32,7 @@ def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return _distinct_links(links, "node_leader", "other_leader")
 
 
+@stored_result
 def connected_components(links: DataFrame) -> DataFrame:
     """A stored table that gives every linked ``node`` its ``component``, named by one member.
 
@@ -44,16 +45,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     while not links.isEmpty():
         merges.append(materialize(_choose_leaders(links, seed=len(merges))))
-        links = materialize(_links_between_leaders(links, merges[-1]))
+        replaced, links = links, materialize(_links_between_leaders(links, merges[-1]))
+        release(replaced)
 
     components = (merges.pop() if merges else links).toDF("node", "component")
     for leaders in reversed(merges):
         followed = join_stored(leaders, components.toDF("leader", "later"), ["leader"], "left")
         component = F.coalesce("later", "leader").alias("component")
-        components = materialize(followed.select("node", component))
+        replaced, components = components, materialize(followed.select("node", component))
+        release(replaced, leaders)
     return components
 
 
+@stored_result
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``link_count`` and PageRank ``score`` of every linked ``node``; the scores add up to 1.
 
@@ -65,7 +69,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         arcs.groupBy("node").agg(F.count("*").alias("link_count"), F.sum("weight").alias("total"))
     )
     even_share = 1 / max(nodes.count(), 1)
-    scores = nodes.withColumn("score", F.lit(even_share))
+    stored = scores = nodes.withColumn("score", F.lit(even_share))
     # Every link runs both ways, so a node's incoming arcs also give its own count and total.
     received = F.sum(F.col("score") * F.col("weight") / F.col("total"))
     next_values = (
@@ -78,4 +82,6 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
             scores = by_receiver(scores).agg(*next_values).withColumnRenamed("other", "node")
             if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
                 scores = materialize(scores)
+                release(stored)
+                stored = scores
     return scores

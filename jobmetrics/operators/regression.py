@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobmetrics.functions.statistics import clamp, varies
 from jobmetrics.operators.lookup import regrouping
-from jobmetrics.sources.workspace import materialize
+from jobmetrics.sources.workspace import materialize, release, stored_result
 
 _SWEEPS_PER_CHECKPOINT = 5
 
@@ -16,11 +16,13 @@ _COLLINEAR_BELOW = 1e-12
 def fit_plane(rows: DataFrame, target: str, first: str, second: str) -> DataFrame:
     """Ordinary least squares of ``target`` on two predictors, in one pass and one result row.
 
-    Columns: ``row_count``, ``intercept``, ``first_slope``, ``second_slope`` and ``r_squared``.
-    All but the count are null if the fit is not unique; ``r_squared`` also for a constant target.
+    The three columns are null in the same rows, if any, and ``row_count`` counts the others.
+    ``intercept``, ``first_slope``, ``second_slope`` and ``r_squared`` are null if the fit is not
+    unique, the last also for a constant target. ``second_min`` is the least value of ``second``.
     """
     moments = rows.agg(
-        F.count("*").alias("row_count"),
+        F.count(target).alias("row_count"),
+        F.min(second).alias("second_min"),
         (varies(first) & varies(second)).alias("predictors_vary"),
         varies(target).alias("target_varies"),
         F.avg(first).alias("mean_1"),
@@ -46,9 +48,11 @@ def fit_plane(rows: DataFrame, target: str, first: str, second: str) -> DataFram
         slope_1.alias("first_slope"),
         slope_2.alias("second_slope"),
         F.when(unique & F.col("target_varies"), explained).alias("r_squared"),
+        "second_min",
     )
 
 
+@stored_result
 def adjusted_effects(
     rows: DataFrame, target: str, factor: str, control: str, sweeps: int
 ) -> DataFrame:
@@ -71,7 +75,7 @@ def adjusted_effects(
         zeros = row_count.alias("row_count"), F.lit(0.0).alias("effect")
         return materialize(cells.groupBy(levels).agg(*zeros))
 
-    effects = zero_effects(factor)
+    stored = effects = zero_effects(factor)
     with (
         regrouping(cells, effects, factor, by=control) as by_control,
         regrouping(cells, zero_effects(control), control, by=factor) as by_factor,
@@ -80,4 +84,6 @@ def adjusted_effects(
             effects = by_factor(by_control(effects).agg(*fit)).agg(*fit)
             if sweep % _SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps:
                 effects = materialize(effects)
+                release(stored)
+                stored = effects
     return effects

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobmetrics.functions.dates import years_between
 from jobmetrics.functions.qualifications import required_years
 from jobmetrics.functions.statistics import pearson
+from jobmetrics.operators.cleaning import if_education_named
 from jobmetrics.operators.regression import fit_plane
 from jobmetrics.sources.postings import read_annual, read_curated
 from jobmetrics.sources.tables import Inputs
@@ -33,12 +34,13 @@ def education_correlation_by_category(spark: SparkSession, data: Inputs) -> Data
     """
     return (
         read_curated(spark, data, "job_category", "edu_rank", "avg_salary")
-        .where(F.col("edu_rank") > 0)
+        .select("job_category", *map(if_education_named, ["edu_rank", "avg_salary"]))
         .groupBy("job_category")
         .agg(
-            F.count("*").alias("job_count"),
+            F.count("edu_rank").alias("job_count"),
             F.round(pearson("edu_rank", "avg_salary"), 6).alias("edu_salary_corr"),
         )
+        .where(F.col("job_count") > 0)
     )
 
 
@@ -58,10 +60,14 @@ def salary_regression(spark: SparkSession, data: Inputs) -> DataFrame:
     A least-squares fit over the postings that name an education, with time counted in years from
     the first of them. If the data cannot separate rank from time, only ``job_count`` is given.
     """
-    postings = read_annual(spark, data, "posting_date", "edu_rank", "avg_salary")
-    ranked = postings.where(F.col("edu_rank") > 0)
-    first_day = ranked.select(F.min("posting_date")).scalar()
-    timed = ranked.withColumn("years", years_between(first_day, F.col("posting_date")))
-    return fit_plane(timed, "avg_salary", "edu_rank", "years").withColumnsRenamed(
-        {"row_count": "job_count", "first_slope": "per_edu_rank", "second_slope": "per_year"}
+    columns = ["posting_date", "edu_rank", "avg_salary"]
+    ranked = read_annual(spark, data, *columns).select(*map(if_education_named, columns))
+    years = years_between(F.lit("2020-01-01").cast("date"), F.col("posting_date"))
+    fit = fit_plane(ranked.withColumn("years", years), "avg_salary", "edu_rank", "years")
+    return fit.select(
+        F.col("row_count").alias("job_count"),
+        (F.col("intercept") + F.col("second_slope") * F.col("second_min")).alias("intercept"),
+        F.col("first_slope").alias("per_edu_rank"),
+        F.col("second_slope").alias("per_year"),
+        "r_squared",
     )

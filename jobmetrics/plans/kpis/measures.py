@@ -13,6 +13,7 @@ from jobmetrics.functions.locations import CITY_PLACES, names_place
 from jobmetrics.functions.salary import to_cents
 from jobmetrics.functions.skills import FILLER_WORDS, skill_mentions
 from jobmetrics.functions.statistics import pearson
+from jobmetrics.operators.cleaning import if_education_named
 from jobmetrics.operators.summaries import (
     HORIZON_MONTHS,
     first_per_group,
@@ -59,7 +60,7 @@ def salary_distribution(
 
 def education_correlation(postings: DataFrame) -> DataFrame:
     """One row with the correlation of education rank and salary, where an education is named."""
-    ranked = postings.where(F.col("edu_rank") > 0)
+    ranked = postings.select(*map(if_education_named, ["edu_rank", "avg_salary"]))
     return ranked.agg(pearson("edu_rank", "avg_salary").alias("edu_salary_corr"))
 
 
