@@ -1,50 +1,53 @@
-"""Exact nearest neighbors of many sparse vectors among a bounded set of candidates.
+"""Finding similar sparse vectors among any number of them, without comparing all pairs.
 
-A vector has a ``name`` and is held in two array columns, ``indices`` and ``weights``.
+Vectors are given as rows of ``name``, ``feature`` and a positive ``weight``. In each of several
+draws a vector picks one of its features, the likelier the heavier it is, with lots that all vectors
+share (Moulton and Jiang, 2018). Similar vectors often pick the same feature, and only those that
+do are compared.
 """
 
-from collections.abc import Sequence
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ROWS_PER_PRODUCT = 512
+from jobmetrics.operators.lookup import join_stored
+from jobmetrics.operators.ordered import scan_groups, sum_before
+from jobmetrics.sources.workspace import materialize, stored_result
 
 
-def nearest(candidates: DataFrame, size: int, count: int, bound: int) -> Column:
-    """For a row's vector, the ``count`` other candidates with the largest dot product, best first.
+def _candidate_pairs(weights: DataFrame, draws: int, block_size: int) -> DataFrame:
+    uniform = (F.shiftrightunsigned(F.xxhash64("feature", "draw"), 12) + 0.5) / float(2**52)
+    lot = -F.log(uniform) / F.pow("weight", 2)
+    tie_lot = F.hash("draw", "feature")
+    picks = (
+        weights.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
+        .groupBy("name", "draw")
+        .agg(F.min_by(F.xxhash64("feature"), lot).alias("pick"), F.min(tie_lot).alias("likeness"))
+    )
+    # A large bucket is cut into blocks. Sorting it by a second lot keeps similar vectors together.
+    placed = scan_groups(picks, ["draw", "pick"], ["likeness", "name"], place=sum_before(F.lit(1)))
+    blocks = placed.groupBy("draw", "pick", F.floor(F.col("place") / block_size))
+    members = blocks.agg(F.collect_list("name").alias("names"))
+    pairs = members.withColumn("name", F.explode("names")).withColumn("other", F.explode("names"))
+    return pairs.where(F.col("name") < F.col("other")).select("name", "other").distinct()
 
-    Each is a struct of ``name`` and ``score``; equal scores go by name. The candidates, of ``size``
-    dimensions, are broadcast as a matrix, so the rows are not shuffled. The caller proves that
-    there are at most ``bound`` of them, and gets a ``ValueError`` if that is wrong.
-    """
 
-    def as_matrix(indices: Sequence, weights: Sequence) -> np.ndarray:
-        matrix = np.zeros((len(indices), size))
-        for row, positions, values in zip(matrix, indices, weights):
-            row[positions] = values
-        return matrix
-
-    table = candidates.orderBy("name").limit(bound + 1).toArrow().to_pandas()
-    if len(table) > bound:
-        raise ValueError(f"There are more than {bound} candidates")
-    shared = candidates.sparkSession.sparkContext.broadcast(
-        (table["name"].to_list(), as_matrix(table["indices"], table["weights"]).T)
-    )
+@stored_result
+def similar_vectors(weights: DataFrame, draws: int = 16, block_size: int = 64) -> DataFrame:
+    """Pairs of a ``name`` and a larger ``other``, with their exact cosine ``similarity``.
 
-    @F.pandas_udf("array<struct<name: string, score: double>>")
-    def best_candidates(own_names: pd.Series, indices: pd.Series, weights: pd.Series) -> pd.Series:
-        names, matrix = shared.value
-        found = []
-        for start in range(0, len(indices), _ROWS_PER_PRODUCT):
-            block = slice(start, start + _ROWS_PER_PRODUCT)
-            products = as_matrix(indices.iloc[block], weights.iloc[block]) @ matrix
-            for own_name, scores in zip(own_names.iloc[block], products):
-                best = np.argsort(-scores, kind="stable")[: count + 1]
-                others = [at for at in best if names[at] != own_name][:count]
-                found.append([{"name": names[at], "score": scores[at]} for at in others])
-        return pd.Series(found, dtype=object)
-
-    return best_candidates("name", "indices", "weights")
+    ``weights`` is a stored table. ``shared`` is the number of features that both vectors have. Each
+    vector is compared with fewer than ``draws * block_size`` others; more draws find more pairs.
+    """
+    lengths = weights.groupBy("name").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
+    scaled = join_stored(weights, materialize(lengths), ["name"])
+    unit = (F.col("weight") / F.col("length")).alias("weight")
+    units = materialize(scaled.select("name", "feature", unit))
+
+    pairs = materialize(_candidate_pairs(weights, draws, block_size))
+    others = units.toDF("other", "feature", "other_weight")
+    products = join_stored(join_stored(pairs, units, ["name"]), others, ["other", "feature"])
+    cosine = F.sum(F.col("weight") * F.col("other_weight"))
+    # Rounding hides the order of the additions, which would otherwise break ties at random.
+    return products.groupBy("name", "other").agg(
+        F.round(cosine, 9).alias("similarity"), F.count("*").alias("shared")
+    )

@@ -1,62 +1,74 @@
-"""Proposing a job category for a posting from its titles and skills."""
+"""Proposing a job category for a posting from its titles and skills.
+
+The model is a table with one row per term, so it holds any number of terms and categories. A term
+votes for the category that it went with most often. The weight of the vote is p * log(p / q), where
+p is that category's share among the postings with the term and q its share among all. A term that
+says nothing new thus has no say, and a rare title can outvote many common terms.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmetrics.operators.lookup import join_lookup, join_stored
 from jobmetrics.operators.summaries import HORIZON_MONTHS
-from jobmetrics.plans.models.features import (
-    most_common,
-    recent_test,
-    skill_terms,
-    term_marker,
-    value_terms,
-    word_terms,
-)
-from jobmetrics.plans.models.storage import load_model, report_scores, save_model
-from jobmetrics.sources.outputs import output_folder, replace_table
+from jobmetrics.plans.models.features import recent_test, skill_terms, value_terms, word_terms
+from jobmetrics.plans.models.storage import report_scores
+from jobmetrics.sources.outputs import output_folder, read_output, replace_table
 from jobmetrics.sources.postings import read_curated
 from jobmetrics.sources.tables import Inputs
-from jobmetrics.sources.workspace import materialize
-
-# The model has one weight per category and term and is sent to every executor, so both are bounded:
-# it knows the most common ones, which makes at most 32 MB.
-_MODEL_CATEGORIES = 2048
-_VOCABULARY_SIZE = 2048
+from jobmetrics.sources.workspace import materialize, temporary_tables
 
 _INPUTS = ("civil_service_title", "title_code_no", "preferred_skills", "education_level")
 
+# Every posting has this term. Its vote of no weight goes to the largest category.
+_ANY_POSTING = "any="
 
-def _with_terms(postings: DataFrame) -> DataFrame:
+
+def _described(postings: DataFrame) -> DataFrame:
     terms = F.concat(
         word_terms("business_title"),
         word_terms("civil_service_title"),
-        value_terms("title_code_no", "education_level"),
+        value_terms("business_title", "title_code_no", "education_level"),
         skill_terms(),
+        F.lit([_ANY_POSTING]),
     )
-    return postings.withColumn("terms", terms)
+    return postings.withColumns({"terms": terms, "posting_no": F.monotonically_increasing_id()})
 
 
-def _fit(examples: DataFrame) -> PipelineModel:
-    """Naive Bayes over the terms, which is learned by one aggregation."""
-    categories = [*most_common(examples, F.col("job_category"), _MODEL_CATEGORIES)]
-    numbering = StringIndexerModel.from_labels(categories, "job_category", "label", "skip")
-    stages = [
-        term_marker(most_common(examples, F.explode("terms"), _VOCABULARY_SIZE), "features"),
-        NaiveBayes(rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
-    ]
-    return Pipeline(stages=stages).fit(numbering.transform(examples))
+def _fit(examples: DataFrame) -> DataFrame:
+    """The ``category`` that each ``term`` votes for, with the ``weight`` of that vote."""
+    counts = examples.select(F.explode("terms").alias("term"), "job_category")
+    counts = counts.groupBy("term", "job_category").count()
+    votes = counts.groupBy("term").agg(
+        F.min(F.struct(-F.col("count"), "job_category"))["job_category"].alias("category"),
+        # One posting more than were seen keeps a single one from proving a rule.
+        (F.max("count") / (F.sum("count") + 1)).alias("share"),
+    )
+    sizes = examples.groupBy("job_category").count().toDF("category", "category_size")
+    lift = F.col("share") * examples.count() / F.col("category_size")
+    # Decimals add up to the same sum in any order, so ties are always broken alike.
+    weight = F.greatest(F.col("share") * F.log(lift), F.lit(0.0)).cast("decimal(8, 6)")
+    weighted = join_lookup(votes, sizes, ["category"]).withColumn("weight", weight)
+    return weighted.select("term", "category", "category_size", "weight")
+
+
+def _apply(model: DataFrame, postings: DataFrame) -> DataFrame:
+    """Add the category with the most weight to stored postings; ties go to the larger one."""
+    terms = postings.select("posting_no", F.explode("terms").alias("term"))
+    tallies = join_stored(terms, model, ["term"]).groupBy("posting_no", "category", "category_size")
+    winner = F.min(F.struct(-F.col("weight"), -F.col("category_size"), "category"))["category"]
+    winners = tallies.agg(F.sum("weight").alias("weight")).groupBy("posting_no")
+    return postings.join(winners.agg(winner.alias("predicted_category")), "posting_no", "left")
 
 
 def propose_categories(model_path: str, postings: DataFrame) -> DataFrame:
     """Add ``predicted_category`` from a stored model to enriched postings."""
-    scored = load_model(postings.sparkSession, model_path).transform(_with_terms(postings))
+    model = read_output(postings.sparkSession, model_path)
+    scored = _apply(model, materialize(_described(postings)))
     return scored.select(*postings.columns, "predicted_category")
 
 
+@temporary_tables()
 def predict_job_category(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, months: int = HORIZON_MONTHS
 ) -> DataFrame:
@@ -68,19 +80,14 @@ def predict_job_category(
     """
     folder = output_folder(spark, output_dir)
     shown = ["job_id", "posting_type", "business_title", "posting_date", "job_category"]
-    described = _with_terms(read_curated(spark, data, *shown, *_INPUTS))
-    postings = materialize(described.select(*shown, "terms"))
+    described = _described(read_curated(spark, data, *shown, *_INPUTS))
+    postings = materialize(described.select(*shown, "terms", "posting_no"))
     category = F.col("job_category")
     is_labeled = category.isNotNull() & (category != "")
     is_example = is_labeled & ~recent_test(postings, months)
-    examples, others = postings.where(is_example), postings.where(~is_example)
-
-    if examples.isEmpty():
-        scored = others.withColumn("predicted_category", F.lit(None).cast("string"))
-    else:
-        model = _fit(examples)
-        save_model(spark, model, f"{folder}/category_model")
-        scored = model.transform(others)
+
+    model = replace_table(_fit(postings.where(is_example)), f"{folder}/category_model")
+    scored = _apply(model, postings.where(~is_example))
     proposed = replace_table(
         scored.select(*shown, "predicted_category"), f"{folder}/proposed_categories"
     )

@@ -1,15 +1,14 @@
 """Describing a posting as a set of terms, and splitting postings into past and recent."""
 
-from collections.abc import Iterable
+import sys
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmetrics.functions.dates import date_literal
 from jobmetrics.functions.skills import skill_set
 from jobmetrics.functions.titles import title_words
-from jobmetrics.operators.summaries import top_rows
 
 
 def _tagged(tag: str, values: Column) -> Column:
@@ -33,15 +32,30 @@ def skill_terms() -> Column:
     return _tagged("skill", skill_set(F.col("preferred_skills")))
 
 
-def most_common(rows: DataFrame, value: Column, limit: int) -> dict[str, int]:
-    """The most common values with their counts, largest first and equals by name."""
-    counts = rows.select(value.alias("value")).groupBy("value").count()
-    return dict(top_rows(counts, "count", "value", limit).collect())
+def term_marker(postings: DataFrame, max_slots: int) -> HashingTF:
+    """A pipeline stage that hashes all ``terms`` into ``present``, a vector of zeros and ones.
 
+    The vector has two to four slots for each term of the postings. Beyond ``max_slots``, more terms
+    share a slot, but none is left out.
+    """
+    terms = postings.select(F.explode("terms").alias("term"))
+    distinct = terms.select(F.approx_count_distinct("term")).first()[0]
+    slots = min(2 ** (max(distinct, 256).bit_length() + 1), max_slots)
+    return HashingTF(numFeatures=slots, binary=True, inputCol="terms", outputCol="present")
 
-def term_marker(vocabulary: Iterable[str], output: str) -> CountVectorizerModel:
-    """A pipeline stage that turns ``terms`` into a vector with a 1 for each known term."""
-    return CountVectorizerModel.from_vocabulary([*vocabulary], "terms", output, binary=True)
+
+def pay_scale(pay: Column) -> Column:
+    """Pay on a logarithmic scale that is finite for any amount, zero and negative ones too."""
+    return F.signum(pay) * F.log1p(F.least(F.abs(pay), F.lit(sys.float_info.max)))
+
+
+def exact_median(scaled_pay: Column) -> Column:
+    """The median on the :func:`pay_scale`, to three decimals.
+
+    Unlike a sketch it does not depend on the order of the rows, and rounding leaves few enough
+    different values to count them all.
+    """
+    return F.median(F.round(scaled_pay, 3))
 
 
 def recent_test(postings: DataFrame, months: int) -> Column:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from jobmetrics.functions.dates import years_between
 from jobmetrics.functions.qualifications import required_years
-from jobmetrics.functions.statistics import clamp
+from jobmetrics.operators.lookup import join_lookup
 from jobmetrics.operators.summaries import HORIZON_MONTHS
 from jobmetrics.plans.models.features import (
-    most_common,
+    exact_median,
+    pay_scale,
     recent_test,
     term_marker,
     value_terms,
@@ -21,50 +22,67 @@ from jobmetrics.plans.models.storage import load_model, report_scores, save_mode
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_annual
 from jobmetrics.sources.tables import Inputs
-from jobmetrics.sources.workspace import materialize
+from jobmetrics.sources.workspace import materialize, temporary_tables
 
-# Few enough terms for the normal equations, which fit the model in a single pass.
-_VOCABULARY_SIZE = 1024
+MAX_TERM_SLOTS = 2**22
+_ITERATIONS = 40
 
 # Shrinks the effect of a term as if it had been seen this often without any effect.
-_PRIOR_POSTINGS = 2.0
+_PRIOR_POSTINGS = 0.5
 
-# Pay in the outer half percent is mostly mistyped. For learning it is moved to these quantiles.
-_PLAUSIBLE_QUANTILES = [0.005, 0.995]
+# Pay further than this from that of its title, on the logarithmic scale, pulls no harder than at
+# this distance. That is Huber's loss, and it keeps typing errors from bending the fit.
+_USUAL_DEVIATION = 0.3
 
-# Far outside this range Spark's asinh is infinite, and one such typing error would spoil the fit.
-_SCALABLE_PAY = (-1e6, 1e100)
+# Undoes the pay scale, up to the largest number that can be represented.
+_TO_SALARY = """
+    SELECT *, sign(prediction) * expm1(least(abs(prediction), 709D)) AS predicted_salary
+    FROM __THIS__
+"""
 
 _TITLES = ("business_title", "civil_service_title")
 _FACTS = ("agency", "job_category", "title_code_no", "education_level")
 
 
 def _with_features(postings: DataFrame) -> DataFrame:
-    terms = F.concat(*map(word_terms, _TITLES), value_terms(*_FACTS, "required_years"))
-    time = years_between(F.lit("2020-01-01").cast("date"), F.col("posting_date"))
-    return postings.withColumns({"terms": terms, "time": time})
-
-
-def _fit(examples: DataFrame) -> PipelineModel:
-    """Ridge regression of pay, on a logarithmic scale, on the terms and on time."""
-    # asinh grows like the logarithm and is also defined for zero and negative pay.
-    scaled = F.asinh(clamp(F.col("avg_salary"), *_SCALABLE_PAY))
-    # Unlike a sketch, exact quantiles do not depend on the order of the rows. Rounding leaves few
-    # enough different values to count them all.
-    limits = F.percentile(F.round(scaled, 3), _PLAUSIBLE_QUANTILES)
-    size, (low, high), spread = examples.select(F.count("*"), limits, F.stddev_pop(scaled)).first()
+    facts = value_terms("business_title", *_FACTS, "required_years")
+    names = [F.lower(F.trim(name)) for name in ("title_code_no", "business_title")]
+    return postings.withColumns(
+        {
+            "terms": F.concat(*map(word_terms, _TITLES), facts),
+            "time": years_between(F.lit("2020-01-01").cast("date"), F.col("posting_date")),
+            "title": F.coalesce(*names),
+        }
+    )
+
+
+def _with_huber_weights(examples: DataFrame) -> DataFrame:
+    """Add ``label`` and a ``weight`` that falls with its distance from the median of its title."""
+    labeled = examples.withColumn("label", pay_scale(F.col("avg_salary")))
+    medians = labeled.groupBy("title").agg(exact_median(F.col("label")).alias("usual"))
+    deviation = F.greatest(F.abs(F.col("label") - F.col("usual")), F.lit(_USUAL_DEVIATION))
+    weight = _USUAL_DEVIATION / deviation
+    return join_lookup(labeled, medians, ["title"]).withColumn("weight", weight)
+
+
+def _fit(examples: DataFrame, max_term_slots: int) -> PipelineModel:
+    """Robust ridge regression of pay, on a logarithmic scale, on all terms and on time."""
+    weighted, weight, label = _with_huber_weights(examples), F.col("weight"), F.col("label")
+    mean, square = (F.sum(weight * value) / F.sum(weight) for value in (label, label * label))
+    size, spread = weighted.select(F.sum(weight), F.sqrt(F.abs(square - mean * mean))).first()
     stages = [
-        term_marker(most_common(examples, F.explode("terms"), _VOCABULARY_SIZE), "present"),
+        term_marker(examples, max_term_slots),
         VectorAssembler(inputCols=["present", "time"], outputCol="features"),
         LinearRegression(
-            solver="normal", standardization=False, regParam=_PRIOR_POSTINGS * spread / size
-        ),
-        SQLTransformer(
-            statement=f"SELECT *, sinh(least(greatest(prediction, {low}D), {high}D)) "
-            "AS predicted_salary FROM __THIS__"
+            solver="l-bfgs",
+            maxIter=_ITERATIONS,
+            weightCol="weight",
+            standardization=False,
+            regParam=_PRIOR_POSTINGS * spread / size,
         ),
+        SQLTransformer(statement=_TO_SALARY),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", clamp(scaled, low, high)))
+    return Pipeline(stages=stages).fit(weighted)
 
 
 def suggest_salaries(model_path: str, postings: DataFrame) -> DataFrame:
@@ -75,27 +93,34 @@ def suggest_salaries(model_path: str, postings: DataFrame) -> DataFrame:
     return scored.select(*postings.columns, "predicted_salary")
 
 
+@temporary_tables()
 def predict_salary(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None, months: int = HORIZON_MONTHS
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    months: int = HORIZON_MONTHS,
+    max_term_slots: int = MAX_TERM_SLOTS,
 ) -> DataFrame:
     """Learn annual pay from older postings, and suggest a salary for those of the last ``months``.
 
     The model goes by title, agency, category, qualifications and date, and is stored as
     ``salary_model``. ``salary_model_error`` gives its mean absolute error on the recent postings
     next to that of always guessing the old median. Without older postings nothing is suggested.
+
+    Every term counts, however rare; the terms are hashed into at most ``max_term_slots`` weights.
     """
     folder = output_folder(spark, output_dir)
     shown = ["job_id", "posting_type", "business_title", "posting_date", "avg_salary"]
     years = required_years(F.col("minimum_qual_requirements")).alias("required_years")
     annual = read_annual(spark, data, *shown, "civil_service_title", *_FACTS, years)
-    postings = materialize(_with_features(annual).select(*shown, "terms", "time"))
+    postings = materialize(_with_features(annual).select(*shown, "terms", "time", "title"))
     is_recent = recent_test(postings, months)
     past, recent = postings.where(~is_recent), postings.where(is_recent)
 
     if past.isEmpty():
         scored = recent.withColumn("predicted_salary", F.lit(None).cast("double"))
     else:
-        model = _fit(past)
+        model = _fit(past, max_term_slots)
         save_model(spark, model, f"{folder}/salary_model")
         scored = model.transform(recent)
     suggested = replace_table(

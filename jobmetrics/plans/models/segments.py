@@ -1,65 +1,57 @@
 """Market segments: clusters of postings with similar skills, titles, education and pay."""
 
-from collections.abc import Sequence
-from statistics import geometric_mean
-
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct, Normalizer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import IDF, Normalizer, SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmetrics.functions.qualifications import EDUCATION_LADDER
 from jobmetrics.functions.salary import periods_per_year
-from jobmetrics.functions.statistics import clamp
-from jobmetrics.plans.models.features import most_common, skill_terms, term_marker, word_terms
+from jobmetrics.operators.lookup import join_lookup
+from jobmetrics.plans.models.features import (
+    exact_median,
+    pay_scale,
+    skill_terms,
+    term_marker,
+    word_terms,
+)
 from jobmetrics.plans.models.storage import save_model
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_curated
 from jobmetrics.sources.tables import Inputs
-from jobmetrics.sources.workspace import materialize
+from jobmetrics.sources.workspace import materialize, temporary_tables
 
-_VOCABULARY_SIZE = 2048
-_MIN_TERM_SHARE = 0.002
+MAX_TERM_SLOTS = 2**15
 _ITERATIONS = 15
 _TERMS_IN_NAME = 4
 
-# The terms of a posting form a vector of length 1; schooling and log pay get this weight beside it.
-_NUMERIC_WEIGHT = 0.5
-
-# Yearly pay outside this range is a typing error and must not found a segment of its own.
-_PLAUSIBLE_PAY = (10_000.0, 500_000.0)
-
 
 def _with_features(postings: DataFrame) -> DataFrame:
-    """Add the terms, and schooling and pay as deviations from the middle of their scales."""
+    """Add the terms, pay on a logarithmic scale, and schooling from -0.25 to 0.25."""
     periods = F.coalesce(periods_per_year(F.col("salary_frequency")), F.lit(1))
-    yearly_pay = F.col("avg_salary") * periods
-    relative_pay = clamp(yearly_pay, *_PLAUSIBLE_PAY) / geometric_mean(_PLAUSIBLE_PAY)
     # No rank lies exactly in the middle, so no posting is a zero vector, which has no direction.
     relative_rank = F.col("edu_rank") / max(rung.rank for rung in EDUCATION_LADDER) - 0.5
-    # A term that all postings have gets no weight, but keeps the vocabulary from being empty.
-    terms = F.concat(skill_terms(), word_terms("business_title"), F.lit(["any="]))
     return postings.withColumns(
         {
-            "yearly_pay": yearly_pay,
-            "terms": terms,
-            "schooling": _NUMERIC_WEIGHT * relative_rank,
-            "pay_level": _NUMERIC_WEIGHT * F.log(relative_pay),
+            "yearly_pay": F.col("avg_salary") * periods,
+            "scaled_pay": pay_scale(F.col("avg_salary")) + F.log(periods),
+            "terms": F.concat(skill_terms(), word_terms("business_title")),
+            "schooling": relative_rank / 2,
         }
     )
 
 
-def _fit(postings: DataFrame, segments: int) -> PipelineModel:
-    size = postings.count()
-    counts = most_common(postings, F.explode("terms"), _VOCABULARY_SIZE)
-    # The rarer a term, the more it says about a posting (inverse document frequency).
-    weights = {term: np.log(size / n) for term, n in counts.items() if n >= _MIN_TERM_SHARE * size}
+def _fit(postings: DataFrame, segments: int, max_term_slots: int) -> PipelineModel:
+    """Cluster by the terms, as a vector of length 1 that stresses rare ones, schooling and pay."""
+    median = postings.select(exact_median(F.col("scaled_pay"))).first()[0]
+    # The curve flattens far from the median, so that a typing error cannot found a segment.
+    pay_level = f"SELECT *, tanh(scaled_pay - {median}D) / 2 AS pay_level FROM __THIS__"
     stages = [
-        term_marker(weights, "present"),
-        ElementwiseProduct(scalingVec=[*weights.values()], inputCol="present", outputCol="scaled"),
+        term_marker(postings, max_term_slots),
+        IDF(inputCol="present", outputCol="scaled"),
         Normalizer(inputCol="scaled", outputCol="profile"),
+        SQLTransformer(statement=pay_level),
         VectorAssembler(inputCols=["profile", "schooling", "pay_level"], outputCol="features"),
         KMeans(
             k=segments,
@@ -74,11 +66,21 @@ def _fit(postings: DataFrame, segments: int) -> PipelineModel:
     return Pipeline(stages=stages).fit(postings)
 
 
-def _segment_names(vocabulary: Sequence[str], centers: np.ndarray) -> list[str]:
-    """Name each segment by the terms in which it stands out most from the average segment."""
-    weights = centers[:, : len(vocabulary)]
-    leading = np.argsort(weights.mean(axis=0) - weights, axis=1, kind="stable")[:, :_TERMS_IN_NAME]
-    return [", ".join(vocabulary[term].partition("=")[2] for term in terms) for terms in leading]
+def _segment_names(assigned: DataFrame) -> DataFrame:
+    """Name each segment by the terms whose share in it most exceeds their share of all postings."""
+    terms = assigned.select("segment", F.explode("terms").alias("term"))
+    counts = materialize(terms.groupBy("segment", "term").count())
+    # This window sees one row per segment.
+    overall = F.sum("count").over(Window.partitionBy("term")) / assigned.count()
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("size"))
+    shares = join_lookup(counts, sizes, ["segment"])
+    shares = shares.withColumn("excess", F.col("count") / F.col("size") - overall)
+
+    place = F.row_number().over(Window.partitionBy("segment").orderBy(F.desc("excess"), "term"))
+    leading = shares.withColumn("place", place).where(F.col("place") <= _TERMS_IN_NAME)
+    word = F.regexp_replace("term", "^[^=]*=", "").alias("word")
+    words = F.sort_array(F.collect_list(F.struct("place", word)))["word"]
+    return leading.groupBy("segment").agg(F.array_join(words, ", ").alias("segment_name"))
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
@@ -97,13 +99,19 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
     )
 
 
+@temporary_tables()
 def posting_segments(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None, segments: int = 20
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    segments: int = 20,
+    max_term_slots: int = MAX_TERM_SLOTS,
 ) -> DataFrame:
     """Assign every posting to a market segment by k-means over skills, title, education and pay.
 
-    The job category is not used, so segments can cut across the official categories. The model is
-    stored as ``segment_model``, and ``segment_profiles`` describes each segment.
+    All skills and title words count, hashed into at most ``max_term_slots`` dimensions. The job
+    category is not used, so segments can cut across the official categories. The model is stored as
+    ``segment_model``, and ``segment_profiles`` describes each segment.
     """
     folder = output_folder(spark, output_dir)
     shown = ["job_id", "posting_type", "business_title", "job_category", "education_level"]
@@ -112,16 +120,14 @@ def posting_segments(
     postings = materialize(described.drop(*traits))
 
     if postings.isEmpty():
-        assigned, names = postings.withColumn("segment", F.lit(0)), [""]
+        named = postings.withColumns({"segment": F.lit(0), "segment_name": F.lit("")})
     else:
-        model = _fit(postings, segments)
+        model = _fit(postings, segments, max_term_slots)
         save_model(spark, model, f"{folder}/segment_model")
-        vectorizer, *_, clusters = model.stages
-        assigned = model.transform(postings)
-        names = _segment_names(vectorizer.vocabulary, np.array(clusters.clusterCenters()))
-    name = F.get(F.lit(names), "segment").alias("segment_name")
+        assigned = materialize(model.transform(postings).select(*postings.columns, "segment"))
+        named = join_lookup(assigned, _segment_names(assigned), ["segment"], "left")
     segmented = replace_table(
-        assigned.select(*shown, "yearly_pay", "segment", name), f"{folder}/posting_segments"
+        named.select(*shown, "yearly_pay", "segment", "segment_name"), f"{folder}/posting_segments"
     )
     replace_table(segment_profiles(segmented), f"{folder}/segment_profiles")
     return segmented

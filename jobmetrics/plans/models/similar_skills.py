@@ -1,21 +1,21 @@
 """Skills that stand in for each other, found by the company that they keep in postings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobmetrics.operators.itemsets import FrequentSets
 from jobmetrics.operators.lookup import join_lookup, join_stored
-from jobmetrics.operators.neighbors import nearest
-from jobmetrics.operators.summaries import top_rows
+from jobmetrics.operators.neighbors import similar_vectors
 from jobmetrics.plans.skills.combinations import MIN_POSTINGS, read_skill_baskets
 from jobmetrics.sources.tables import Inputs
-from jobmetrics.sources.workspace import materialize
+from jobmetrics.sources.workspace import materialize, stored_result
 
-# A skill is described by how often it occurs with each of this many most common skills.
-_DIMENSIONS = 256
+# A count is lowered by this many standard deviations before it is compared with chance.
+_CAUTION = 2.0
 
-# Only a skill in common use is worth suggesting: one that makes up one in this many mentions. By
-# that definition there are at most this many such skills, however large the data is.
-_ESTABLISHED_ONE_IN = 10_000
+# One companion in common, or a similarity below this, is no evidence that two skills are alike.
+_MIN_SHARED_COMPANIONS = 2
+_MIN_SIMILARITY = 0.25
 
 # In shorter names a single letter makes another word, as in "c++" and "c#".
 _LETTERS_PER_TYPO = 6
@@ -40,70 +40,71 @@ def usual_forms(baskets: DataFrame) -> DataFrame:
     return join_lookup(counts, names, ["key"]).drop("key")
 
 
-def context_vectors(baskets: DataFrame, forms: DataFrame) -> DataFrame:
-    """Per ``name`` a sparse unit vector: the square roots of the shares of its companions.
+def companion_weights(baskets: DataFrame, forms: DataFrame) -> DataFrame:
+    """Per ``name`` and companion ``feature``, their pointwise mutual information as ``weight``.
 
-    The dot product of two such vectors is the Bhattacharyya coefficient of the two distributions:
-    1 for the same companions in the same proportions, 0 for none in common.
+    That is the logarithm of how many times as often they are named together as chance would have
+    it. Only pairs that clearly beat chance get a row, so filler that goes with everything has none.
     """
-    common = [row.skill for row in top_rows(forms, "posting_count", "skill", _DIMENSIONS).collect()]
-    companions = F.filter("items", lambda item: item.isin(common))
-    index = F.array_position(F.lit(common).cast("array<string>"), F.col("companion")) - 1
-    by_spelling = (
-        baskets.withColumn("companion", F.explode(companions))
-        .withColumn("skill", F.explode(F.array_remove("items", F.col("companion"))))
-        .groupBy("skill", "companion")
-        .agg(F.sum("support").alias("support"))
+    pairs = FrequentSets(baskets, min_support=1).pairs
+    for side, role in (("a", "name"), ("b", "feature")):
+        pairs = join_stored(pairs, forms.select("skill", "name").toDF(side, role), [side])
+    pairs = pairs.where(F.col("name") != F.col("feature"))
+    both_ways = F.array(
+        F.struct("name", "feature"),
+        F.struct(F.col("feature").alias("name"), F.col("name").alias("feature")),
     )
-    by_name = (
-        join_stored(by_spelling, forms.select("skill", "name"), ["skill"])
-        .groupBy("name", index.alias("index"))
-        .agg(F.sum("support").alias("support"))
-        .groupBy("name")
-        .agg(
-            F.collect_list(F.struct("index", "support")).alias("counts"),
-            F.sum("support").alias("total"),
-        )
-    )
-    weights = F.transform("counts.support", lambda count: F.sqrt(count / F.col("total")))
-    return by_name.select("name", F.col("counts.index").alias("indices"), weights.alias("weights"))
+    counts = pairs.select(F.inline(both_ways), "support").groupBy("name", "feature")
+    counts = materialize(counts.agg(F.sum("support").cast("double").alias("together")))
+
+    totals = materialize(counts.groupBy("name").agg(F.sum("together").alias("total")))
+    all_pairs = totals.select(F.sum("total")).first()[0] or 1.0
+    for role in ("name", "feature"):
+        counts = join_stored(counts, totals.toDF(role, f"{role}_total"), [role])
+    by_chance = F.col("name_total") * F.col("feature_total") / all_pairs
+    # The square root of a count has a standard deviation of one half.
+    assured = F.pow(F.sqrt("together") - _CAUTION / 2, 2)
+    weighted = counts.withColumn("weight", F.log(assured / by_chance))
+    return weighted.where(F.col("weight") > 0).select("name", "feature", "weight")
 
 
 def _learned_relations(baskets: DataFrame, forms: DataFrame, limit: int, minimum: int) -> DataFrame:
     usage = forms.groupBy("name").agg(
         F.max("posting_count").alias("posting_count"), F.sum("posting_count").alias("mentions")
     )
-    well_known = usage.where(F.col("mentions") >= minimum)
-    skills = materialize(context_vectors(baskets, forms).join(well_known, "name"))
-    all_mentions = forms.select(F.sum("posting_count")).scalar()
-    established = skills.where(F.col("mentions") * _ESTABLISHED_ONE_IN >= all_mentions)
-    neighbors = nearest(established, _DIMENSIONS, limit, bound=_ESTABLISHED_ONE_IN)
-    related = skills.select("*", F.posexplode(neighbors).alias("place", "neighbor")).select(
-        F.col("name").alias("skill"),
-        "posting_count",
-        F.col("neighbor.name").alias("related_skill"),
-        F.least("neighbor.score", F.lit(1.0)).alias("similarity"),
-        (F.col("place") + 1).alias("related_rank"),
+    known = materialize(usage.where(F.col("mentions") >= minimum).drop("mentions"))
+    weights = join_stored(companion_weights(baskets, forms), known, ["name"], "left_semi")
+    pairs = similar_vectors(materialize(weights)).where(
+        (F.col("shared") >= _MIN_SHARED_COMPANIONS) & (F.col("similarity") >= _MIN_SIMILARITY)
     )
-
-    related_counts = skills.select("name", "posting_count").toDF("related_skill", "related_count")
+    related = pairs.select("name", "other", "similarity")
+    related = related.union(pairs.select("other", "name", "similarity"))
+    related = related.toDF("skill", "related_skill", "similarity")
+    for side, count in (("skill", "posting_count"), ("related_skill", "related_count")):
+        related = join_stored(related, known.toDF(side, count), [side])
+
+    # This window sees the few pairs for which a skill was compared.
+    best_first = Window.partitionBy("skill").orderBy(F.desc("similarity"), "related_skill")
     is_typo = F.levenshtein("skill", "related_skill") * _LETTERS_PER_TYPO <= F.length("skill")
     is_rarer = F.col("posting_count") < F.col("related_count")
     return (
-        join_stored(related.where(F.col("similarity") > 0), related_counts, ["related_skill"])
+        related.withColumn("related_rank", F.row_number().over(best_first))
+        .where(F.col("related_rank") <= limit)
         .withColumn("relation", F.when(is_typo & is_rarer, "spelling").otherwise("alternative"))
         .drop("related_count")
     )
 
 
+@stored_result
 def related_skills(
     spark: SparkSession, data: Inputs, limit: int = 5, min_postings: int = MIN_POSTINGS
 ) -> DataFrame:
-    """For each skill, its usual spelling or the established skills that can stand in for it.
+    """For each skill, its usual spelling or the skills that can stand in for it.
 
     A variant that differs only in spacing, punctuation or a doubled letter points to the usual
     form, however rare it is, and its postings count for that form. A form with ``min_postings``
-    gets the ``limit`` established skills that postings name with the most similar companions. The
+    gets up to ``limit`` others that postings name with the most similar companions, and none if its
+    companions are no more than chance. The
     ``relation`` is ``spelling`` where the skill can be merged into the related one, which includes
     a typing error that keeps the company of the right word, and otherwise ``alternative``.
     """

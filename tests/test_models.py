@@ -90,6 +90,28 @@ def test_recent_values_do_not_leak_and_the_stored_model_agrees(
     assert scored.first()[-1] == prediction
 
 
+def many_titles_and_a_rare_one(spark) -> dict:
+    """2,500 titles with a category each, and a dear one that is posted less often than any."""
+    titles = [f"Grade{number}" for number in range(2500)] * 10
+    rows = [posting(30_000, business_title=title, job_category=title) for title in titles]
+    rows += [posting(200_000, business_title="Harbor Pilot", job_category="Pilotage")] * 9
+    rows = [row | {"job_id": job_id, "posting_date": OLD} for job_id, row in enumerate(rows)]
+    return {"postings": as_frame(spark, [*rows, rows[-1] | {"posting_date": RECENT}])}
+
+
+def test_a_rare_title_keeps_its_pay_and_category_among_thousands(spark):
+    data = many_titles_and_a_rare_one(spark)
+    assert predict_salary(spark, data).first().predicted_salary == pytest.approx(200_000, rel=0.05)
+    assert predict_job_category(spark, data).first().predicted_category == "Pilotage"
+
+
+def test_typing_errors_in_pay_hardly_move_a_suggestion(spark):
+    amounts = [50_000] * 18 + [500_000, 5e11]
+    rows = [posting(pay, job_id=job_id, posting_date=OLD) for job_id, pay in enumerate(amounts)]
+    data = {"postings": as_frame(spark, [*rows, posting(posting_date=RECENT)])}
+    assert predict_salary(spark, data).first().predicted_salary == pytest.approx(50_000, rel=0.05)
+
+
 def test_suggestions_do_not_depend_on_how_the_postings_are_partitioned(spark):
     numbers = F.explode(F.sequence(F.lit(0), F.lit(40_000)))
     pay = 30_000.0 + F.pmod(F.xxhash64("job_id"), F.lit(90_000))
@@ -164,6 +186,14 @@ def test_segments_find_planted_trades(spark, tmp_path, output_dir):
     assert_same_rows(profiles.select("job_count", "mean_yearly_pay"), expected)
 
 
+def test_a_small_trade_is_told_apart_by_its_own_skills(spark):
+    lists = ["typing,filing"] * 3000 + ["diving,salvage"] * 4
+    rows = [posting(job_id=job_id, preferred_skills=skills) for job_id, skills in enumerate(lists)]
+    result = posting_segments(spark, {"postings": as_frame(spark, rows)}, segments=2)
+    name, size = result.groupBy("segment_name").count().orderBy("count").first()
+    assert name.startswith("diving, salvage") and size == 4
+
+
 def test_every_awkward_posting_gets_a_segment(spark, awkward_data):
     result = posting_segments(spark, awkward_data, segments=4)
     shown = result.select("job_id", "posting_type", "business_title")
@@ -200,6 +230,24 @@ def test_related_skills_find_planted_spellings_and_trades(spark, tmp_path):
             assert similarities == sorted(similarities, reverse=True)
 
 
+def test_substitutes_outrank_filler_and_a_niche_survives_commoner_skills(spark):
+    rng, niche = random.Random(5), ["diving", "salvage", "welding", "sonar"]
+    trades = [[f"trade{trade} skill{letter}" for letter in "abcdefghij"] for trade in range(30)]
+    lists = [rng.sample(trade, 5) for trade in trades for _ in range(60)] + [niche] * 8
+    lists += [[tool, "ledgers", "payroll", "audits"] for tool in ("excel", "calc")] * 20
+    lists = [skills + rng.sample(["teamwork", "punctuality", "manners"], 2) for skills in lists]
+    rows = [posting(job_id=n, preferred_skills=",".join(skills)) for n, skills in enumerate(lists)]
+
+    found = defaultdict(list)
+    result = related_skills(spark, {"postings": as_frame(spark, rows)})
+    for row in result.orderBy("related_rank").collect():
+        found[row.skill].append(row.related_skill)
+    assert (found["excel"][0], found["calc"][0]) == ("calc", "excel")
+    assert all({skill, *found[skill]} == set(niche) for skill in niche)
+    assert all(len(found[skill]) == 5 and set(found[skill]) < set(t) for t in trades for skill in t)
+    assert not found["teamwork"]
+
+
 def test_related_skills_of_awkward_postings_are_real_skills(spark, awkward_data):
     skills = {row["skill"] for row in defined_rows("posting_skills", awkward_data)}
     rows = related_skills(spark, awkward_data).collect()
