@@ -26,11 +26,16 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
-def utc_week_start(instant: Column) -> Column:
-    """The Monday that starts an instant's week in UTC, whatever the session's time zone."""
+def utc_date(instant: Column) -> Column:
+    """The day of an instant in UTC, whatever the session's time zone."""
     micros = F.unix_micros(instant)
     midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
-    return F.trunc(F.date_from_unix_date((midnight / MICROS_PER_DAY).cast("int")), "week")
+    return F.date_from_unix_date((midnight / MICROS_PER_DAY).cast("int"))
+
+
+def utc_week_start(instant: Column) -> Column:
+    """The Monday that starts an instant's week in UTC."""
+    return F.trunc(utc_date(instant), "week")
 
 
 def years_between(start: Column, end: Column) -> Column:

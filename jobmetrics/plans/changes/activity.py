@@ -1,71 +1,134 @@
-"""What agencies do with their listings: which fields they edit, and how soon they withdraw."""
+"""What agencies do with their listings: which fields they edit, and how long these stay up."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobmetrics.functions.dates import MICROS_PER_DAY
+from jobmetrics.functions.dates import parse_date, utc_date
 from jobmetrics.functions.digest import canonical_text, short_identity
 from jobmetrics.operators.listings import CHANGE_ORDER, as_changes, is_withdrawal
+from jobmetrics.operators.lookup import join_stored
 from jobmetrics.operators.ordered import previous_row, scan_groups
 from jobmetrics.schema import LISTING_KEY, POSTING_SCHEMA
+from jobmetrics.sources.postings import read_postings
 from jobmetrics.sources.tables import Inputs, read_table
+from jobmetrics.sources.workspace import materialize
+
+_EDITABLE = [field for field in POSTING_SCHEMA if field.name not in LISTING_KEY]
+
+
+def _state() -> Column:
+    return F.transform(F.array(*map(canonical_text, _EDITABLE)), short_identity)
+
+
+def _differences(old: Column, new: Column) -> Column:
+    names = F.lit([field.name for field in _EDITABLE])
+    return F.sort_array(F.filter(names, lambda _name, at: ~old[at].eqNullSafe(new[at])))
+
+
+def _compare_with_postings(first_updates: DataFrame, raw: DataFrame) -> DataFrame:
+    """What each first update of a listing ``changed`` from the closest of its raw rows, if any."""
+    updates = first_updates.select(*LISTING_KEY, "update_id", "state")
+    changed = F.col("changed")
+    closest = (
+        join_stored(raw, updates, LISTING_KEY)
+        .withColumn("before", _state())
+        .withColumn("changed", _differences(F.col("before"), F.col("state")))
+        .groupBy("update_id")
+        .agg(F.min(F.struct(F.size(changed), changed))["changed"].alias("changed"))
+    )
+    return first_updates.join(closest, "update_id", "left").select("agency", changed)
 
 
 def edited_fields(spark: SparkSession, data: Inputs) -> DataFrame:
     """Per agency, how many updates changed each column from the listing's previous version.
 
-    A null ``column_name`` counts the updates that changed nothing. Withdrawals are passed over.
+    Before a listing's first update, that version is its row in the postings table, or the closest
+    of several. The ``outcome`` is ``changed``, with the ``column_name``, or else ``unchanged`` or
+    ``no_earlier_version``. Every update counts except withdrawals.
     """
-    fields = [field for field in POSTING_SCHEMA if field.name not in LISTING_KEY]
-    texts = F.array(*map(canonical_text, fields))
     versions = (
         as_changes(read_table(spark, data, "posting_updates"))
         .where(~is_withdrawal())
-        .withColumn("state", F.transform(texts, short_identity))
-        .select(*LISTING_KEY, *CHANGE_ORDER, "agency", "state")
+        .select(*LISTING_KEY, *CHANGE_ORDER, "agency", _state().alias("state"))
         .distinct()
     )
-    old, new = F.col("before.state"), F.col("state")
-    changed = F.filter(
-        F.lit([field.name for field in fields]), lambda _name, at: ~old[at].eqNullSafe(new[at])
-    )
+    versions = scan_groups(versions, LISTING_KEY, CHANGE_ORDER, before=previous_row("state"))
+    versions = materialize(versions)
+    before, changed = F.col("before.state"), F.col("changed")
+    later = versions.where(before.isNotNull())
+    later = later.select("agency", _differences(before, F.col("state")).alias("changed"))
+    first = _compare_with_postings(versions.where(before.isNull()), read_postings(spark, data))
+
+    outcome = F.when(changed.isNull(), "no_earlier_version").when(F.size(changed) > 0, "changed")
     return (
-        scan_groups(versions, LISTING_KEY, CHANGE_ORDER, before=previous_row("state"))
-        .where(old.isNotNull())
+        later.unionByName(first)
+        .withColumn("outcome", outcome.otherwise("unchanged"))
         .withColumn("column_name", F.explode_outer(changed))
-        .groupBy("agency", "column_name")
+        .groupBy("agency", "outcome", "column_name")
         .agg(F.count("*").alias("update_count"))
     )
 
 
+def _listing_spans(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per listing, its ``agency`` and the days ``appeared``, ``expires`` and ``withdrawn_on``."""
+    versions = (
+        as_changes(updates)
+        .unionByName(raw.where(F.col("job_id").isNotNull()), allowMissingColumns=True)
+        .withColumns({name: parse_date(F.col(name)) for name in ("posting_date", "post_until")})
+    )
+    day = utc_date(F.col("changed_at"))
+    # A row of the postings table has nulls in the change order, so it comes before every update.
+    recency = F.struct(*CHANGE_ORDER, "posting_date", "post_until", "agency")
+    is_version = F.col("update_id").isNull() | ~is_withdrawal()
+    last_version = F.max(F.when(is_version, recency))
+    announced = F.min(F.when(F.col("change_type") == "new", day))
+    return versions.groupBy(*LISTING_KEY).agg(
+        F.coalesce(last_version, F.max(recency))["agency"].alias("agency"),
+        F.coalesce(F.min(F.when(is_version, F.col("posting_date"))), announced).alias("appeared"),
+        last_version["post_until"].alias("expires"),
+        F.max_by(F.when(~is_version, day), recency).alias("withdrawn_on"),
+    )
+
+
 def listing_survival(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Per agency, the share of listings that are still up each week after they first appeared.
+    """Per agency, the share of listings that are still up each week after they appeared.
+
+    The listings are those with a job number in the postings table or the feed. One appears on its
+    earliest posting date, or else when the feed announced it. It ends when its latest closing date
+    passes or its last change withdraws it, whichever is first. The others count as ``at_risk``
+    until the feed ends (Kaplan and Meier, 1958), so that young listings do not bias the share.
 
-    A listing ends if its last change is a withdrawal. The others count as ``at_risk`` for as long
-    as the feed has watched them (Kaplan and Meier, 1958), so that young listings do not bias the
-    share. There is a row for each week, counted from 0, in which listings were withdrawn.
+    There is a row for each week, counted from 0, in which listings ended. A row with a null week
+    counts the listings whose appearance is unknown.
     """
-    changes = as_changes(read_table(spark, data, "posting_updates"))
-    moment, order = F.unix_micros("changed_at"), F.struct(*CHANGE_ORDER)
-    listings = changes.groupBy(*LISTING_KEY).agg(
-        F.min_by("agency", F.when(~is_withdrawal(), order)).alias("agency"),
-        F.min(F.when(~is_withdrawal(), moment)).alias("start"),
-        F.max_by(F.when(is_withdrawal(), moment), order).alias("end"),
+    updates = read_table(spark, data, "posting_updates")
+    listings = materialize(_listing_spans(read_postings(spark, data), updates))
+    watched_until = F.coalesce(
+        updates.select(utc_date(F.max("process_date"))).scalar(),
+        listings.select(F.max("appeared")).scalar(),
     )
-    watched = F.coalesce("end", changes.select(F.max(moment)).scalar()) - F.col("start")
+    withdrawn_on, end = F.col("withdrawn_on"), F.col("end")
+    days = F.datediff(F.coalesce(end, "today"), "appeared")
     weeks = (
-        listings.where(F.col("start").isNotNull())
-        .withColumn("week_no", (watched / (7 * MICROS_PER_DAY)).cast("int"))
+        listings.withColumn("today", watched_until)
+        .withColumn("passed", F.when(F.col("expires") < F.col("today"), F.col("expires")))
+        .withColumn("end", F.least(withdrawn_on, "passed"))
+        .withColumn("week_no", F.when(days < 0, 0).otherwise(days / 7).cast("int"))
         .groupBy("agency", "week_no")
-        .agg(F.count("*").alias("last_seen"), F.count("end").alias("withdrawn"))
+        .agg(
+            F.count("*").alias("last_seen"),
+            F.count_if(end == withdrawn_on).alias("withdrawn"),
+            (F.count(end) - F.count_if(end == withdrawn_on)).alias("expired"),
+        )
     )
 
     # These windows see one row per agency and week.
-    by_agency = Window.partitionBy("agency")
-    survivors = 1 - F.col("withdrawn") / F.col("at_risk")
+    is_dated, ended = F.col("week_no").isNotNull(), F.col("withdrawn") + F.col("expired")
+    by_agency = Window.partitionBy("agency", is_dated)
+    share = F.product(1 - ended / F.col("at_risk")).over(by_agency.orderBy("week_no"))
     return (
         weeks.withColumn("at_risk", F.sum("last_seen").over(by_agency.orderBy(F.desc("week_no"))))
-        .where(F.col("withdrawn") > 0)
-        .withColumn("share_listed", F.product(survivors).over(by_agency.orderBy("week_no")))
-        .select("agency", "week_no", "at_risk", "withdrawn", "share_listed")
+        .where((ended > 0) | ~is_dated)
+        .withColumn("share_listed", F.when(is_dated, share))
+        .select("agency", "week_no", "at_risk", "withdrawn", "expired", "share_listed")
     )

@@ -1,23 +1,48 @@
-WITH texts AS (
-    SELECT update_id, job_id, posting_type, changed_at, agency AS editor,
-           COLUMNS(* EXCLUDE (update_id, job_id, posting_type, changed_at, change_type,
-                              posting_updated, process_date))::VARCHAR
-    FROM (SELECT * REPLACE (if(salary_range_from = 0, 0, salary_range_from) AS salary_range_from,
-                            if(salary_range_to = 0, 0, salary_range_to) AS salary_range_to)
-          FROM ${listing_changes})
-    WHERE change_type <> 'withdraw'
+WITH versions AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY changed_at NULLS FIRST, update_id) AS version_no,
+           * EXCLUDE (changed_at, change_type, posting_updated, process_date)
+             REPLACE (if(salary_range_from = 0, 0, salary_range_from) AS salary_range_from,
+                      if(salary_range_to = 0, 0, salary_range_to) AS salary_range_to)
+    FROM (FROM ${listing_changes} WHERE change_type <> 'withdraw'
+          UNION ALL BY NAME SELECT DISTINCT * FROM postings)
+),
+texts AS MATERIALIZED (
+    FROM (SELECT version_no,
+                 COLUMNS(* EXCLUDE (version_no, update_id, job_id, posting_type))::VARCHAR
+          FROM versions)
+    UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (version_no))))
+),
+updates AS MATERIALIZED (
+    SELECT version_no, job_id, posting_type, agency,
+           lag(version_no) OVER (PARTITION BY job_id, posting_type ORDER BY version_no) AS before
+    FROM versions
+    WHERE update_id IS NOT NULL
+),
+earlier AS (
+    SELECT version_no, before FROM updates WHERE before IS NOT NULL
+    UNION ALL
+    SELECT updates.version_no, raw.version_no
+    FROM updates JOIN versions raw
+        ON raw.job_id = updates.job_id AND raw.posting_type IS NOT DISTINCT FROM updates.posting_type
+    WHERE before IS NULL AND raw.update_id IS NULL
 ),
 compared AS (
-    SELECT update_id, editor, column_name, text IS DISTINCT FROM lag(text) OVER past AS changed
-    FROM texts UNPIVOT INCLUDE NULLS (
-        text FOR column_name IN (COLUMNS(* EXCLUDE (update_id, job_id, posting_type, changed_at,
-                                                    editor)))
-    )
-    WINDOW past AS (PARTITION BY job_id, posting_type, column_name ORDER BY changed_at, update_id)
-    QUALIFY row_number() OVER past > 1
+    SELECT earlier.version_no,
+           coalesce(list(own.column_name ORDER BY own.column_name)
+                        FILTER (own.text IS DISTINCT FROM other.text), []) AS changed
+    FROM earlier
+    JOIN texts own USING (version_no)
+    JOIN texts other ON other.version_no = before AND other.column_name = own.column_name
+    GROUP BY earlier.version_no, before
+),
+closest AS (
+    SELECT DISTINCT ON (version_no) * FROM compared ORDER BY len(changed), changed
 )
-SELECT editor AS agency, column_name, count(*) AS update_count
-FROM (SELECT editor, column_name FROM compared WHERE changed
-      UNION ALL
-      SELECT editor, NULL FROM compared GROUP BY update_id, editor HAVING NOT bool_or(changed))
+SELECT agency, outcome, column_name, count(*) AS update_count
+FROM (SELECT agency,
+             CASE WHEN changed IS NULL THEN 'no_earlier_version'
+                  WHEN len(changed) > 0 THEN 'changed'
+                  ELSE 'unchanged' END AS outcome,
+             unnest(if(len(changed) > 0, changed, [NULL])) AS column_name
+      FROM updates LEFT JOIN closest USING (version_no))
 GROUP BY ALL

@@ -1,6 +1,6 @@
 """Agency and category names that split one group of the KPIs into several."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmetrics.operators.lookup import join_lookup, join_stored
@@ -10,20 +10,23 @@ from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
 
+def _plain(name: str) -> Column:
+    return F.trim(F.regexp_replace(F.lower(name), r"[\s\p{Z}]+", " "))
+
+
 def name_variants(spark: SparkSession, data: Inputs) -> DataFrame:
     """Agency and category names that differ from a more common one only in case or spacing.
 
     The KPIs count each as a group of its own. ``usual_name`` is the name to correct it to.
     """
     columns = ["agency", "job_category"]
-    plain = F.trim(F.regexp_replace(F.lower("name"), r"[\s\p{Z}]+", " "))
     names = materialize(
         read_curated(spark, data, *columns)
         .unpivot([], columns, "column_name", "name")
         .where(F.col("name").isNotNull())
         .groupBy("column_name", "name")
         .agg(F.count("*").alias("job_count"))
-        .withColumn("plain", plain)
+        .withColumn("plain", _plain("name"))
     )
     alike = ["column_name", "plain"]
     usual = first_per_group(names, alike, -F.col("job_count"), "name").withColumnsRenamed(
@@ -54,23 +57,34 @@ def postings_by_field(spark: SparkSession, data: Inputs) -> DataFrame:
     """Postings and mean pay per field of work, counting a posting for each field that it names.
 
     Agencies run two categories together where both apply, and ``top_categories`` takes that for a
-    third. ``shared_count`` is the number of such postings of a field.
+    third. ``shared_count`` is the number of such postings of a field. Case and spacing are ignored,
+    and a field is shown in its most common spelling. Postings without a category have a null field.
     """
-    categories = materialize(
+    spellings = (
         read_curated(spark, data, "job_category", "avg_salary")
-        .groupBy("job_category")
+        .groupBy(F.col("job_category").alias("spelling"))
         .agg(F.count("*").alias("postings"), F.sum("avg_salary").alias("pay"))
     )
+    most_common = F.min(F.struct(-F.col("postings"), "spelling"))["spelling"]
+    categories = materialize(
+        spellings.groupBy(F.nullif(_plain("spelling"), F.lit("")).alias("job_category")).agg(
+            F.sum("postings").alias("postings"),
+            F.sum("pay").alias("pay"),
+            most_common.alias("field"),
+        )
+    )
     compounds = compound_categories(categories.select("job_category"))
     fields = F.array_distinct(F.coalesce("fields", F.array("job_category")))
     shared = F.when(F.size(fields) > 1, F.col("postings")).otherwise(0)
-    return (
+    totals = (
         categories.join(compounds, "job_category", "left")
-        .withColumn("field", F.explode(fields))
-        .groupBy("field")
+        .withColumn("plain", F.explode(fields))
+        .groupBy("plain")
         .agg(
             F.sum("postings").alias("job_count"),
             F.sum(shared).alias("shared_count"),
             (F.sum("pay") / F.sum("postings")).alias("mean_salary"),
         )
     )
+    names = categories.select(F.col("job_category").alias("plain"), "field")
+    return names.join(totals, "plain", "right").drop("plain")

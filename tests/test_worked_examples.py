@@ -1,5 +1,6 @@
 """Analyses on inputs that are small enough to work out by hand."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from jobmetrics.plans.changes.activity import edited_fields, listing_survival
@@ -17,8 +18,9 @@ def postings(spark, *rows: dict) -> dict:
     return {"postings": as_frame(spark, [row | {"job_id": n} for n, row in enumerate(rows)])}
 
 
-def feed(spark, *rows: dict) -> dict:
-    return {"posting_updates": as_frame(spark, rows, "posting_updates")}
+def feed(spark, *rows: dict, earlier: Sequence[dict] = ()) -> dict:
+    updates = as_frame(spark, rows, "posting_updates")
+    return {"posting_updates": updates, "postings": as_frame(spark, earlier)}
 
 
 def test_peers_are_other_agencies_in_the_365_days_before(spark):
@@ -72,21 +74,49 @@ def test_hiring_more_of_a_dear_title_is_not_pay_growth(spark):
 def test_categories_are_taken_apart_only_into_known_ones(spark):
     offers = {"Law, Order": 1, "Sea Transit": 3, "Sea Transit Law, Order": 5, "Law, Order ": 7}
     data = postings(spark, *[posting(pay, job_category=name) for name, pay in offers.items()])
-    fields = [("Law, Order", 2, 1, 3.0), ("Sea Transit", 2, 1, 4.0), ("Law, Order ", 1, 0, 7.0)]
+    fields = [("Law, Order", 3, 1, 13 / 3), ("Sea Transit", 2, 1, 4.0)]
     assert_same_rows(postings_by_field(spark, data), fields)
     variants = [("job_category", "Law, Order ", 1, "Law, Order", 1)]
     assert_same_rows(name_variants(spark, data), variants)
 
 
+def test_fields_are_found_whatever_their_case_and_spacing(spark):
+    names = ["Law", "Law", "LAW", "Sea Transit", "sea  transit LAW ", "Air Law", " ", None]
+    data = postings(spark, *[posting(10, job_category=name) for name in names])
+    expected = [("Law", 4, 1), ("Sea Transit", 2, 1), ("Air Law", 1, 0), (None, 2, 0)]
+    assert_same_rows(postings_by_field(spark, data).drop("mean_salary"), expected)
+
+
 def test_edits_are_compared_in_the_order_in_which_they_were_made(spark):
     changed = {"business_title": None, "post_until": "2025"}
     data = feed(spark, update(3, 1, published=9), update(2, 2, **changed), update(1, 3, **changed))
-    expected = [("business_title", 1), ("post_until", 1), (None, 1)]
+    expected = [("changed", name, 1) for name in changed]
+    expected += [("unchanged", None, 1), ("no_earlier_version", None, 1)]
     assert_same_rows(edited_fields(spark, data).drop("agency"), expected)
 
 
+def test_a_first_edit_is_compared_with_the_closest_row_of_the_postings(spark):
+    earlier = [posting(business_title="Mate"), posting(7, business_title="Cook"), posting(job_id=2)]
+    result = edited_fields(spark, feed(spark, update(1, 1), earlier=earlier))
+    assert_same_rows(result, [("Ferry Office", "changed", "business_title", 1)])
+
+
 def test_a_young_listing_counts_only_while_it_was_watched(spark):
-    opened = [update(n, day, job_id=n) for n, day in enumerate([0, 0, 0, 20])]
+    new = {"change_type": "new", "posting_date": "TBD"}
+    opened = [update(n, day, job_id=n, **new) for n, day in enumerate([0, 0, 0, 20])]
     closed = [update(9 + n, day, job_id=n, change_type="withdraw") for n, day in enumerate([3, 21])]
     survival = listing_survival(spark, feed(spark, *opened, *closed))
-    assert_same_rows(survival.drop("agency"), [(0, 4, 1, 3 / 4), (3, 2, 1, 3 / 8)])
+    assert_same_rows(survival.drop("agency"), [(0, 4, 1, 0, 3 / 4), (3, 2, 1, 0, 3 / 8)])
+
+
+def test_listings_last_from_their_posting_date_to_withdrawal_or_expiry(spark):
+    edited_first = update(1, 0, job_id=1, posting_date="2023-12-04")
+    withdrawals = [update(1 + n, 7, job_id=n, change_type="withdraw") for n in (1, 2, 3, 9)]
+    earlier = [
+        posting(job_id=2, posting_date="2023-12-25"),
+        posting(job_id=3, posting_date="2023-01-01", post_until="2023-01-08"),
+        posting(job_id=4, posting_date="2023-01-01", post_until="2099-12-31"),
+    ]
+    survival = listing_survival(spark, feed(spark, edited_first, *withdrawals, earlier=earlier))
+    expected = [(1, 4, 0, 1, 0.75), (2, 3, 1, 0, 0.5), (5, 2, 1, 0, 0.25), (None, 1, 1, 0, None)]
+    assert_same_rows(survival.drop("agency"), expected)
