@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, build the KPI report from CSV files, or ask in SQL."""
+"""The command line: list and run jobs, load CSV files or report on them, and ask in SQL."""
 
 import argparse
 import ast
@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmetrics.catalog import JOBS
 from jobmetrics.plans.curation.curated import sql_over_postings
+from jobmetrics.plans.ingest.answers import curate_deliveries
+from jobmetrics.plans.ingest.landing import load_export
 from jobmetrics.plans.kpis.report import report_from_csv
 from jobmetrics.settings import SESSION_DEFAULTS, apply_defaults
+from jobmetrics.sources.exports import read_deliveries
 from jobmetrics.sources.outputs import replace_table
+from jobmetrics.sources.postings import CURATED_TABLE
 from jobmetrics.streaming.runner import Pace
 
 
@@ -76,17 +80,19 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _report(options: argparse.Namespace) -> None:
-    tables = report_from_csv(
-        _session(), options.input, options.output, options.same_layout, options.multiline
-    )
-    for name, rows in tables.items():
+    for name, rows in report_from_csv(_session(), options.input, options.output).items():
         _show(name, rows, options.show)
 
 
+def _load(options: argparse.Namespace) -> None:
+    _show("postings", load_export(_session(), options.input, options.output), options.show)
+
+
 def _sql(options: argparse.Namespace) -> None:
-    answer = sql_over_postings(
-        _session(), options.data_dir, options.statement, parameters=dict(options.set)
-    )
+    spark, data = _session(), options.data_dir
+    if options.csv:
+        data = {CURATED_TABLE: curate_deliveries(read_deliveries(spark, options.csv), data)}
+    answer = sql_over_postings(spark, data, options.statement, parameters=dict(options.set))
     if options.output:
         answer = replace_table(answer, f"{options.output}/answer")
     _show("answer", answer, options.show)
@@ -118,20 +124,17 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("report", parents=[printing], help="KPIs from CSV exports")
     report.add_argument("input", help="CSV file, folder or pattern, or a table of deliveries")
     report.add_argument("output", help="folder for the KPI tables")
-    report.add_argument(
-        "--same-layout", action="store_true", help="all files share a header and may be of any size"
-    )
-    report.add_argument(
-        "--no-multiline",
-        dest="multiline",
-        action="store_false",
-        help="with --same-layout: no field holds a line break, so files can be split among tasks",
-    )
     report.set_defaults(command=_report)
 
+    load = commands.add_parser("load", parents=[printing], help="a typed table from a CSV export")
+    load.add_argument("input", help="CSV file of any size")
+    load.add_argument("output", help="folder for the table")
+    load.set_defaults(command=_load)
+
     sql = commands.add_parser("sql", parents=[querying], help="query the curated postings")
     sql.add_argument("data_dir")
     sql.add_argument("statement", help="SQL over the view jobs")
+    sql.add_argument("--csv", metavar="INPUT", help="first curate these exports into data_dir")
     sql.set_defaults(command=_sql)
     return parser
 

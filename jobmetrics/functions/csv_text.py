@@ -14,7 +14,8 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The repeated groups are possessive, so matching takes linear time and no stack on long fields.
 # The character classes inside them are not, as Java has a faster loop for the greedy kind.
-_QUOTED = r'"(?:[^"]+|"")*+"'
+_OPENED = r'"(?:[^"]+|"")*+'
+_QUOTED = f'{_OPENED}"'
 _RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*),"
 
@@ -37,6 +38,11 @@ def _is_entirely(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the first line of a record ends in a quoted field that is still open."""
+    return _is_entirely(line, f'(?:(?:{_QUOTED}|(?!"))[^,]*,)*+{_OPENED}')
+
+
 def first_record(content: Column) -> Column:
     """The text of a file's first record; null if it has none."""
     return F.regexp_substr(_without_mark(content), F.lit(_RECORD))

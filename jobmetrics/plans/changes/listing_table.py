@@ -1,11 +1,12 @@
-"""A stored table of listings that takes in changes without being rewritten."""
+"""A stored table of listings that takes in changes without being rewritten for each batch."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from jobmetrics.operators.layout import covering_test, laid_out_by
 from jobmetrics.operators.listings import CHANGE_ORDER, is_withdrawal, latest_changes
-from jobmetrics.operators.lookup import join_lookup, join_null_safe, join_stored, narrowed_to
+from jobmetrics.operators.lookup import fits_broadcast, join_null_safe, join_stored
 from jobmetrics.schema import LISTING_KEY, POSTING_SCHEMA
 from jobmetrics.sources.batch_store import MAX_PARTS, Batch, BatchStore
 from jobmetrics.sources.workspace import materialize
@@ -15,62 +16,80 @@ _CHANGE_FIELDS = [
     StructField("change_type", StringType()),
     StructField("changed_at", TimestampType()),
 ]
+_JOB_IDS_PER_RUN = 2**16
 
 
 class ListingTable:
-    """Starting rows, overlaid by the deciding change of every listing that has one.
+    """Starting rows, overlaid by the recent changes.
 
-    A batch writes only its own changes, however large the table is. Withdrawals are stored too, so
-    that an older change that arrives late cannot bring a listing back. ``schema`` gives the columns
-    of a row, which include the listing key.
+    A batch writes its own changes and reads only the stored runs of job numbers that it touches.
+    Once the changes are in too many parts, or their keys too many to broadcast, they are folded
+    into the starting rows. So reading the table never shuffles those.
+
+    A withdrawal stays as a row without content, so that an older change that arrives late cannot
+    bring its listing back. ``schema`` gives the columns of a row, which include the listing key.
     """
 
     def __init__(self, store: BatchStore, schema: StructType = POSTING_SCHEMA) -> None:
         self._store = store
-        self._row_schema = schema
-        self._change_schema = StructType(_CHANGE_FIELDS + schema.fields)
+        self._columns = schema.names
+        self._schema = StructType(_CHANGE_FIELDS + schema.fields)
 
     def start(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """Store the starting rows, of which a listing may have any number, and return them."""
-        return batch.replace("starting_rows", rows.select(self._row_schema.names))
+        arranged = laid_out_by(rows.select(self._columns), "job_id", _JOB_IDS_PER_RUN)
+        return batch.replace("starting_rows", arranged)
 
     def apply(self, batch: Batch, changes: DataFrame) -> DataFrame:
         """Store and return the changes that take effect: per listing the last, if it is news."""
-        offered = latest_changes(changes.select(self._change_schema.names))
+        offered = latest_changes(changes.select(self._schema.names))
         parts = self._store.part_count("changes")
-        if not parts:
-            return batch.append("changes", offered)
-        if parts >= MAX_PARTS:
-            batch.replace("changes", latest_changes(self._changes()))
+        news = self._without_outdated(materialize(offered)) if parts else offered
+        applied = batch.append("changes", news.sortWithinPartitions("job_id"))
 
-        offered = materialize(offered)
-        version = F.struct(*CHANGE_ORDER)
-        earlier = narrowed_to(self._changes(), offered.select(*LISTING_KEY))
-        held = earlier.groupBy(*LISTING_KEY).agg(F.max(version).alias("held"))
-        compared = join_null_safe(offered, held, LISTING_KEY, "left")
-        is_news = F.col("held").isNull() | (version > F.col("held"))
-        return batch.append("changes", compared.where(is_news).drop("held"))
+        recent = self._changes().unionByName(applied)
+        if parts >= MAX_PARTS or not fits_broadcast(recent.select(*LISTING_KEY)):
+            batch.replace("starting_rows", self._overlaid(recent))
+            batch.replace("changes", recent.limit(0))
+        return applied
 
     def rows(self) -> DataFrame:
-        """The table, with the ``update_id`` behind each row; null for a starting row."""
-        changed = latest_changes(self._changes()).where(~is_withdrawal())
-        listings = self._changes().select(*LISTING_KEY).distinct()
-        unchanged = join_lookup(self._starting_rows(), listings, LISTING_KEY, "left_anti")
-        both = changed.unionByName(unchanged, allowMissingColumns=True)
-        return both.select("update_id", *self._row_schema.names)
+        """The table, with the ``update_id`` behind each row; null for a row never changed."""
+        changes = self._changes()
+        current = self._starting_rows() if changes.isEmpty() else self._overlaid(changes)
+        return self._listed(current).select("update_id", *self._columns)
 
     def rows_of(self, listings: DataFrame) -> DataFrame:
         """The rows of the distinct listings in a stored table, as of the last published batch."""
-        stored = self._changes().unionByName(self._starting_rows(), allowMissingColumns=True)
-        versions = join_stored(stored, listings.select(*LISTING_KEY), LISTING_KEY, "left_semi")
+        versions = self._versions_of(listings)
         is_change = F.col("update_id").isNotNull()
         deciding = latest_changes(versions.where(is_change))
         unchanged = join_null_safe(versions.where(~is_change), deciding, LISTING_KEY, "left_anti")
-        current = deciding.where(~is_withdrawal()).unionByName(unchanged)
-        return current.select(self._row_schema.names)
+        return self._listed(deciding).unionByName(unchanged).select(self._columns)
+
+    def _versions_of(self, listings: DataFrame) -> DataFrame:
+        stored = self._changes().unionByName(self._starting_rows())
+        near = stored.where(covering_test(listings, "job_id"))
+        return join_stored(near, listings.select(*LISTING_KEY), LISTING_KEY, "left_semi")
+
+    def _without_outdated(self, offered: DataFrame) -> DataFrame:
+        version = F.struct(*CHANGE_ORDER)
+        earlier = self._versions_of(offered).where(F.col("update_id").isNotNull())
+        held = earlier.groupBy(*LISTING_KEY).agg(F.max(version).alias("held"))
+        compared = join_null_safe(offered, held, LISTING_KEY, "left")
+        return compared.where(F.col("held").isNull() | (version > F.col("held"))).drop("held")
+
+    def _overlaid(self, changes: DataFrame) -> DataFrame:
+        keys = changes.select(*LISTING_KEY)
+        unchanged = join_stored(self._starting_rows(), keys, LISTING_KEY, "left_anti")
+        return latest_changes(changes).unionByName(unchanged)
+
+    @staticmethod
+    def _listed(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("update_id").isNull() | ~is_withdrawal())
 
     def _starting_rows(self) -> DataFrame:
-        return self._store.read("starting_rows", self._row_schema)
+        return self._store.read("starting_rows", self._schema)
 
     def _changes(self) -> DataFrame:
-        return self._store.read("changes", self._change_schema)
+        return self._store.read("changes", self._schema)

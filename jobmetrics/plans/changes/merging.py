@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmetrics.functions.dates import utc_date
 from jobmetrics.functions.salary import range_midpoint
 from jobmetrics.functions.tallies import (
     TALLY_COLUMNS,
@@ -15,6 +16,7 @@ from jobmetrics.functions.tallies import (
 )
 from jobmetrics.operators.backlog import pending_batches
 from jobmetrics.operators.cleaning import curate, rejection_reason
+from jobmetrics.operators.layout import covering_test
 from jobmetrics.operators.listings import as_changes, is_withdrawal
 from jobmetrics.plans.changes.listing_table import ListingTable
 from jobmetrics.schema import LISTING_KEY
@@ -22,17 +24,40 @@ from jobmetrics.sources.batch_store import Batch, BatchStore
 from jobmetrics.sources.outputs import output_folder
 from jobmetrics.sources.postings import read_postings
 from jobmetrics.sources.tables import Inputs, read_table
+from jobmetrics.sources.workspace import materialize, temporary_tables
+
+
+def _day_checksums(updates: DataFrame) -> DataFrame:
+    """Per day of publication, a value that changes whenever the feed's rows of that day do."""
+    checksum = F.sum(F.xxhash64("update_id").cast("decimal(28)"))
+    return updates.groupBy("day").agg(checksum.alias("checksum"))
 
 
 def _work_off(
     store: BatchStore, updates: DataFrame, batches: int, apply: Callable[[Batch, DataFrame], object]
 ) -> None:
-    """Apply the updates that the store has not seen. Each batch also records which it held."""
-    seen = store.read("seen_updates") if store.part_count("seen_updates") else None
-    for pending in pending_batches(updates, "update_id", "process_date", seen, batches):
-        with store.batch("updates") as batch:
-            apply(batch, as_changes(pending))
-            batch.append("seen_updates", pending.select("update_id").distinct())
+    """Apply the updates that the store has not seen. Each batch also records which it held.
+
+    Update numbers are compared only for the days on which the feed differs from the last full run.
+    """
+    updates, seen = updates.withColumn("day", utc_date(F.col("process_date"))), None
+    with temporary_tables():
+        days = materialize(_day_checksums(updates))
+        if store.part_count("seen_updates"):
+            changed_days = materialize(days.subtract(store.read("seen_days", days.schema)))
+            if changed_days.isEmpty():
+                return
+            is_open = covering_test(changed_days, "day")
+            updates = updates.where(is_open)
+            seen = store.read("seen_updates", "update_id bigint, day date").where(is_open)
+        for pending in pending_batches(updates, "update_id", "process_date", seen, batches):
+            with store.batch("updates") as batch:
+                apply(batch, as_changes(pending))
+                held = pending.select("update_id", "day").distinct()
+                batch.extend("seen_updates", held.sortWithinPartitions("day"))
+        if store.part_count("seen_updates"):
+            with store.batch("caught up") as batch:
+                batch.replace("seen_days", days)
 
 
 def merge_updates(store: BatchStore, raw: DataFrame, updates: DataFrame, batches: int) -> DataFrame:

@@ -8,6 +8,7 @@ from jobmetrics.operators.cleaning import POSTING_KEY, clean, enrich
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import CURATED_TABLE, read_postings, read_valid
 from jobmetrics.sources.tables import Inputs
+from jobmetrics.sources.workspace import materialize
 
 PAY_BY_YEAR_AND_EDUCATION = """
     SELECT year(posting_date) AS posting_year,
@@ -48,12 +49,13 @@ def sql_over_postings(
 ) -> DataFrame:
     """Answer an analyst's SQL statement over the curated postings, offered as the view ``jobs``.
 
-    The view stays in the session for further statements. ``parameters`` gives the values of
-    ``:name`` markers. The default statement shows annual pay by year and education level.
+    The view lies over a stored table, so a statement reads only its own columns and its filters
+    reach the scan. Raw postings are curated and stored first. The view stays in the session for
+    further statements. ``parameters`` gives the values of ``:name`` markers. The default statement
+    shows annual pay by year and education level.
     """
     curated = read_valid(spark, data)
     if POSTING_KEY in curated.columns:
-        # Going by the key lets Spark leave the columns that a statement ignores out of the shuffle.
-        curated = curated.dropDuplicates([POSTING_KEY]).drop(POSTING_KEY)
+        curated = materialize(enrich(clean(read_postings(spark, data))))
     curated.createOrReplaceTempView(view)
     return spark.sql(statement, args=dict(parameters or {}))

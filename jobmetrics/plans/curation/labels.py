@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from jobmetrics.functions.keywords import FALLBACK_LABEL, FALLBACK_RANK
-from jobmetrics.operators.cleaning import POSTING_KEY, with_repeats
+from jobmetrics.operators.cleaning import without_repeats
 from jobmetrics.operators.summaries import first_per_group
-from jobmetrics.sources.postings import read_postings
+from jobmetrics.sources.postings import read_valid
 from jobmetrics.sources.tables import Inputs, read_table
-from jobmetrics.sources.workspace import materialize
+from jobmetrics.sources.workspace import materialize, stored_result
 
 SEARCHABLE_COLUMNS = (
     "business_title",
@@ -57,34 +57,42 @@ def _outcome(ladder: Sequence[Row], winner: Column) -> Column:
     )
 
 
-def _apply_page(raw: DataFrame, page: Sequence[Row], keep: Sequence[str]) -> DataFrame:
+def _apply_page(postings: DataFrame, page: Sequence[Row], keep: Sequence[str]) -> DataFrame:
     ladders = [list(rules) for _, rules in groupby(page, lambda rule: rule.rule_set)]
     winners = [_winner(ladder).alias(f"winner_{at}") for at, ladder in enumerate(ladders)]
     outcomes = [_outcome(ladder, F.col(f"winner_{at}")) for at, ladder in enumerate(ladders)]
-    lowered = {f"lowered_{name}": F.lower(name) for name in SEARCHABLE_COLUMNS}
-    searched = with_repeats(raw).withColumns(lowered).select(POSTING_KEY, *keep, *winners)
-    return searched.distinct().select(
-        POSTING_KEY, *keep, F.inline(F.array(*outcomes).cast(_OUTCOMES))
-    )
+    searched = without_repeats(postings, *keep, *winners)
+    return searched.select(*keep, F.inline(F.array(*outcomes).cast(_OUTCOMES)))
+
+
+@stored_result
+def _apply_pages(postings: DataFrame, pages: Iterator[list[Row]], keep: Sequence[str]) -> DataFrame:
+    """Clean the texts once, search them page by page, and take the first page with a match."""
+    texts = without_repeats(postings, *keep, *[f"lowered_{name}" for name in SEARCHABLE_COLUMNS])
+    texts = materialize(texts.withColumn("posting_no", F.monotonically_increasing_id()))
+    by_page = [
+        materialize(_apply_page(texts, page, ["posting_no", *keep]).withColumn("page", F.lit(at)))
+        for at, page in enumerate(pages)
+    ]
+    candidates = reduce(DataFrame.unionByName, by_page)
+    no_match = F.col("rule_id").isNull()
+    winners = first_per_group(candidates, ["posting_no", "rule_set"], no_match, "page")
+    return winners.drop("posting_no", "page")
 
 
 def label_postings(
-    raw: DataFrame, rules: DataFrame, keep: Sequence[str], rules_per_page: int = RULES_PER_PAGE
+    valid: DataFrame, rules: DataFrame, keep: Sequence[str], rules_per_page: int = RULES_PER_PAGE
 ) -> DataFrame:
-    """For each clean posting and rule set, the columns ``keep`` and the set's winning rule."""
+    """For each distinct posting and rule set, the columns ``keep`` and the set's winning rule.
+
+    ``valid`` holds curated postings or those of :func:`with_repeats`.
+    """
+    postings = valid.withColumns({f"lowered_{name}": F.lower(name) for name in SEARCHABLE_COLUMNS})
     rules = rules.orderBy("rule_set", "priority", "rule_id")
     first_rules = rules.take(rules_per_page + 1)
     if len(first_rules) <= rules_per_page:
-        return _apply_page(raw, first_rules, keep).drop(POSTING_KEY)
-
-    by_page = [
-        materialize(_apply_page(raw, page, keep).withColumn("page_no", F.lit(page_no)))
-        for page_no, page in enumerate(_pages(rules, rules_per_page))
-    ]
-    candidates = reduce(DataFrame.unionByName, by_page)
-    no_match = F.col("rule_id").isNull()
-    winners = first_per_group(candidates, [POSTING_KEY, "rule_set"], no_match, "page_no")
-    return winners.drop(POSTING_KEY, "page_no")
+        return _apply_page(postings, first_rules, keep)
+    return _apply_pages(postings, _pages(rules, rules_per_page), keep)
 
 
 def keyword_rule_labels(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -95,4 +103,4 @@ def keyword_rule_labels(spark: SparkSession, data: Inputs) -> DataFrame:
     """
     rules = read_table(spark, data, "keyword_rules")
     keep = ["job_id", "posting_type", "business_title"]
-    return label_postings(read_postings(spark, data), rules, keep)
+    return label_postings(read_valid(spark, data), rules, keep)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobmetrics.functions.digest import row_digest
 from jobmetrics.schema import POSTING_SCHEMA
-from jobmetrics.sources.exports import ARRIVAL_ORDER, delivered_postings, read_exports, with_header
+from jobmetrics.sources.exports import ARRIVAL_ORDER, delivered_postings, file_headers, read_exports
 from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize
 
@@ -20,7 +20,7 @@ def export_layouts(spark: SparkSession, data: Inputs) -> DataFrame:
         return F.array_join(names, ",")
 
     names, expected = F.col("names"), F.lit(POSTING_SCHEMA.names)
-    layouts = with_header(read_exports(spark, data)).where(names.isNotNull())
+    layouts = file_headers(read_exports(spark, data)).where(names.isNotNull())
     return (
         layouts.groupBy("status", names)
         .agg(

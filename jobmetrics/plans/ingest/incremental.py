@@ -1,21 +1,22 @@
 """Keeping a curated table current while CSV exports arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobmetrics.operators.backlog import pending_batches
 from jobmetrics.operators.cleaning import POSTING_KEY, with_repeats
+from jobmetrics.operators.layout import covering_test, laid_out_by
 from jobmetrics.operators.lookup import narrowed_to
 from jobmetrics.operators.summaries import first_per_group
 from jobmetrics.schema import POSTING_SCHEMA
 from jobmetrics.sources.batch_store import BatchStore
-from jobmetrics.sources.exports import ARRIVAL_ORDER, delivered_postings, read_exports, with_header
+from jobmetrics.sources.exports import ARRIVAL_ORDER, delivered_postings, file_headers, read_exports
 from jobmetrics.sources.outputs import output_folder
-from jobmetrics.sources.postings import CURATED_TABLE
+from jobmetrics.sources.postings import CURATED_TABLE, LOADED_EXPORTS
 from jobmetrics.sources.tables import Inputs
-from jobmetrics.sources.workspace import materialize
+from jobmetrics.sources.workspace import materialize, temporary_tables
 
 _FILES_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp, status string"
+_DAYS_PER_RUN = 32
 
 
 def _first_arrivals(deliveries: DataFrame) -> DataFrame:
@@ -28,7 +29,9 @@ def _first_arrivals(deliveries: DataFrame) -> DataFrame:
 class ExportLoader:
     """A curated postings table together with the record of the files that it was loaded from.
 
-    Both change in one atomic batch, so a load that is stopped can simply be started again.
+    Both change in one atomic batch, so a load that is stopped can simply be started again. The
+    postings are laid out by date. A repeat has the date of its original, so a batch looks for
+    repeats only among the stored postings of its own dates.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -55,19 +58,19 @@ class ExportLoader:
         return self._store.last_label() is None
 
     def _load_batch(self, deliveries: DataFrame) -> None:
-        seen = with_header(deliveries).select("file_id", "file_name", "delivered_at", "status")
+        seen = file_headers(deliveries).select("file_id", "file_name", "delivered_at", "status")
         with self._store.batch("load") as batch:
-            batch.append(CURATED_TABLE, self._not_yet_stored(_first_arrivals(deliveries)))
-            batch.append("files", seen)
+            added = self._not_yet_stored(_first_arrivals(deliveries))
+            batch.extend(CURATED_TABLE, laid_out_by(added, "posting_date", _DAYS_PER_RUN))
+            batch.extend("files", seen)
 
     def _not_yet_stored(self, postings: DataFrame) -> DataFrame:
         if self._is_new():
             return postings
         offered = materialize(postings)
         keys = self._store.read(CURATED_TABLE, f"{POSTING_KEY} binary, posting_date date")
-        # A repeat has the date of its original, so files that hold only older dates are skipped.
-        is_near = F.col("posting_date") >= offered.select(F.min("posting_date")).scalar()
-        stored = narrowed_to(keys.where(is_near).select(POSTING_KEY), offered.select(POSTING_KEY))
+        near = keys.where(covering_test(offered, "posting_date"))
+        stored = narrowed_to(near.select(POSTING_KEY), offered.select(POSTING_KEY))
         return offered.join(stored, POSTING_KEY, "left_anti")
 
 
@@ -80,8 +83,9 @@ def incremental_csv_load(
     if the job stops. A record that an earlier file held is not added again, so neither a resent
     file nor a second run changes anything.
     """
-    loader = ExportLoader(spark, f"{output_folder(spark, output_dir)}/loaded_exports")
-    loader.load(read_exports(spark, data), batches)
+    loader = ExportLoader(spark, f"{output_folder(spark, output_dir)}/{LOADED_EXPORTS}")
+    with temporary_tables():
+        loader.load(read_exports(spark, data, loaded=loader.files()), batches)
     return loader.postings().select(
         "first_file_id",
         "job_id",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobmetrics.functions.csv_text import fitting_types
 from jobmetrics.sources.exports import (
     data_records,
+    file_headers,
     is_usable,
     is_well_formed,
     read_exports,
@@ -16,7 +17,7 @@ from jobmetrics.sources.tables import Inputs
 
 def header_names(deliveries: DataFrame) -> DataFrame:
     """One row per header field with its column name and whether another field shares that name."""
-    fields = with_header(deliveries).select(
+    fields = file_headers(deliveries).select(
         "file_id", "names", F.posexplode("header").alias("position", "raw_name")
     )
     column_name = F.get("names", "position")

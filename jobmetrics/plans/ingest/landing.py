@@ -1,21 +1,30 @@
 """Landing CSV exports as one typed table, with an account of everything that was set aside."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmetrics.schema import POSTING_COLUMNS
 from jobmetrics.sources.exports import (
     as_postings,
     data_records,
+    file_headers,
     is_usable,
     is_well_formed,
+    read_deliveries,
     read_exports,
+    typed_records,
     with_header,
 )
 from jobmetrics.sources.outputs import new_versions, output_folder
 from jobmetrics.sources.tables import Inputs, write_table
-from jobmetrics.sources.workspace import cached
+from jobmetrics.sources.workspace import cached, temporary_tables
+
+_log = logging.getLogger(__name__)
+
+RECORD_SHAPES = ("whole", "short", "long")
 
 
 class Landed(NamedTuple):
@@ -29,9 +38,8 @@ class Landed(NamedTuple):
 def land(deliveries: DataFrame, output_dir: str) -> Landed:
     """Parse the deliveries once and store the three tables, replacing those of an earlier run."""
     files = with_header(deliveries)
-    skipped = files.where(~is_usable()).select(
-        "file_id", "file_name", F.col("status").alias("reason")
-    )
+    unusable = file_headers(deliveries).where(~is_usable())
+    skipped = unusable.select("file_id", "file_name", F.col("status").alias("reason"))
     records = data_records(files.where(is_usable()), ["file_id"])
     # The text of a record is only needed again if it goes to quarantine.
     records = records.withColumn("record", F.when(~is_well_formed(), F.col("record")))
@@ -52,5 +60,31 @@ def land_csv_exports(spark: SparkSession, data: Inputs, output_dir: str | None =
     Columns are matched by header name; repeats stay and dates remain text. Records with the wrong
     number of fields go to ``malformed_records``, and ``skipped_files`` lists the unusable files.
     """
-    deliveries = read_exports(spark, data)
-    return land(deliveries, output_folder(spark, output_dir)).postings
+    with temporary_tables():
+        return land(read_exports(spark, data), output_folder(spark, output_dir)).postings
+
+
+def load_export(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """Store every record of a CSV export of any size as ``postings``, and return that table.
+
+    Nothing is set aside. ``record_shape`` is ``short`` if a record has fewer fields than the
+    header, and the missing ones are null; ``long`` if it has more, which are ignored; and else
+    ``whole``. The table ``record_counts`` gives the number of each. Raises ``FileNotFoundError`` if
+    the export is missing, and ``ValueError`` if two of its columns have the same name.
+    """
+    tables = ["postings", "record_counts"]
+    with temporary_tables(), new_versions(spark, output_dir, tables) as folders:
+        deliveries = read_deliveries(spark, input_path)
+        if ambiguous := file_headers(deliveries).where("status = 'name_collision'").first():
+            raise ValueError(f"{ambiguous.file_name} repeats a column name: {ambiguous.header}")
+
+        surplus = F.size("fields") - F.col("header_fields")
+        shape = F.when(surplus < 0, "short").when(surplus > 0, "long").otherwise("whole")
+        records = data_records(with_header(deliveries)).where(F.col("record").isNotNull())
+        typed = typed_records(records.withColumn("record_shape", shape), ["record_shape"])
+        loaded = write_table(typed.select(*POSTING_COLUMNS, "record_shape"), folders["postings"])
+
+        counts = [F.count_if(F.col("record_shape") == name).alias(name) for name in RECORD_SHAPES]
+        counted = write_table(loaded.select(counts), folders["record_counts"])
+        _log.info("Records of %s: %s", input_path, counted.first().asDict())
+        return loaded

@@ -11,16 +11,11 @@ from pyspark.sql import functions as F
 
 from jobmetrics.operators.cleaning import with_repeats, without_repeats
 from jobmetrics.plans.kpis import measures
-from jobmetrics.sources.exports import (
-    delivered_postings,
-    read_deliveries,
-    read_exports,
-    read_uniform_csv,
-)
-from jobmetrics.sources.outputs import new_versions, output_folder
+from jobmetrics.sources.exports import delivered_postings, read_deliveries, read_exports
+from jobmetrics.sources.outputs import new_versions, output_folder, read_outputs
 from jobmetrics.sources.postings import read_valid
 from jobmetrics.sources.tables import Inputs, write_table
-from jobmetrics.sources.workspace import cached
+from jobmetrics.sources.workspace import cached, temporary_tables
 
 
 class Kpi(NamedTuple):
@@ -82,24 +77,19 @@ def write_report(valid: DataFrame, output_dir: str) -> dict[str, DataFrame]:
         return tables | {CHART: write_table(chart, folders[CHART])}
 
 
-def report_from_csv(
-    spark: SparkSession,
-    input_path: str,
-    output_dir: str,
-    same_layout: bool = False,
-    multiline: bool = True,
-) -> dict[str, DataFrame]:
+def read_report(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """The tables of the report that was last published in a folder, by name."""
+    return read_outputs(spark, output_dir, [*KPIS, CHART])
+
+
+def report_from_csv(spark: SparkSession, input_path: str, output_dir: str) -> dict[str, DataFrame]:
     """:func:`write_report` for CSV exports; raises ``FileNotFoundError`` if they are missing.
 
     ``input_path`` is a CSV file, a folder or pattern of them, or a Parquet table of deliveries.
-    With ``same_layout`` all files must have the same header and may then be of any size. Such
-    files are also split among tasks if ``multiline`` is off, as no field holds a line break.
     """
-    if same_layout:
-        raw = read_uniform_csv(spark, input_path, multiline)
-    else:
+    with temporary_tables():
         raw = delivered_postings(read_deliveries(spark, input_path))
-    return write_report(with_repeats(raw), output_dir)
+        return write_report(with_repeats(raw), output_dir)
 
 
 def stack_kpis(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -130,5 +120,6 @@ def csv_to_kpi_report(
     Each file is read by its own header, and a record counts once however many files repeat it. The
     KPIs are returned stacked. Raises ``FileNotFoundError`` if the exports are missing.
     """
-    raw = delivered_postings(read_exports(spark, data))
-    return stack_kpis(write_report(with_repeats(raw), output_folder(spark, output_dir)))
+    with temporary_tables():
+        raw = delivered_postings(read_exports(spark, data))
+        return stack_kpis(write_report(with_repeats(raw), output_folder(spark, output_dir)))

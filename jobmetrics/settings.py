@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.jobmetrics.broadcastBytes"
 HOT_KEY_ROWS = "spark.jobmetrics.hotKeyRows"
+WHOLE_FILE_BYTES = "spark.jobmetrics.wholeFileBytes"
 
 # Spark settings that suit these jobs. The command line applies them unless they are given.
 SESSION_DEFAULTS = {
@@ -28,6 +29,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
+def whole_file_bytes(spark: SparkSession) -> int:
+    """Size above which a CSV export is shared among several tasks."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(32 * 1024 * 1024)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of tasks after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

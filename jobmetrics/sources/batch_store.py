@@ -14,12 +14,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from jobmetrics.sources.files import OwnPaths, list_names, read_text
+from jobmetrics.sources.files import OwnPaths, list_names, read_text, stored_bytes
 from jobmetrics.sources.tables import write_table
+from jobmetrics.sources.workspace import temporary_tables
 
 _log = logging.getLogger(__name__)
 
-# A table whose rows supersede each other should be rewritten when it has this many parts.
+# A table should be merged or rewritten when it has this many parts.
 MAX_PARTS = 16
 
 # Replaced parts stay for this many further batches, so that their readers can finish.
@@ -42,6 +43,23 @@ class Batch:
         self.parts.setdefault(table, []).append(folder.removeprefix(f"{self._root}/"))
         return stored
 
+    def extend(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table that only ever grows, and keep it within ``MAX_PARTS`` parts.
+
+        The newest parts are merged, back to the first that is larger than all of them together. So
+        the bulk of a long history is rewritten only when the table has doubled.
+        """
+        spark, stored = rows.sparkSession, self.append(table, rows)
+        paths = [f"{self._root}/{part}" for part in self.parts[table]]
+        if len(paths) > MAX_PARTS:
+            sizes, kept = [stored_bytes(spark, path) for path in paths], MAX_PARTS - 1
+            while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+                kept -= 1
+            del self.parts[table][kept:]
+            self.replaced += paths[kept:]
+            self.append(table, spark.read.schema(rows.schema).parquet(*paths[kept:]))
+        return stored
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make rows the whole content of a table. They may be derived from its old content."""
         self.replaced += [f"{self._root}/{part}" for part in self.parts.pop(table, [])]
@@ -81,10 +99,14 @@ class BatchStore:
 
     @contextmanager
     def batch(self, label: str) -> Iterator[Batch]:
-        """Collect writes, and publish them together if the block ends without an error."""
+        """Collect writes, and publish them together if the block ends without an error.
+
+        Intermediate tables that the block materializes are released with its end.
+        """
         last = self._last_number()
         batch = Batch(self._root, self._state(last)["parts"], self._own)
-        yield batch
+        with temporary_tables():
+            yield batch
         if self._last_number() != last:
             raise RuntimeError(f"Another job has written to {self._root} during batch {label}")
         state = {"label": label, "parts": batch.parts}

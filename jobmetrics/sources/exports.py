@@ -2,96 +2,102 @@
 
 A *delivery* is one export file as a row: ``file_id``, ``file_name``, ``delivered_at`` and its
 ``content``. Every delivery is matched to the posting columns by its own header, so files of many
-layouts are read in one job. Files that share a layout can also be read by Spark's CSV source,
-which puts no limit on their size.
+layouts are read in one job.
+
+A large file comes as several rows, each with the header and some of the records, so that files of
+any size go through the same parsing. All but the first of them are marked ``is_continued``.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmetrics.functions.csv_text import (
-    BYTE_ORDER_MARK,
-    first_record,
-    split_fields,
-    split_records,
-    typed_field,
-)
+from jobmetrics.functions.csv_text import first_record, split_fields, split_records, typed_field
 from jobmetrics.functions.names import normalized_name
-from jobmetrics.operators.cleaning import normalize_columns
-from jobmetrics.operators.skew import even_out
 from jobmetrics.schema import POSTING_SCHEMA, REQUIRED_COLUMNS
-from jobmetrics.sources.files import exists, require_input
+from jobmetrics.settings import whole_file_bytes
+from jobmetrics.sources.files import empty_files, exists, require_input
+from jobmetrics.sources.large_csv import record_segments
 from jobmetrics.sources.tables import Inputs, has_table, read_table
 
 USABLE = "ok"
 ARRIVAL_ORDER = ("delivered_at", "file_id")
 
-# A file is held in a single value, which Spark limits to this size.
-_MAX_FILE_BYTES = 2**31
+
+def _about_file(path: Column, modified: Column) -> list[Column]:
+    return [
+        F.xxhash64(path, modified).alias("file_id"),
+        F.substring_index(path, "/", -1).alias("file_name"),
+        # A filter on this column keeps Spark from opening the other files at all.
+        modified.alias("delivered_at"),
+    ]
+
+
+def _about_scanned_file() -> list[Column]:
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return _about_file(path, F.col("_metadata.file_modification_time"))
+
+
+def _with_defaults(deliveries: DataFrame) -> DataFrame:
+    """Add the columns that a table with one whole file per row does not need to have."""
+    defaults = {
+        "is_continued": F.lit(False),
+        "records_before": F.lit(0).cast("bigint"),
+        "is_oversized": F.octet_length("content") > whole_file_bytes(deliveries.sparkSession),
+    }
+    missing = {name: value for name, value in defaults.items() if name not in deliveries.columns}
+    return deliveries.withColumns(missing)
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """Deliveries from a table whose path ends in ``.parquet``, or else from CSV files.
+def _read_files(spark: SparkSession, path: str, loaded: DataFrame | None) -> DataFrame:
+    files = spark.read.format("binaryFile").load(path)
+    is_large = F.col("_metadata.file_size") > whole_file_bytes(spark)
+    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    parts = [files.where(~is_large).select(*_about_scanned_file(), content)]
 
-    The path may name a file, a folder or a glob pattern. Each file becomes one row and so must be
-    smaller than 2 GB; Spark passes over files of zero bytes. ``file_id`` is a hash of path and
-    time, so a corrected file under an old name is a new delivery.
+    large = files.where(is_large).select(*_about_scanned_file(), "_metadata.file_path")
+    if loaded is not None:
+        large = large.join(loaded.select("file_id"), "file_id", "left_anti")
+    if paths := [file.file_path for file in large.collect()]:
+        scan = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_path").isin(paths))
+        offset = F.col("_metadata.file_block_start").alias("offset")
+        line = F.make_valid_utf8("value").alias("line")
+        parts.append(record_segments(scan.select(*_about_scanned_file(), offset, line)))
+
+    # Spark's scans pass over files of zero bytes.
+    if empty := empty_files(spark, path):
+        listing = spark.createDataFrame(empty, "path string, modified bigint")
+        about = _about_file(F.col("path"), F.timestamp_millis("modified"))
+        parts.append(listing.select(*about, F.lit("").alias("content")))
+
+    complete = [_with_defaults(part.withColumn("is_oversized", F.lit(False))) for part in parts]
+    return reduce(DataFrame.unionByName, complete)
+
+
+def read_deliveries(spark: SparkSession, path: str, loaded: DataFrame | None = None) -> DataFrame:
+    """Deliveries from a table whose path ends in ``.parquet``, or else from CSV files of any size.
+
+    The path may name a file, a folder or a glob pattern. ``file_id`` is a hash of path and time, so
+    a corrected file under an old name is a new delivery. Large files are cut up at once, except
+    those whose ``file_id`` is in ``loaded``, which are left out.
     """
     require_input(spark, path)
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.xxhash64("path", "modificationTime").alias("file_id"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            # A filter on this column keeps Spark from opening the other files at all.
-            F.col("_metadata.file_modification_time").alias("delivered_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-        )
-    )
+    return _read_files(spark, path, loaded)
 
 
-def read_exports(spark: SparkSession, data: Inputs) -> DataFrame:
+def read_exports(spark: SparkSession, data: Inputs, loaded: DataFrame | None = None) -> DataFrame:
     """The table ``posting_files``, or in a data folder without it the files below ``exports``."""
     is_table = isinstance(data, Mapping) or has_table(spark, data, "posting_files")
     if not is_table and exists(spark, f"{data}/exports"):
-        return read_deliveries(spark, f"{data}/exports")
+        return read_deliveries(spark, f"{data}/exports", loaded)
     return read_table(spark, data, "posting_files")
 
 
-def read_uniform_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Raw postings from CSV files of any size that all have the same header.
-
-    Columns beyond those of a posting are kept as text, and records with the wrong number of fields
-    are dropped. A file with another header fails the job instead of being misread. If no
-    field holds a line break, turn ``multiline`` off: only then can several tasks share one file.
-    """
-    table = spark.read.csv(
-        require_input(spark, path),
-        header=True,
-        multiLine=multiline,
-        escape='"',
-        enforceSchema=False,
-        mode="DROPMALFORMED",
-    )
-    table = normalize_columns(table.toDF(*[name.lstrip(BYTE_ORDER_MARK) for name in table.columns]))
-    missing = [name for name in REQUIRED_COLUMNS if name not in table.columns]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}")
-    return _with_posting_types(table)
-
-
-def _with_posting_types(texts: DataFrame) -> DataFrame:
-    present = [field for field in POSTING_SCHEMA if field.name in texts.columns]
-    return texts.withColumns(
-        {field.name: typed_field(F.col(field.name), field.dataType) for field in present}
-    )
-
-
 def _evaluated_once(value: Column) -> Column:
     """A value behind a generator. A plain column is computed anew in every pushed-down filter."""
     return F.explode(F.array(value))
@@ -108,36 +114,55 @@ def with_header(deliveries: DataFrame) -> DataFrame:
     )
     header = split_fields(first_record(F.col("content")))
     return (
-        deliveries.withColumn("header", _evaluated_once(header))
+        _with_defaults(deliveries)
+        .withColumn("header", _evaluated_once(header))
         .withColumn("names", F.transform("header", normalized_name))
         .withColumn("status", status)
     )
 
 
+def file_headers(deliveries: DataFrame) -> DataFrame:
+    """:func:`with_header` with one row per file, however large."""
+    return with_header(deliveries).where(~F.col("is_continued"))
+
+
 def is_usable() -> Column:
     """Whether a file's header allows it to be loaded."""
     return F.col("status") == USABLE
 
 
-def data_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record after the header: ``record_no``, its text ``record`` and its ``fields``.
-
-    ``files`` comes from :func:`with_header`, and its columns in ``keep`` are carried along. So are
-    the number of ``header_fields`` and the ``places`` of the posting columns among them. A file
-    without such records gives one row with a null record, so that it is not lost.
-    """
+def _record_texts(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     places = F.transform(
         F.lit(POSTING_SCHEMA.names), lambda name: F.array_position("names", name).cast("int") - 1
     )
     layout = {"header_fields": F.coalesce(F.array_size("names"), F.lit(0)), "places": places}
     body = F.filter(split_records(F.col("content")), lambda _record, position: position > 0)
-    records = (
+    record_no = (F.col("records_before") + F.col("position") + 1).alias("record_no")
+    return (
         files.withColumns(layout)
-        .select(*keep, *layout, F.posexplode_outer(body).alias("record_no", "record"))
-        .withColumn("record_no", F.col("record_no") + 1)
+        .select("*", F.posexplode_outer(body).alias("position", "record"))
+        .select(*keep, *layout, record_no, "record")
     )
-    fields = split_fields(F.col("record"))
-    return even_out(records, _MAX_FILE_BYTES).withColumn("fields", _evaluated_once(fields))
+
+
+def data_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record after the header: ``record_no``, its text ``record`` and its ``fields``.
+
+    ``files`` comes from :func:`with_header`, and its columns in ``keep`` are carried along. So are
+    the number of ``header_fields`` and the ``places`` of the posting columns among them. A file
+    without such records gives one row with a null record, so that it is not lost.
+
+    Records are parsed where their file is read. Only those of a large file that a table holds in
+    one value are first dealt out to several tasks.
+    """
+    oversized = files.where("is_oversized")
+    if large_bytes := oversized.select(F.sum(F.octet_length("content"))).first()[0]:
+        tasks = math.ceil(large_bytes / whole_file_bytes(files.sparkSession))
+        spread = _record_texts(oversized, keep).repartition(tasks)
+        records = _record_texts(files.where(~F.col("is_oversized")), keep).union(spread)
+    else:
+        records = _record_texts(files, keep)
+    return records.withColumn("fields", _evaluated_once(split_fields(F.col("record"))))
 
 
 def is_well_formed() -> Column:
@@ -145,15 +170,25 @@ def is_well_formed() -> Column:
     return F.array_size("fields") == F.col("header_fields")
 
 
+def _field_texts(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    texts = [f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(POSTING_SCHEMA.names)]
+    return records.selectExpr(*keep, *texts)
+
+
 def posting_texts(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The well-formed records with the text of each posting column; null where a file lacks it."""
-    texts = [f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(POSTING_SCHEMA.names)]
-    return records.where(is_well_formed()).selectExpr(*keep, *texts)
+    return _field_texts(records.where(is_well_formed()), keep)
+
+
+def typed_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Records of any shape as raw postings, with numbers typed and empty or missing fields null."""
+    typed = {field.name: typed_field(F.col(field.name), field.dataType) for field in POSTING_SCHEMA}
+    return _field_texts(records, keep).withColumns(typed)
 
 
 def as_postings(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The well-formed records as raw postings, with numbers typed and empty fields null."""
-    return _with_posting_types(posting_texts(records, keep))
+    """:func:`typed_records` for the well-formed records."""
+    return typed_records(records.where(is_well_formed()), keep)
 
 
 def delivered_postings(deliveries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

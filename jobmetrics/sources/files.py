@@ -37,6 +37,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def empty_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Path and modification time in milliseconds of the visible zero-byte files at a path.
+
+    The path may name a file, a folder or a glob pattern.
+    """
+    system, location = _locate(spark, path)
+    return [
+        (entry.getPath().toString(), entry.getModificationTime())
+        for match in system.globStatus(location)
+        for entry in (system.listStatus(match.getPath()) if match.isDirectory() else [match])
+        if entry.getLen() == 0 and entry.isFile() and entry.getPath().getName()[0] not in "._"
+    ]
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)

@@ -3,17 +3,20 @@
 Every run writes a table or model to a new numbered folder below its path and then marks that folder
 as published. The newest published version is the valid one. So a rerun replaces a result in one
 step, a failed run leaves it as it was, and no file disappears under a reader.
+
+Results that belong together share one mark, which lies beside them in the folder ``_runs``.
 """
 
 import logging
+import posixpath
 import re
-from collections.abc import Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmetrics.sources.files import exists, list_names, publish_text
+from jobmetrics.sources import files
 from jobmetrics.sources.tables import write_table
 from jobmetrics.sources.workspace import shared_folder
 
@@ -30,34 +33,54 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     """Number and folder of every version that was begun, newest first."""
-    matches = filter(None, map(_VERSION.fullmatch, list_names(spark, path)))
+    matches = filter(None, map(_VERSION.fullmatch, files.list_names(spark, path)))
     return sorted(((int(match[1]), f"{path}/{match[0]}") for match in matches), reverse=True)
 
 
+def _next_version(spark: SparkSession, path: str, run: str) -> str:
+    last = max((number for number, _ in _versions(spark, path)), default=0)
+    return f"{path}/v{last + 1:06d}-{run}"
+
+
+def _new_run() -> str:
+    return uuid4().hex[:12]
+
+
+def _run_of(version: str) -> str:
+    return version.rpartition("-")[2]
+
+
+def _run_mark(folder: str, run: str) -> str:
+    return posixpath.join(folder, "_runs", run)
+
+
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     """A folder to write a result to, which is published if the block ends without an error."""
-    last = max((number for number, _ in _versions(spark, path)), default=0)
-    folder = f"{path}/v{last + 1:06d}-{uuid4().hex[:8]}"
-    yield folder
-    publish_text(spark, f"{folder}/{_PUBLISHED}", "")
-    _log.info("Published %s", folder)
+    version = _next_version(spark, path, _new_run())
+    yield version
+    files.publish_text(spark, f"{version}/{_PUBLISHED}", "")
+    _log.info("Published %s", version)
 
 
 @contextmanager
 def new_versions(
-    spark: SparkSession, folder: str, names: Iterable[str]
+    spark: SparkSession, folder: str, names: Sequence[str]
 ) -> Iterator[dict[str, str]]:
-    """:func:`new_version` for several results by name. None is published before all are written."""
-    with ExitStack() as stack:
-        yield {name: stack.enter_context(new_version(spark, f"{folder}/{name}")) for name in names}
+    """:func:`new_version` for several results by name, which are published in a single step."""
+    run = _new_run()
+    yield {name: _next_version(spark, f"{folder}/{name}", run) for name in names}
+    files.publish_text(spark, _run_mark(folder, run), "\n".join(names))
+    _log.info("Published %s in %s", ", ".join(names), folder)
 
 
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder with the valid version of a result; raises ``FileNotFoundError`` without one."""
-    for _, folder in _versions(spark, path):
-        if exists(spark, f"{folder}/{_PUBLISHED}"):
-            return folder
+    folder = posixpath.dirname(path.rstrip("/"))
+    for _, version in _versions(spark, path):
+        marks = f"{version}/{_PUBLISHED}", _run_mark(folder, _run_of(version))
+        if any(files.exists(spark, mark) for mark in marks):
+            return version
     raise FileNotFoundError(f"No run has published {path}")
 
 
@@ -70,3 +93,14 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """The table that the last successful run stored at ``path``."""
     return spark.read.parquet(current_version(spark, path))
+
+
+def read_outputs(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Tables that are published together, all from one run even if another ends meanwhile."""
+    run = _run_of(current_version(spark, f"{folder}/{names[0]}"))
+    return {
+        name: spark.read.parquet(version)
+        for name in names
+        for _, version in _versions(spark, f"{folder}/{name}")
+        if _run_of(version) == run
+    }

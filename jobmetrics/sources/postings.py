@@ -1,7 +1,9 @@
 """The postings among a job's inputs, raw or curated.
 
-In place of the raw table the inputs may hold the curated one, as ``enrich_postings`` stores it.
-Jobs then read only the columns that they use and need no shuffle to remove repeats.
+A data folder may also be the output folder of an earlier job. The raw table can be the one that
+landing stores. In its place the inputs may hold a curated table, as ``enrich_postings``,
+``csv_to_sql_answer`` and ``incremental_csv_load`` store it. Jobs then read only the columns that
+they use and need no shuffle to remove repeats.
 """
 
 from collections.abc import Mapping
@@ -9,16 +11,25 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from jobmetrics.functions.salary import is_annual
-from jobmetrics.operators.cleaning import with_repeats, without_repeats
+from jobmetrics.operators.cleaning import POSTING_KEY, with_repeats, without_repeats
+from jobmetrics.schema import POSTING_COLUMNS
+from jobmetrics.sources.batch_store import BatchStore
 from jobmetrics.sources.files import exists
 from jobmetrics.sources.outputs import read_output
 from jobmetrics.sources.tables import Inputs, has_table, read_table
 
 CURATED_TABLE = "curated_postings"
+LOADED_EXPORTS = "loaded_exports"
+
+
+def _has_output(spark: SparkSession, data: Inputs, name: str) -> bool:
+    return not isinstance(data, Mapping) and exists(spark, f"{data}/{name}")
 
 
 def read_postings(spark: SparkSession, data: Inputs) -> DataFrame:
     """The raw postings."""
+    if not has_table(spark, data, "postings") and _has_output(spark, data, "postings"):
+        return read_output(spark, f"{data}/postings").select(*POSTING_COLUMNS)
     return read_table(spark, data, "postings")
 
 
@@ -30,8 +41,11 @@ def read_valid(spark: SparkSession, data: Inputs) -> DataFrame:
     if not has_table(spark, data, "postings"):
         if has_table(spark, data, CURATED_TABLE):
             return read_table(spark, data, CURATED_TABLE)
-        if not isinstance(data, Mapping) and exists(spark, f"{data}/{CURATED_TABLE}"):
+        if _has_output(spark, data, CURATED_TABLE):
             return read_output(spark, f"{data}/{CURATED_TABLE}")
+        if _has_output(spark, data, LOADED_EXPORTS):
+            loaded = BatchStore(spark, f"{data}/{LOADED_EXPORTS}").read(CURATED_TABLE)
+            return loaded.drop(POSTING_KEY, "first_file_id")
     return with_repeats(read_postings(spark, data))
 
 

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobmetrics.catalog import JOBS
-from jobmetrics.operators.cleaning import clean, curate, enrich, normalize_columns
+from jobmetrics.operators.cleaning import clean, curate, enrich, normalize_columns, with_repeats
 from jobmetrics.plans.curation.curated import enrich_postings, sql_over_postings
-from jobmetrics.plans.curation.labels import label_postings
+from jobmetrics.plans.curation.labels import keyword_rule_labels, label_postings
 from jobmetrics.plans.curation.quality import rejected_postings
 from jobmetrics.schema import POSTING_COLUMNS
 from jobmetrics.sources.outputs import read_output
@@ -131,5 +131,12 @@ def test_an_analysts_statement_with_parameters(spark, tmp_path):
 
 def test_rule_sets_that_span_several_pages(spark, awkward_data):
     raw, rules = (read_table(spark, awkward_data, name) for name in ("postings", "keyword_rules"))
-    labeled = label_postings(raw, rules, ["job_id", "posting_type", "business_title"], 3)
+    keep = ["job_id", "posting_type", "business_title"]
+    labeled = label_postings(with_repeats(raw), rules, keep, rules_per_page=3)
     assert_matches_definition(labeled, "keyword_rule_labels", awkward_data)
+
+
+def test_rules_apply_to_a_stored_curated_table(spark, awkward_data):
+    rules = read_table(spark, awkward_data, "keyword_rules")
+    data = {"curated_postings": enrich_postings(spark, awkward_data), "keyword_rules": rules}
+    assert_matches_definition(keyword_rule_labels(spark, data), "keyword_rule_labels", awkward_data)

@@ -3,22 +3,26 @@
 import csv
 import os
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from jobmetrics.definitions import definition
 from jobmetrics.plans.ingest import deliveries, inspection, losses
+from jobmetrics.plans.ingest.answers import PAY_BY_AGENCY_AND_EDUCATION, csv_to_sql_answer
 from jobmetrics.plans.ingest.incremental import ExportLoader, incremental_csv_load
-from jobmetrics.plans.ingest.landing import Landed, land_csv_exports
+from jobmetrics.plans.ingest.landing import Landed, land, land_csv_exports, load_export
 from jobmetrics.plans.kpis.report import csv_to_kpi_report
 from jobmetrics.schema import POSTING_COLUMNS
-from jobmetrics.sources.exports import delivered_postings, read_exports, read_uniform_csv
+from jobmetrics.settings import WHOLE_FILE_BYTES
+from jobmetrics.sources.exports import delivered_postings, read_deliveries, read_exports
 from jobmetrics.sources.outputs import read_output
 from tests.builders import csv_text, delivery, posting, write_data
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of, run_sql
 from tests.plain_exports import NUMBER_COLUMNS, inferred_type, plain_exports, typed
-from tests.sessions import settings, stopped_at_batch
+from tests.sessions import physical_plan, settings, stopped_at_batch
 
 
 @pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])
@@ -138,10 +142,13 @@ def test_very_long_fields_are_read_whole(spark, tmp_path):
     assert delivered_postings(read_exports(spark, data_dir)).toArrow().to_pylist() == [row]
 
 
-def test_the_records_of_one_large_file_are_spread_over_all_cores(spark, tmp_path):
-    data_dir = write_data(tmp_path, posting_files=[delivery(1, csv_text([posting()] * 400))])
-    tasks = delivered_postings(read_exports(spark, data_dir)).select(F.spark_partition_id())
-    assert tasks.distinct().count() == spark.sparkContext.defaultParallelism
+def test_only_the_records_of_a_large_file_in_a_table_are_spread(spark, tmp_path):
+    content = csv_text([posting()] * 400)
+    files = read_exports(spark, write_data(tmp_path, posting_files=[delivery(1, content)]))
+    assert "Exchange" not in physical_plan(delivered_postings(files))
+    with settings(spark, {WHOLE_FILE_BYTES: len(content) // 3 + 1}):
+        tasks = delivered_postings(files).groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(task["count"] for task in tasks) == [133, 133, 134]
 
 
 def test_a_stray_quote_does_not_swallow_the_following_records(spark, tmp_path):
@@ -156,33 +163,78 @@ def test_missing_exports_are_named(spark, tmp_path):
         csv_to_kpi_report(spark, str(tmp_path))
 
 
-def test_files_of_one_layout_through_sparks_csv_source(spark, tmp_path):
-    rows = [posting(job_description='Says "ahoy",\nthen C:\\'), posting(job_id=2**40)]
-    content = "\N{BYTE ORDER MARK}" + csv_text(rows, lineterminator="\n") + "End of export\n"
-    (tmp_path / "export.csv").write_text(content, encoding="utf-8")
-    assert read_uniform_csv(spark, str(tmp_path)).toArrow().to_pylist() == rows
+@pytest.fixture
+def in_small_splits(spark) -> Iterator[None]:
+    """Treats every file as large, and reads it in splits of a few records."""
+    tiny = {"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 0}
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}
+    with settings(spark, {WHOLE_FILE_BYTES: 1} | tiny | batches):
+        yield
+
+
+def write_exports(data_dir: str, folder) -> str:
+    """The deliveries of a data folder as files on disk, in a new data folder."""
+    (folder / "exports").mkdir(parents=True)
+    for file in pq.read_table(f"{data_dir}/posting_files.parquet").to_pylist():
+        (folder / "exports" / file["file_name"]).write_bytes(file["content"].encode())
+    (folder / "exports" / "_SUCCESS").touch()
+    return str(folder)
+
+
+@pytest.mark.parametrize("route", ["spark", "in_small_splits"])
+def test_files_on_disk_give_one_answer_at_any_size(spark, awkward_data, tmp_path, request, route):
+    request.getfixturevalue(route)
+    files, on_disk = plain_exports(awkward_data), write_exports(awkward_data, tmp_path / "a b+c")
+    checks = inspection.check_export_files(spark, on_disk).collect()
+    assert sorted(row[1:] for row in checks) == sorted(
+        (f.file_name, f.status, len(f.header), len(f.records), len(f.malformed)) for f in files
+    )
+
+    ids = {row.file_name: row.file_id for row in checks}
+    landed = land(read_exports(spark, on_disk), f"{tmp_path}/output")
+    records = [(ids[f.file_name], *row.values()) for f in files for row in f.postings]
+    assert_same_rows(landed.postings, records)
+    skipped = [(ids[f.file_name], f.file_name, f.status) for f in files if f.status != "ok"]
+    assert_same_rows(landed.skipped_files, skipped)
+    malformed = [(ids[f.file_name], *bad) for f in files if f.status == "ok" for bad in f.malformed]
+    found = [(*row[:2], *csv.reader([row.record])) for row in landed.malformed_records.collect()]
+    assert sorted(found) == sorted(malformed)
+
+
+def test_a_large_export_is_shared_among_tasks_and_loses_no_record(
+    spark, in_small_splits, tmp_path, output_dir
+):
+    descriptions = ['"\n,\r\n\n""' * 700, "C:\\", " é ", '\n1,"Ferry Office",2\n', "a\rb"]
+    rows = [posting(job_id=n, job_description=descriptions[n % 5]) for n in range(20)]
+    content = csv_text(rows) + '7,5" pipes\n\n8' + "," * 19 + "surplus\n9" + "," * 18
+    (tmp_path / "export.csv").write_bytes(f"\N{BYTE ORDER MARK}{content}".encode())
+
+    loaded = load_export(spark, f"{tmp_path}/export.csv", output_dir)
+    expected = [(*row.values(), "whole") for row in rows] + [(7, '5" pipes', *[None] * 17, "short")]
+    assert_same_rows(loaded, [*expected, (8, *[None] * 18, "long"), (9, *[None] * 18, "whole")])
+    assert len(loaded.inputFiles()) > 1
+    assert rows_of(read_output(spark, f"{output_dir}/record_counts")) == [(21, 1, 1)]
 
 
-def test_a_file_without_line_breaks_in_fields_is_split_among_tasks(spark, tmp_path):
-    rows = [posting(job_id=job_id, business_title='Mate, "first"') for job_id in range(300)]
-    (tmp_path / "export.csv").write_text("\N{BYTE ORDER MARK}" + csv_text(rows), encoding="utf-8")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
-        table = read_uniform_csv(spark, str(tmp_path), multiline=False)
-        assert table.select(F.spark_partition_id()).distinct().count() > 1
-        assert table.orderBy("job_id").toArrow().to_pylist() == rows
+def test_an_export_with_two_columns_of_one_name_is_refused(spark, tmp_path, output_dir):
+    (tmp_path / "export.csv").write_text("Job ID,job-id\n1,2\n")
+    with pytest.raises(ValueError, match="repeats a column name"):
+        load_export(spark, f"{tmp_path}/export.csv", output_dir)
 
 
-def test_a_file_of_another_layout_is_not_misread(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(csv_text([posting()]))
-    (tmp_path / "b.csv").write_text(csv_text([posting()], POSTING_COLUMNS[::-1]))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_uniform_csv(spark, str(tmp_path)).collect()
+def test_a_large_file_is_loaded_incrementally_only_once(spark, in_small_splits, tmp_path):
+    rows = [posting(job_id=job_id % 30) | {"note": job_id} for job_id in range(60)]
+    (tmp_path / "export.csv").write_text(csv_text(rows, [*POSTING_COLUMNS, "note"]))
+    loader = ExportLoader(spark, f"{tmp_path}/output")
+    loader.load(read_deliveries(spark, f"{tmp_path}/export.csv"))
+    assert (loader.postings().count(), loader.files().count()) == (30, 1)
+    assert read_deliveries(spark, f"{tmp_path}/export.csv", loader.files()).isEmpty()
 
 
-def test_files_of_one_layout_must_have_the_needed_columns(spark, tmp_path):
-    (tmp_path / "export.csv").write_text(csv_text([posting()], POSTING_COLUMNS[:-1]))
-    with pytest.raises(ValueError, match="post_until"):
-        read_uniform_csv(spark, str(tmp_path))
+def test_the_default_answer_over_exports(spark, data_dir, tmp_path):
+    jobs = f"WITH jobs AS ({definition('enrich_postings')}) {PAY_BY_AGENCY_AND_EDUCATION}"
+    expected = rows_of(run_sql(jobs, as_postings_table(data_dir, tmp_path)))
+    assert_same_rows(csv_to_sql_answer(spark, data_dir), expected)
 
 
 def expected_load(data_dir: str, scratch) -> list[tuple]:

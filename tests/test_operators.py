@@ -15,8 +15,9 @@ from jobmetrics.operators.backlog import pending_batches
 from jobmetrics.operators.graphs import connected_components, page_rank
 from jobmetrics.operators.intervals import daily_totals
 from jobmetrics.operators.itemsets import FrequentSets
+from jobmetrics.operators.layout import covering_test
 from jobmetrics.operators.lookup import join_stored, regrouping
-from jobmetrics.operators.neighbors import nearest
+from jobmetrics.operators.neighbors import similar_vectors
 from jobmetrics.operators.ordered import group_sum, next_row, previous_row, scan_groups, sum_before
 from jobmetrics.operators.quantiles import exact_quantiles
 from jobmetrics.operators.regression import fit_plane
@@ -188,28 +189,44 @@ def test_plane_fit_against_numpy_and_with_collinear_predictors(spark):
     table = spark.createDataFrame(points.tolist(), "y double, a double, b double")
     target, design = points[:, 0], np.column_stack([np.ones(50), points[:, 1:]])
     coefficients, (residual,), *_ = np.linalg.lstsq(design, target)
-    expected = (50, *coefficients, 1 - residual / (target.var() * 50))
+    expected = (50, *coefficients, 1 - residual / (target.var() * 50), design[:, 2].min())
     assert tuple(fit_plane(table, "y", "a", "b").first()) == pytest.approx(expected)
 
     collinear = table.withColumn("b", F.col("a") / 3 + 1)
-    assert fit_plane(collinear, "y", "a", "b").first() == (50, None, None, None, None)
+    assert fit_plane(collinear, "y", "a", "b").first()[:5] == (50, None, None, None, None)
 
 
-def test_nearest_neighbors(spark):
+def as_weights(spark, dense: np.ndarray):
+    entries = [(int(row), int(at), float(dense[row, at])) for row, at in np.argwhere(dense)]
+    return spark.createDataFrame(entries, "name int, feature int, weight double")
+
+
+def test_similar_vectors_find_the_exact_neighbors(spark):
     rng = np.random.default_rng(8)
-    dense = rng.random((600, 12)) * (rng.random((600, 12)) < 0.7)
-    vectors = spark.createDataFrame(
-        [(f"{n:03}", v.nonzero()[0].tolist(), v[v > 0].tolist()) for n, v in enumerate(dense)],
-        "name string, indices array<int>, weights array<double>",
-    )
-    candidates = vectors.where(F.col("name") < "040")
-    found = vectors.coalesce(1).select("name", nearest(candidates, 12, 3, bound=40)["name"])
-    for name, neighbors in found.collect():
-        own = dense[int(name)]
-        others = sorted(set(range(40)) - {int(name)}, key=lambda other: -own @ dense[other])
-        assert [*map(int, neighbors)] == others[:3]
-    with pytest.raises(ValueError, match="more than 39"):
-        nearest(candidates, 12, 3, bound=39)
+    topics = rng.random((25, 400)) < 0.04
+    dense = rng.random((500, 400)) * (rng.random((500, 400)) < 0.005 + 0.7 * topics.repeat(20, 0))
+    units = dense / np.linalg.norm(dense, axis=1, keepdims=True)
+    cosines = units @ units.T - np.eye(500)
+
+    found = rows_of(similar_vectors(as_weights(spark, dense)))
+    assert [row[2] for row in found] == pytest.approx([cosines[row[:2]] for row in found], abs=1e-8)
+    nearest = {(min(a, b), max(a, b)) for a in range(500) for b in np.argsort(-cosines[a])[:5]}
+    assert len(nearest & {row[:2] for row in found}) > 0.97 * len(nearest)
+    assert len(found) < 500 * 499 / 2 / 5
+
+
+def test_many_equal_vectors_are_not_all_paired(spark):
+    pairs = rows_of(similar_vectors(as_weights(spark, np.ones((400, 2))), block_size=8))
+    assert len({name for pair in pairs for name in pair[:2]}) == 400
+    assert len(pairs) < 400 * 8
+
+
+@pytest.mark.parametrize("value", ["id", "date_from_unix_date(int(id))"])
+def test_a_stray_value_does_not_widen_the_range_that_is_read(spark, value):
+    history = spark.range(-5, 10_000).selectExpr(f"if(id = -5, NULL, {value}) AS value", "id")
+    batch = history.where("id IN (-5, -1) OR id >= 9900")
+    near = history.where(covering_test(batch, "value"))
+    assert_same_rows(near, rows_of(batch))
 
 
 def test_a_backlog_comes_in_order_of_time_without_what_is_done(spark):

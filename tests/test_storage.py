@@ -5,11 +5,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from jobmetrics.operators.graphs import connected_components
 from jobmetrics.sources import batch_store
 from jobmetrics.sources.batch_store import BatchStore
-from jobmetrics.sources.outputs import read_output, replace_table
-from jobmetrics.sources.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from jobmetrics.sources.files import list_names
+from jobmetrics.sources.outputs import new_versions, read_output, read_outputs, replace_table
+from jobmetrics.sources.tables import write_table
+from jobmetrics.sources.workspace import SHARED_FOLDER_SETTING, materialize, release, shared_folder
 from tests.comparison import rows_of
+from tests.sessions import stopped_at_batch
 
 
 def ids(table) -> list[int]:
@@ -35,6 +39,36 @@ def test_replacing_a_table_leaves_other_files_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+@pytest.mark.parametrize(("after_publishing", "expected"), [(False, [1]), (True, [2])])
+def test_related_tables_are_wholly_old_or_wholly_new(spark, output_dir, after_publishing, expected):
+    names = ["first", "second", "third"]
+
+    def publish(value: int) -> None:
+        with new_versions(spark, output_dir, names) as folders:
+            for name in names:
+                write_table(spark.range(value, value + 1), folders[name])
+                assert value == 1 or ids(read_output(spark, f"{output_dir}/{name}")) == [1]
+
+    publish(1)
+    with stopped_at_batch(1, after_publishing):
+        publish(2)
+    one_by_one = [read_output(spark, f"{output_dir}/{name}") for name in names]
+    together = read_outputs(spark, output_dir, names).values()
+    assert [ids(table) for table in (*one_by_one, *together)] == [expected] * 6
+
+
+def test_a_growing_table_keeps_few_parts_and_leaves_its_bulk_alone(spark, output_dir):
+    store = BatchStore(spark, output_dir)
+    with store.batch("bulk") as batch:
+        bulk = batch.extend("log", spark.range(-50_000, 0))
+    for number in range(40):
+        with store.batch(str(number)) as batch:
+            batch.extend("log", spark.range(number, number + 1, numPartitions=1))
+        assert store.part_count("log") <= batch_store.MAX_PARTS
+    assert ids(store.read("log")) == [*range(-50_000, 40)]
+    assert set(bulk.inputFiles()) < set(store.read("log").inputFiles())
+
+
 def test_the_tables_of_a_batch_appear_together_or_not_at_all(spark, output_dir):
     store = BatchStore(spark, output_dir)
     assert store.last_label() is None
@@ -89,6 +123,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(cluster) == "hdfs:///scratch"
 
 
+def test_a_loop_leaves_only_its_result_and_spares_its_input(spark):
+    links = materialize(spark.range(9).selectExpr("id AS node", "id + 1 AS other"))
+    scratch = f"{shared_folder(spark)}/jobmetrics"
+    before = set(list_names(spark, scratch))
+    components = connected_components(links)
+    assert len(set(list_names(spark, scratch)) ^ before) == 1
+    assert (components.count(), links.count()) == (10, 9)
+    release(components, spark.range(1))
+    assert set(list_names(spark, scratch)) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
