@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from jobmetrics.plans.changes import activity, archive, history, merging
 from jobmetrics.plans.curation import curated, labels, naming, quality
 from jobmetrics.plans.education import requirements, returns
-from jobmetrics.plans.ingest import deliveries, incremental, inspection, landing, losses
-from jobmetrics.plans.kpis import report, single
+from jobmetrics.plans.ingest import answers, deliveries, incremental, inspection, landing, losses
+from jobmetrics.plans.kpis import movements, report, single
 from jobmetrics.plans.models import category, salary, segments, similar_skills
 from jobmetrics.plans.pay import breakdowns, comparisons, distribution, trends
 from jobmetrics.plans.sketches import counts, percentiles
@@ -21,6 +21,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for job in (
         report.csv_to_kpi_report,
         report.kpi_report,
+        movements.kpi_report_changes,
         single.top_categories,
         single.category_salary_distribution,
         single.education_salary_correlation,
@@ -32,6 +33,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         inspection.normalize_headers,
         inspection.infer_export_types,
         landing.land_csv_exports,
+        answers.csv_to_sql_answer,
         incremental.incremental_csv_load,
         losses.unreadable_export_values,
         losses.export_reconciliation,

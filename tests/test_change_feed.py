@@ -6,13 +6,16 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from jobmetrics.plans.changes import listing_table
+from jobmetrics.operators.backlog import pending_batches
+from jobmetrics.plans.changes import listing_table, merging
 from jobmetrics.plans.changes.history import held_at, listings_as_of, posting_version_history
 from jobmetrics.plans.changes.merging import merge_posting_updates, refresh_category_totals
+from jobmetrics.plans.kpis.movements import kpi_report_changes
+from jobmetrics.plans.kpis.report import read_report
 from jobmetrics.sources.batch_store import BatchStore
 from tests.builders import START, awkward_tables, posting, update, write_data
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
-from tests.sessions import stopped_at_batch
+from tests.sessions import physical_plan, stopped_at_batch
 
 FOLLOWERS = [merge_posting_updates, refresh_category_totals]
 
@@ -55,6 +58,45 @@ def test_late_updates_undo_nothing_even_after_a_rewrite(spark, tmp_path, output_
     assert store.read("seen_updates").count() == 5
 
 
+def test_a_folded_table_is_read_without_a_shuffle(spark, awkward_data, output_dir, monkeypatch):
+    monkeypatch.setattr(listing_table, "MAX_PARTS", 1)
+    merged = merge_posting_updates(spark, awkward_data, output_dir, batches=2)
+    assert "Exchange" not in physical_plan(merged)
+    assert_matches_definition(merged, "merge_posting_updates", awkward_data)
+
+
+def test_only_the_days_that_changed_are_compared(spark, tmp_path, output_dir, monkeypatch):
+    updates = [update(day, made=day, job_id=day) for day in range(30)]
+    data_dir = write_data(tmp_path, postings=[], posting_updates=updates)
+    merge_posting_updates(spark, data_dir, output_dir, batches=1)
+    compared = []
+
+    def note_and_cut(rows, identifier, time, done, count):
+        compared.extend(sorted(row.update_id for row in side.collect()) for side in (rows, done))
+        return pending_batches(rows, identifier, time, done, count)
+
+    monkeypatch.setattr(merging, "pending_batches", note_and_cut)
+    write_data(tmp_path, posting_updates=[updates[20], update(99, made=3.5, job_id=99)])
+    assert merge_posting_updates(spark, data_dir, output_dir, batches=1).count() == 31
+    assert compared == [[3, 20, 20, 99], [3, 20]]
+
+
+def test_report_changes_show_who_entered_left_and_moved(spark, tmp_path, output_dir):
+    postings = [posting(10, job_id=n, job_category=name) for n, name in enumerate(["A", None])]
+    updates = [update(1, 1, job_id=0, job_category="B", pay=30)]
+    updates += [update(2, 1, job_id=5, job_category=None, pay=20)]
+    data_dir = write_data(tmp_path, postings=postings, posting_updates=updates)
+    changes = kpi_report_changes(spark, data_dir, output_dir).where("kpi = 'top_categories'")
+    expected = [
+        ("A", "left", 10.0, None, 1, None),
+        ("B", "entered", None, 30.0, None, 1),
+        (None, "stayed", 10.0, 15.0, 1, 2),
+    ]
+    assert_same_rows(changes.drop("kpi", "old_title", "new_title"), expected)
+    published = read_report(spark, output_dir)["top_categories"]
+    assert_same_rows(published, [("B", 1, 30.0), (None, 2, 15.0)])
+
+
 def test_totals_follow_moves_withdrawals_and_invalid_edits(spark, tmp_path):
     postings = [posting(10 * n, job_id=n, job_category=name) for n, name in enumerate("AABC")]
     updates = [

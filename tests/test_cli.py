@@ -39,15 +39,40 @@ def test_a_job_with_a_parameter_is_shown_and_stored(spark, data_dir, output_dir,
     assert rows_of(read_output(spark, f"{output_dir}/top_categories")) == [("Transit", 2, 2)]
 
 
-@pytest.mark.parametrize("options", [[], ["--same-layout"], ["--same-layout", "--no-multiline"]])
-def test_report_from_csv_files(spark, tmp_path, output_dir, capsys, options):
-    (tmp_path / "a.csv").write_text(csv_text([posting(1), posting(3)]))
-    (tmp_path / "b.csv").write_text(csv_text([posting(3), posting(8)]))
-    assert main(["report", f"{tmp_path}/*.csv", output_dir, *options]) == 0
+@pytest.fixture
+def exports(tmp_path) -> Path:
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "a.csv").write_text(csv_text([posting(1), posting(3)]))
+    (folder / "b.csv").write_text(csv_text([posting(3), posting(8)]))
+    return folder
+
+
+def test_report_from_csv_files(spark, exports, output_dir, capsys):
+    assert main(["report", f"{exports}/*.csv", output_dir]) == 0
     assert {*KPIS, CHART} <= set(capsys.readouterr().out.splitlines())
     assert rows_of(read_output(spark, f"{output_dir}/top_categories")) == [("Transit", 3, 4)]
 
 
+@pytest.mark.parametrize(
+    "loading",
+    [
+        ["sql", "{tables}", "SELECT 1", "--csv", "{data}/exports"],
+        ["load", "{data}/exports/*.csv", "{tables}"],
+        ["run", "land_csv_exports", "{data}", "--output", "{tables}"],
+        ["run", "incremental_csv_load", "{data}", "--output", "{tables}", "--set", "batches=1"],
+    ],
+)
+def test_from_csv_files_to_sql_and_analyses(spark, exports, output_dir, loading):
+    assert main([word.format(data=exports.parent, tables=output_dir) for word in loading]) == 0
+    (exports / "a.csv").write_text("no longer needed")
+    statement = "SELECT count(*), sum(avg_salary) FROM jobs"
+    assert main(["sql", output_dir, statement, "--output", output_dir]) == 0
+    assert rows_of(read_output(spark, f"{output_dir}/answer")) == [(3, 12)]
+    assert main(["run", "top_categories", output_dir, "--output", output_dir]) == 0
+    assert rows_of(read_output(spark, f"{output_dir}/top_categories")) == [("Transit", 3, 4)]
+
+
 def test_sql(data_dir, capsys):
     statement = "SELECT count(*) * 111 FROM jobs WHERE job_category = :field"
     assert main(["sql", data_dir, statement, "--set", "field=Transit"]) == 0
@@ -58,6 +83,8 @@ def test_sql(data_dir, capsys):
     ("arguments", "message"),
     [
         (["report", "/nowhere/jobs.csv", "/nowhere/out"], "Input not found: /nowhere/jobs.csv"),
+        (["sql", "/nowhere", "SELECT 1", "--csv", "/no/jobs.csv"], "Input not found: /no/jobs.csv"),
+        (["load", "/nowhere/jobs.csv", "/nowhere/out"], "Input not found: /nowhere/jobs.csv"),
         (["run", "kpi_report", "/nowhere"], "Input not found: /nowhere/postings.parquet"),
         (["run", "top_categories", "/nowhere", "--set", "top=3"], "parameters are ['limit']"),
     ],

@@ -18,9 +18,7 @@ def scanned_columns(plan: str) -> set[str]:
     return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
 
 
-@pytest.mark.parametrize(
-    "name", ["top_categories", "cleaning_audit", "sql_over_postings", "keyword_rule_labels"]
-)
+@pytest.mark.parametrize("name", ["top_categories", "cleaning_audit", "keyword_rule_labels"])
 def test_descriptions_are_not_shuffled_to_remove_repeats(plan_of, name):
     steps = [line for line in plan_of(name).splitlines() if re.search("Exchange|Aggregate", line)]
     assert steps
@@ -37,18 +35,32 @@ def test_a_result_that_repeats_cannot_change_reads_only_its_columns(plan_of):
     }
 
 
-def test_filters_pass_the_removal_of_repeats_and_reach_the_scan(plan_of):
-    (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan_of("salary_by_experience"))
+@pytest.mark.parametrize("name", ["salary_by_experience", "sql_over_postings", "csv_to_sql_answer"])
+def test_filters_pass_the_removal_of_repeats_and_reach_the_scan(plan_of, name):
+    (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(name))
     assert "EqualTo(salary_frequency,Annual)" in pushed
 
 
-@pytest.mark.parametrize("name", ["agency_trailing_salary", "salary_regression"])
-def test_the_anchor_date_costs_only_a_narrow_scan(plan_of, name):
-    scans = re.findall("ReadSchema: .*", plan_of(name))
+def test_a_statement_reads_only_its_own_columns(plan_of):
+    expected = {"posting_date", "education_level", "avg_salary", "salary_frequency"}
+    assert scanned_columns(plan_of("sql_over_postings")) == expected
+
+
+def test_the_anchor_date_costs_only_a_narrow_scan(plan_of):
+    scans = re.findall("ReadSchema: .*", plan_of("agency_trailing_salary"))
     assert len(scans) > 1
     assert sum("job_description" in scan for scan in scans) == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["education_salary_correlation", "education_correlation_by_category", "salary_regression"],
+)
+def test_the_education_ladder_runs_once_per_row(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("lower(minimum_qual_requirements") == plan.count("ReadSchema") == 1
+
+
 def test_boards_are_cut_to_size_before_they_are_shuffled(plan_of):
     assert "TakeOrderedAndProject" in plan_of("top_paying_skills")
     assert re.search("WindowGroupLimit .* Partial", plan_of("top_skills_per_category"))
