@@ -22,7 +22,7 @@ from tokenizers import Tokenizer, decoders
 from jobmetrics.llm.arrays import borders_of, to_lists
 from jobmetrics.llm.columns import column, text_or_empty, with_fields
 from jobmetrics.llm.texts import over_chunks, share
-from jobmetrics.llm.word_cache import WordCache, load_tokenizer
+from jobmetrics.llm.word_cache import BYTE_CHARACTERS, WordCache, load_tokenizer
 
 _NO_SYMBOL = -1
 _ROWS_PER_DECODE = 512
@@ -34,9 +34,6 @@ _UNSUPPORTED_OPTIONS = (
     "ignore_merges",
 )
 
-# The bytes that a byte-level vocabulary writes as themselves. The others count up from U+0100.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
 
 class Merges:
     """Rules ``(left, right, merged)`` on symbol ids; earlier rules rank first."""
@@ -137,9 +134,7 @@ def _spellings(tokenizer: Tokenizer) -> tuple[pa.Array, bytes]:
         return pa.array(tokens, pa.binary()), b" "
     if not isinstance(tokenizer.decoder, decoders.ByteLevel):
         raise ValueError("Only tokenizers with a byte-level decoder or none can be decoded")
-    unprintable = sorted(set(range(256)).difference(_PRINTABLE_BYTES))
-    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
-    byte_of |= {chr(0x100 + number): byte for number, byte in enumerate(unprintable)}
+    byte_of = {character: byte for byte, character in enumerate(BYTE_CHARACTERS)}
 
     def spell(token: str) -> bytes:
         return bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()

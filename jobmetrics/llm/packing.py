@@ -9,6 +9,7 @@ Token ids are held as binary values of little-endian unsigned 32-bit integers.
 """
 
 import math
+import re
 from array import array
 from collections.abc import Iterator
 from functools import partial
@@ -18,27 +19,36 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from jobmetrics.llm.arrays import ranges, to_blobs
 from jobmetrics.llm.columns import column, text_or_empty, type_of, unpack_rows
 from jobmetrics.llm.texts import chunks, share
-from jobmetrics.llm.word_cache import WordCache, load_tokenizer
+from jobmetrics.llm.word_cache import BYTE_CHARACTERS, WordCache, load_tokenizer
 from jobmetrics.operators.lookup import join_lookup
 from jobmetrics.sources.workspace import materialize
 
 PIECES_PER_GROUP = 50_000
 
-_WORDS_PER_CALL = 4096
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]*")
 
 
 def _encode_words(words: list[str], tokenizer: Tokenizer) -> list[bytes]:
-    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-    return [
-        array("I", encoding.ids).tobytes()
-        for start in range(0, len(words), _WORDS_PER_CALL)
-        for encoding in encode(words[start : start + _WORDS_PER_CALL])
-    ]
+    """The library's ids. A word that it would leave in one piece goes straight to its model."""
+    is_latin, tokenize = _LATIN_WORD.fullmatch, tokenizer.model.tokenize
+    keeps_latin_words = (
+        tokenizer.normalizer is None
+        and isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
+        and not any(is_latin(str(token)) for token in tokenizer.get_added_tokens_decoder().values())
+    )
+
+    def ids_of(word: str) -> list[int]:
+        if keeps_latin_words and is_latin(word):
+            spelled = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            return [token.id for token in tokenize(spelled)]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return [array("I", ids_of(word)).tobytes() for word in words]
 
 
 def _cut_documents(

@@ -8,6 +8,7 @@ so the ids of the words in a row are the ids of the text.
 import os
 import string
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,10 @@ from jobmetrics.llm.arrays import as_bytes, borders_of, from_blobs, ranges, to_b
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# Together these two bound the memory of a cache. Longer words rarely come again.
 _CACHED_WORDS = 2**20
+_CACHED_WORD_BYTES = 32
+
 _OTHER, _SPACE, _LETTER, _PUNCTUATION = range(4)
 _KINDS = np.full(256, _OTHER, np.uint8)
 _KINDS[list(string.whitespace.encode())] = _SPACE
@@ -27,6 +31,13 @@ _KINDS[list(b".,;:!?")] = _PUNCTUATION
 # The last byte but one of every white space character outside ASCII, in UTF-8.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 
+# A byte-level vocabulary writes these bytes as themselves, and the others as U+0100 onwards.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
+BYTE_CHARACTERS = "".join(
+    chr(byte if byte in _PRINTABLE else 0x100 + _UNPRINTABLE.index(byte)) for byte in range(256)
+)
+
 _PROBE = "It's 12 o'clock,  isn't it?!\n\nCafé  e.g.\tend. "
 
 
@@ -78,7 +89,7 @@ def load_tokenizer(file: str) -> Tokenizer:
 
 
 class WordCache:
-    """Encodes texts through a function from words to their ids, and remembers recent words.
+    """Encodes texts through a function from words to their ids, and remembers many of them.
 
     The function returns the ids of each word as the bytes of unsigned 32-bit integers. Shared as a
     broadcast, one cache serves all tasks of a Python worker.
@@ -90,12 +101,15 @@ class WordCache:
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
+            # The words that came first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
         found = list(map(self._known.get, words))
         missing = [at for at, ids in enumerate(found) if ids is None]
         encoded = self._encode_words([words[at].decode(errors="replace") for at in missing])
         for at, ids in zip(missing, encoded, strict=True):
-            found[at] = self._known[words[at]] = ids
+            found[at] = ids
+            if len(words[at]) <= _CACHED_WORD_BYTES:
+                self._known[words[at]] = ids
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
