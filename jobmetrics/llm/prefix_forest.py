@@ -2,8 +2,8 @@
 
 In each tree a vector is a string of bits, one for each random hyperplane, and the tree is the
 sorted array of these strings. A query descends to its longest prefix match in any tree. All trees
-then ascend together, a bit at a time, and each step brings more candidates, which are scored
-exactly. The ascent ends when a vector as near as the last neighbor found would have turned up with
+then ascend together, a bit at a time, and each step brings more candidates to be
+scored. The ascent ends when a vector as near as the last neighbor found would have turned up with
 the wanted probability (Aumüller and others, 2019), so recall holds on hard data at more work.
 
 One extra coordinate gives all vectors the same length, which turns the largest inner product into
@@ -14,6 +14,7 @@ the forest of one shard and searches it for one block.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,6 @@ from jobmetrics.llm.columns import column
 from jobmetrics.sources.workspace import materialize, stored_result
 
 _BITS = 48
-_QUERIES_PER_DESCENT = 128
 
 
 class Forest:
@@ -34,14 +34,15 @@ class Forest:
     def __init__(self, vectors: np.ndarray, trees: int, seed: int) -> None:
         self._vectors = vectors
         lengths = np.linalg.norm(vectors, axis=1)
-        self._radius = lengths.max()
+        self._scaled = (vectors / lengths.max()).astype(np.float32)
         shape = trees, vectors.shape[1] + 1, _BITS
         self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
-        lift = np.sqrt(np.maximum(1 - (lengths / self._radius) ** 2, 0))
-        strings = self._hash(np.column_stack([vectors / self._radius, lift]))
+        lift = np.sqrt(1 - (lengths / lengths.max()) ** 2)
+        strings = self._hash(np.column_stack([self._scaled, lift]))
         self._members = np.concatenate([tree.argsort().astype(np.int32) for tree in strings])
         strings.sort(axis=1)
-        self._strings = strings.ravel()
+        # A string of no tree closes the array at both ends, as index -1 is the last.
+        self._strings = np.append(strings, trees << _BITS)
 
     def _hash(self, points: np.ndarray) -> np.ndarray:
         points = points.astype(np.float32)
@@ -52,65 +53,66 @@ class Forest:
             strings[tree] = packed.view("<i8")[:, 0] | tree << _BITS
         return strings
 
-    def _descend(self, directions: np.ndarray) -> np.ndarray:
-        """Per query, depth and tree, where the strings with the query's prefix start and end."""
-        strings = self._hash(np.column_stack([directions, np.zeros(len(directions))]))
-        spans = np.empty((_BITS + 2, 2, *strings.shape), np.int64)
-        spans[:] = np.searchsorted(self._strings, strings)
-        matching = np.ones(strings.shape, bool)
-        for depth in range(_BITS + 1):
-            width = 1 << (_BITS - depth)
-            lowest = strings[matching] & -width
-            spans[depth, 0][matching] = np.searchsorted(self._strings, lowest)
-            spans[depth, 1][matching] = np.searchsorted(self._strings, lowest + width)
-            matching = spans[depth, 0] < spans[depth, 1]
-        return spans.transpose(3, 0, 1, 2)
-
-    def _ascend(
-        self, query: np.ndarray, spans: np.ndarray, seen: np.ndarray, count: int, recall: float
+    def _ascend(self, strings: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        """The rows that each step brings, from the longest prefix match in any tree to the roots.
+
+        With them comes the shortest prefix length of which all matches have now been brought.
+        """
+        start = end = np.searchsorted(self._strings, strings)
+        rows = np.empty(0, np.int64)
+        while True:
+            outside = self._strings[[start - 1, end]] ^ strings
+            open_bits = min(int(outside.min()).bit_length(), _BITS + 1)
+            yield rows, _BITS + 1 - open_bits
+            if open_bits > _BITS:
+                return
+            lowest = strings >> open_bits << open_bits
+            grows = outside >> open_bits == 0
+            span = np.stack([start, end])
+            limits = np.stack([lowest, lowest + (1 << open_bits)])
+            span[grows] = np.searchsorted(self._strings, limits[grows])
+            places = ranges(np.append(span[0], end), np.append(start - span[0], span[1] - end))
+            rows, (start, end) = self._members.take(places).astype(np.int64), span
+
+    def _best_rows(
+        self, unit: np.ndarray, strings: np.ndarray, unseen: np.ndarray, count: int, recall: float
     ) -> np.ndarray:
-        """The rows with the ``count`` best scores found, and any that are level with them."""
-        largest_score = self._radius * np.linalg.norm(query)
-        rows, scores = np.empty(0, np.int32), np.empty(0)
-        claims = np.empty(len(seen), np.int64)
-        longest_match = np.flatnonzero((spans[:, 0] < spans[:, 1]).any(axis=1))[-1]
-        for depth in range(longest_match, -1, -1):
-            (start, end), (inner_start, inner_end) = spans[depth], spans[depth + 1]
-            starts = np.concatenate([start, inner_end])
-            found = self._members[ranges(starts, np.concatenate([inner_start, end]) - starts)]
-            found = found[~seen[found]]
+        """The ``count`` best rows found, and all that single precision cannot tell from them."""
+        rounding = 2 * (len(unit) + 2) * np.finfo(np.float32).eps
+        rows, cosines = np.empty(0, np.int64), np.empty(0, np.float32)
+        claims = np.empty(len(unseen), np.int64)
+        for found, depth in self._ascend(strings):
+            found = found.compress(unseen.take(found))
             # Of a row's several mentions, only the one whose claim stands is kept.
-            claims[found] = np.arange(len(found))
-            found = found[claims[found] == np.arange(len(found))]
-            seen[found] = True
+            claims[found] = mentions = np.arange(len(found))
+            found = found.compress(claims.take(found) == mentions)
+            unseen[found] = False
             rows = np.concatenate([rows, found])
-            scores = np.concatenate([scores, self._vectors.take(found, axis=0) @ query])
+            cosines = np.concatenate([cosines, self._scaled.take(found, axis=0) @ unit])
             if len(rows) >= count:
-                last = np.partition(scores, -count)[-count]
-                close = scores >= last - 1e-12 * largest_score
-                rows, scores = rows[close], scores[close]
-                same_bit = 1 - math.acos(max(-1, min(1, last / largest_score))) / math.pi
-                if (1 - same_bit**depth) ** len(self._planes) <= 1 - recall:
+                last = np.partition(cosines, -count)[-count] - rounding
+                rows, cosines = rows[cosines >= last], cosines[cosines >= last]
+                same_bit = 1 - math.acos(max(-1, min(1, last))) / math.pi
+                if recall < 1 and (1 - same_bit**depth) ** len(self._planes) <= 1 - recall:
                     break
         return rows
 
     def search(
         self, queries: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, count: int, recall: float
     ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per query, the best rows whose id is not the query's, and their inner products.
+        """Per query, the best rows whose id is not the query's, and their exact inner products.
 
         Of rows with equal products, the earlier comes first.
         """
+        units = (queries / np.linalg.norm(queries, axis=1, keepdims=True)).astype(np.float32)
+        hashed = self._hash(np.column_stack([units, np.zeros(len(units))])).T.copy()
         results = []
-        for first in range(0, len(queries), _QUERIES_PER_DESCENT):
-            batch = queries[first : first + _QUERIES_PER_DESCENT]
-            descents = self._descend(batch / np.linalg.norm(batch, axis=1, keepdims=True))
-            for query, query_id, spans in zip(batch, query_ids[first:], descents):
-                rows = self._ascend(query, spans.copy(), ids == query_id, count, recall)
-                # Unlike a matrix product, this sum gives equal vectors exactly equal scores.
-                scores = (self._vectors[rows] * query).sum(axis=1)
-                best = np.lexsort((rows, -scores))[:count]
-                results.append((rows[best], scores[best]))
+        for query, query_id, unit, strings in zip(queries, query_ids, units, hashed):
+            rows = self._best_rows(unit, strings, ids != query_id, count, recall)
+            # Unlike a matrix product, this sum gives equal vectors exactly equal scores.
+            scores = (self._vectors[rows] * query).sum(axis=1)
+            best = np.lexsort((rows, -scores))[:count]
+            results.append((rows[best], scores[best]))
         return results
 
 
@@ -161,7 +163,7 @@ def nearest_neighbors(
     vector_column: str = "embedding",
     recall: float = 0.95,
     trees: int = 128,
-    shard_rows: int = 32_768,
+    shard_rows: int = 65_536,
     block_rows: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
