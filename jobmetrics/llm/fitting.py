@@ -1,32 +1,34 @@
 """What the classifiers share: a bounded sample to learn from, and calibration of their scores."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmetrics.llm.columns import draw
 from jobmetrics.operators.lookup import join_lookup
-from jobmetrics.sources.workspace import stored_result
+from jobmetrics.sources.workspace import materialize
 
 _OVERSAMPLING = 1.25
 _NEWTON_STEPS = 50
 _RIDGE = 1e-3
 
 
-@stored_result
 def sample_per_label(examples: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows per non-null ``label`` with distinct ``key`` values, drawn by hash.
 
     ``pick`` numbers them from 0 in random order. A first cut by the size of each label leaves
-    little more than the limit to be shuffled.
+    little more than the limit, and only the lots of these rows meet to be ranked.
     """
     examples = examples.where(F.isnotnull("label"))
     sizes = examples.groupBy("label").agg(F.count("*").alias("label_size"))
     drawn = join_lookup(examples, sizes, ["label"]).withColumn("lot", draw(key))
     drawn = drawn.where(F.col("lot") * F.col("label_size") < _OVERSAMPLING * limit)
-    pick = F.row_number().over(Window.partitionBy("label").orderBy("lot")) - 1
-    picked = drawn.dropDuplicates(["label", "lot"]).withColumn("pick", pick)
-    return picked.where(F.col("pick") < limit).drop("lot", "label_size")
+    drawn = materialize(drawn.drop("label_size").dropDuplicates(["label", "lot"]))
+
+    lowest = F.slice(F.sort_array(F.collect_list("lot")), 1, limit).alias("lots")
+    ranked = drawn.groupBy("label").agg(lowest)
+    picks = ranked.select("label", F.posexplode("lots").alias("pick", "lot"))
+    return join_lookup(drawn, picks, ["label", "lot"]).drop("lot")
 
 
 def logistic(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
