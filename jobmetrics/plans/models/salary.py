@@ -1,9 +1,11 @@
 """Suggesting annual pay for a posting from what similar postings offered in the past."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmetrics.functions.dates import years_between
@@ -34,9 +36,10 @@ _PRIOR_POSTINGS = 0.5
 # this distance. That is Huber's loss, and it keeps typing errors from bending the fit.
 _USUAL_DEVIATION = 0.3
 
-# Undoes the pay scale, up to the largest number that can be represented.
+# Adds the yearly growth and undoes the pay scale, up to the largest number that can be represented.
 _TO_SALARY = """
-    SELECT *, sign(prediction) * expm1(least(abs(prediction), 709D)) AS predicted_salary
+    SELECT *, prediction + {growth}D * time AS scaled_pay,
+           sign(scaled_pay) * expm1(least(abs(scaled_pay), 709D)) AS predicted_salary
     FROM __THIS__
 """
 
@@ -56,33 +59,43 @@ def _with_features(postings: DataFrame) -> DataFrame:
     )
 
 
-def _with_huber_weights(examples: DataFrame) -> DataFrame:
-    """Add ``label`` and a ``weight`` that falls with its distance from the median of its title."""
-    labeled = examples.withColumn("label", pay_scale(F.col("avg_salary")))
-    medians = labeled.groupBy("title").agg(exact_median(F.col("label")).alias("usual"))
-    deviation = F.greatest(F.abs(F.col("label") - F.col("usual")), F.lit(_USUAL_DEVIATION))
-    weight = _USUAL_DEVIATION / deviation
-    return join_lookup(labeled, medians, ["title"]).withColumn("weight", weight)
+def _compared_with_title(examples: DataFrame) -> DataFrame:
+    """Add how far pay and time lie from those usual for the title, and a ``weight`` by that pay."""
+    scaled = examples.withColumn("pay", pay_scale(F.col("avg_salary")))
+    usual = scaled.groupBy("title").agg(
+        exact_median(F.col("pay")).alias("usual_pay"), F.avg("time").alias("usual_time")
+    )
+    pay_gap, time_gap = (F.col(name) - F.col(f"usual_{name}") for name in ("pay", "time"))
+    weight = _USUAL_DEVIATION / F.greatest(F.abs(pay_gap), F.lit(_USUAL_DEVIATION))
+    gaps = {"pay_gap": pay_gap, "time_gap": time_gap, "weight": weight}
+    return join_lookup(scaled, usual, ["title"]).withColumns(gaps)
+
+
+def _weighted_sum(*factors: str) -> Column:
+    return F.sum(math.prod(map(F.col, factors), start=F.col("weight")))
 
 
 def _fit(examples: DataFrame, max_term_slots: int) -> PipelineModel:
-    """Robust ridge regression of pay, on a logarithmic scale, on all terms and on time."""
-    weighted, weight, label = _with_huber_weights(examples), F.col("weight"), F.col("label")
-    mean, square = (F.sum(weight * value) / F.sum(weight) for value in (label, label * label))
-    size, spread = weighted.select(F.sum(weight), F.sqrt(F.abs(square - mean * mean))).first()
-    stages = [
-        term_marker(examples, max_term_slots),
-        VectorAssembler(inputCols=["present", "time"], outputCol="features"),
-        LinearRegression(
-            solver="l-bfgs",
-            maxIter=_ITERATIONS,
-            weightCol="weight",
-            standardization=False,
-            regParam=_PRIOR_POSTINGS * spread / size,
-        ),
-        SQLTransformer(statement=_TO_SALARY),
-    ]
-    return Pipeline(stages=stages).fit(weighted)
+    """Find the yearly growth within titles, and fit the rest by ridge regression on all terms."""
+    compared = _compared_with_title(examples)
+    time_spread = _weighted_sum("time_gap", "time_gap") + _PRIOR_POSTINGS
+    growth = compared.select(_weighted_sum("pay_gap", "time_gap") / time_spread).first()[0]
+
+    labeled = compared.withColumn("label", F.col("pay") - growth * F.col("time"))
+    moments = _weighted_sum(), _weighted_sum("label"), _weighted_sum("label", "label")
+    size, total, squares = labeled.select(*moments).first()
+    spread = math.sqrt(abs(squares / size - (total / size) ** 2))
+    ridge = LinearRegression(
+        featuresCol="present",
+        weightCol="weight",
+        solver="l-bfgs",
+        maxIter=_ITERATIONS,
+        standardization=False,
+        # Spark divides the penalty by the spread of the labels, and the loss by their weight.
+        regParam=_PRIOR_POSTINGS * spread / size,
+    )
+    to_salary = SQLTransformer(statement=_TO_SALARY.format(growth=growth))
+    return Pipeline(stages=[term_marker(examples, max_term_slots), ridge, to_salary]).fit(labeled)
 
 
 def suggest_salaries(model_path: str, postings: DataFrame) -> DataFrame:
