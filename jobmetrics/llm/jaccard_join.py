@@ -32,7 +32,10 @@ from jobmetrics.sources.workspace import materialize, release, stored_result
 # Shingles in more documents than the first number are indexed in pairs, than the second in triples.
 CLASS_LIMITS = (64, 4096)
 
-_COMPARISONS_PER_ENTRY = 16
+# The work allowed in one bucket in the first step of probing, and its growth with each further one.
+_COMPARISONS_PER_BUCKET = 2**18
+_GROWTH = 16
+
 _SETS_PER_BATCH = 1024
 
 
@@ -150,11 +153,11 @@ def _open_entries(entries: DataFrame, components: DataFrame) -> DataFrame:
         .agg(
             F.max_by("component", "count").alias("largest"),
             F.sum("count").alias("members"),
-            F.count("*").alias("components"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
         )
-        .where(F.col("components") > 1)
+        .where(F.col("outsiders") > 0)
     )
-    entries = join_lookup(entries, buckets.drop("components"), ["signature"])
+    entries = join_lookup(entries, buckets, ["signature"])
     return entries.withColumn("outsider", F.col("component") != F.col("largest")).drop("largest")
 
 
@@ -173,23 +176,22 @@ def _connect(index: _Index) -> DataFrame:
     """The ``component`` of each linked ``node``, without comparing nodes known to be connected.
 
     Every node is first compared with the pivots of its buckets, which connects a group of near
-    copies in linear time. Then the outsiders of each bucket probe all its members and leave it. If
-    that is much work, a part of them goes first, since the links they find may settle the others.
+    copies in linear time. Then the outsiders of each bucket probe all its members and leave it. In
+    a large bucket a part of them goes first, since the links they find may settle the others.
     """
     waiting = entries = materialize(_meet_pivots(index.entries))
     components = link_components(_verified(index, entries.where(F.col("node") != F.col("other"))))
-    allowance = _COMPARISONS_PER_ENTRY * entries.count()
+    first_probes = F.greatest(_COMPARISONS_PER_BUCKET / F.col("members"), F.lit(1))
     for step in count():
         replaced = entries, components
         entries = _open_entries(waiting, components)
-        work = F.sum(F.col("members").cast("double"))
-        comparisons = entries.where("outsider").agg(work).first()[0]
-        if not comparisons:
+        part = first_probes * float(_GROWTH**step) / F.col("outsiders")
+        smallest_part = entries.agg(F.min(part)).first()[0]
+        if smallest_part is None:
             return components
-        part = allowance * 4**step / comparisons
         is_probe = F.col("outsider") & (draw("node", F.lit(step)) < part)
         components = _probe(index, entries, is_probe, components)
-        if part >= 1:
+        if smallest_part >= 1:
             return components
         waiting = entries.where(~is_probe)
         release(*replaced)

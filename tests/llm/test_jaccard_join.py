@@ -78,7 +78,7 @@ def test_odd_rows_long_texts_and_the_exact_threshold(spark):
 def test_no_link_is_lost_with_combinations_salted_joins_and_several_probes(
     spark, as_if_huge, monkeypatch
 ):
-    monkeypatch.setattr(jaccard_join, "_COMPARISONS_PER_ENTRY", 1)
+    monkeypatch.setattr(jaccard_join, "_COMPARISONS_PER_BUCKET", 1)
     rows = edited_copies(seed=1, count=300)
     groups = similarity_groups(documents(spark, rows), class_limits=(3, 20))
     assert_same_rows(groups.select("doc_id", "n_shingles", "component_id"), expected_groups(rows))
@@ -102,6 +102,21 @@ def test_one_row_of_a_large_group_of_near_copies_stays(spark):
     assert_same_rows(kept.select("doc_id"), [(1,), (2,), (3,), (5,)])
 
 
+def test_a_hot_bucket_is_settled_without_pairing_its_members(spark, monkeypatch):
+    original = prose(random.Random(6), 60)
+    docs = documents(spark, [(doc_id, f"{original} edit{doc_id}") for doc_id in range(2000)])
+    verify, pair_counts = jaccard_join._verified, []
+
+    def count_pairs_and_fail_the_pivots(index, meetings):
+        pair_counts.append(meetings.select("node", "other").distinct().count())
+        return verify(index, meetings if len(pair_counts) > 1 else meetings.limit(0))
+
+    monkeypatch.setattr(jaccard_join, "_verified", count_pairs_and_fail_the_pivots)
+    monkeypatch.setattr(jaccard_join, "_COMPARISONS_PER_BUCKET", 10_000)
+    assert {row.component_id for row in similarity_groups(docs).collect()} == {0}
+    assert sum(pair_counts) < 20 * 2000
+
+
 def test_an_empty_table(spark):
     assert rows_of(near_duplicate_groups(spark, {"documents": documents(spark, [])})) == []
 
