@@ -8,7 +8,6 @@ vocabulary strings of the ids. Both run in the scan, without a shuffle.
 
 import json
 import re
-from array import array
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -87,32 +86,23 @@ class _WordEncoder:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def _encode_plain(self, text: str, ids: array) -> None:
+    def _encode_plain(self, text: str) -> list[int]:
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
+        ids = []
         for piece, _ in self._pre_tokenizer.pre_tokenize_str(text):
             symbols = list(map(self._ids.get, piece))
             symbols[-1] = self._ids.get(piece[-1] + self._word_end)
             if None in symbols:
                 symbols = [symbol for symbol in symbols if symbol is not None]
-            ids.fromlist(self._merges.apply(symbols))
+            ids += self._merges.apply(symbols)
+        return ids
 
-    def _encode_word(self, word: str) -> bytes:
-        ids = array("I")
+    def __call__(self, word: str) -> list[int]:
+        ids = []
         for part in self._added_pattern.split(word):
-            if part in self._added:
-                ids.append(self._added[part])
-            else:
-                self._encode_plain(part, ids)
-        return ids.tobytes()
-
-    def __call__(self, words: list[str]) -> list[bytes]:
-        return list(map(self._encode_word, words))
-
-
-def _encode(texts: pa.Array, cache: WordCache) -> pa.ListArray:
-    ids, per_text = cache.encode(texts)
-    return to_lists(ids.view(np.int32), per_text)
+            ids += [self._added[part]] if part in self._added else self._encode_plain(part)
+        return ids
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text_column: str = "text") -> DataFrame:
@@ -123,7 +113,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_column: str = "text"
     """
     cache = share(docs.sparkSession, WordCache(_WordEncoder(load_tokenizer(tokenizer_file))))
     text = text_or_empty(text_column)
-    ids = over_chunks(lambda texts: _encode(texts, cache.value), text, "array<int>")
+    ids = over_chunks(lambda texts: cache.value.encode(texts), text, "array<int>")
     return docs.withColumn("ids", ids)
 
 
@@ -179,7 +169,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str, text_column: str = "text")
 
     def convert(texts: pa.Array) -> pa.StructArray:
         cache, vocabulary = shared.value
-        ids = _encode(texts, cache)
+        ids = cache.encode(texts)
         return pa.StructArray.from_arrays([ids, _concatenate(ids, *vocabulary)], ["ids", "decoded"])
 
     both = over_chunks(convert, text_or_empty(text_column), "ids array<int>, decoded binary")

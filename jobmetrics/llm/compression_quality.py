@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from jobmetrics.llm.arrays import as_bytes
 from jobmetrics.llm.columns import column, text_or_empty
 from jobmetrics.llm.fitting import fit_logistic, logistic, sample_per_label
-from jobmetrics.llm.texts import chunks, over_chunks
+from jobmetrics.llm.texts import map_chunks, over_chunks
 from jobmetrics.operators.lookup import join_stored
 from jobmetrics.sources.workspace import materialize, temporary_tables
 
@@ -46,8 +46,8 @@ class QualityModel(NamedTuple):
     weights: np.ndarray
 
 
-def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
+def _cut_pieces(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
         owners, pieces = [], []
         for row, text in enumerate(as_bytes(chunk["text"])):
             for start in range(0, len(text), _PIECE_BYTES):
@@ -59,7 +59,7 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _build_dictionaries(texts: DataFrame, dictionary_bytes: int) -> list[bytes]:
     """The bad and the good dictionary, of one size so that neither has a head start."""
-    pieces = texts.mapInArrow(_cut_pieces, "label int, piece binary")
+    pieces = map_chunks(texts, _cut_pieces, "label int, piece binary")
     table = sample_per_label(pieces, "piece", _DICTIONARY_PIECES).toArrow().sort_by("pick")
     labels = table["label"].to_numpy()
     samples = [as_bytes(table["piece"].filter(labels == label)) for label in (BAD, GOOD)]

@@ -20,7 +20,7 @@ from jobmetrics.llm.arrays import as_bytes, from_blobs, to_blobs
 from jobmetrics.llm.columns import column, text_or_empty, with_fields
 from jobmetrics.llm.fitting import fit_logistic, logistic, sample_per_label
 from jobmetrics.llm.kneser_ney import Level, cross_entropies, estimate, split_grams
-from jobmetrics.llm.texts import chunks, over_chunks, share
+from jobmetrics.llm.texts import map_chunks, over_chunks, share
 from jobmetrics.sources.workspace import temporary_tables
 
 UNDETERMINED = "und"
@@ -47,8 +47,8 @@ def _decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in as_bytes(texts)]
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
+def _count_grams(chunks: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
         labels = chunk["label"].dictionary_encode()
         for number, label in enumerate(labels.dictionary):
             texts = chunk["text"].filter(labels.indices.to_numpy() == number)
@@ -71,8 +71,8 @@ def _estimate_language(counts: pa.Table, table_size: int) -> pa.Table:
 def _train_models(sample: DataFrame, order: int) -> dict[str, list[Level]]:
     languages = sample.select("label").distinct().count()
     table_size = max(MAX_GRAMS // (order * max(languages, 1)), 1)
-    tallies = sample.mapInArrow(
-        partial(_count_grams, order=order), "label string, gram binary, count long"
+    tallies = map_chunks(
+        sample, partial(_count_grams, order=order), "label string, gram binary, count long"
     )
     counts = tallies.groupBy("label", "gram").agg(F.sum("count").alias("count"))
     models = counts.groupBy("label").applyInArrow(
@@ -85,10 +85,10 @@ def _train_models(sample: DataFrame, order: int) -> dict[str, list[Level]]:
     }
 
 
-def _measure(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+def _measure(chunks: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """Bits per character under a text's own model, read backwards, and under the best other."""
     languages, models, order = shared.value
-    for chunk in chunks(batches):
+    for chunk in chunks:
         texts = _decoded(chunk["text"])
         own = np.array([languages.index(label) for label in chunk["label"].to_pylist()])
         rows = np.arange(len(texts))
@@ -144,7 +144,8 @@ def train_identifier(
     trained = _train_models(sample.where(~calibrates), order)
     parts = list(trained), list(trained.values()), order
 
-    measures = sample.where(calibrates & F.col("label").isin(list(trained))).mapInArrow(
+    measures = map_chunks(
+        sample.where(calibrates & F.col("label").isin(list(trained))),
         partial(_measure, shared=share(docs.sparkSession, parts)),
         "own long, own_bits double, backward_bits double, rival long, rival_bits double",
     )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from jobmetrics.llm.arrays import borders_of, look_up, to_lists
 from jobmetrics.llm.columns import column, draw, text_or_empty, type_of
 from jobmetrics.llm.log_bilinear import LogBilinear
-from jobmetrics.llm.texts import chunks, hash_strings, share, split_words
+from jobmetrics.llm.texts import hash_strings, map_chunks, share, split_words
 from jobmetrics.operators.lookup import join_stored
 from jobmetrics.sources.workspace import materialize, stored_result
 
@@ -98,8 +98,8 @@ def _trigrams(tokens: _Tokens, lexicon: Lexicon) -> np.ndarray:
     return np.stack([older, newer, targets], axis=1)
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
+def _count_tokens(chunks: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
         tokens = _tokenize(chunk["text"], classes)
         counts = np.bincount(tokens.index)
         yield pa.record_batch({"token": tokens.ids, "ending": tokens.endings, "count": counts})
@@ -122,12 +122,12 @@ def _build_lexicon(common: pa.Table, totals: pa.Table, words: int, classes: int)
 
 
 def _train_in_task(
-    batches: Iterator[pa.RecordBatch], network: LogBilinear, lexicon: Broadcast, seed: int
+    chunks: Iterator[pa.RecordBatch], network: LogBilinear, lexicon: Broadcast, seed: int
 ) -> Iterator[pa.RecordBatch]:
     network = network.with_state(network.state)
     random = np.random.default_rng([seed, TaskContext.get().partitionId()])
     seen = 0
-    for chunk in chunks(batches):
+    for chunk in chunks:
         trigrams = _trigrams(_tokenize(chunk["text"], lexicon.value.classes), lexicon.value)
         network.train(trigrams, random)
         seen += len(trigrams)
@@ -140,7 +140,7 @@ def _train_in_task(
 def _train(texts: DataFrame, network: LogBilinear, lexicon: Broadcast, seed: int) -> LogBilinear:
     """Let every task train the network on its own texts, and average the results by tokens."""
     train = partial(_train_in_task, network=network, lexicon=lexicon, seed=seed)
-    states = texts.mapInArrow(train, "place long, value float, seen long")
+    states = map_chunks(texts, train, "place long, value float, seen long")
     mean = F.sum(F.col("value").cast("double") * F.col("seen")) / F.sum("seen")
     state = states.groupBy("place").agg(mean.alias("value")).toArrow().sort_by("place")
     return network.with_state(state["value"].to_numpy()) if len(state) else network
@@ -165,8 +165,8 @@ def train_language_model(
     if classes < 1 or words + classes >= _MAX_SYMBOLS:
         raise ValueError(f"There must be a class, and fewer than {_MAX_SYMBOLS} symbols")
     texts = docs.select(text_or_empty(text_column).alias("text"))
-    tallies = texts.mapInArrow(
-        partial(_count_tokens, classes=classes), "token long, ending long, count long"
+    tallies = map_chunks(
+        texts, partial(_count_tokens, classes=classes), "token long, ending long, count long"
     )
     counts = materialize(tallies.groupBy("token", "ending").agg(F.sum("count").alias("count")))
     totals = counts.groupBy("ending").agg(F.sum("count"), F.count("*")).toArrow()
@@ -183,11 +183,11 @@ def train_language_model(
     return LanguageModel(network, lexicon, rare_counts, train_tokens, distinct_tokens)
 
 
-def _score_common(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+def _score_common(chunks: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     """Sums per text that count all tokens outside the lexicon as unseen, and a list of these."""
     network, log_normalizers, lexicon = model.value
     log_masses = np.log(lexicon.masses)
-    for chunk in chunks(batches):
+    for chunk in chunks:
         tokens = _tokenize(chunk["text"], lexicon.classes)
         trigrams = _trigrams(tokens, lexicon)
         log_symbols = network.log_probabilities(trigrams, log_normalizers)
@@ -217,7 +217,8 @@ def score_texts(
     """
     parts = model.network, model.network.log_normalizers(), model.lexicon
     texts = docs.select(column(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
-    sums = texts.mapInArrow(
+    sums = map_chunks(
+        texts,
         partial(_score_common, model=share(docs.sparkSession, parts)),
         f"doc_id {type_of(docs, id_column)}, n_tokens long, log_counts double, log_rates double, "
         "rare array<long>",

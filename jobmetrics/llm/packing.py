@@ -10,8 +10,7 @@ Token ids are held as binary values of little-endian unsigned 32-bit integers.
 
 import math
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,7 +22,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from jobmetrics.llm.arrays import ranges, to_blobs
 from jobmetrics.llm.columns import column, text_or_empty, type_of, unpack_rows
-from jobmetrics.llm.texts import chunks, share
+from jobmetrics.llm.texts import map_chunks, share
 from jobmetrics.llm.word_cache import BYTE_CHARACTERS, WordCache, load_tokenizer
 from jobmetrics.operators.lookup import join_lookup
 from jobmetrics.sources.workspace import materialize
@@ -33,9 +32,9 @@ PIECES_PER_GROUP = 50_000
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]*")
 
 
-def _encode_words(words: list[str], tokenizer: Tokenizer) -> list[bytes]:
-    """The library's ids. A word that it would leave in one piece goes straight to its model."""
-    is_latin, tokenize = _LATIN_WORD.fullmatch, tokenizer.model.tokenize
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """The library's encoding. A word that it would leave in one piece goes right to its model."""
+    is_latin = _LATIN_WORD.fullmatch
     keeps_latin_words = (
         tokenizer.normalizer is None
         and isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
@@ -45,18 +44,19 @@ def _encode_words(words: list[str], tokenizer: Tokenizer) -> list[bytes]:
     def ids_of(word: str) -> list[int]:
         if keeps_latin_words and is_latin(word):
             spelled = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-            return [token.id for token in tokenize(spelled)]
+            return [token.id for token in tokenizer.model.tokenize(spelled)]
         return tokenizer.encode(word, add_special_tokens=False).ids
 
-    return [array("I", ids_of(word)).tobytes() for word in words]
+    return ids_of
 
 
 def _cut_documents(
-    batches: Iterator[pa.RecordBatch], cache: Broadcast, end_id: int, capacity: int
+    chunks: Iterator[pa.RecordBatch], cache: Broadcast, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        ids, per_text = cache.value.encode(chunk["text"])
-        ids = np.insert(ids, np.cumsum(per_text), end_id).astype("<u4", copy=False)
+    for chunk in chunks:
+        encoded = cache.value.encode(chunk["text"])
+        per_text = encoded.value_lengths().to_numpy().astype(np.int64)
+        ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(per_text), end_id).astype("<u4")
         full_pieces, first_lengths = np.divmod(per_text, capacity)
         owner = np.repeat(np.arange(len(chunk)), full_pieces + 1)
         piece = ranges(np.zeros_like(full_pieces), full_pieces + 1)
@@ -88,10 +88,10 @@ def tokenize_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    encode_words = partial(_encode_words, tokenizer=load_tokenizer(tokenizer_file))
-    cache = share(docs.sparkSession, WordCache(encode_words))
+    cache = share(docs.sparkSession, WordCache(_word_encoder(load_tokenizer(tokenizer_file))))
     texts = docs.select(column(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
-    return texts.mapInArrow(
+    return map_chunks(
+        texts,
         partial(_cut_documents, cache=cache, end_id=end_id, capacity=capacity),
         f"doc_id {type_of(docs, id_column)}, piece int, start long, length long, ids binary",
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from jobmetrics.llm.arrays import borders_of, from_blobs, scramble, to_blobs, to_lists
 from jobmetrics.llm.columns import text_or_empty, type_of
 from jobmetrics.llm.selection import identity
-from jobmetrics.llm.texts import chunks, hash_strings, split_words
+from jobmetrics.llm.texts import hash_strings, map_chunks, split_words
 from jobmetrics.settings import shuffle_partitions
 from jobmetrics.sources.workspace import materialize, stored_result
 
@@ -60,9 +60,9 @@ def _shingle_sets(texts: pa.Array, width: int) -> _Sets:
     return _Sets(distinct, entries >> 32, entries & 0xFFFFFFFF)
 
 
-def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for chunk in chunks(batches):
+    for chunk in chunks:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, chunk.schema, options=options) as writer:
             writer.write_batch(chunk)
@@ -142,7 +142,7 @@ def shingle_profiles(
     first and then by hash, and their :func:`frequency_grade` values in ``grades``.
     """
     texts = docs.select(*identity(id_column, text_column), text_or_empty(text_column).alias("text"))
-    blocks = texts.mapInArrow(_pack_blocks, "docs binary, bytes long")
+    blocks = map_chunks(texts, _pack_blocks, "docs binary, bytes long")
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
     text_bytes = blocks.agg(F.sum("bytes")).first()[0] or 0
     range_count = max(

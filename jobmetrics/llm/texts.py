@@ -10,33 +10,46 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmetrics.llm.arrays import as_bytes
+from jobmetrics.settings import apply_defaults
 
 CHUNK_BYTES = 2 * 1024 * 1024
 
+# Both the JVM and Python hold a batch several times over, outside the heap. The first operator
+# that sends texts to Python applies this to the session, unless it is set already.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES)}
+
 
 def _slices(texts: pa.Array) -> list[slice]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
+    parts = max(round(ends[-1] / CHUNK_BYTES), 1)
+    cuts = np.flatnonzero(np.diff(ends * parts // (ends[-1] + 1))) + 1
     return [slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each holds at most ``CHUNK_BYTES`` plus one ``text``."""
+    """Cut batches between rows, into parts of about ``CHUNK_BYTES`` plus at most one ``text``."""
     for batch in batches:
         if batch.num_rows:
             yield from (batch[rows] for rows in _slices(batch["text"]))
 
 
+def map_chunks(rows: DataFrame, process: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` with a function that gets the :func:`chunks` of each task."""
+    apply_defaults(rows.sparkSession, _SMALL_BATCHES)
+    return rows.mapInArrow(lambda batches: process(chunks(batches)), schema)
+
+
 def over_chunks(convert: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:
     """Apply a function from texts to as many results, chunk by chunk, to a column without nulls."""
 
     def convert_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([convert(texts[rows]) for rows in _slices(texts)])
 
+    apply_defaults(SparkSession.active(), _SMALL_BATCHES)
     # Spark would otherwise repeat the call wherever its result is used.
     return F.arrow_udf(convert_batch, result_type).asNondeterministic()(text)
 

@@ -7,20 +7,19 @@ so the ids of the words in a row are the ids of the text.
 
 import os
 import string
+from array import array
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from jobmetrics.llm.arrays import as_bytes, borders_of, from_blobs, ranges, to_blobs
+from jobmetrics.llm.arrays import as_bytes, borders_of, from_blobs, to_blobs, to_lists
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# Together these two bound the memory of a cache. Longer words rarely come again.
-_CACHED_WORDS = 2**20
-_CACHED_WORD_BYTES = 32
+_CACHE_BYTES = 32 * 1024 * 1024
 
 _OTHER, _SPACE, _LETTER, _PUNCTUATION = range(4)
 _KINDS = np.full(256, _OTHER, np.uint8)
@@ -89,37 +88,43 @@ def load_tokenizer(file: str) -> Tokenizer:
 
 
 class WordCache:
-    """Encodes texts through a function from words to their ids, and remembers many of them.
+    """Encodes texts through a function from a word to its ids, and remembers many of the words.
 
-    The function returns the ids of each word as the bytes of unsigned 32-bit integers. Shared as a
-    broadcast, one cache serves all tasks of a Python worker.
+    Shared as a broadcast, one cache serves all tasks of a Python worker. It is kept in Arrow
+    arrays, which take a fifth of the memory of a dictionary.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]) -> None:
-        self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
+    def __init__(self, encode_word: Callable[[str], list[int]]) -> None:
+        self._encode_word = encode_word
+        self._words = pa.array([], pa.binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, ends = array("i"), [0]
+        for word in as_bytes(words):
+            ids.fromlist(self._encode_word(word.decode(errors="replace")))
+            ends.append(len(ids))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, to_lists(np.array(ids, np.int32), np.diff(ends))])
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each of some words is in the cache, after adding those that were not."""
+        matches = pc.index_in(self._words, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return places
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             # The words that came first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        encoded = self._encode_words([words[at].decode(errors="replace") for at in missing])
-        for at, ids in zip(missing, encoded, strict=True):
-            found[at] = ids
-            if len(words[at]) <= _CACHED_WORD_BYTES:
-                self._known[words[at]] = ids
-        return found
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and how many belong to each."""
+            kept = slice(len(self._words) * 3 // 4)
+            self._words, self._ids = self._words[kept], self._ids[kept]
         words, first_words = _cut_words(texts)
         words = words.dictionary_encode()
-        encoded = self._look_up(as_bytes(words.dictionary))
-        ids = np.frombuffer(b"".join(encoded), np.uint32)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
-
-        index = words.indices.to_numpy()
-        starts, lengths = borders_of(lengths).take(index), lengths.take(index)
-        return ids.take(ranges(starts, lengths)), np.diff(borders_of(lengths)[first_words])
+        places = self._places(words.dictionary)
+        by_word = self._ids.take(places.take(words.indices.to_numpy()))
+        return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)

@@ -4,15 +4,17 @@ import json
 import random
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from jobmetrics.llm import word_cache
 from jobmetrics.llm.bpe import Merges, decode_ids, encode_texts
 from jobmetrics.llm.queries import PACKING_TOKENIZER, WORD_TOKENIZER, token_round_trip
 from jobmetrics.llm.word_cache import load_tokenizer
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.corpora import documents, long_text, odd_documents, sample_rows
+from tests.llm.corpora import documents, long_text, odd_documents, prose, sample_rows
 
 FRAGMENTS = [
     *" \t\n\r\x0b\x0c\x1c\x85\xa0\u1680\u180e\u2003\u200b\u2028\u202f\u205f\u3000",
@@ -73,6 +75,14 @@ def test_the_queue_merges_like_rescanning_the_list(symbols, rng):
     assert Merges(rules).apply(symbols) == expected
 
 
+def test_a_cache_that_overflows_gives_the_same_ids(monkeypatch):
+    monkeypatch.setattr(word_cache, "_CACHE_BYTES", 500)
+    cache, rng = word_cache.WordCache(lambda word: list(word.encode())), random.Random(1)
+    for _ in range(30):
+        texts = [prose(rng, rng.randrange(40)) for _ in range(3)]
+        assert cache.encode(pa.array(texts)).to_pylist() == [list(t.encode()) for t in texts]
+
+
 def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
     definition = json.loads(load_tokenizer(PACKING_TOKENIZER).to_str())
     definition["pre_tokenizer"]["use_regex"] = False
