@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from jobmetrics.operators.layout import covering_test, laid_out_by
+from jobmetrics.operators.layout import covering_test
 from jobmetrics.operators.listings import CHANGE_ORDER, is_withdrawal, latest_changes
 from jobmetrics.operators.lookup import fits_broadcast, join_null_safe, join_stored
 from jobmetrics.schema import LISTING_KEY, POSTING_SCHEMA
@@ -16,13 +16,16 @@ _CHANGE_FIELDS = [
     StructField("change_type", StringType()),
     StructField("changed_at", TimestampType()),
 ]
-_JOB_IDS_PER_RUN = 2**16
+
+
+def _by_job(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions("job_id")
 
 
 class ListingTable:
     """Starting rows, overlaid by the recent changes.
 
-    A batch writes its own changes and reads only the stored runs of job numbers that it touches.
+    A batch writes its own changes and reads only the stored pages with job numbers near its own.
     Once the changes are in too many parts, or their keys too many to broadcast, they are folded
     into the starting rows. So reading the table never shuffles those.
 
@@ -37,19 +40,18 @@ class ListingTable:
 
     def start(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """Store the starting rows, of which a listing may have any number, and return them."""
-        arranged = laid_out_by(rows.select(self._columns), "job_id", _JOB_IDS_PER_RUN)
-        return batch.replace("starting_rows", arranged)
+        return batch.replace("starting_rows", _by_job(rows.select(self._columns)))
 
     def apply(self, batch: Batch, changes: DataFrame) -> DataFrame:
         """Store and return the changes that take effect: per listing the last, if it is news."""
         offered = latest_changes(changes.select(self._schema.names))
         parts = self._store.part_count("changes")
         news = self._without_outdated(materialize(offered)) if parts else offered
-        applied = batch.append("changes", news.sortWithinPartitions("job_id"))
+        applied = batch.append("changes", _by_job(news))
 
         recent = self._changes().unionByName(applied)
         if parts >= MAX_PARTS or not fits_broadcast(recent.select(*LISTING_KEY)):
-            batch.replace("starting_rows", self._overlaid(recent))
+            batch.replace("starting_rows", _by_job(self._overlaid(recent)))
             batch.replace("changes", recent.limit(0))
         return applied
 
