@@ -1,6 +1,8 @@
 """Running Python over texts: chunks of bounded size, words, and models shared with the tasks."""
 
+import ctypes
 import pickle
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -23,6 +25,13 @@ CHUNK_BYTES = 2 * 1024 * 1024
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES)}
 
 
+def _return_free_memory() -> None:
+    """Python workers outlive their tasks, and would otherwise hold the peaks of all they ran."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _slices(texts: pa.Array) -> list[slice]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     parts = max(round(ends[-1] / CHUNK_BYTES), 1)
@@ -33,6 +42,7 @@ def _slices(texts: pa.Array) -> list[slice]:
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into parts of about ``CHUNK_BYTES`` plus at most one ``text``."""
     for batch in batches:
+        _return_free_memory()
         if batch.num_rows:
             yield from (batch[rows] for rows in _slices(batch["text"]))
 
@@ -47,6 +57,7 @@ def over_chunks(convert: Callable[[pa.Array], pa.Array], text: Column, result_ty
     """Apply a function from texts to as many results, chunk by chunk, to a column without nulls."""
 
     def convert_batch(texts: pa.Array) -> pa.Array:
+        _return_free_memory()
         return pa.concat_arrays([convert(texts[rows]) for rows in _slices(texts)])
 
     apply_defaults(SparkSession.active(), _SMALL_BATCHES)
