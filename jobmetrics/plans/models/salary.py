@@ -62,10 +62,12 @@ def _with_features(postings: DataFrame) -> DataFrame:
 def _compared_with_title(examples: DataFrame) -> DataFrame:
     """Add how far pay and time lie from those usual for the title, and a ``weight`` by that pay."""
     scaled = examples.withColumn("pay", pay_scale(F.col("avg_salary")))
+    # Whole days add up exactly, so a title that was posted on one day shows no spread in time.
+    day = F.unix_date("posting_date")
     usual = scaled.groupBy("title").agg(
-        exact_median(F.col("pay")).alias("usual_pay"), F.avg("time").alias("usual_time")
+        exact_median(F.col("pay")).alias("usual_pay"), F.avg(day).alias("usual_day")
     )
-    pay_gap, time_gap = (F.col(name) - F.col(f"usual_{name}") for name in ("pay", "time"))
+    pay_gap, time_gap = F.col("pay") - F.col("usual_pay"), (day - F.col("usual_day")) / 365.25
     weight = _USUAL_DEVIATION / F.greatest(F.abs(pay_gap), F.lit(_USUAL_DEVIATION))
     gaps = {"pay_gap": pay_gap, "time_gap": time_gap, "weight": weight}
     return join_lookup(scaled, usual, ["title"]).withColumns(gaps)
