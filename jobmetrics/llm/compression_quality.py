@@ -5,12 +5,12 @@ dictionary of the texts that it resembles. The difference of its two compressed
 their sum, is turned into a probability by a logistic curve that is fitted on further labelled
 texts.
 
-A text that mostly repeats itself gains little from either dictionary, and so does a very short
-one. To tell these apart, the curve also sees the text's length and how much the good dictionary
-saves over using none and over not compressing.
+The whole text is compressed in short, separate windows. In one piece it would soon serve as its own
+dictionary, and junk would compress as well with the good one. The curve also sees the text's
+length, and its size in one piece and uncompressed, which give away a text that only repeats itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -30,11 +30,12 @@ from jobmetrics.sources.workspace import materialize, temporary_tables
 BAD, GOOD = 0, 1
 
 _LEVEL = 3
+_WINDOW_BYTES = 128
 _FRAME_BYTES = 9
 _PIECE_BYTES = 1024
 # Pieces per label from which a dictionary is built. It bounds what is collected to 16 MB.
 _DICTIONARY_PIECES = 8192
-_SEGMENT_BYTES = 128
+_SEGMENT_BYTES = 64
 _MATCH_BYTES = 8
 
 
@@ -63,36 +64,43 @@ def _build_dictionaries(texts: DataFrame, dictionary_bytes: int) -> list[bytes]:
     table = sample_per_label(pieces, "piece", _DICTIONARY_PIECES).toArrow().sort_by("pick")
     labels = table["label"].to_numpy()
     samples = [as_bytes(table["piece"].filter(labels == label)) for label in (BAD, GOOD)]
-    available = min(sum(map(len, sample)) for sample in samples)
+    size = min(dictionary_bytes, *(sum(map(len, sample)) for sample in samples))
     train = partial(
         zstandard.train_dictionary, k=_SEGMENT_BYTES, d=_MATCH_BYTES, level=_LEVEL, split_point=1.0
     )
     try:
-        size = min(dictionary_bytes, available // 2)
         return [train(size, sample).as_bytes() for sample in samples]
     except zstandard.ZstdError:
         # With too little text to choose segments from, the text itself is the dictionary.
-        return [b"".join(sample)[: min(dictionary_bytes, available)] for sample in samples]
+        return [b"".join(sample)[:size] for sample in samples]
 
 
-def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
-    compressor = zstandard.ZstdCompressor(
+def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
+    return zstandard.ZstdCompressor(
         level=_LEVEL,
         dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None,
         write_content_size=False,
         write_dict_id=False,
-    )
-    return np.array([len(compressor.compress(text)) for text in texts], np.float64)
+    ).compress
+
+
+def _size_in_windows(text: bytes, compress: Callable[[bytes], bytes]) -> int:
+    windows = [text[start : start + _WINDOW_BYTES] for start in range(0, len(text), _WINDOW_BYTES)]
+    return sum(map(len, map(compress, windows))) - _FRAME_BYTES * (len(windows) - 1)
 
 
 def _features(texts: pa.Array, bad_dictionary: bytes, good_dictionary: bytes) -> np.ndarray:
-    """Per text, the three normalized savings of the good dictionary, and its log length."""
+    """Per text, three normalized differences from its size as a good text, and its log length."""
+    as_bad, as_good, alone = map(_compressor, (bad_dictionary, good_dictionary, b""))
     contents = as_bytes(texts)
-    size_with = partial(_compressed_sizes, contents)
-    stored = np.array([len(content) + _FRAME_BYTES for content in contents])
-    good = size_with(good_dictionary)[:, None]
-    others = np.column_stack([size_with(bad_dictionary), size_with(b""), stored])
-    return np.column_stack([(others - good) / (others + good), np.log(stored)])
+    good = np.array([[_size_in_windows(text, as_good)] for text in contents])
+    others = np.array(
+        [
+            (_size_in_windows(text, as_bad), len(alone(text)), len(text) + _FRAME_BYTES)
+            for text in contents
+        ]
+    )
+    return np.column_stack([(others - good) / (others + good), np.log(others[:, -1])])
 
 
 def _calibrate(texts: DataFrame, dictionaries: list[bytes]) -> np.ndarray:
