@@ -6,11 +6,15 @@ WITH versions AS MATERIALIZED (
     FROM (FROM ${listing_changes} WHERE change_type <> 'withdraw'
           UNION ALL BY NAME SELECT DISTINCT * FROM postings)
 ),
-texts AS MATERIALIZED (
+states AS MATERIALIZED (
+    SELECT version_no,
+           list(column_name ORDER BY column_name) AS names,
+           list(text ORDER BY column_name) AS texts
     FROM (SELECT version_no,
                  COLUMNS(* EXCLUDE (version_no, update_id, job_id, posting_type))::VARCHAR
           FROM versions)
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (version_no))))
+    GROUP BY version_no
 ),
 updates AS MATERIALIZED (
     SELECT version_no, job_id, posting_type, agency,
@@ -28,12 +32,11 @@ earlier AS (
 ),
 compared AS (
     SELECT earlier.version_no,
-           coalesce(list(own.column_name ORDER BY own.column_name)
-                        FILTER (own.text IS DISTINCT FROM other.text), []) AS changed
+           [own.names[n] FOR n IN generate_series(1, len(own.names))
+            IF own.texts[n] IS DISTINCT FROM other.texts[n]] AS changed
     FROM earlier
-    JOIN texts own USING (version_no)
-    JOIN texts other ON other.version_no = before AND other.column_name = own.column_name
-    GROUP BY earlier.version_no, before
+    JOIN states own USING (version_no)
+    JOIN states other ON other.version_no = before
 ),
 closest AS (
     SELECT DISTINCT ON (version_no) * FROM compared ORDER BY len(changed), changed
