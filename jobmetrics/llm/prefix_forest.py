@@ -2,9 +2,9 @@
 
 In each tree a vector is a string of bits, one for each random hyperplane, and the tree is the
 sorted array of these strings. A query descends to its longest prefix match in any tree. All trees
-then ascend together, a bit at a time, and each step brings more candidates to be
-scored. The ascent ends when a vector as near as the last neighbor found would have turned up with
-the wanted probability (Aumüller and others, 2019), so recall holds on hard data at more work.
+then ascend together, a bit at a time, and each step brings more candidates to be scored. The ascent
+ends when a vector as near as the last neighbor found would have turned up with the wanted
+probability (Aumüller and others, 2019), so recall holds on hard data at more work.
 
 One extra coordinate gives all vectors the same length, which turns the largest inner product into
 the smallest angle (Neyshabur and Srebro, 2015).
