@@ -1,18 +1,21 @@
 """Allowing and blocking URLs by a list of rules, and beyond it by mined association rules.
 
-FP-growth finds combinations of URL tokens that go with a verdict among labelled URLs. The rules
-with enough support and confidence are kept in an inverted index, each under its rarest token, so
-that a URL is only tested against rules that it has a chance to match.
+FP-growth finds combinations of URL tokens that go with a verdict among labelled URLs. They are kept
+in an inverted index, each under its rarest token, so that a URL is only tested against those that
+it has a chance to match. The labelled URLs pass through the index first, which gives each
+combination its exact support and confidence. Those with enough of both are the rules.
 """
 
+import math
 import string
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmetrics.llm.columns import column, text_or_empty, unpack_rows
 from jobmetrics.operators.lookup import join_stored
+from jobmetrics.settings import shuffle_partitions
 from jobmetrics.sources.workspace import materialize, stored_result
 
 ALLOW, BLOCK = "allow", "block"
@@ -20,6 +23,10 @@ ALLOW, BLOCK = "allow", "block"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _RESULT_COLUMNS = ("host", "path", "rule", "verdict", "mined_rule", "confidence")
 
+# FP-growth takes a URL whole up to this many frequent tokens, and a longer one in several baskets.
+_WHOLE_BASKET_TOKENS = 12
+_CUT_BASKET_TOKENS = 9
+
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
@@ -62,25 +69,79 @@ def _listed_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return best.select("key", "best.rule", "best.verdict")
 
 
+def _matches(token_sets: DataFrame, index: DataFrame) -> DataFrame:
+    """Each row beside every entry of the index whose ``antecedent`` is among its ``tokens``."""
+    probes = token_sets.withColumn("anchor", F.explode("tokens"))
+    candidates = join_stored(probes, index, ["anchor"])
+    return candidates.where(F.size(F.array_except("antecedent", "tokens")) == 0)
+
+
 def _best_matches(token_sets: DataFrame, mined: DataFrame) -> DataFrame:
     """The ``best`` mined rule for each ``key`` whose ``tokens`` hold all those of some rule.
 
     The most confident rule is best, then the shortest, and then the one with the most support.
     """
-    probes = token_sets.select("key", "tokens", F.explode("tokens").alias("anchor"))
-    candidates = join_stored(probes, mined, ["anchor"])
-    matches = candidates.where(F.size(F.array_except("antecedent", "tokens")) == 0)
     precedence = F.struct("confidence", -F.size("antecedent"), "support", "verdict", "antecedent")
-    return matches.groupBy("key").agg(F.max(precedence).alias("best"))
+    return _matches(token_sets, mined).groupBy("key").agg(F.max(precedence).alias("best"))
+
 
+def _short_baskets(baskets: DataFrame, rule_tokens: int) -> DataFrame:
+    """Baskets of few ``items``, such that any ``rule_tokens`` tokens of a URL meet in one of them.
 
-def _frequent_tokens(occurrences: DataFrame, min_count: float, blocked_share: float) -> DataFrame:
-    """The ``count`` of each frequent ``token``, and the ``strength`` of its tie to the verdict."""
-    surplus = F.count_if(F.col("verdict") == BLOCK) - blocked_share * F.count("*")
-    tokens = occurrences.groupBy("token").agg(
-        F.count("*").alias("count"), (F.abs(surplus) / F.sqrt(F.count("*"))).alias("strength")
+    FP-growth cannot stop at a given size, and would list all 2^n subsets of n tokens that recur
+    together. So a long basket is cut into blocks, and each choice of blocks becomes a basket.
+    """
+    size = F.size("tokens")
+    cut_width = max(_CUT_BASKET_TOKENS // rule_tokens, 1)
+    width = F.when(size <= _WHOLE_BASKET_TOKENS, size).otherwise(cut_width)
+    spare_blocks = F.greatest(F.ceil(size / width).cast("int") - rule_tokens, F.lit(0))
+    chosen, lowest = [], F.lit(0)
+    for place in range(rule_tokens):
+        block = f"block_{place}"
+        baskets = baskets.withColumn(block, F.explode(F.sequence(lowest, spare_blocks + place)))
+        chosen.append(F.slice("tokens", F.col(block) * width + 1, width))
+        lowest = F.col(block) + 1
+    return baskets.select(F.concat(*chosen, F.array("verdict")).alias("items"))
+
+
+def _frequent_combinations(baskets: DataFrame, min_count: int, rule_tokens: int) -> DataFrame:
+    """Each ``antecedent`` that comes with one verdict ``min_count`` times, and some rarer ones."""
+    short = materialize(_short_baskets(baskets, rule_tokens))
+    miner = FPGrowth(
+        minSupport=(min_count - 0.5) / max(short.count(), min_count),
+        numPartitions=shuffle_partitions(baskets.sparkSession),
     )
-    return tokens.where(F.col("count") >= min_count)
+    antecedent = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
+    is_rule = (F.size(antecedent) < F.size("items")) & F.size("items").between(2, rule_tokens + 1)
+    found = miner.fit(short).freqItemsets.where(is_rule)
+    return found.select(antecedent.alias("antecedent")).distinct()
+
+
+def _anchored(combinations: DataFrame, token_counts: DataFrame) -> DataFrame:
+    """Each ``antecedent`` with its rarest token as ``anchor``."""
+    members = materialize(combinations).withColumn("token", F.explode("antecedent"))
+    rarest = F.min(F.struct("count", "token"))["token"].alias("anchor")
+    return join_stored(members, token_counts, ["token"]).groupBy("antecedent").agg(rarest)
+
+
+def _measured_rules(baskets: DataFrame, index: DataFrame) -> DataFrame:
+    """The exact ``hits`` and ``confidence`` of each indexed antecedent for either ``verdict``."""
+    merged = materialize(baskets.groupBy("tokens", "verdict").count())
+    hits = _matches(merged, index).groupBy("antecedent", "anchor", "verdict")
+    hits = hits.agg(F.sum("count").alias("hits"))
+    matched = F.sum("hits").over(Window.partitionBy("antecedent"))
+    return hits.withColumn("confidence", F.col("hits") / matched)
+
+
+def _better_than_their_parts(rules: DataFrame) -> DataFrame:
+    """The rules that are more confident than every rule made of some of their tokens."""
+    masks = F.sequence(F.lit(0), F.pow(F.lit(2), F.size("antecedent")).cast("int") - 2)
+    part = F.filter("antecedent", lambda _, at: F.getbit("mask", at) == 1)
+    parts = rules.withColumn("mask", F.explode(masks)).withColumn("part", part)
+    rivals = rules.select("antecedent", "confidence").toDF("part", "rival")
+    compared = join_stored(parts, rivals, ["part"], "left").groupBy(rules.columns)
+    compared = compared.agg(F.coalesce(F.max("rival"), F.lit(0.0)).alias("rival"))
+    return compared.where(F.col("confidence") > F.col("rival")).drop("rival")
 
 
 @stored_result
@@ -91,51 +152,39 @@ def mine_rules(
     min_support: float = 0.005,
     min_count: int = 3,
     min_confidence: float = 0.95,
-    tokens_per_example: int = 10,
+    rule_tokens: int = 3,
 ) -> DataFrame:
     """Rules from an ``antecedent`` of tokens to a ``verdict``, from URLs labelled allow or block.
 
-    A rule has at least ``min_confidence`` and holds for ``min_support`` of the distinct labelled
-    URLs, and for ``min_count`` of them. One that is no more confident than a part of itself is
-    pruned. ``anchor`` is its rarest token.
+    The result is every rule of up to ``rule_tokens`` tokens that has at least ``min_confidence``
+    and holds for ``min_support`` of the distinct labelled URLs, and for ``min_count`` of them. One
+    that is no more confident than a part of itself is pruned. ``anchor`` is its rarest token.
 
-    Since n tokens have 2^n combinations, a URL with more than ``tokens_per_example`` frequent
-    tokens contributes those most tied to the verdict. Rows with another label or none are ignored,
-    and without labelled rows there are no rules.
+    All tokens of a URL take part, however long it is; one with n frequent tokens costs work of the
+    order of n to the power ``rule_tokens``. A null URL counts as one without tokens. Rows with
+    another label or none are ignored, and without labelled rows there are no rules.
     """
+    if not 1 <= rule_tokens <= _CUT_BASKET_TOKENS:
+        raise ValueError(f"rule_tokens must be from 1 to {_CUT_BASKET_TOKENS}")
     examples = labelled.select(
         text_or_empty(url_column).alias("url"), column(verdict_column).alias("verdict")
     )
     examples = examples.where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
     examples = materialize(examples.withColumn("key", F.monotonically_increasing_id()))
-    total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
-    total = max(total, 1)
-    needed = max(min_support * total, min_count - 0.5)
+    total = max(examples.count(), 1)
+    needed = max(math.ceil(round(min_support * total, 6)), min_count, 1)
 
     token = F.explode(url_tokens(F.col("url"))).alias("token")
     occurrences = examples.select("key", "verdict", token)
-    frequent = materialize(_frequent_tokens(occurrences, needed, blocked / total))
-    strongest_first = F.sort_array(F.collect_list(F.struct("strength", "token")), asc=False)
-    strongest = F.slice(strongest_first["token"], 1, tokens_per_example)
-    items = F.array_append(strongest, F.col("verdict"))
-    baskets = join_stored(occurrences, frequent, ["token"]).groupBy("key", "verdict")
-    baskets = materialize(baskets.agg(items.alias("items")).select("items"))
-
-    miner = FPGrowth(minSupport=min(needed / total, 1.0), minConfidence=min_confidence)
-    rules = miner.fit(baskets).associationRules.select(
-        F.sort_array("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
-        "support",
-    )
-    rules = materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK)))
-    by_token = join_stored(rules.withColumn("token", F.explode("antecedent")), frequent, ["token"])
-    rarest = F.min(F.struct("count", "token"))["token"].alias("anchor")
-    rules = materialize(by_token.groupBy(rules.columns).agg(rarest))
-
-    themselves = rules.select(F.struct("*").alias("key"), F.col("antecedent").alias("tokens"))
-    judged = _best_matches(themselves, rules)
-    return judged.where(F.col("best.antecedent") == F.col("key.antecedent")).select("key.*")
+    frequent = materialize(occurrences.groupBy("token").count().where(F.col("count") >= needed))
+    baskets = join_stored(occurrences, frequent, ["token"], "left_semi").groupBy("key", "verdict")
+    baskets = materialize(baskets.agg(F.sort_array(F.collect_list("token")).alias("tokens")))
+
+    index = materialize(_anchored(_frequent_combinations(baskets, needed, rule_tokens), frequent))
+    is_strong = (F.col("hits") >= needed) & (F.col("confidence") >= min_confidence)
+    rules = _better_than_their_parts(materialize(_measured_rules(baskets, index).where(is_strong)))
+    support = (F.col("hits") / total).alias("support")
+    return rules.select("antecedent", "verdict", "confidence", support, "anchor")
 
 
 @stored_result

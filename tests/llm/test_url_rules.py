@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobmetrics.llm.queries import url_verdicts
@@ -15,6 +16,29 @@ LABELLED = "url string, verdict string"
 LISTED = "host string, path string, verdict string"
 
 
+def rules_by_counting(
+    examples: list[tuple], min_count: int, min_confidence: float, rule_tokens: int = 3
+) -> list[tuple]:
+    """The pruned rules of examples (url, verdict, tokens), from all combinations of tokens."""
+
+    def parts(tokens: tuple) -> list[tuple]:
+        sizes = range(1, rule_tokens + 1)
+        return [part for size in sizes for part in combinations(sorted(tokens), size)]
+
+    seen = Counter(part for *_, tokens in examples for part in parts(tokens))
+    hits = Counter((part, verdict) for _, verdict, tokens in examples for part in parts(tokens))
+    strong = {
+        part: (verdict, count / seen[part])
+        for (part, verdict), count in hits.items()
+        if count >= min_count and count / seen[part] >= min_confidence
+    }
+    return [
+        (list(part), verdict, confidence, hits[part, verdict] / len(examples))
+        for part, (verdict, confidence) in strong.items()
+        if all(strong[p][1] < confidence for p in parts(part) if p in strong and p != part)
+    ]
+
+
 def test_the_longest_fitting_rule_decides(spark):
     cases = [
         ("http://a.com/x", "a.com", "/x", "com/", "allow"),
@@ -48,20 +72,9 @@ def test_mined_rules_equal_those_from_counting_all_combinations(spark):
         url = f"http://{host}/{topic}/{number}?{key}"
         examples.append((url, "block" if blocked else "allow", tokens))
 
-    def parts(tokens: tuple) -> list[tuple]:
-        return [part for size in (1, 2, 3) for part in combinations(tokens, size)]
-
-    seen = Counter(part for *_, tokens in examples for part in parts(tokens))
-    hits = Counter((part, verdict) for _, verdict, tokens in examples for part in parts(tokens))
-    strong = {p: (v, n / seen[p]) for (p, v), n in hits.items() if n >= 20 and n / seen[p] >= 0.9}
-    expected = [
-        (list(part), verdict, confidence, hits[part, verdict] / 400)
-        for part, (verdict, confidence) in strong.items()
-        if all(strong[p][1] < confidence for p in parts(part) if p in strong and p != part)
-    ]
     labelled = spark.createDataFrame([row[:2] for row in examples * 2] + [("x", None)], LABELLED)
     mined = mine_rules(labelled, min_support=0.05, min_confidence=0.9)
-    assert_same_rows(mined.drop("anchor"), expected)
+    assert_same_rows(mined.drop("anchor"), rules_by_counting(examples, 20, 0.9))
 
     urls = ["http://new.a/1/x", "http://a/y", "http://other/x", "http://safe.a/x", None]
     pages = spark.createDataFrame(enumerate(urls), PAGES)
@@ -77,6 +90,22 @@ def test_mined_rules_equal_those_from_counting_all_combinations(spark):
     ]
 
 
+@pytest.mark.parametrize("rule_tokens", [1, 2, 3, 4])
+def test_long_urls_take_part_with_all_their_tokens(spark, rule_tokens):
+    rng, examples = random.Random(1), []
+    for number in range(150):
+        words = rng.sample("abcdefghijklmnopqrst", rng.randint(1, 19))
+        blocked = {"a", "k", "t"} <= set(words)
+        url = f"http://h{number}/{'/'.join(words)}"
+        examples.append((url, "block" if blocked else "allow", [f"path:{w}" for w in words]))
+
+    labelled = spark.createDataFrame([row[:2] for row in examples], LABELLED)
+    mined = mine_rules(labelled, min_count=25, min_confidence=0.6, rule_tokens=rule_tokens)
+    expected = rules_by_counting(examples, 25, 0.6, rule_tokens)
+    assert expected
+    assert_same_rows(mined.drop("anchor"), expected)
+
+
 def test_a_long_repeated_path_does_not_make_mining_exponential(spark):
     path = "/".join(f"w{number}" for number in range(60))
     verdicts = {"spam": "block", "news": "allow"}
