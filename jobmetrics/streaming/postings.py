@@ -16,7 +16,7 @@ from jobmetrics.sources.outputs import output_folder
 from jobmetrics.sources.tables import Inputs, stream_table
 from jobmetrics.streaming.repeats import drop_repeats, drop_repeats_within
 from jobmetrics.streaming.runner import CATCH_UP, Pace
-from jobmetrics.streaming.sinks import append_to_table, publish_board
+from jobmetrics.streaming.sinks import append_to_table, publish_board, publish_moving_board
 
 _MAX_DAYS_PER_MONTH = 31
 
@@ -67,24 +67,29 @@ def stream_agency_trailing_salary(
     """Keep each agency's mean salary over the last months current while that horizon moves on.
 
     Totals are kept per agency and day, so days and whole agencies leave the board as they fall
-    behind. The horizon never moves back, so postings behind it need not be remembered.
+    behind. A micro-batch stores only the days that it touched. The horizon never moves back, so
+    neither the postings nor the totals behind it need to be remembered.
     """
     postings = _valid_postings(spark, data, pace).select(
         POSTING_KEY, "agency", "posting_date", "avg_salary"
     )
+    keys = ["agency", "posting_date"]
     daily = (
         drop_repeats_within(postings, POSTING_KEY, "posting_date", months * _MAX_DAYS_PER_MONTH + 1)
-        .groupBy("agency", "posting_date")
+        .groupBy(*keys, "event_time")
         .agg(F.count("*").alias("postings"), F.sum("avg_salary").alias("pay"))
+        .drop("event_time")
     )
 
-    def trailing_means(days: DataFrame) -> DataFrame:
-        recent = days.where(F.col("posting_date") >= horizon_start(days, months))
+    def within_horizon(days: DataFrame) -> DataFrame:
+        return days.where(F.col("posting_date") >= horizon_start(days, months))
+
+    def mean_per_agency(days: DataFrame) -> DataFrame:
         mean = F.sum("pay") / F.sum("postings")
-        return recent.groupBy("agency").agg(to_cents(mean).alias("rolling_avg"))
+        return days.groupBy("agency").agg(to_cents(mean).alias("rolling_avg"))
 
     folder = f"{output_folder(spark, output_dir)}/live_trailing_salary"
-    return publish_board(daily, folder, pace, trailing_means)
+    return publish_moving_board(daily, keys, folder, pace, within_horizon, mean_per_agency)
 
 
 def stream_top_paying_skills(

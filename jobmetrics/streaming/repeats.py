@@ -33,7 +33,8 @@ def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
 def drop_repeats_within(stream: DataFrame, key: str, date: str, days: int) -> DataFrame:
     """One row per key among the rows dated less than ``days`` before the latest date seen.
 
-    Older rows may be dropped altogether, which lets the state forget their keys.
+    Older rows may be dropped altogether, which lets the state forget their keys. The added column
+    ``event_time`` follows the date, and an aggregate that groups by it forgets old days too.
     """
     # A watermark starts at 1970 and would drop all earlier dates, so time is counted from year 0.
     day_no = F.datediff(date, F.make_date(F.lit(0), F.lit(1), F.lit(1))).cast("bigint")
@@ -42,5 +43,4 @@ def drop_repeats_within(stream: DataFrame, key: str, date: str, days: int) -> Da
         .withColumn("event_time", F.timestamp_seconds(day_no * SECONDS_PER_DAY))
         .withWatermark("event_time", f"{days} days")
         .dropDuplicates([key, "event_time"])
-        .drop("event_time")
     )

@@ -39,32 +39,56 @@ def append_to_table(stream: DataFrame, folder: str, pace: Pace) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(path)
 
 
-def publish_board(
-    totals: DataFrame,
-    folder: str,
-    pace: Pace,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+def publish_board(totals: DataFrame, folder: str, pace: Pace) -> DataFrame:
     """After each micro-batch, replace the table ``board`` by the whole of a streaming aggregate.
 
-    ``finish`` turns the aggregate into the board where that takes steps which a stream does not
-    allow. Returns the last board.
+    Returns the last board.
     """
 
     def replace_board(batch: Batch, rows: DataFrame, _batch_no: int) -> None:
-        # Storing the totals first keeps ``finish`` from updating the stream's state twice.
-        batch.replace("board", finish(batch.replace("totals", rows)) if finish else rows)
+        batch.replace("board", rows)
 
     _run_into_store(totals, "complete", folder, pace, replace_board)
-    spark = totals.sparkSession
-    schema = finish(spark.createDataFrame([], totals.schema)).schema if finish else totals.schema
-    return BatchStore(spark, folder).read("board", schema)
+    return BatchStore(totals.sparkSession, folder).read("board", totals.schema)
+
+
+def _numbered(changes: DataFrame, batch_no: int) -> DataFrame:
+    return changes.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
 
 
 def _newest(versions: DataFrame) -> DataFrame:
     return last_per_group(versions, ["key"], "batch_no").where(F.col("row").isNotNull())
 
 
+def publish_moving_board(
+    totals: DataFrame,
+    keys: Sequence[str],
+    folder: str,
+    pace: Pace,
+    unexpired: Callable[[DataFrame], DataFrame],
+    summarize: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """After each micro-batch, replace the table ``board`` by a summary of the totals that count.
+
+    A micro-batch stores a version only for the ``keys`` that it touched. ``unexpired`` picks the
+    keys that still count; one that has expired must never count again. Expired and superseded
+    versions leave their table whenever it is rewritten. Returns the last board.
+    """
+    spark = totals.sparkSession
+    store = BatchStore(spark, folder)
+
+    def update_board(batch: Batch, rows: DataFrame, batch_no: int) -> None:
+        touched = batch.append("totals", _numbered(rows, batch_no))
+        versions = touched.unionByName(store.read("totals", touched.schema))
+        current = last_per_group(unexpired(versions), keys, "batch_no")
+        if store.part_count("totals") >= MAX_PARTS:
+            current = batch.replace("totals", current)
+        batch.replace("board", summarize(current))
+
+    _run_into_store(totals, "update", folder, pace, update_board)
+    return store.read("board", summarize(spark.createDataFrame([], totals.schema)).schema)
+
+
 def upsert_into_table(
     states: DataFrame, keys: Sequence[str], folder: str, pace: Pace, deleted: str | None = None
 ) -> DataFrame:
@@ -80,18 +104,15 @@ def upsert_into_table(
         row = F.when(~F.col(deleted), row)
     changes = states.select(F.struct(*keys).alias("key"), row.alias("row"))
 
-    def numbered(rows: DataFrame, batch_no: int) -> DataFrame:
-        return rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-
     def upsert(batch: Batch, rows: DataFrame, batch_no: int) -> None:
-        touched = numbered(rows, batch_no)
+        touched = _numbered(rows, batch_no)
         if store.part_count("versions") < MAX_PARTS:
             batch.append("versions", touched)
         else:
             batch.replace("versions", _newest(touched.unionByName(store.read("versions"))))
 
     _run_into_store(changes, "update", folder, pace, upsert)
-    return _newest(store.read("versions", numbered(changes, 0).schema)).select("row.*")
+    return _newest(store.read("versions", _numbered(changes, 0).schema)).select("row.*")
 
 
 def read_live(spark: SparkSession, folder: str) -> DataFrame:

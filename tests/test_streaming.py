@@ -82,6 +82,24 @@ def test_agencies_leave_and_rejoin_as_the_horizon_moves(spark, tmp_path, output_
     assert board_after(on_the_edge, on_the_edge | posting(5, agency="A")) == [("A", 4), ("B", 2)]
 
 
+def test_a_batch_stores_only_its_own_days_and_old_days_are_forgotten(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    monkeypatch.setattr(sinks, "MAX_PARTS", 2)
+    folder = f"{output_dir}/live_trailing_salary"
+
+    def board_and_stored_days(*rows: dict) -> tuple[list[tuple], int]:
+        data_dir = write_data(tmp_path, postings=[row | {"agency": "A"} for row in rows])
+        board = postings.stream_agency_trailing_salary(spark, data_dir, output_dir)
+        return rows_of(board), BatchStore(spark, folder).read("totals").count()
+
+    old = [posting(day, posting_date=f"2010-01-0{day}") for day in range(1, 6)]
+    assert board_and_stored_days(*old) == ([("A", 3)], 5)
+    assert board_and_stored_days(posting(9, posting_date="2010-01-01")) == ([("A", 4)], 6)
+    assert board_and_stored_days(posting(10, posting_date="2024-01-01")) == ([("A", 10)], 1)
+    assert board_and_stored_days(posting(20, posting_date="2024-01-01"), *old) == ([("A", 15)], 2)
+
+
 def test_a_late_update_corrects_its_stored_week(spark, tmp_path, output_dir):
     def weeks_after(*rows: dict) -> list[tuple]:
         data_dir = write_data(tmp_path, posting_updates=rows)
