@@ -16,12 +16,13 @@ _RIDGE = 1e-3
 def sample_per_label(examples: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows per non-null ``label`` with distinct ``key`` values, drawn by hash.
 
-    ``pick`` numbers them from 0 in random order. A first cut by the size of each label leaves
-    little more than the limit, and only the lots of these rows meet to be ranked.
+    ``pick`` numbers them from 0 in random order. A first cut leaves little more than the limit, and
+    only the lots of these rows meet to be ranked. That cut goes by a label's number of distinct
+    keys, so that a much repeated key does not crowd out the others.
     """
-    examples = examples.where(F.isnotnull("label"))
-    sizes = examples.groupBy("label").agg(F.count("*").alias("label_size"))
-    drawn = join_lookup(examples, sizes, ["label"]).withColumn("lot", draw(key))
+    examples = examples.where(F.isnotnull("label")).withColumn("lot", draw(key))
+    sizes = examples.groupBy("label").agg(F.approx_count_distinct("lot").alias("label_size"))
+    drawn = join_lookup(examples, sizes, ["label"])
     drawn = drawn.where(F.col("lot") * F.col("label_size") < _OVERSAMPLING * limit)
     drawn = materialize(drawn.drop("label_size").dropDuplicates(["label", "lot"]))
 

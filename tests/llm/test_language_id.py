@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from jobmetrics.llm.fitting import sample_per_label
 from jobmetrics.llm.kneser_ney import estimate, probabilities, split_grams
 from jobmetrics.llm.language_id import drop_unidentified, identify_languages, train_identifier
 from jobmetrics.llm.queries import document_languages
@@ -87,6 +88,15 @@ def test_unknown_languages_are_rejected(spark, identifier):
     assert_same_rows(drop_unidentified(docs, identifier), rows_of(accepted))
 
 
+def test_copies_do_not_crowd_the_other_texts_of_a_language_out_of_the_sample(spark):
+    rng = random.Random(3)
+    rows = [(n, prose(rng, 40, SYLLABLES[lang]), lang) for lang in SYLLABLES for n in range(60)]
+    docs = documents(spark, rows + [(None, "gr ei", "bb")] * 100_000, clashing=False)
+    sample = sample_per_label(docs.withColumnRenamed("lang", "label"), "text", 50)
+    assert_same_rows(sample.groupBy("label").count(), [("aa", 50), ("bb", 50)])
+    assert train_identifier(docs, texts_per_language=50).languages == ["aa", "bb"]
+
+
 def test_odd_rows(spark, identifier):
     docs = documents(spark, odd_documents()).withColumn("lang_pred", F.lit(7))
     rows = identify_languages(docs, identifier).collect()
