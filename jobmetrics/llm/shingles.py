@@ -3,7 +3,8 @@
 A corpus has about as many distinct shingles as words, too many to broadcast or to shuffle as one
 row each. So the documents are stored in compressed blocks. Each block sends its distinct shingles,
 packed by hash range, to be counted, and gets the totals back. However frequent a shingle is, a
-block mentions it once.
+block mentions it once. Where even the blocks are too many for one task, lanes of them are summed
+first.
 """
 
 import math
@@ -26,8 +27,12 @@ from jobmetrics.settings import shuffle_partitions
 from jobmetrics.sources.workspace import materialize, stored_result
 
 _TEXT_BYTES_PER_RANGE = 16 * 1024 * 1024
+_BLOCKS_PER_LANE = 2**20
 _HALF = np.uint64(32)
 
+_TALLIES = "block long, hash_range long, shingles binary, counts binary"
+_ANSWERS = "block long, hash_range long, grades binary"
+
 
 class _Sets(NamedTuple):
     """One entry per text and shingle in it, sorted by both: the ``owner`` and an ``index``."""
@@ -95,13 +100,47 @@ def _tally_blocks(
             yield pa.record_batch(tally)
 
 
+def _answer(tallies: pa.Table, grades: np.ndarray, lengths: np.ndarray) -> pa.Table:
+    answers = tallies.select(["block", "hash_range"])
+    return answers.append_column("grades", to_blobs(grades, lengths))
+
+
 def _grade_range(tallies: pa.Table) -> pa.Table:
     shingles, lengths = from_blobs(tallies["shingles"], np.uint32)
     counts, _ = from_blobs(tallies["counts"], np.uint32)
     index = pa.array(shingles).dictionary_encode().indices.to_numpy()
-    grades = frequency_grade(np.bincount(index, counts))[index]
-    answers = tallies.select(["block", "hash_range"])
-    return answers.append_column("grades", to_blobs(grades, lengths))
+    return _answer(tallies, frequency_grade(np.bincount(index, counts))[index], lengths)
+
+
+def _sum_lane(tallies: pa.Table) -> pa.Table:
+    """The tallies of one lane and hash range as a single one, as if the lane were a block."""
+    distinct, index = np.unique(from_blobs(tallies["shingles"], np.uint32)[0], return_inverse=True)
+    counts = np.bincount(index, from_blobs(tallies["counts"], np.uint32)[0])
+    tally = {
+        "block": tallies["lane"][:1],
+        "hash_range": tallies["hash_range"][:1],
+        "shingles": [distinct.tobytes()],
+        "counts": [np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32).tobytes()],
+    }
+    return pa.table(tally)
+
+
+def _answer_lane(tallies: pa.Table, lane_answer: pa.Table) -> pa.Table:
+    shingles, lengths = from_blobs(tallies["shingles"], np.uint32)
+    grades, _ = from_blobs(lane_answer["grades"], np.uint8)
+    return _answer(tallies, grades[np.unique(shingles, return_inverse=True)[1]], lengths)
+
+
+@stored_result
+def _answers(tallies: DataFrame, lanes: int) -> DataFrame:
+    """For each tally, the ``grades`` that its shingles have in the whole corpus."""
+    if lanes <= 1:
+        return tallies.groupBy("hash_range").applyInArrow(_grade_range, _ANSWERS)
+    tallies = materialize(tallies.withColumn("lane", F.pmod(F.xxhash64("block"), lanes)))
+    by_lane = tallies.groupBy("hash_range", "lane")
+    lane_answers = _answers(by_lane.applyInArrow(_sum_lane, _TALLIES), lanes=1)
+    answered = by_lane.cogroup(lane_answers.groupBy("hash_range", "block"))
+    return answered.applyInArrow(_answer_lane, _ANSWERS)
 
 
 def _profile_block(block: pa.Table, answers: pa.Table, width: int, threshold: Fraction) -> pa.Table:
@@ -144,19 +183,15 @@ def shingle_profiles(
     texts = docs.select(*identity(id_column, text_column), text_or_empty(text_column).alias("text"))
     blocks = map_chunks(texts, _pack_blocks, "docs binary, bytes long")
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    text_bytes = blocks.agg(F.sum("bytes")).first()[0] or 0
+    block_count, text_bytes = blocks.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     range_count = max(
         math.ceil(text_bytes / _TEXT_BYTES_PER_RANGE), 2 * shuffle_partitions(docs.sparkSession)
     )
 
-    tallies = blocks.mapInArrow(
-        partial(_tally_blocks, width=width, range_count=range_count),
-        "block long, hash_range long, shingles binary, counts binary",
-    )
-    answers = tallies.groupBy("hash_range").applyInArrow(
-        _grade_range, "block long, hash_range long, grades binary"
-    )
-    answered = blocks.groupBy("block").cogroup(materialize(answers).groupBy("block"))
+    tally = partial(_tally_blocks, width=width, range_count=range_count)
+    lanes = math.ceil(block_count / _BLOCKS_PER_LANE)
+    answers = _answers(blocks.mapInArrow(tally, _TALLIES), lanes)
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return answered.applyInArrow(
         lambda block, its_answers: _profile_block(block, its_answers, width, threshold),
         f"doc_id {type_of(docs, id_column)}, text_hash long, n_shingles long, "

@@ -1,6 +1,7 @@
 """The Jaccard join, against comparing all pairs of shingle sets."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -11,6 +12,7 @@ from jobmetrics.llm import jaccard_join
 from jobmetrics.llm.components import link_components
 from jobmetrics.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_groups
 from jobmetrics.llm.queries import near_duplicate_groups
+from jobmetrics.llm.shingles import frequency_grade, shingle_profiles
 from jobmetrics.llm.signatures import prefix_signatures
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
 from tests.llm.corpora import documents, long_text, odd_documents, prose, words_of
@@ -139,6 +141,20 @@ def test_similar_sets_share_a_signature_that_reaches_their_intersection(threshol
         assert set.intersection(*reaching)
 
 
+@pytest.mark.parametrize("blocks_per_lane", [2, 1000])
+def test_shingles_are_graded_by_their_count_in_all_blocks(spark, monkeypatch, blocks_per_lane):
+    monkeypatch.setattr("jobmetrics.llm.shingles._BLOCKS_PER_LANE", blocks_per_lane)
+    rows = edited_copies(seed=7, count=120)
+    sets = [shingles_of(text, 5) for _, text in rows]
+    holders = Counter(shingle for shingles in sets for shingle in shingles)
+    counts = [sorted(holders[s] for s in shingles if holders[s] > 1) for shingles in sets]
+    expected = [frequency_grade(np.array(shared)).tobytes() for shared in counts]
+
+    docs = documents(spark, rows).repartition(9)
+    profiles = shingle_profiles(docs, "doc_id", "text", 5, Fraction(0))
+    assert [row.grades for row in profiles.orderBy("doc_id").collect()] == expected
+
+
 def test_frequent_tokens_are_not_indexed_alone():
     tokens = np.random.default_rng(1).integers(0, 2**64, 200, dtype=np.uint64)
     rare, frequent = (
