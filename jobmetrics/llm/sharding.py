@@ -20,6 +20,7 @@ from pyspark.sql.types import BinaryType, NumericType, StringType
 
 from jobmetrics.llm.columns import column, unpack_rows
 from jobmetrics.settings import hot_key_rows, shuffle_partitions
+from jobmetrics.sources.files import exists
 from jobmetrics.sources.workspace import materialize
 
 # These two bound the number of cells, and so what is collected and broadcast.
@@ -170,6 +171,11 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder of Parquet files per shard below a new path, in slot order."""
+    """Write one folder of Parquet files per shard below a new path, in slot order.
+
+    An empty table is written as one file without rows, so that its columns can be read back.
+    """
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
+    if not exists(sharded.sparkSession, f"{path}/shard=*"):
+        sharded.limit(0).write.mode("append").parquet(path)

@@ -70,6 +70,12 @@ def test_shards_are_written_in_slot_order(spark, output_dir):
         assert pq.read_table(f"{output_dir}/shard={shard}")["slot"].to_pylist() == [*range(30)]
 
 
+def test_shards_without_rows_can_be_read_back(spark, output_dir):
+    write_shards(assign_shards(spark.range(0), "id", 3), output_dir)
+    stored = spark.read.parquet(output_dir)
+    assert (stored.columns, stored.count()) == (["id", "shard", "slot"], 0)
+
+
 def test_an_oversized_ring_is_refused(spark):
     with pytest.raises(ValueError, match="virtual_nodes"):
         assign_shards(spark.range(1), "id", 100_000)
