@@ -3,18 +3,28 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder. The
 first four return some of their rows with all columns unchanged, whatever their names. An empty
 table passes through every stage and stays empty.
+
+Run as a script, it also assembles the sequences and stores them in shards.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmetrics.llm.compression_quality import drop_low_quality, train_quality_model
 from jobmetrics.llm.exact_dedup import drop_duplicates
 from jobmetrics.llm.jaccard_join import drop_near_duplicates
 from jobmetrics.llm.language_id import drop_unidentified, train_identifier
-from jobmetrics.llm.packing import pack_pieces
+from jobmetrics.llm.packing import assemble_sequences, pack_pieces
 from jobmetrics.llm.queries import SEQUENCE_TOKENS, training_pieces
+from jobmetrics.llm.sharding import assign_shards, write_shards
+from jobmetrics.sources.outputs import new_version
 from jobmetrics.sources.tables import Inputs, read_table
-from jobmetrics.sources.workspace import release, stored_result
+from jobmetrics.sources.workspace import materialize, release, stored_result, temporary_tables
+
+_log = logging.getLogger("jobmetrics.llm")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: Inputs) -> DataFrame:
@@ -61,8 +71,38 @@ def run(spark: SparkSession, sf_dir: Inputs) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     previous = ()
-    for _, stage in STAGES:
+    for name, stage in STAGES:
         docs = stored_result(stage)(spark, docs, sf_dir)
+        if _log.isEnabledFor(logging.INFO):
+            _log.info("%s gave %d rows", name, docs.count())
         release(*previous)
         previous = (docs,)
     return docs
+
+
+@temporary_tables()
+def publish_sequences(spark: SparkSession, data: Inputs, output_dir: str, shards: int) -> None:
+    """Run all stages and store the table ``sequences``, in place of an earlier run's.
+
+    It has a row per training sequence and a folder per shard. A failed run publishes nothing.
+    """
+    sequences = materialize(assemble_sequences(run(spark, data)))
+    with new_version(spark, f"{output_dir}/sequences") as folder:
+        write_shards(assign_shards(sequences, "sequence_id", shards), folder)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """The command line, with master and resources left to ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="folder for the table of sequences")
+    parser.add_argument("--shards", type=int, default=16, metavar="N", help="default: 16")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("jobmetrics").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("corpus_pipeline").getOrCreate()
+    publish_sequences(spark, options.data_dir, options.output_dir, options.shards)
+
+
+if __name__ == "__main__":
+    main()
