@@ -4,7 +4,12 @@ import random
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
+
 import corpus_pipeline
+from jobmetrics.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
+from jobmetrics.llm.word_cache import load_tokenizer
+from jobmetrics.sources.outputs import read_output
 from jobmetrics.sources.tables import read_table
 from jobmetrics.sources.workspace import materialize, shared_folder
 from tests.llm.corpora import documents, sample_rows
@@ -42,6 +47,20 @@ def test_each_stage_removes_what_it_should_and_keeps_clean_documents(spark, larg
     assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
 
 
+def test_the_command_line_stores_all_tokens_of_the_kept_documents(spark, sample_data, output_dir):
+    corpus_pipeline.main([sample_data, output_dir, "--shards", "3"])
+    sequences = read_output(spark, f"{output_dir}/sequences").collect()
+    assert {row.shard for row in sequences} == {0, 1, 2}
+
+    texts = {row["doc_id"]: row["text"] for row in sample_rows(sample_data, "documents")}
+    kept = [texts[doc_id] for doc_id in {doc_id for row in sequences for doc_id in row.doc_ids}]
+    assert len(texts) / 2 < len(kept) < len(texts)
+    encoded = load_tokenizer(PACKING_TOKENIZER).encode_batch(kept, add_special_tokens=False)
+    expected = [token for text in encoded for token in (*text.ids, END_OF_DOCUMENT)]
+    stored = np.frombuffer(b"".join(row.ids for row in sequences), "<u4")
+    assert sorted(stored.tolist()) == sorted(expected)
+
+
 def test_an_empty_corpus_leaves_only_an_empty_result_behind(spark, sample_data):
     scratch = Path(urlparse(shared_folder(spark)).path, "jobmetrics")
     before = set(scratch.glob("*"))
