@@ -1,53 +1,100 @@
-"""Finding similar sparse vectors among any number of them, without comparing all pairs.
+"""Finding the exact nearest neighbors among any number of sparse vectors.
 
-Vectors are given as rows of ``name``, ``feature`` and a positive ``weight``. In each of several
-draws a vector picks one of its features, the likelier the heavier it is, with lots that all vectors
-share (Moulton and Jiang, 2018). Similar vectors often pick the same feature, and only those that
-do are compared.
+Vectors are given as rows of ``name``, ``feature`` and a positive ``weight``. They are dealt into
+blocks by name, and every two blocks meet once, with only the features that both have. So the work
+of a very common feature is shared among all tasks, and vectors with nothing in common are never
+multiplied. Of each meeting only the best partners of every vector are passed on.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmetrics.operators.lookup import join_stored
-from jobmetrics.operators.ordered import scan_groups, sum_before
-from jobmetrics.sources.workspace import materialize, stored_result
+from jobmetrics.operators.lookup import join_lookup, join_stored
+from jobmetrics.sources.workspace import materialize, stored_result, travels_with_tasks
+
+travels_with_tasks(__name__)
+
 
+def _by_feature(entries: pa.Table) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
+    """The sorted names, and for each feature in order its vectors' numbers and weights."""
+    entries = entries.sort_by("feature")
+    names = entries["name"].unique().sort()
+    numbers = pc.index_in(entries["name"], names).to_numpy()
+    cuts = 1 + np.flatnonzero(np.diff(pc.rank(entries["feature"], tiebreaker="dense").to_numpy()))
+    return names, list(zip(np.split(numbers, cuts), np.split(entries["weight"].to_numpy(), cuts)))
 
-def _candidate_pairs(weights: DataFrame, draws: int, block_size: int) -> DataFrame:
-    uniform = (F.shiftrightunsigned(F.xxhash64("feature", "draw"), 12) + 0.5) / float(2**52)
-    lot = -F.log(uniform) / F.pow("weight", 2)
-    tie_lot = F.hash("draw", "feature")
-    picks = (
-        weights.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
-        .groupBy("name", "draw")
-        .agg(F.min_by(F.xxhash64("feature"), lot).alias("pick"), F.min(tie_lot).alias("likeness"))
+
+def _best_partners(
+    entries: pa.Table, limit: int, min_shared: int, min_similarity: float
+) -> pa.Table:
+    """For each vector of two blocks, its ``limit`` nearest in the other block."""
+    (names, left), (others, right) = (
+        _by_feature(entries.filter(pc.equal(entries["block"], entries[side])))
+        for side in ("low", "high")
     )
-    # A large bucket is cut into blocks. Sorting it by a second lot keeps similar vectors together.
-    placed = scan_groups(picks, ["draw", "pick"], ["likeness", "name"], place=sum_before(F.lit(1)))
-    blocks = placed.groupBy("draw", "pick", F.floor(F.col("place") / block_size))
-    members = blocks.agg(F.collect_list("name").alias("names"))
-    pairs = members.withColumn("name", F.explode("names")).withColumn("other", F.explode("names"))
-    return pairs.where(F.col("name") < F.col("other")).select("name", "other").distinct()
+    cosines = np.zeros((len(names), len(others)))
+    shared = np.zeros(cosines.shape, np.int64)
+    for (rows, row_weights), (columns, column_weights) in zip(left, right, strict=True):
+        cosines[rows[:, None], columns] += row_weights[:, None] * column_weights
+        shared[rows[:, None], columns] += 1
+    # Rounding hides the order of the additions, which would otherwise break ties at random.
+    cosines = cosines.round(9)
+    cosines[(shared < max(min_shared, 1)) | (cosines < min_similarity)] = -np.inf
+
+    def best(names: pa.Array, others: pa.Array, cosines: np.ndarray, shared: np.ndarray):
+        nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :limit]
+        rows, ranks = np.nonzero(np.isfinite(np.take_along_axis(cosines, nearest, axis=1)))
+        columns = nearest[rows, ranks]
+        pairs = {"name": names.take(rows), "other": others.take(columns)}
+        scores = {"similarity": cosines[rows, columns], "shared": shared[rows, columns]}
+        return pa.table(pairs | scores)
+
+    if entries["low"][0] == entries["high"][0]:
+        np.fill_diagonal(cosines, -np.inf)
+        return best(names, others, cosines, shared)
+    both_ways = [best(names, others, cosines, shared), best(others, names, cosines.T, shared.T)]
+    return pa.concat_tables(both_ways)
 
 
 @stored_result
-def similar_vectors(weights: DataFrame, draws: int = 16, block_size: int = 64) -> DataFrame:
-    """Pairs of a ``name`` and a larger ``other``, with their exact cosine ``similarity``.
+def similar_vectors(
+    weights: DataFrame,
+    limit: int = 5,
+    min_shared: int = 1,
+    min_similarity: float = 0.0,
+    block_size: int = 1024,
+) -> DataFrame:
+    """Pairs of a ``name`` and a larger ``other``, one of them among the other's ``limit`` nearest.
 
-    ``weights`` is a stored table. ``shared`` is the number of features that both vectors have. Each
-    vector is compared with fewer than ``draws * block_size`` others; more draws find more pairs.
+    ``weights`` is a stored table with one row per name and feature. ``similarity`` is the cosine,
+    and ``shared`` the number of features that both vectors have. Only pairs that reach both
+    minimums are ranked, and ties go to the smaller name. ``block_size``, the mean number of vectors
+    in a block, divides the work and changes no result.
     """
-    lengths = weights.groupBy("name").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    scaled = join_stored(weights, materialize(lengths), ["name"])
+    length = F.sqrt(F.sum(F.pow("weight", 2))).alias("length")
+    lengths = materialize(weights.groupBy("name").agg(length))
+    block_count = max(math.ceil(lengths.count() / block_size), 1)
+    block = F.pmod(F.xxhash64("name"), F.lit(block_count)).alias("block")
     unit = (F.col("weight") / F.col("length")).alias("weight")
-    units = materialize(scaled.select("name", "feature", unit))
+    scaled = join_stored(weights, lengths, ["name"])
+    units = materialize(scaled.select("name", "feature", unit, block))
 
-    pairs = materialize(_candidate_pairs(weights, draws, block_size))
-    others = units.toDF("other", "feature", "other_weight")
-    products = join_stored(join_stored(pairs, units, ["name"]), others, ["other", "feature"])
-    cosine = F.sum(F.col("weight") * F.col("other_weight"))
-    # Rounding hides the order of the additions, which would otherwise break ties at random.
-    return products.groupBy("name", "other").agg(
-        F.round(cosine, 9).alias("similarity"), F.count("*").alias("shared")
+    holders = units.groupBy("feature").agg(F.collect_set("block").alias("blocks"))
+    sent = join_lookup(units, holders, ["feature"]).withColumn("met", F.explode("blocks"))
+    low, high = F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")
+    meetings = sent.select(*units.columns, low, high).groupBy("low", "high")
+    name_type = weights.schema["name"].dataType.simpleString()
+    partners = meetings.applyInArrow(
+        lambda entries: _best_partners(entries, limit, min_shared, min_similarity),
+        f"name {name_type}, other {name_type}, similarity double, shared long",
     )
+
+    best_first = Window.partitionBy("name").orderBy(F.desc("similarity"), "other")
+    ranked = partners.withColumn("rank", F.row_number().over(best_first))
+    in_order = {"name": F.least("name", "other"), "other": F.greatest("name", "other")}
+    return ranked.where(F.col("rank") <= limit).drop("rank").withColumns(in_order).distinct()

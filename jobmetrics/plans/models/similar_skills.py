@@ -74,16 +74,14 @@ def _learned_relations(baskets: DataFrame, forms: DataFrame, limit: int, minimum
     )
     known = materialize(usage.where(F.col("mentions") >= minimum).drop("mentions"))
     weights = join_stored(companion_weights(baskets, forms), known, ["name"], "left_semi")
-    pairs = similar_vectors(materialize(weights)).where(
-        (F.col("shared") >= _MIN_SHARED_COMPANIONS) & (F.col("similarity") >= _MIN_SIMILARITY)
-    )
+    pairs = similar_vectors(materialize(weights), limit, _MIN_SHARED_COMPANIONS, _MIN_SIMILARITY)
     related = pairs.select("name", "other", "similarity")
     related = related.union(pairs.select("other", "name", "similarity"))
     related = related.toDF("skill", "related_skill", "similarity")
     for side, count in (("skill", "posting_count"), ("related_skill", "related_count")):
         related = join_stored(related, known.toDF(side, count), [side])
 
-    # This window sees the few pairs for which a skill was compared.
+    # This window sees a skill's nearest others, and those that have it among theirs.
     best_first = Window.partitionBy("skill").orderBy(F.desc("similarity"), "related_skill")
     is_typo = F.levenshtein("skill", "related_skill") * _LETTERS_PER_TYPO <= F.length("skill")
     is_rarer = F.col("posting_count") < F.col("related_count")

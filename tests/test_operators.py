@@ -215,6 +215,36 @@ def test_similar_vectors_find_the_exact_neighbors(spark):
     assert len(found) < 500 * 499 / 2 / 5
 
 
+def nearest_pairs(dense: np.ndarray, limit=5, min_shared=1, min_similarity=0.0) -> set[tuple]:
+    units, present = dense / np.linalg.norm(dense, axis=1, keepdims=True), np.sign(dense)
+    cosines = (units @ units.T).round(9)
+    cosines[(present @ present.T < min_shared) | (cosines < min_similarity)] = -1
+    np.fill_diagonal(cosines, -1)
+    nearest = enumerate(np.argsort(-cosines, axis=1, kind="stable")[:, :limit].tolist())
+    return {(min(a, b), max(a, b)) for a, others in nearest for b in others if cosines[a, b] >= 0}
+
+
+def test_no_neighbor_is_lost_among_thousands_with_the_same_heavy_features(spark):
+    rng = np.random.default_rng(9)
+    light = rng.random((3000, 40)) * (rng.random((3000, 40)) < 0.1)
+    dense = np.hstack([3 + rng.random((3000, 3)), light])
+    found = {row[:2] for row in rows_of(similar_vectors(as_weights(spark, dense)))}
+    expected = nearest_pairs(dense)
+    recall = len(found & expected) / len(expected)
+    assert recall == 1
+    assert len(found) == len(expected)
+
+
+@pytest.mark.parametrize("block_size", [16, 1024])
+def test_blocks_change_neither_ties_nor_which_pairs_qualify(spark, either_route, block_size):
+    rng = np.random.default_rng(10)
+    dense = rng.choice([0.0, 1.0, 5.0], (150, 8), p=[0.7, 0.2, 0.1])
+    dense = dense[dense.any(axis=1)]
+    rules = {"limit": 3, "min_shared": 2, "min_similarity": 0.6}
+    found = similar_vectors(as_weights(spark, dense), block_size=block_size, **rules)
+    assert_same_rows(found.select("name", "other"), list(nearest_pairs(dense, **rules)))
+
+
 def test_many_equal_vectors_are_not_all_paired(spark):
     pairs = rows_of(similar_vectors(as_weights(spark, np.ones((400, 2))), block_size=8))
     assert len({name for pair in pairs for name in pair[:2]}) == 400
