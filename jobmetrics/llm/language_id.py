@@ -3,7 +3,8 @@
 A text gets the language whose model needs the fewest bits per character for it. Whether it is in
 that language at all is judged by its excess: the bits beyond what is usual for the language. Texts
 that were kept out of training show what excess genuine texts have. The same texts under the wrong
-models, and read backwards, show what excess foreign ones have.
+models, and read backwards, show what excess foreign ones have. A label can be wrong, so a text
+whose excess is clearly that of a foreign one does not count as genuine.
 """
 
 from collections.abc import Iterator
@@ -21,13 +22,17 @@ from jobmetrics.llm.columns import column, text_or_empty, with_fields
 from jobmetrics.llm.fitting import fit_logistic, logistic, sample_per_label
 from jobmetrics.llm.kneser_ney import Level, cross_entropies, estimate, split_grams
 from jobmetrics.llm.texts import map_chunks, over_chunks, share
-from jobmetrics.sources.workspace import temporary_tables
+from jobmetrics.sources.workspace import materialize, temporary_tables
 
 UNDETERMINED = "und"
 
 # The n-grams of all models together. At 32 bytes each at most, this bounds their broadcast.
 MAX_GRAMS = 2**22
 
+# A labelled text with less than this chance of being genuine is taken to be mislabelled. The curve
+# is smoothed, and leaves a few percent even to texts that are known to be foreign.
+_CLEARLY_FOREIGN = 0.1
+
 _CALIBRATE_ONE_IN = 5
 _LEVEL_TYPES = Level(np.uint64, np.float64, np.uint64, np.float64)
 
@@ -102,23 +107,44 @@ def _measure(chunks: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
 
 def _calibrate(
     measures: pa.Table, language_count: int, false_rejections: float
-) -> tuple[np.ndarray, np.ndarray, float]:
+) -> tuple[np.ndarray, np.ndarray, float, float]:
+    """The usual bits, the curve, the largest excess to accept and the share of wrong labels."""
     if not len(measures):
-        return np.zeros(language_count), np.zeros(2), np.inf
+        return np.zeros(language_count), np.zeros(2), np.inf, 0.0
     measures = measures.sort_by([(name, "ascending") for name in measures.column_names])
     own, own_bits, backward_bits, rival, rival_bits = (part.to_numpy() for part in measures.columns)
     usual_bits = np.full(language_count, own_bits.max())
     for language in np.unique(own):
         usual_bits[language] = np.median(own_bits[own == language])
 
-    genuine = own_bits - usual_bits[own]
+    labelled = own_bits - usual_bits[own]
     foreign = np.concatenate([backward_bits - usual_bits[own], rival_bits - usual_bits[rival]])
-    excess = np.concatenate([genuine, foreign[np.isfinite(foreign)]])
-    weights = fit_logistic(excess[:, None], np.arange(len(excess)) < len(genuine))
+    foreign = foreign[np.isfinite(foreign)]
+    # Texts over halfway to the nearer foreign ones would bend the curve that is to judge them.
+    trusted = labelled <= max(np.quantile(foreign, 0.25) / 2, 0)
+    excess = np.concatenate([labelled[trusted], foreign])
+    weights = fit_logistic(excess[:, None], np.arange(len(excess)) < trusted.sum())
+    genuine = labelled[trusted | (logistic(labelled[:, None], weights) >= _CLEARLY_FOREIGN)]
     slope, intercept = weights
     even_odds = -intercept / slope if slope < 0 else np.inf
     rarely_exceeded = np.quantile(genuine, 1 - false_rejections, method="higher")
-    return usual_bits, weights, float(max(even_odds, rarely_exceeded))
+    mislabelled = 1 - len(genuine) / len(labelled)
+    return usual_bits, weights, float(max(even_odds, rarely_exceeded)), mislabelled
+
+
+def _fit(
+    training: DataFrame, held_out: DataFrame, order: int, false_rejections: float
+) -> tuple[LanguageIdentifier, float]:
+    """An identifier, and the share of the ``held_out`` texts that it finds clearly foreign."""
+    trained = _train_models(training, order)
+    parts = list(trained), list(trained.values()), order
+    measures = map_chunks(
+        held_out.where(F.col("label").isin(list(trained))),
+        partial(_measure, shared=share(training.sparkSession, parts)),
+        "own long, own_bits double, backward_bits double, rival long, rival_bits double",
+    )
+    *calibration, mislabelled = _calibrate(measures.toArrow(), len(trained), false_rejections)
+    return LanguageIdentifier(*parts, *calibration), mislabelled
 
 
 @temporary_tables()
@@ -134,23 +160,26 @@ def train_identifier(
 
     At most ``texts_per_language`` distinct whole texts are drawn by hash, and a fifth of them is
     kept for calibration. A text is later rejected if its excess is both likelier for a foreign text
-    and larger than that of all but ``false_rejections`` of the genuine ones. If no language has
-    five texts there is nothing to calibrate with, and no text with letters is rejected.
+    and larger than that of all but ``false_rejections`` of the genuine ones. Calibration texts that
+    are clearly foreign do not count as genuine, whatever their label. If their share is above
+    ``false_rejections``, the models are trained again without such texts. If no language has five
+    texts there is nothing to calibrate with, and no text with letters is rejected.
     """
     label = column(label_column).cast("string").alias("label")
     examples = docs.select(label, text_or_empty(text_column).alias("text"))
     sample = sample_per_label(examples, "text", texts_per_language)
-    calibrates = F.col("pick") % _CALIBRATE_ONE_IN == _CALIBRATE_ONE_IN - 1
-    trained = _train_models(sample.where(~calibrates), order)
-    parts = list(trained), list(trained.values()), order
-
-    measures = map_chunks(
-        sample.where(calibrates & F.col("label").isin(list(trained))),
-        partial(_measure, shared=share(docs.sparkSession, parts)),
-        "own long, own_bits double, backward_bits double, rival long, rival_bits double",
-    )
-    calibration = _calibrate(measures.toArrow(), len(trained), false_rejections)
-    return LanguageIdentifier(*parts, *calibration)
+    fold = F.col("pick") % _CALIBRATE_ONE_IN
+    calibrates = fold == _CALIBRATE_ONE_IN - 1
+    training, held_out = sample.where(~calibrates), sample.where(calibrates)
+    fit = partial(_fit, order=order, false_rejections=false_rejections)
+    identifier, mislabelled = fit(training, held_out)
+    if mislabelled > false_rejections:
+        # Models accept even gibberish that they were trained on, so others must judge those texts.
+        judge, _ = fit(held_out, sample.where(fold == 0))
+        is_judged = F.col("label").isin(judge.languages)
+        kept = drop_unidentified(training.where(is_judged), judge).union(training.where(~is_judged))
+        identifier, _ = fit(materialize(kept), held_out)
+    return identifier
 
 
 def _identify(texts: pa.Array, shared: Broadcast) -> pa.StructArray:

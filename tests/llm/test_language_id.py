@@ -1,6 +1,7 @@
 """Language identification: the textbook formula, held-out accuracy and rejection."""
 
 import random
+import string
 import sys
 from collections import Counter
 from zlib import crc32
@@ -88,6 +89,20 @@ def test_unknown_languages_are_rejected(spark, identifier):
     assert_same_rows(drop_unidentified(docs, identifier), rows_of(accepted))
 
 
+def test_gibberish_under_a_known_label_does_not_set_the_threshold(spark):
+    # Every twentieth text is gibberish that is made up for the test.
+    rng, letters = random.Random(4), " ".join(string.ascii_lowercase)
+    rows = [
+        (n, prose(rng, 40, SYLLABLES[lang] if n % 20 else letters), lang)
+        for lang in SYLLABLES
+        for n in range(500)
+    ]
+    docs = documents(spark, rows)
+    kept = drop_unidentified(docs, train_identifier(docs)).collect()
+    is_gibberish = Counter(row.doc_id % 20 == 0 for row in kept)
+    assert (is_gibberish[True], is_gibberish[False]) == (0, 950)
+
+
 def test_copies_do_not_crowd_the_other_texts_of_a_language_out_of_the_sample(spark):
     rng = random.Random(3)
     rows = [(n, prose(rng, 40, SYLLABLES[lang]), lang) for lang in SYLLABLES for n in range(60)]
