@@ -3,11 +3,11 @@
 The tokens of a text are its words, split at ASCII white space with A to Z in lower case, and one
 end mark. They are known by 64-bit hashes.
 
-The network (:mod:`jobmetrics.llm.log_bilinear`) predicts symbols. The end mark and the most
-frequent words are symbols of their own; every other word belongs to a class by its last bytes.
-Within a class, probability is shared in proportion to the smoothed corpus counts, with one share
-for unseen words. So every word of the corpus has a probability of its own, and in each context they
-sum to 1.
+The network (:mod:`jobmetrics.llm.log_bilinear`) predicts symbols. The end mark and every word that
+occurs often enough to learn from are symbols of their own, however many these are. The commonest
+are predicted directly, and the others within a class that goes by their last bytes. The remaining
+words of a class share one symbol in proportion to the smoothed corpus counts, with one share for
+unseen words. So every word has a probability of its own, and in each context they sum to 1.
 """
 
 from collections.abc import Iterator
@@ -22,17 +22,18 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmetrics.llm.arrays import borders_of, look_up, to_lists
+from jobmetrics.llm.arrays import borders_of, from_blobs, look_up, to_blobs, to_lists
 from jobmetrics.llm.columns import column, draw, text_or_empty, type_of
-from jobmetrics.llm.log_bilinear import LogBilinear
+from jobmetrics.llm.log_bilinear import TOP, LogBilinear
 from jobmetrics.llm.texts import hash_strings, map_chunks, share, split_words
 from jobmetrics.operators.lookup import join_stored
 from jobmetrics.sources.workspace import materialize, stored_result
 
 SMOOTHING = 0.1
 
-# A token is common if it makes up one in this many tokens, so there are at most this many. Only
-# their counts are broadcast. The others are joined, and none of them can be a hot key.
+# A token is common if it makes up one in this many tokens, so there are at most this many. Their
+# counts are broadcast, with those of the words that have an embedding. The others are joined, and
+# none of them can be a hot key.
 COMMON_ONE_IN = 2**22
 
 # Training goes through the corpus in these parts. Tasks that start from a model with some
@@ -42,7 +43,8 @@ _PART_BORDERS = (0.0, 1 / 16, 1 / 4, 1.0)
 _END_TOKEN = 0
 _END_SYMBOL = 0
 _ENDING_BYTES = 3
-_MAX_SYMBOLS = 8192
+_DIRECT_WORDS = 1024
+_WEIGHTS_PER_SLICE = 2**12
 
 
 class _Tokens(NamedTuple):
@@ -55,15 +57,17 @@ class _Tokens(NamedTuple):
 
 
 class Lexicon(NamedTuple):
-    """The common tokens by sorted id, and for each symbol the smoothed count of its members.
+    """The broadcast tokens by sorted id, and for each symbol its smoothed count and its parent.
 
-    Symbol 0 is the end mark, symbols 1 to ``classes`` are the classes, and words follow.
+    Symbol 0 is the end mark, and symbols 1 to ``classes`` stand for the words of each class that
+    have no embedding. The other words follow, and last the classes that hold several symbols.
     """
 
     ids: np.ndarray
     counts: np.ndarray
     symbols: np.ndarray
     masses: np.ndarray
+    parents: np.ndarray
     classes: int
 
 
@@ -105,7 +109,9 @@ def _count_tokens(chunks: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa
         yield pa.record_batch({"token": tokens.ids, "ending": tokens.endings, "count": counts})
 
 
-def _build_lexicon(common: pa.Table, totals: pa.Table, words: int, classes: int) -> Lexicon:
+def _build_lexicon(
+    common: pa.Table, totals: pa.Table, words: int | None, classes: int, min_count: int
+) -> Lexicon:
     common = common.sort_by("token")
     ids, counts = common["token"].to_numpy(), common["count"].to_numpy()
     symbols = common["ending"].to_numpy().copy()
@@ -114,17 +120,27 @@ def _build_lexicon(common: pa.Table, totals: pa.Table, words: int, classes: int)
     masses[endings] += tokens + SMOOTHING * distinct * (endings != _END_SYMBOL)
 
     by_count = np.argsort(-counts, kind="stable")
-    own = by_count[ids[by_count] != _END_TOKEN][:words]
+    by_count = by_count[ids[by_count] != _END_TOKEN]
+    if words is None:
+        words = max(np.count_nonzero(counts[by_count] >= min_count), _DIRECT_WORDS)
+    own = by_count[:words]
+    class_of = np.concatenate([np.arange(classes + 1), symbols[own]])
     np.subtract.at(masses, symbols[own], counts[own] + SMOOTHING)
     symbols[own] = len(masses) + np.arange(len(own))
     masses = np.concatenate([np.maximum(masses, SMOOTHING), counts[own] + SMOOTHING])
-    return Lexicon(ids, counts, symbols, masses, classes)
+
+    divided = np.unique(class_of[symbols[own[_DIRECT_WORDS:]]])
+    is_member, place = np.isin(class_of, divided), np.searchsorted(divided, class_of)
+    is_member[symbols[own[:_DIRECT_WORDS]]] = False
+    parents = np.append(np.where(is_member, len(masses) + place, TOP), np.full(len(divided), TOP))
+    masses = np.append(masses, np.bincount(place[is_member], masses[is_member]))
+    return Lexicon(ids, counts, symbols, masses, parents, classes)
 
 
 def _train_in_task(
-    chunks: Iterator[pa.RecordBatch], network: LogBilinear, lexicon: Broadcast, seed: int
+    chunks: Iterator[pa.RecordBatch], start: LogBilinear, lexicon: Broadcast, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    network = network.with_state(network.state)
+    network = start.with_state(start.state)
     random = np.random.default_rng([seed, TaskContext.get().partitionId()])
     seen = 0
     for chunk in chunks:
@@ -132,38 +148,53 @@ def _train_in_task(
         network.train(trigrams, random)
         seen += len(trigrams)
     if seen:
-        size = len(network.state)
-        state = {"place": np.arange(size), "value": network.state, "seen": np.full(size, seen)}
-        yield pa.record_batch(state)
+        # Changes are zero for the words that a task did not meet, and so compress well.
+        for place in range(0, len(start.state), _WEIGHTS_PER_SLICE):
+            part = slice(place, place + _WEIGHTS_PER_SLICE)
+            change = network.state[part] - start.state[part]
+            yield pa.record_batch({"place": [place], "change": [change.tobytes()], "seen": [seen]})
+
+
+def _mean_change(changes: pa.Table) -> pa.Table:
+    values, lengths = from_blobs(changes["change"], np.float32)
+    mean = np.average(values.reshape(len(changes), -1), axis=0, weights=changes["seen"].to_numpy())
+    change = to_blobs(mean.astype(np.float32), lengths[:1])
+    return pa.table({"place": changes["place"][:1], "change": change})
 
 
 def _train(texts: DataFrame, network: LogBilinear, lexicon: Broadcast, seed: int) -> LogBilinear:
     """Let every task train the network on its own texts, and average the results by tokens."""
-    train = partial(_train_in_task, network=network, lexicon=lexicon, seed=seed)
-    states = map_chunks(texts, train, "place long, value float, seen long")
-    mean = F.sum(F.col("value").cast("double") * F.col("seen")) / F.sum("seen")
-    state = states.groupBy("place").agg(mean.alias("value")).toArrow().sort_by("place")
-    return network.with_state(state["value"].to_numpy()) if len(state) else network
+    train = partial(_train_in_task, start=network, lexicon=lexicon, seed=seed)
+    changes = map_chunks(texts, train, "place long, change binary, seen long").groupBy("place")
+    means = changes.applyInArrow(_mean_change, "place long, change binary").toArrow()
+    if not len(means):
+        return network
+    change, _ = from_blobs(means.sort_by("place")["change"], np.float32)
+    return network.with_state(network.state + change)
 
 
 def train_language_model(
     docs: DataFrame,
     text_column: str = "text",
-    words: int = 1024,
+    words: int | None = None,
     classes: int = 1024,
     dimensions: int = 16,
     epochs: int = 1,
     seed: int = 0,
     common_one_in: int = COMMON_ONE_IN,
+    min_count: int = 16,
 ) -> LanguageModel:
     """Count all tokens of all texts, and train the network on all of them ``epochs`` times.
 
-    ``words`` and ``classes`` are the numbers of symbols of each kind. A null text counts as empty,
-    and a repeated row as often as it comes. An empty table gives a model that knows no token. The
-    counts are exact; the network also depends on how ``docs`` is partitioned.
+    Unless ``words`` fixes their number, the words with an embedding are all that occur
+    ``min_count`` times, and at least the 1,024 commonest. Each task holds the whole network.
+
+    A null text counts as empty, and a repeated row as often as it comes. An empty table gives a
+    model that knows no token. The counts are exact; the network also depends on how ``docs`` is
+    partitioned.
     """
-    if classes < 1 or words + classes >= _MAX_SYMBOLS:
-        raise ValueError(f"There must be a class, and fewer than {_MAX_SYMBOLS} symbols")
+    if classes < 1:
+        raise ValueError("There must be a class")
     texts = docs.select(text_or_empty(text_column).alias("text"))
     tallies = map_chunks(
         texts, partial(_count_tokens, classes=classes), "token long, ending long, count long"
@@ -172,9 +203,12 @@ def train_language_model(
     totals = counts.groupBy("ending").agg(F.sum("count"), F.count("*")).toArrow()
     train_tokens, distinct_tokens = (int(total.to_numpy().sum()) for total in totals.columns[1:])
     is_common = F.col("count") >= train_tokens / common_one_in
-    lexicon = _build_lexicon(counts.where(is_common).toArrow(), totals, words, classes)
+    if words is None:
+        is_common |= F.col("count") >= min_count
+    lexicon = _build_lexicon(counts.where(is_common).toArrow(), totals, words, classes, min_count)
 
-    network = LogBilinear.untrained(lexicon.masses / lexicon.masses.sum(), dimensions, seed)
+    unigram = lexicon.masses / lexicon.masses[lexicon.parents == TOP].sum()
+    network = LogBilinear.untrained(unigram, dimensions, seed, lexicon.parents)
     shared_lexicon = share(docs.sparkSession, lexicon)
     for step, (low, high) in enumerate(list(pairwise(_PART_BORDERS)) * epochs):
         part = texts.where((draw("text") >= low) & (draw("text") < high))

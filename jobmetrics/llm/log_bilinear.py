@@ -4,46 +4,82 @@ Each symbol has an embedding. The embeddings of the two symbols before a positio
 by a matrix of its own, add up to a predicted vector. A symbol's probability is proportional to its
 unigram probability times ``exp(predicted . embedding + bias)``.
 
+A symbol may be a member of another, its parent. Then the parent is predicted first, and the member
+among the parent's members, so that exact probabilities need no sum over the whole vocabulary. In a
+context, a member's embedding is added to its parent's.
+
 A trigram is a row of three symbol numbers: the one before the last, the last, and the target.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
 
+# The parent of the symbols that are members of no other.
+TOP = -1
+
 _STEP_TOKENS = 1024
 _TOKENS_PER_NOISE_DRAW = 32
 _NOISE_SAMPLES = 8
 _LEARNING_RATE = np.float32(0.1)
-_NORMALIZER_BATCH = 256
+_LOGITS_PER_BATCH = 2**17
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def _grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key with the places that hold it."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
+def _log_sums(columns: np.ndarray, priors: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    """``log(exp(predicted @ columns) @ priors)``, in batches that fit the processor's cache."""
+    sums, size = np.empty(len(predicted)), max(_LOGITS_PER_BATCH // len(priors), 1)
+    with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
+        for start in range(0, len(predicted), size):
+            logits = predicted[start : start + size] @ columns
+            sums[start : start + size] = np.exp(logits, out=logits) @ priors
+        logs = np.log(sums)
+    for row in np.flatnonzero(~np.isfinite(sums) | (sums < np.finfo(np.float32).tiny)):
+        logs[row] = np.logaddexp.reduce(predicted[row] @ columns + np.log(priors, dtype=float))
+    return logs
+
+
 class LogBilinear:
     """The model. Its weights and their AdaGrad sums are views of one flat array, ``state``."""
 
-    def __init__(self, unigram: np.ndarray, dimensions: int, state: np.ndarray) -> None:
-        self.unigram, self.dimensions = unigram, dimensions
+    def __init__(
+        self, unigram: np.ndarray, dimensions: int, state: np.ndarray, parents: np.ndarray
+    ) -> None:
+        self.unigram, self.dimensions, self.parents = unigram, dimensions, parents
         self.state = state.astype(np.float32)
         self._weights, self._squares = np.split(self.state, 2)
         self._embeddings, self._mixing, self._bias = self._parts(self._weights)
 
     def __reduce__(self):
-        return LogBilinear, (self.unigram, self.dimensions, self.state)
+        return LogBilinear, (self.unigram, self.dimensions, self.state, self.parents)
 
     @classmethod
-    def untrained(cls, unigram: np.ndarray, dimensions: int, seed: int) -> "LogBilinear":
+    def untrained(
+        cls, unigram: np.ndarray, dimensions: int, seed: int, parents: np.ndarray | None = None
+    ) -> "LogBilinear":
         """A model that is close to the unigram distribution in every context."""
         size = (len(unigram) + 2 * dimensions) * dimensions + len(unigram)
-        model = cls(unigram, dimensions, np.repeat([0.0, 1.0], size))
-        model._embeddings[:] = np.random.default_rng(seed).normal(0, 0.05, model._embeddings.shape)
+        parents = np.full(len(unigram), TOP) if parents is None else parents
+        model = cls(unigram, dimensions, np.repeat(np.float32([0, 1]), size), parents)
+        top = np.flatnonzero(parents == TOP)
+        model._embeddings[top] = np.random.default_rng(seed).normal(0, 0.05, (len(top), dimensions))
         model._mixing[:] = np.vstack([np.eye(dimensions)] * 2) / 2
         return model
 
     def with_state(self, state: np.ndarray) -> "LogBilinear":
         """A model of the same shape with a copy of this state."""
-        return LogBilinear(self.unigram, self.dimensions, state)
+        return LogBilinear(self.unigram, self.dimensions, state, self.parents)
 
     def _parts(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         symbols = len(self.unigram)
@@ -51,25 +87,52 @@ class LogBilinear:
         return matrices[:symbols], matrices[symbols:], flat[-symbols:]
 
     def _contexts(self, trigrams: np.ndarray) -> np.ndarray:
-        return self._embeddings.take(trigrams[:, :2], axis=0).reshape(len(trigrams), -1)
-
-    def train(self, trigrams: np.ndarray, random: np.random.Generator) -> None:
-        """Learn from each of the trigrams once, in random order."""
+        symbols = trigrams[:, :2].ravel()
+        vectors, parents = self._embeddings.take(symbols, axis=0), self.parents[symbols]
+        members = np.flatnonzero(parents != TOP)
+        vectors[members] += self._embeddings.take(parents[members], axis=0)
+        return vectors.reshape(len(trigrams), -1)
+
+    def _batches(
+        self, trigrams: np.ndarray, rivals: np.ndarray, random: np.random.Generator
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The shuffled trigrams in steps, each with noise that is drawn from the ``rivals``."""
+        if not len(trigrams):
+            return []
         draws = -(-len(trigrams) // _TOKENS_PER_NOISE_DRAW)
         order = np.resize(random.permutation(len(trigrams)), draws * _TOKENS_PER_NOISE_DRAW)
-        noise = random.choice(len(self.unigram), (draws, _NOISE_SAMPLES), p=self.unigram)
+        chances = self.unigram[rivals]
+        noise = random.choice(rivals, (draws, _NOISE_SAMPLES), p=chances / chances.sum())
         cuts = np.arange(_STEP_TOKENS, len(order), _STEP_TOKENS)
         batches = np.split(trigrams.take(order, axis=0), cuts)
-        for batch, its_noise in zip(batches, np.split(noise, cuts // _TOKENS_PER_NOISE_DRAW)):
-            gradient = self.gradient(batch, its_noise)
-            self._squares += gradient * gradient
-            self._weights += _LEARNING_RATE * gradient / np.sqrt(self._squares)
+        return list(zip(batches, np.split(noise, cuts // _TOKENS_PER_NOISE_DRAW)))
+
+    def train(self, trigrams: np.ndarray, random: np.random.Generator) -> None:
+        """Learn from each of the trigrams once, in random order."""
+        parents = self.parents[trigrams[:, 2]]
+        at_top = trigrams.copy()
+        at_top[:, 2] = np.where(parents == TOP, trigrams[:, 2], parents)
+        steps = self._batches(at_top, np.flatnonzero(self.parents == TOP), random)
+        members = np.flatnonzero(self.parents != TOP)
+        steps += self._batches(trigrams[parents != TOP], members, random)
+        parts = list(zip(self._parts(self._weights), self._parts(self._squares)))
+        for step in random.permutation(len(steps)):
+            for (weights, squares), (rows, slopes) in zip(parts, self._slopes(*steps[step])):
+                squares[rows] = sums = squares.take(rows, axis=0) + slopes * slopes
+                weights[rows] = weights.take(rows, axis=0) + _LEARNING_RATE * slopes / np.sqrt(sums)
 
     def gradient(self, trigrams: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the log-likelihood of telling the targets from the noise symbols.
 
         The trigrams are divided evenly among the rows of ``noise``.
         """
+        gradient = np.zeros_like(self._weights)
+        for part, (rows, slopes) in zip(self._parts(gradient), self._slopes(trigrams, noise)):
+            part[rows] = slopes
+        return gradient
+
+    def _slopes(self, trigrams: np.ndarray, noise: np.ndarray) -> list[tuple]:
+        """For each part of the weights, the rows that :meth:`gradient` touches and their values."""
         targets, width = trigrams[:, 2], self.dimensions
         contexts = self._contexts(trigrams)
         predicted = contexts @ self._mixing
@@ -77,54 +140,53 @@ class LogBilinear:
         true_vectors = self._embeddings.take(targets, axis=0)
         noise_vectors = self._embeddings.take(noise, axis=0)
 
-        offsets = self._bias - np.float32(np.log(noise.shape[1]))
-        true_logits = np.einsum("ij,ij->i", predicted, true_vectors) + offsets[targets]
-        noise_logits = per_draw @ noise_vectors.swapaxes(1, 2) + offsets[noise][:, None]
+        offset = np.float32(np.log(noise.shape[1]))
+        true_logits = np.einsum("ij,ij->i", predicted, true_vectors) + self._bias[targets] - offset
+        noise_logits = per_draw @ noise_vectors.swapaxes(1, 2) + self._bias[noise][:, None] - offset
         pull, push = _sigmoid(-true_logits)[:, None], -_sigmoid(noise_logits)
         at_predicted = pull * true_vectors + (push @ noise_vectors).reshape(-1, width)
-
-        gradient = np.zeros_like(self._weights)
-        _, at_mixing, at_bias = self._parts(gradient)
-        at_mixing[:] = contexts.T @ at_predicted
-        np.add.at(at_bias, targets, pull.ravel())
-        np.add.at(at_bias, noise.ravel(), push.sum(axis=1).ravel())
-        for symbols, vectors in (
-            (trigrams[:, :2], at_predicted @ self._mixing.T),
-            (targets, pull * predicted),
-            (noise, push.swapaxes(1, 2) @ per_draw),
-        ):
-            places = symbols.reshape(-1, 1) * width + np.arange(width)
-            np.add.at(gradient, places.ravel(), vectors.ravel())
-        return gradient
-
-    def log_normalizers(self) -> np.ndarray:
-        """For every pair of context symbols, the log of the sum over all targets.
-
-        A target's weight is a product of one factor for each context symbol, so these sums are the
-        entries of a matrix product.
-        """
-        embeddings = self._embeddings.astype(np.float64)
-        from_older, from_newer = (embeddings @ half for half in np.split(self._mixing, 2))
-
-        def factors(predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            logits = predicted @ embeddings.T
-            peaks = logits.max(axis=1, keepdims=True)
-            logits -= peaks
-            return np.exp(logits, out=logits), peaks
-
-        newer, newer_peaks = factors(from_newer)
-        newer *= self.unigram * np.exp(self._bias)
-        table = np.empty(newer.shape, np.float32)
-        for start in range(0, len(table), _NORMALIZER_BATCH):
-            rows = slice(start, start + _NORMALIZER_BATCH)
-            older, older_peaks = factors(from_older[rows])
-            table[rows] = np.log(older @ newer.T) + older_peaks + newer_peaks.T
-        return table
-
-    def log_probabilities(self, trigrams: np.ndarray, log_normalizers: np.ndarray) -> np.ndarray:
+        at_contexts = (at_predicted @ self._mixing.T).reshape(-1, width)
+        at_noise = (push.swapaxes(1, 2) @ per_draw).reshape(-1, width)
+
+        before = trigrams[:, :2].ravel()
+        members = np.flatnonzero(self.parents[before] != TOP)
+        symbols = np.concatenate([targets, noise.ravel(), before, self.parents[before[members]]])
+        vectors = [pull * predicted, at_noise, at_contexts, at_contexts.take(members, axis=0)]
+        rows, index = np.unique(symbols, return_inverse=True)
+        at_embeddings = np.zeros((len(rows), width), np.float32)
+        places = np.arange(at_embeddings.size).reshape(-1, width).take(index, axis=0)
+        np.add.at(at_embeddings.ravel(), places.ravel(), np.concatenate(vectors).ravel())
+        at_logits = np.concatenate([pull.ravel(), push.sum(axis=1).ravel()])
+        return [
+            (rows, at_embeddings),
+            (np.arange(2 * width), contexts.T @ at_predicted),
+            (rows, np.bincount(index[: len(at_logits)], at_logits, len(rows))),
+        ]
+
+    def log_normalizers(self) -> dict[int, Callable[[np.ndarray], np.ndarray]]:
+        """Per parent, a function from predicted vectors to the log of the sum over its members."""
+        priors = (self.unigram * np.exp(self._bias)).astype(np.float32)
+        return {
+            parent: partial(_log_sums, self._embeddings[members].T.copy(), priors[members])
+            for parent, members in _grouped(self.parents)
+        }
+
+    def log_probabilities(self, trigrams: np.ndarray, log_normalizers: dict) -> np.ndarray:
         """The natural log of each target's probability after its two context symbols."""
         older, newer, targets = trigrams.T
-        predicted = self._contexts(trigrams) @ self._mixing
-        logits = np.einsum("ij,ij->i", predicted, self._embeddings.take(targets, axis=0))
+        pairs, context = np.unique(older * len(self.unigram) + newer, return_inverse=True)
+        predicted = self._contexts(np.column_stack(divmod(pairs, len(self.unigram)))) @ self._mixing
         priors = np.log(self.unigram) + self._bias
-        return priors[targets] + logits - log_normalizers[older, newer]
+
+        def logits(vectors: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+            products = np.einsum("ij,ij->i", vectors, self._embeddings.take(symbols, axis=0))
+            return priors[symbols] + products
+
+        parents = self.parents[targets]
+        result = logits(predicted.take(context, axis=0), np.where(parents == TOP, targets, parents))
+        result -= log_normalizers[TOP](predicted)[context]
+        for parent, rows in _grouped(parents):
+            if parent != TOP:
+                vectors = predicted.take(context[rows], axis=0)
+                result[rows] += logits(vectors, targets[rows]) - log_normalizers[parent](vectors)
+        return result

@@ -68,6 +68,29 @@ def test_word_order_is_learned_and_joined_counts_equal_broadcast_ones(spark, as_
     assert in_order.score > backwards.score + 3
 
 
+def test_the_order_of_less_common_words_with_one_ending_is_learned(spark):
+    filler = " ".join(f"filler{n}" for n in range(9000))
+    phrases = [f"{n}aing {n}bing {n}cing" for n in range(20)]
+    # The spaces keep the copies of a text from all falling into the same part of the training.
+    rows = [(n, text + " " * n) for n, text in enumerate([filler] * 41 + phrases * 40)]
+    model = train_language_model(documents(spark, rows, clashing=False).coalesce(1))
+    swapped = [" ".join(reversed(phrase.split())) for phrase in phrases]
+    scored = score_texts(documents(spark, enumerate(phrases + swapped)), model).orderBy("doc_id")
+    in_order, backwards = np.reshape([row.score for row in scored.collect()], (2, -1))
+    assert all(in_order > backwards + 1e-6)
+    assert len(set(model.lexicon.symbols)) == 9000 + 60 + 1
+
+
+@pytest.mark.parametrize("spread", [0.7, 4.0])
+def test_probabilities_sum_to_one_over_direct_symbols_and_members(spread):
+    rng, parents = np.random.default_rng(5), np.array([-1, -1, 7, 8, 7, 7, 8, -1, -1])
+    network = LogBilinear.untrained(rng.dirichlet([1] * 9), 3, 0, parents)
+    network = network.with_state(rng.normal(0, spread, len(network.state)))
+    trigrams = np.indices((7, 7, 7)).reshape(3, -1).T
+    log_probabilities = network.log_probabilities(trigrams, network.log_normalizers())
+    assert np.exp(log_probabilities).reshape(49, 7).sum(axis=1) == pytest.approx(1, rel=1e-3)
+
+
 def test_nothing_to_learn_from(spark):
     model = train_language_model(documents(spark, []), classes=4)
     assert rows_of(score_texts(documents(spark, []), model)) == []
