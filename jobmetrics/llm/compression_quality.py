@@ -13,6 +13,7 @@ length, and its size in one piece and uncompressed, which give away a text that
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmetrics.llm.arrays import as_bytes
-from jobmetrics.llm.columns import column, text_or_empty
+from jobmetrics.llm.columns import column, draw, text_or_empty
 from jobmetrics.llm.fitting import fit_logistic, logistic, sample_per_label
 from jobmetrics.llm.texts import map_chunks, over_chunks
 from jobmetrics.operators.lookup import join_stored
@@ -33,8 +34,6 @@ _LEVEL = 3
 _WINDOW_BYTES = 128
 _FRAME_BYTES = 9
 _PIECE_BYTES = 1024
-# Pieces per label from which a dictionary is built. It bounds what is collected to 16 MB.
-_DICTIONARY_PIECES = 8192
 _SEGMENT_BYTES = 64
 _MATCH_BYTES = 8
 
@@ -48,22 +47,35 @@ class QualityModel(NamedTuple):
 
 
 def _cut_pieces(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces of each text; ``turn`` numbers them by hash, so that no part is favored."""
     for chunk in chunks:
-        owners, pieces = [], []
+        owners, turns, pieces = [], [], []
         for row, text in enumerate(as_bytes(chunk["text"])):
-            for start in range(0, len(text), _PIECE_BYTES):
-                owners.append(row)
-                pieces.append(text[start : start + _PIECE_BYTES])
+            cut = {text[at : at + _PIECE_BYTES] for at in range(0, len(text), _PIECE_BYTES)}
+            owners += [row] * len(cut)
+            turns += range(len(cut))
+            pieces += sorted(cut, key=lambda piece: (crc32(piece), piece))
         labels = chunk["label"].take(pa.array(owners, pa.int64()))
-        yield pa.record_batch({"label": labels, "piece": pa.array(pieces, pa.binary())})
+        columns = [labels, pa.array(turns, pa.int32()), pa.array(pieces, pa.binary())]
+        yield pa.record_batch(columns, ["label", "turn", "piece"])
+
+
+def _collect_pieces(texts: DataFrame, limit: int | None) -> list[list[bytes]]:
+    """The distinct bad and good pieces. Under a ``limit``, the texts take turns to give one."""
+    pieces = map_chunks(texts, _cut_pieces, "label int, turn int, piece binary")
+    pieces = pieces.groupBy("label", "piece").agg(F.min("turn").alias("turn"))
+    pieces = pieces.withColumn("lot", draw("piece"))
+    if limit is not None:
+        in_turns = materialize(pieces).orderBy("turn", "lot")
+        bad, good = (in_turns.where(F.col("label") == n).limit(limit) for n in (BAD, GOOD))
+        pieces = bad.union(good)
+    table = pieces.toArrow().sort_by("lot")
+    labels = table["label"].to_numpy()
+    return [as_bytes(table["piece"].filter(labels == label)) for label in (BAD, GOOD)]
 
 
-def _build_dictionaries(texts: DataFrame, dictionary_bytes: int) -> list[bytes]:
+def _build_dictionaries(samples: list[list[bytes]], dictionary_bytes: int) -> list[bytes]:
     """The bad and the good dictionary, of one size so that neither has a head start."""
-    pieces = map_chunks(texts, _cut_pieces, "label int, piece binary")
-    table = sample_per_label(pieces, "piece", _DICTIONARY_PIECES).toArrow().sort_by("pick")
-    labels = table["label"].to_numpy()
-    samples = [as_bytes(table["piece"].filter(labels == label)) for label in (BAD, GOOD)]
     size = min(dictionary_bytes, *(sum(map(len, sample)) for sample in samples))
     train = partial(
         zstandard.train_dictionary, k=_SEGMENT_BYTES, d=_MATCH_BYTES, level=_LEVEL, split_point=1.0
@@ -132,12 +144,17 @@ def train_quality_model(
     label_column: str = "quality",
     texts_per_label: int = 4000,
     dictionary_bytes: int = 384 * 1024,
+    pieces_per_label: int | None = None,
 ) -> QualityModel:
     """Learn from the documents that ``labels`` marks by id as good (1) or bad (0).
 
     At most ``texts_per_label`` distinct texts of each kind are drawn by hash. Half of them go into
     the dictionaries and half calibrate the score, with a correction for how thinly each was drawn.
 
+    The dictionaries are built in one process, from all of their texts in pieces of 1 KB. If these
+    are too long for its memory, ``pieces_per_label`` bounds the pieces. They are then spread evenly
+    over the texts: none gives a further piece before every other has given as many or all it has.
+
     Null ids and other labels are ignored, a null text counts as empty, and repeated rows count
     once. Unless each kind has two texts, the model gives every text the smoothed share of good
     ones, which is 0.5 without any.
@@ -153,7 +170,8 @@ def train_quality_model(
         return QualityModel(b"", b"", np.array([0, 0, 0, 0, log_odds]))
 
     calibrates = F.col("pick") % 2 == 1
-    dictionaries = _build_dictionaries(sample.where(~calibrates), dictionary_bytes)
+    pieces = _collect_pieces(sample.where(~calibrates), pieces_per_label)
+    dictionaries = _build_dictionaries(pieces, dictionary_bytes)
     weights = _calibrate(sample.where(calibrates), dictionaries)
     thinning = np.maximum(_label_sizes(marks) / texts_per_label, 1)
     weights[-1] += np.log(thinning[GOOD] / thinning[BAD])

@@ -1,10 +1,12 @@
 """The compression classifier: held-out accuracy, calibration and little to learn from."""
 
 import random
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from jobmetrics.llm.compression_quality import drop_low_quality, score_quality, train_quality_model
@@ -64,6 +66,30 @@ def test_with_too_little_to_learn_from_all_score_alike(spark, examples, score):
     assert score_quality(documents(spark, []), model).collect() == []
 
 
+@pytest.mark.parametrize("options", [{}, {"pieces_per_label": 100}], ids=["whole", "bounded"])
+def test_long_texts_crowd_no_other_out_of_the_dictionary(spark, monkeypatch, options):
+    # Each piece of these made-up texts starts with the number of its text.
+    lengths = [3000] * 12 + [2] * 32
+    rows = [
+        (n, "".join(f"{n} {at} ".ljust(1024, "x") for at in range(length)), int(n < 40))
+        for n, length in enumerate(lengths)
+    ]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    taught = []
+
+    def note_pieces(size: int, pieces: list[bytes], **_) -> zstandard.ZstdCompressionDict:
+        taught.append(Counter(int(piece.split()[0]) for piece in pieces))
+        return zstandard.ZstdCompressionDict(pieces[0])
+
+    monkeypatch.setattr(zstandard, "train_dictionary", note_pieces)
+    train_quality_model(table, table, **options)
+    _, good = taught
+    from_long = [count for n, count in good.items() if lengths[n] > 2]
+    assert good.total() == options.get("pieces_per_label", sum(lengths[n] for n in good))
+    assert len(good) == 20 and min(good.values()) == 2
+    assert max(from_long) - min(from_long) <= 1
+
+
 def test_the_sample_is_bounded_per_label_and_keeps_small_labels_whole(spark):
     rows = [("big", n % 700) for n in range(900)] + [("small", n % 3) for n in range(9)]
     rows.append((None, 0))
