@@ -27,7 +27,7 @@ from jobmetrics.llm.columns import column, draw, text_or_empty, type_of
 from jobmetrics.llm.log_bilinear import TOP, LogBilinear
 from jobmetrics.llm.texts import hash_strings, map_chunks, share, split_words
 from jobmetrics.operators.lookup import join_stored
-from jobmetrics.sources.workspace import materialize, stored_result
+from jobmetrics.sources.workspace import materialize, stored_result, temporary_tables
 
 SMOOTHING = 0.1
 
@@ -40,6 +40,10 @@ COMMON_ONE_IN = 2**22
 # structure keep to it, which makes their results fit to be averaged.
 _PART_BORDERS = (0.0, 1 / 16, 1 / 4, 1.0)
 
+# Every training task sends back a whole network, so there is only one task for each core unless it
+# would get more tokens than this.
+_TOKENS_PER_TASK = 2**27
+
 _END_TOKEN = 0
 _END_SYMBOL = 0
 _ENDING_BYTES = 3
@@ -86,17 +90,21 @@ def _tokenize(texts: pa.Array, classes: int) -> _Tokens:
     last_bytes = pc.binary_slice(words.distinct.cast(pa.binary()), -_ENDING_BYTES)
     last_bytes = last_bytes.dictionary_encode()
     endings = 1 + (hash_strings(last_bytes.dictionary) % np.uint64(classes)).astype(np.int64)
+    ids = np.append(hash_strings(words.distinct).view(np.int64), _END_TOKEN)
+    # Sorted ids are found much faster in a large lexicon.
+    order, places = np.argsort(ids), np.empty_like(ids)
+    places[order] = np.arange(len(ids))
     return _Tokens(
-        ids=np.append(hash_strings(words.distinct).view(np.int64), _END_TOKEN),
-        endings=np.append(endings[last_bytes.indices.to_numpy()], _END_SYMBOL),
-        index=np.insert(words.index, np.cumsum(words.per_text), len(words.distinct)),
+        ids=ids[order],
+        endings=np.append(endings[last_bytes.indices.to_numpy()], _END_SYMBOL)[order],
+        index=places.take(np.insert(words.index, np.cumsum(words.per_text), len(words.distinct))),
         per_text=words.per_text + 1,
     )
 
 
 def _trigrams(tokens: _Tokens, lexicon: Lexicon) -> np.ndarray:
     """Each token's symbol behind the two before it; end marks stand in before a text's start."""
-    targets = look_up(lexicon.ids, lexicon.symbols, tokens.ids, tokens.endings)[tokens.index]
+    targets = look_up(lexicon.ids, lexicon.symbols, tokens.ids, tokens.endings).take(tokens.index)
     newer = np.roll(targets, 1)
     older = np.where(newer == _END_SYMBOL, _END_SYMBOL, np.roll(targets, 2))
     return np.stack([older, newer, targets], axis=1)
@@ -162,11 +170,18 @@ def _mean_change(changes: pa.Table) -> pa.Table:
     return pa.table({"place": changes["place"][:1], "change": change})
 
 
+def _in_few_tasks(texts: DataFrame, tokens: float) -> DataFrame:
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.coalesce(cores * (1 + int(tokens) // (cores * _TOKENS_PER_TASK)))
+
+
+@temporary_tables()
 def _train(texts: DataFrame, network: LogBilinear, lexicon: Broadcast, seed: int) -> LogBilinear:
     """Let every task train the network on its own texts, and average the results by tokens."""
     train = partial(_train_in_task, start=network, lexicon=lexicon, seed=seed)
     changes = map_chunks(texts, train, "place long, change binary, seen long").groupBy("place")
-    means = changes.applyInArrow(_mean_change, "place long, change binary").toArrow()
+    # Storing the means frees the shuffled networks before the next part is trained.
+    means = materialize(changes.applyInArrow(_mean_change, "place long, change binary")).toArrow()
     if not len(means):
         return network
     change, _ = from_blobs(means.sort_by("place")["change"], np.float32)
@@ -212,6 +227,7 @@ def train_language_model(
     shared_lexicon = share(docs.sparkSession, lexicon)
     for step, (low, high) in enumerate(list(pairwise(_PART_BORDERS)) * epochs):
         part = texts.where((draw("text") >= low) & (draw("text") < high))
+        part = _in_few_tasks(part, train_tokens * (high - low))
         network = _train(part, network, shared_lexicon, seed + step)
     rare_counts = counts.where(~is_common).select("token", "count")
     return LanguageModel(network, lexicon, rare_counts, train_tokens, distinct_tokens)

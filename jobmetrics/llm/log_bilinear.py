@@ -1,53 +1,62 @@
 """A log-bilinear trigram model, trained by noise-contrastive estimation (Mnih and Teh, 2012).
 
 Each symbol has an embedding. The embeddings of the two symbols before a position, each multiplied
-by a matrix of its own, add up to a predicted vector. A symbol's probability is proportional to its
-unigram probability times ``exp(predicted . embedding + bias)``.
+by a matrix of its own, add up to a predicted vector. Among its alternatives, a symbol's probability
+is proportional to its unigram probability times ``exp(predicted . embedding + bias)``.
 
 A symbol may be a member of another, its parent. Then the parent is predicted first, and the member
-among the parent's members, so that exact probabilities need no sum over the whole vocabulary. In a
-context, a member's embedding is added to its parent's.
+among the parent's members. In a context, a member's embedding is added to its parent's. Both
+choices are normalized in small steps, by :mod:`jobmetrics.llm.softmax_tree`.
 
 A trigram is a row of three symbol numbers: the one before the last, the last, and the target.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
-
 import numpy as np
 
-# The parent of the symbols that are members of no other.
-TOP = -1
+from jobmetrics.llm.softmax_tree import TOP, SoftmaxTree, build_tree, log_softmax
 
 _STEP_TOKENS = 1024
+_CONTEXTS_PER_BATCH = 2048
 _TOKENS_PER_NOISE_DRAW = 32
 _NOISE_SAMPLES = 8
 _LEARNING_RATE = np.float32(0.1)
-_LOGITS_PER_BATCH = 2**17
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+    return 1 / (1 + np.exp(np.minimum(-values, 80)))
+
+
+def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``matrix[rows] = values``, several times faster for copying each row as one item."""
+    item = f"V{matrix.shape[1] * matrix.itemsize}"
+    matrix.view(item).put(rows, values.view(item))
 
 
-def _grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct key with the places that hold it."""
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, starts[1:]))
+def _distinct(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique(symbols, return_inverse=True)``, by a plain sort in place of an indirect one."""
+    keys = np.sort(symbols << 32 | np.arange(len(symbols)))
+    in_order, is_new = keys >> 32, np.ones(len(keys), bool)
+    np.not_equal(in_order[1:], in_order[:-1], out=is_new[1:])
+    index = np.empty_like(keys)
+    index[keys & 0xFFFFFFFF] = np.cumsum(is_new) - 1
+    return in_order.compress(is_new), index
 
 
-def _log_sums(columns: np.ndarray, priors: np.ndarray, predicted: np.ndarray) -> np.ndarray:
-    """``log(exp(predicted @ columns) @ priors)``, in batches that fit the processor's cache."""
-    sums, size = np.empty(len(predicted)), max(_LOGITS_PER_BATCH // len(priors), 1)
-    with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
-        for start in range(0, len(predicted), size):
-            logits = predicted[start : start + size] @ columns
-            sums[start : start + size] = np.exp(logits, out=logits) @ priors
-        logs = np.log(sums)
-    for row in np.flatnonzero(~np.isfinite(sums) | (sums < np.finfo(np.float32).tiny)):
-        logs[row] = np.logaddexp.reduce(predicted[row] @ columns + np.log(priors, dtype=float))
-    return logs
+def _sum_rows(vectors: np.ndarray, index: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the vectors for each ``index`` below ``size``."""
+    sums = np.zeros((size, vectors.shape[1]), np.float32)
+    # As complex numbers, two components are added at a time.
+    items = sums.view(np.float32 if vectors.shape[1] % 2 else np.complex64)
+    places = np.arange(items.size).reshape(items.shape).take(index, axis=0)
+    np.add.at(items.ravel(), places.ravel(), vectors.view(items.dtype).ravel())
+    return sums
+
+
+def _in_draws(trigrams: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The given rows shuffled, in equal runs that each share one draw of noise."""
+    draws = -(-len(rows) // _TOKENS_PER_NOISE_DRAW)
+    order = np.resize(random.permutation(rows), (draws, _TOKENS_PER_NOISE_DRAW))
+    return trigrams.take(order, axis=0)
 
 
 class LogBilinear:
@@ -58,8 +67,10 @@ class LogBilinear:
     ) -> None:
         self.unigram, self.dimensions, self.parents = unigram, dimensions, parents
         self.state = state.astype(np.float32)
-        self._weights, self._squares = np.split(self.state, 2)
+        self._weights, squares = np.split(self.state, 2)
+        self._squares = self._parts(squares)
         self._embeddings, self._mixing, self._bias = self._parts(self._weights)
+        self._rivals: dict[bool, tuple[np.ndarray, np.ndarray]] = {}
 
     def __reduce__(self):
         return LogBilinear, (self.unigram, self.dimensions, self.state, self.parents)
@@ -84,109 +95,123 @@ class LogBilinear:
     def _parts(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         symbols = len(self.unigram)
         matrices = flat[:-symbols].reshape(-1, self.dimensions)
-        return matrices[:symbols], matrices[symbols:], flat[-symbols:]
+        return matrices[:symbols], matrices[symbols:], flat[-symbols:].reshape(-1, 1)
 
-    def _contexts(self, trigrams: np.ndarray) -> np.ndarray:
+    def _contexts(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The context vectors, the symbols that add up to them, and the places of the members."""
         symbols = trigrams[:, :2].ravel()
-        vectors, parents = self._embeddings.take(symbols, axis=0), self.parents[symbols]
+        vectors, parents = self._embeddings.take(symbols, axis=0), self.parents.take(symbols)
         members = np.flatnonzero(parents != TOP)
-        vectors[members] += self._embeddings.take(parents[members], axis=0)
-        return vectors.reshape(len(trigrams), -1)
-
-    def _batches(
-        self, trigrams: np.ndarray, rivals: np.ndarray, random: np.random.Generator
-    ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The shuffled trigrams in steps, each with noise that is drawn from the ``rivals``."""
-        if not len(trigrams):
-            return []
-        draws = -(-len(trigrams) // _TOKENS_PER_NOISE_DRAW)
-        order = np.resize(random.permutation(len(trigrams)), draws * _TOKENS_PER_NOISE_DRAW)
-        chances = self.unigram[rivals]
-        noise = random.choice(rivals, (draws, _NOISE_SAMPLES), p=chances / chances.sum())
-        cuts = np.arange(_STEP_TOKENS, len(order), _STEP_TOKENS)
-        batches = np.split(trigrams.take(order, axis=0), cuts)
-        return list(zip(batches, np.split(noise, cuts // _TOKENS_PER_NOISE_DRAW)))
+        parents = parents.take(members)
+        sums = vectors.take(members, axis=0) + self._embeddings.take(parents, axis=0)
+        _put_rows(vectors, members, sums)
+        return vectors.reshape(len(trigrams), -1), np.concatenate([symbols, parents]), members
+
+    def _noise(self, at_top: bool, draws: int, random: np.random.Generator) -> np.ndarray:
+        """Rows of symbols that are drawn by frequency, from the top or from all members."""
+        if not draws:
+            return np.empty((0, _NOISE_SAMPLES), np.int64)
+        if at_top not in self._rivals:
+            rivals = np.flatnonzero((self.parents == TOP) == at_top)
+            self._rivals[at_top] = rivals, np.cumsum(self.unigram[rivals])
+        rivals, borders = self._rivals[at_top]
+        points = np.sort(random.random(draws * _NOISE_SAMPLES)) * borders[-1]
+        return random.permutation(rivals[np.searchsorted(borders, points)]).reshape(draws, -1)
 
     def train(self, trigrams: np.ndarray, random: np.random.Generator) -> None:
         """Learn from each of the trigrams once, in random order."""
-        parents = self.parents[trigrams[:, 2]]
-        at_top = trigrams.copy()
-        at_top[:, 2] = np.where(parents == TOP, trigrams[:, 2], parents)
-        steps = self._batches(at_top, np.flatnonzero(self.parents == TOP), random)
-        members = np.flatnonzero(self.parents != TOP)
-        steps += self._batches(trigrams[parents != TOP], members, random)
-        parts = list(zip(self._parts(self._weights), self._parts(self._squares)))
-        for step in random.permutation(len(steps)):
-            for (weights, squares), (rows, slopes) in zip(parts, self._slopes(*steps[step])):
-                squares[rows] = sums = squares.take(rows, axis=0) + slopes * slopes
-                weights[rows] = weights.take(rows, axis=0) + _LEARNING_RATE * slopes / np.sqrt(sums)
-
-    def gradient(self, trigrams: np.ndarray, noise: np.ndarray) -> np.ndarray:
+        is_member = self.parents.take(trigrams[:, 2]) != TOP
+        size = _STEP_TOKENS // _TOKENS_PER_NOISE_DRAW
+        members, direct = (
+            _in_draws(trigrams, np.flatnonzero(kind), random) for kind in (is_member, ~is_member)
+        )
+        top_noise = self._noise(True, len(members) + len(direct), random)
+        member_noise = self._noise(False, len(members), random)
+        for start in range(0, len(top_noise), size):
+            end = min(start + size, len(top_noise))
+            low, high = (border * len(members) // len(top_noise) for border in (start, end))
+            batch = np.concatenate([members[low:high], direct[start - low : end - high]])
+            self._step(batch.reshape(-1, 3), top_noise[start:end], member_noise[low:high])
+
+    def _step(self, trigrams: np.ndarray, noise: np.ndarray, member_noise: np.ndarray) -> None:
+        parts, changes = self._parts(self._weights), self._slopes(trigrams, noise, member_noise)
+        for part, squares, (rows, slopes) in zip(parts, self._squares, changes):
+            sums = squares.take(rows, axis=0)
+            sums += slopes * slopes
+            _put_rows(squares, rows, sums)
+            slopes *= _LEARNING_RATE
+            slopes /= np.sqrt(sums, out=sums)
+            slopes += part.take(rows, axis=0)
+            _put_rows(part, rows, slopes)
+
+    def gradient(
+        self, trigrams: np.ndarray, noise: np.ndarray, member_noise: np.ndarray | None = None
+    ) -> np.ndarray:
         """The gradient of the log-likelihood of telling the targets from the noise symbols.
 
-        The trigrams are divided evenly among the rows of ``noise``.
+        The trigrams are divided evenly among the rows of ``noise``, where parents stand in for
+        their members. The first of them are also told, as members, from rows of ``member_noise``.
         """
         gradient = np.zeros_like(self._weights)
-        for part, (rows, slopes) in zip(self._parts(gradient), self._slopes(trigrams, noise)):
+        changes = self._slopes(trigrams, noise, noise[:0] if member_noise is None else member_noise)
+        for part, (rows, slopes) in zip(self._parts(gradient), changes):
             part[rows] = slopes
         return gradient
 
-    def _slopes(self, trigrams: np.ndarray, noise: np.ndarray) -> list[tuple]:
-        """For each part of the weights, the rows that :meth:`gradient` touches and their values."""
-        targets, width = trigrams[:, 2], self.dimensions
-        contexts = self._contexts(trigrams)
-        predicted = contexts @ self._mixing
+    def _contrast(
+        self, predicted: np.ndarray, targets: np.ndarray, noise: np.ndarray
+    ) -> tuple[np.ndarray, list[tuple]]:
+        """The slopes at ``predicted``, and symbols with the slopes at their embedding and bias."""
+        width = self.dimensions
         per_draw = predicted.reshape(len(noise), -1, width)
         true_vectors = self._embeddings.take(targets, axis=0)
         noise_vectors = self._embeddings.take(noise, axis=0)
 
         offset = np.float32(np.log(noise.shape[1]))
-        true_logits = np.einsum("ij,ij->i", predicted, true_vectors) + self._bias[targets] - offset
-        noise_logits = per_draw @ noise_vectors.swapaxes(1, 2) + self._bias[noise][:, None] - offset
-        pull, push = _sigmoid(-true_logits)[:, None], -_sigmoid(noise_logits)
-        at_predicted = pull * true_vectors + (push @ noise_vectors).reshape(-1, width)
+        true_logits = np.einsum("ij,ij->i", predicted, true_vectors) + self._bias.take(targets)
+        noise_logits = noise_vectors @ per_draw.swapaxes(1, 2)
+        noise_logits += self._bias.take(noise, axis=0) - offset
+        pull, push = _sigmoid(offset - true_logits), -_sigmoid(noise_logits)
+        pulls = pull.repeat(width).reshape(-1, width)
+        pushed = (push.swapaxes(1, 2) @ noise_vectors).reshape(-1, width)
+        at_noise = (push @ per_draw).reshape(-1, width)
+        return pulls * true_vectors + pushed, [
+            (targets, pulls * predicted, pull),
+            (noise.ravel(), at_noise, np.einsum("ijk->ij", push).ravel()),
+        ]
+
+    def _slopes(self, trigrams: np.ndarray, noise: np.ndarray, member_noise: np.ndarray) -> list:
+        """For each part of the weights, the rows that :meth:`gradient` touches and their values."""
+        targets, width = trigrams[:, 2], self.dimensions
+        contexts, before, members = self._contexts(trigrams)
+        predicted, parents = contexts @ self._mixing, self.parents.take(targets)
+        at_top = np.where(parents == TOP, targets, parents)
+        at_predicted, touched = self._contrast(predicted, at_top, noise)
+        if count := len(member_noise) * len(trigrams) // len(noise):
+            at_members, more = self._contrast(predicted[:count], targets[:count], member_noise)
+            at_predicted[:count] += at_members
+            touched += more
+
+        symbols, vectors, at_logits = zip(*touched)
         at_contexts = (at_predicted @ self._mixing.T).reshape(-1, width)
-        at_noise = (push.swapaxes(1, 2) @ per_draw).reshape(-1, width)
-
-        before = trigrams[:, :2].ravel()
-        members = np.flatnonzero(self.parents[before] != TOP)
-        symbols = np.concatenate([targets, noise.ravel(), before, self.parents[before[members]]])
-        vectors = [pull * predicted, at_noise, at_contexts, at_contexts.take(members, axis=0)]
-        rows, index = np.unique(symbols, return_inverse=True)
-        at_embeddings = np.zeros((len(rows), width), np.float32)
-        places = np.arange(at_embeddings.size).reshape(-1, width).take(index, axis=0)
-        np.add.at(at_embeddings.ravel(), places.ravel(), np.concatenate(vectors).ravel())
-        at_logits = np.concatenate([pull.ravel(), push.sum(axis=1).ravel()])
+        vectors = np.concatenate([*vectors, at_contexts, at_contexts.take(members, axis=0)])
+        rows, index = _distinct(np.concatenate([*symbols, before]))
+        at_logits = np.concatenate(at_logits)
+        at_bias = np.bincount(index[: len(at_logits)], at_logits).astype(np.float32)
         return [
-            (rows, at_embeddings),
+            (rows, _sum_rows(vectors, index, len(rows))),
             (np.arange(2 * width), contexts.T @ at_predicted),
-            (rows, np.bincount(index[: len(at_logits)], at_logits, len(rows))),
+            (rows[: len(at_bias)], at_bias.reshape(-1, 1)),
         ]
 
-    def log_normalizers(self) -> dict[int, Callable[[np.ndarray], np.ndarray]]:
-        """Per parent, a function from predicted vectors to the log of the sum over its members."""
-        priors = (self.unigram * np.exp(self._bias)).astype(np.float32)
-        return {
-            parent: partial(_log_sums, self._embeddings[members].T.copy(), priors[members])
-            for parent, members in _grouped(self.parents)
-        }
+    def log_normalizers(self) -> SoftmaxTree:
+        """The tree of small choices by which the present weights are normalized."""
+        return build_tree(self._embeddings, self._bias, self.unigram, self.parents)
 
-    def log_probabilities(self, trigrams: np.ndarray, log_normalizers: dict) -> np.ndarray:
+    def log_probabilities(self, trigrams: np.ndarray, log_normalizers: SoftmaxTree) -> np.ndarray:
         """The natural log of each target's probability after its two context symbols."""
-        older, newer, targets = trigrams.T
-        pairs, context = np.unique(older * len(self.unigram) + newer, return_inverse=True)
-        predicted = self._contexts(np.column_stack(divmod(pairs, len(self.unigram)))) @ self._mixing
-        priors = np.log(self.unigram) + self._bias
-
-        def logits(vectors: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-            products = np.einsum("ij,ij->i", vectors, self._embeddings.take(symbols, axis=0))
-            return priors[symbols] + products
-
-        parents = self.parents[targets]
-        result = logits(predicted.take(context, axis=0), np.where(parents == TOP, targets, parents))
-        result -= log_normalizers[TOP](predicted)[context]
-        for parent, rows in _grouped(parents):
-            if parent != TOP:
-                vectors = predicted.take(context[rows], axis=0)
-                result[rows] += logits(vectors, targets[rows]) - log_normalizers[parent](vectors)
-        return result
+        predicted = np.ones((len(trigrams), self.dimensions + 1), np.float32)
+        for start in range(0, len(trigrams), _CONTEXTS_PER_BATCH):
+            rows = slice(start, start + _CONTEXTS_PER_BATCH)
+            predicted[rows, :-1] = self._contexts(trigrams[rows])[0] @ self._mixing
+        return log_softmax(log_normalizers, predicted, trigrams[:, 2])

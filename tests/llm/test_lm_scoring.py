@@ -8,9 +8,11 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from jobmetrics.llm import lm_scoring
 from jobmetrics.llm.lm_scoring import score_texts, train_language_model
 from jobmetrics.llm.log_bilinear import LogBilinear
 from jobmetrics.llm.queries import language_model_scores
+from jobmetrics.llm.texts import map_chunks
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import documents, long_text, odd_documents, prose, sample_rows, words_of
 
@@ -122,3 +124,61 @@ def test_the_gradient_is_that_of_the_contrastive_objective():
     weights = network.state[:38].astype(float)
     slopes = [(objective(weights + h) - objective(weights - h)) / 2e-6 for h in np.eye(38) * 1e-6]
     assert network.gradient(trigrams, noise) == pytest.approx(slopes, abs=1e-4)
+
+
+def test_a_large_vocabulary_is_normalized_exactly_with_little_work_per_token(monkeypatch):
+    rng, parents = np.random.default_rng(6), np.repeat([-1, 22_000, -1], [2000, 20_000, 1])
+    unigram = rng.dirichlet([1] * 22_000)
+    network = LogBilinear.untrained(np.append(unigram, unigram[2000:].sum()), 4, 0, parents)
+    state = rng.normal(0, 0.5, len(network.state))
+    state[4 * 10_000 : 4 * 22_000] = 0
+    network = network.with_state(state)
+    trigrams = np.column_stack([np.full((22_000, 2), (7, 3000)), np.arange(22_000)])
+    exp, weighed = np.exp, []
+
+    def counted_exp(values, **options):
+        weighed.append(values.size)
+        return exp(values, **options)
+
+    monkeypatch.setattr(np, "exp", counted_exp)
+    log_probabilities = network.log_probabilities(trigrams, network.log_normalizers())
+    assert exp(log_probabilities).sum() == pytest.approx(1, rel=1e-5)
+    assert sum(weighed) < 400 * len(trigrams)
+
+
+def test_many_partitions_do_not_multiply_the_networks_that_are_averaged(spark, monkeypatch):
+    training_tasks = []
+
+    def note_and_map(rows, process, schema):
+        if "change" in schema:
+            training_tasks.append(rows.rdd.getNumPartitions())
+        return map_chunks(rows, process, schema)
+
+    monkeypatch.setattr(lm_scoring, "map_chunks", note_and_map)
+    corpus = spark.range(0, 240, 1, 12).selectExpr("concat('the tide ', id) AS text")
+    assert train_language_model(corpus, classes=4).train_tokens == 240 * 4
+    assert training_tasks == [spark.sparkContext.defaultParallelism] * 3
+
+
+def test_the_gradient_covers_members_and_their_parents():
+    rng, parents = np.random.default_rng(7), np.array([-1, 4, 4, 4, -1])
+    network = LogBilinear.untrained(rng.dirichlet([1] * 5), 2, 0, parents)
+    network = network.with_state(rng.normal(0, 0.7, len(network.state)))
+    trigrams = np.array([[0, 1, 2], [3, 3, 1], [2, 0, 0], [1, 2, 0]])
+    noise, member_noise = np.array([[0, 4, 4], [4, 0, 0]]), np.array([[1, 3, 3]])
+    contrasts = [(0, 4, noise[0]), (1, 4, noise[0]), (2, 0, noise[1]), (3, 0, noise[1])]
+    contrasts += [(0, 2, member_noise[0]), (1, 1, member_noise[0])]
+
+    def objective(weights: np.ndarray) -> float:
+        embeddings, mixing, bias = np.split(weights, [10, 18])
+        embeddings, total = embeddings.reshape(5, 2), 0.0
+        in_context = embeddings + np.outer(parents == 4, embeddings[4])
+        for row, target, drawn in contrasts:
+            predicted = in_context[trigrams[row, :2]].ravel() @ mixing.reshape(4, 2)
+            odds = np.exp(embeddings @ predicted + bias) / len(drawn)
+            total += np.log(odds[target] / (1 + odds[target])) - np.log1p(odds[drawn]).sum()
+        return total
+
+    weights = network.state[:23].astype(float)
+    slopes = [(objective(weights + h) - objective(weights - h)) / 2e-6 for h in np.eye(23) * 1e-6]
+    assert network.gradient(trigrams, noise, member_noise) == pytest.approx(slopes, abs=1e-4)
