@@ -2,9 +2,11 @@
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ from jobmetrics.sources.workspace import materialize, temporary_tables
 MAX_TERM_SLOTS = 2**22
 _ITERATIONS = 40
 
+# Each step of the solver collects a number per slot. Above this many slots it pays to take out
+# those that need no solver.
+_DIRECT_SLOTS = 2**17
+
 # Shrinks the effect of a term as if it had been seen this often without any effect.
 _PRIOR_POSTINGS = 0.5
 
@@ -77,17 +83,12 @@ def _weighted_sum(*factors: str) -> Column:
     return F.sum(math.prod(map(F.col, factors), start=F.col("weight")))
 
 
-def _fit(examples: DataFrame, max_term_slots: int) -> PipelineModel:
-    """Find the yearly growth within titles, and fit the rest by ridge regression on all terms."""
-    compared = _compared_with_title(examples)
-    time_spread = _weighted_sum("time_gap", "time_gap") + _PRIOR_POSTINGS
-    growth = compared.select(_weighted_sum("pay_gap", "time_gap") / time_spread).first()[0]
-
-    labeled = compared.withColumn("label", F.col("pay") - growth * F.col("time"))
+def _ridge(marked: DataFrame) -> LinearRegressionModel:
+    """Ridge regression of ``label`` on the vector ``present``, with a ``weight`` for each row."""
     moments = _weighted_sum(), _weighted_sum("label"), _weighted_sum("label", "label")
-    size, total, squares = labeled.select(*moments).first()
+    size, total, squares = marked.select(*moments).first()
     spread = math.sqrt(abs(squares / size - (total / size) ** 2))
-    ridge = LinearRegression(
+    return LinearRegression(
         featuresCol="present",
         weightCol="weight",
         solver="l-bfgs",
@@ -95,9 +96,61 @@ def _fit(examples: DataFrame, max_term_slots: int) -> PipelineModel:
         standardization=False,
         # Spark divides the penalty by the spread of the labels, and the loss by their weight.
         regParam=_PRIOR_POSTINGS * spread / size,
+    ).fit(marked)
+
+
+def _ridge_by_shared_slots(marked: DataFrame, slots: int) -> LinearRegressionModel:
+    """The regression of :func:`_ridge`, with the solver on only the slots that postings share.
+
+    An unused slot has no effect. The slots that a posting has to itself take up a known part of
+    its residual, which is the same as giving the posting less weight in the remaining fit.
+    """
+    filled = F.unwrap_udt("present")["indices"]
+    rows = marked.select("label", "weight", filled.cast("array<string>").alias("slots"))
+    rows = materialize(rows)
+    shared = CountVectorizer(minDF=2, vocabSize=slots, inputCol="slots", outputCol="present")
+    shared = shared.fit(rows)
+    own_slots, weight = F.size("slots") - F.size(filled), F.col("weight")
+    lessened = weight / (1 + own_slots * weight / _PRIOR_POSTINGS)
+    reduced = materialize(shared.transform(rows).withColumn("weight", lessened))
+    fitted = _ridge(reduced)
+
+    effect = weight * (F.col("label") - F.col("prediction")) / _PRIOR_POSTINGS
+    own = (
+        fitted.transform(reduced.where(own_slots > 0))
+        .select(F.explode(F.col("slots").cast("array<int>")).alias("slot"), effect.alias("effect"))
+        .groupBy("slot")
+        .agg(F.sum("effect").alias("effect"), F.count("*").alias("postings"))
+        .where(F.col("postings") == 1)
+        .drop("postings")
+        .toArrow()
     )
+    effects = np.zeros(slots)
+    effects[own["slot"].to_numpy()] = own["effect"].to_numpy()
+    effects[np.array(shared.vocabulary, np.int64)] = fitted.coefficients.toArray()
+    whole = LinearRegressionModel._create_from_java_class(
+        "org.apache.spark.ml.regression.LinearRegressionModel",
+        fitted.uid,
+        Vectors.dense(effects),
+        fitted.intercept,
+    )
+    return whole.setFeaturesCol("present")
+
+
+def _fit(examples: DataFrame, max_term_slots: int) -> PipelineModel:
+    """Find the yearly growth within titles, and fit the rest by ridge regression on all terms."""
+    compared = _compared_with_title(examples)
+    time_spread = _weighted_sum("time_gap", "time_gap") + _PRIOR_POSTINGS
+    growth = compared.select(_weighted_sum("pay_gap", "time_gap") / time_spread).first()[0]
+
+    labeled = compared.withColumn("label", F.col("pay") - growth * F.col("time"))
+    marker = term_marker(examples, max_term_slots)
+    if marker.getNumFeatures() <= _DIRECT_SLOTS:
+        ridge = _ridge(marker.transform(labeled))
+    else:
+        ridge = _ridge_by_shared_slots(marker.transform(labeled), marker.getNumFeatures())
     to_salary = SQLTransformer(statement=_TO_SALARY.format(growth=growth))
-    return Pipeline(stages=[term_marker(examples, max_term_slots), ridge, to_salary]).fit(labeled)
+    return PipelineModel([marker, ridge, to_salary])
 
 
 def suggest_salaries(model_path: str, postings: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 from statistics import mean, median
 
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from jobmetrics.operators.cleaning import clean, enrich
@@ -105,6 +106,35 @@ def test_a_rare_title_keeps_its_pay_and_category_among_thousands(spark):
     assert predict_job_category(spark, data).first().predicted_category == "Pilotage"
 
 
+def test_titles_posted_once_are_learned_without_widening_the_solver(spark, monkeypatch):
+    fit, widths = LinearRegression.fit, []
+
+    def fit_and_note(ridge, rows):
+        model = fit(ridge, rows)
+        widths.append(model.numFeatures)
+        return model
+
+    monkeypatch.setattr(LinearRegression, "fit", fit_and_note)
+    titles = F.expr("explode(transform(sequence(1, 80000), n -> concat('Grade', n)))")
+    usual = as_frame(spark, [posting(30_000, posting_date=OLD)])
+    pilots = [posting(200_000, business_title="Sea Pilot", posting_date=d) for d in (OLD, RECENT)]
+    raw = usual.withColumn("business_title", titles).unionByName(as_frame(spark, pilots))
+    assert 100_000 < predict_salary(spark, {"postings": raw}).first().predicted_salary < 200_000
+    assert max(widths) < 20_000
+
+
+def test_solving_for_shared_slots_stores_the_same_regression(spark, output_dir, monkeypatch):
+    titles = ["Cook", "Cook", "Head Cook", "Mate", "Pilot"] * 2 + ["Sea Pilot", "Oiler"]
+    rows = [posting(30_000 + 4000 * n, business_title=title) for n, title in enumerate(titles)]
+    raw = as_frame(spark, [row | {"posting_date": day} for row in rows for day in (OLD, RECENT)])
+    direct = predict_salary(spark, {"postings": raw}).select("avg_salary", "predicted_salary")
+    monkeypatch.setattr("jobmetrics.plans.models.salary._DIRECT_SLOTS", 0)
+    predict_salary(spark, {"postings": raw}, output_dir)
+    recent = enrich(clean(raw)).where(F.col("posting_date") == RECENT)
+    stored = suggest_salaries(f"{output_dir}/salary_model", recent).select(direct.columns)
+    assert dict(rows_of(stored)) == pytest.approx(dict(rows_of(direct)), rel=0.01)
+
+
 def test_typing_errors_in_pay_hardly_move_a_suggestion(spark):
     amounts = [50_000] * 18 + [500_000, 5e11]
     rows = [posting(pay, job_id=job_id, posting_date=OLD) for job_id, pay in enumerate(amounts)]
