@@ -1,15 +1,25 @@
 """Finding the keys and inputs that would give one task too much work."""
 
+import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmetrics.settings import hot_key_rows
+from jobmetrics.settings import hot_key_rows, overridden, shuffle_partitions, task_rows
 
 # Only the largest keys are split. Any other key holds less than 1 in this many of all rows.
 _MAX_HOT_KEYS = 10_000
 
+# Spark sizes tasks by these settings, in compressed bytes, of which a posting is allowed this many.
+_BYTES_PER_ROW = 160
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate on ``keys`` that holds for the oversized groups of ``rows``; None without any.
@@ -42,3 +52,16 @@ def even_out(rows: DataFrame, piece_bytes: int) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if estimated_bytes(rows) < cores * piece_bytes else rows
+
+
+def bounded_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block in which more rows lead to more tasks, and not to larger ones.
+
+    Postings take ten times their stored size and more once they are sorted, split into terms or
+    cached as vectors. Settings of the session that already ask for smaller tasks are kept.
+    """
+    spark, size = rows.sparkSession, task_rows(rows.sparkSession)
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {key: min(in_bytes(spark.conf.get(key)), size * _BYTES_PER_ROW) for key in _TASK_SIZES}
+    tasks = max(math.ceil(rows.count() / size), shuffle_partitions(spark))
+    return overridden(spark, sizes | {"spark.sql.shuffle.partitions": tasks})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jobmetrics.functions.qualifications import EDUCATION_LADDER
 from jobmetrics.functions.salary import periods_per_year
 from jobmetrics.operators.lookup import join_lookup
+from jobmetrics.operators.skew import bounded_tasks
 from jobmetrics.plans.models.features import (
     exact_median,
     pay_scale,
@@ -18,7 +19,7 @@ from jobmetrics.plans.models.features import (
 )
 from jobmetrics.plans.models.storage import save_model
 from jobmetrics.sources.outputs import output_folder, replace_table
-from jobmetrics.sources.postings import read_curated
+from jobmetrics.sources.postings import read_curated, read_valid
 from jobmetrics.sources.tables import Inputs
 from jobmetrics.sources.workspace import materialize, temporary_tables
 
@@ -117,17 +118,16 @@ def posting_segments(
     shown = ["job_id", "posting_type", "business_title", "job_category", "education_level"]
     traits = ["preferred_skills", "edu_rank", "avg_salary", "salary_frequency"]
     described = _with_features(read_curated(spark, data, *shown, *traits))
-    postings = materialize(described.drop(*traits))
-
-    if postings.isEmpty():
-        named = postings.withColumns({"segment": F.lit(0), "segment_name": F.lit("")})
-    else:
-        model = _fit(postings, segments, max_term_slots)
-        save_model(spark, model, f"{folder}/segment_model")
-        assigned = materialize(model.transform(postings).select(*postings.columns, "segment"))
-        named = join_lookup(assigned, _segment_names(assigned), ["segment"], "left")
-    segmented = replace_table(
-        named.select(*shown, "yearly_pay", "segment", "segment_name"), f"{folder}/posting_segments"
-    )
+    with bounded_tasks(read_valid(spark, data)):
+        postings = materialize(described.drop(*traits))
+        if postings.isEmpty():
+            named = postings.withColumns({"segment": F.lit(0), "segment_name": F.lit("")})
+        else:
+            model = _fit(postings, segments, max_term_slots)
+            save_model(spark, model, f"{folder}/segment_model")
+            assigned = materialize(model.transform(postings).select(*postings.columns, "segment"))
+            named = join_lookup(assigned, _segment_names(assigned), ["segment"], "left")
+        named = named.select(*shown, "yearly_pay", "segment", "segment_name")
+        segmented = replace_table(named, f"{folder}/posting_segments")
     replace_table(segment_profiles(segmented), f"{folder}/segment_profiles")
     return segmented

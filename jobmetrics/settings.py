@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.jobmetrics.broadcastBytes"
 HOT_KEY_ROWS = "spark.jobmetrics.hotKeyRows"
+TASK_ROWS = "spark.jobmetrics.taskRows"
 WHOLE_FILE_BYTES = "spark.jobmetrics.wholeFileBytes"
 
 # Spark settings that suit these jobs. The command line applies them unless they are given.
@@ -29,6 +30,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """Number of postings to aim for in a task that holds them in memory."""
+    return int(spark.conf.get(TASK_ROWS, "100000"))
+
+
 def whole_file_bytes(spark: SparkSession) -> int:
     """Size above which a CSV export is shared among several tasks."""
     return int(spark.conf.get(WHOLE_FILE_BYTES, str(32 * 1024 * 1024)))
@@ -56,3 +62,19 @@ def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
     finally:
         for key in applied:
             spark.conf.unset(key)
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the duration of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
