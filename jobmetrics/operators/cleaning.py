@@ -13,6 +13,7 @@ from jobmetrics.functions.keywords import Rung, classify
 from jobmetrics.functions.names import normalize_name
 from jobmetrics.functions.qualifications import EDUCATION_LADDER
 from jobmetrics.functions.salary import has_valid_range, is_finite, range_midpoint, salary_range
+from jobmetrics.operators.sieve import distinct_rows
 
 # The digest of a posting's raw row. Two rows are repeats exactly if it is equal.
 POSTING_KEY = "posting_key"
@@ -48,7 +49,7 @@ def keep_valid(raw: DataFrame) -> DataFrame:
 
 def clean(raw: DataFrame) -> DataFrame:
     """Valid postings without exact repeats. Rows are compared before their dates are parsed."""
-    return keep_valid(raw.distinct())
+    return keep_valid(distinct_rows(raw))
 
 
 def enrich(postings: DataFrame, ladder: Sequence[Rung] = EDUCATION_LADDER) -> DataFrame:

@@ -52,3 +52,7 @@ def expect_spread_input(monkeypatch, job: str, rows: int) -> None:
 def test_segments_are_found_in_tasks_of_bounded_size(spark, many_postings, monkeypatch):
     expect_spread_input(monkeypatch, "posting_segments", POSTINGS)
     assert JOBS["posting_segments"](spark, many_postings).count() == POSTINGS
+
+
+def test_repeats_are_removed_in_tasks_of_bounded_size(spark, many_postings):
+    assert_spread(JOBS["clean_postings"](spark, many_postings), F.spark_partition_id())
