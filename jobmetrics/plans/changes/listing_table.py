@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from jobmetrics.operators.layout import covering_test
 from jobmetrics.operators.listings import CHANGE_ORDER, is_withdrawal, latest_changes
 from jobmetrics.operators.lookup import fits_broadcast, join_null_safe, join_stored
+from jobmetrics.operators.sieve import without_keys
 from jobmetrics.schema import LISTING_KEY, POSTING_SCHEMA
 from jobmetrics.sources.batch_store import MAX_PARTS, Batch, BatchStore
 from jobmetrics.sources.workspace import materialize
@@ -26,8 +27,9 @@ class ListingTable:
     """Starting rows, overlaid by the recent changes.
 
     A batch writes its own changes and reads only the stored pages with job numbers near its own.
-    Once the changes are in too many parts, or their keys too many to broadcast, they are folded
-    into the starting rows. So reading the table never shuffles those.
+    The changes are folded into the starting rows once they are in too many parts, or both too many
+    to broadcast and half as many as those. Reading or folding shuffles at most the starting rows
+    that may have been changed.
 
     A withdrawal stays as a row without content, so that an older change that arrives late cannot
     bring its listing back. ``schema`` gives the columns of a row, which include the listing key.
@@ -50,15 +52,15 @@ class ListingTable:
         applied = batch.append("changes", _by_job(news))
 
         recent = self._changes().unionByName(applied)
-        if parts >= MAX_PARTS or not fits_broadcast(recent.select(*LISTING_KEY)):
-            batch.replace("starting_rows", _by_job(self._overlaid(recent)))
+        if parts >= MAX_PARTS or self._outgrown_by(recent):
+            batch.replace("starting_rows", _by_job(self._overlaid(recent, parts + 1)))
             batch.replace("changes", recent.limit(0))
         return applied
 
     def rows(self) -> DataFrame:
         """The table, with the ``update_id`` behind each row; null for a row never changed."""
-        changes = self._changes()
-        current = self._starting_rows() if changes.isEmpty() else self._overlaid(changes)
+        changes, parts = self._changes(), self._store.part_count("changes")
+        current = self._starting_rows() if changes.isEmpty() else self._overlaid(changes, parts)
         return self._listed(current).select("update_id", *self._columns)
 
     def rows_of(self, listings: DataFrame) -> DataFrame:
@@ -81,10 +83,15 @@ class ListingTable:
         compared = join_null_safe(offered, held, LISTING_KEY, "left")
         return compared.where(F.col("held").isNull() | (version > F.col("held"))).drop("held")
 
-    def _overlaid(self, changes: DataFrame) -> DataFrame:
-        keys = changes.select(*LISTING_KEY)
-        unchanged = join_stored(self._starting_rows(), keys, LISTING_KEY, "left_anti")
-        return latest_changes(changes).unionByName(unchanged)
+    def _outgrown_by(self, changes: DataFrame) -> bool:
+        if fits_broadcast(changes.select(*LISTING_KEY)):
+            return False
+        return 2 * changes.count() >= self._starting_rows().count()
+
+    def _overlaid(self, changes: DataFrame, parts: int) -> DataFrame:
+        unchanged = without_keys(self._starting_rows(), changes.select(*LISTING_KEY))
+        # A single part holds each listing once.
+        return (latest_changes(changes) if parts > 1 else changes).unionByName(unchanged)
 
     @staticmethod
     def _listed(rows: DataFrame) -> DataFrame:

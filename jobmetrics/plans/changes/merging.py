@@ -18,6 +18,8 @@ from jobmetrics.operators.backlog import pending_batches
 from jobmetrics.operators.cleaning import curate, rejection_reason
 from jobmetrics.operators.layout import covering_test
 from jobmetrics.operators.listings import as_changes, is_withdrawal
+from jobmetrics.operators.sieve import distinct_rows
+from jobmetrics.operators.skew import bounded_tasks
 from jobmetrics.plans.changes.listing_table import ListingTable
 from jobmetrics.schema import LISTING_KEY
 from jobmetrics.sources.batch_store import Batch, BatchStore
@@ -64,9 +66,10 @@ def merge_updates(store: BatchStore, raw: DataFrame, updates: DataFrame, batches
     """Apply updates to the stored table and return it. An empty store starts from ``raw``."""
     table = ListingTable(store)
     if store.last_label() is None:
-        with store.batch("start") as batch:
-            table.start(batch, raw.distinct())
-    _work_off(store, updates, batches, table.apply)
+        with bounded_tasks(raw), store.batch("start") as batch:
+            table.start(batch, distinct_rows(raw))
+    with bounded_tasks(updates):
+        _work_off(store, updates, batches, table.apply)
     return table.rows()
 
 

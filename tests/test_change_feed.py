@@ -13,6 +13,7 @@ from jobmetrics.plans.changes.merging import merge_posting_updates, refresh_cate
 from jobmetrics.plans.kpis.movements import kpi_report_changes
 from jobmetrics.plans.kpis.report import read_report
 from jobmetrics.sources.batch_store import BatchStore
+from jobmetrics.sources.workspace import cached
 from tests.builders import START, awkward_tables, posting, update, write_data
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
 from tests.sessions import physical_plan, stopped_at_batch
@@ -114,3 +115,12 @@ def test_the_history_agrees_with_replaying_the_feed_to_an_instant(spark, awkward
     replayed = rows_of(listings_as_of(spark, awkward_data, instant.isoformat()).select("update_id"))
     assert replayed
     assert_same_rows(history.select("update_id"), replayed)
+
+
+def test_a_large_table_is_rewritten_only_for_many_changes(spark, tmp_path, output_dir, as_if_huge):
+    data_dir = write_data(tmp_path, postings=[posting(job_id=n) for n in range(40)])
+    for numbers, batches, writes in ((range(6), 2, 1), (range(6, 30), 1, 2)):
+        write_data(tmp_path, posting_updates=[update(n, made=n, job_id=n) for n in numbers])
+        merged = merge_posting_updates(spark, data_dir, output_dir, batches)
+        assert len(list(tmp_path.glob("output/merged_postings/starting_rows/*"))) == writes
+        assert_matches_definition(merged, "merge_posting_updates", data_dir)
