@@ -9,11 +9,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmetrics.operators.cleaning import with_repeats, without_repeats
+from jobmetrics.operators.cleaning import POSTING_KEY, clean, enrich, with_repeats, without_repeats
 from jobmetrics.plans.kpis import measures
 from jobmetrics.sources.exports import delivered_postings, read_deliveries, read_exports
 from jobmetrics.sources.outputs import new_versions, output_folder, read_outputs
-from jobmetrics.sources.postings import read_valid
+from jobmetrics.sources.postings import read_postings, read_valid
 from jobmetrics.sources.tables import Inputs, write_table
 from jobmetrics.sources.workspace import cached, temporary_tables
 
@@ -109,7 +109,11 @@ def stack_kpis(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def kpi_report(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
     """Store the six KPIs of the postings, each as its own table, and return them stacked."""
-    return stack_kpis(write_report(read_valid(spark, data), output_folder(spark, output_dir)))
+    valid = read_valid(spark, data)
+    if POSTING_KEY in valid.columns:
+        # Removing repeats by their key would shuffle the skills and titles of every posting.
+        valid = enrich(clean(read_postings(spark, data)))
+    return stack_kpis(write_report(valid, output_folder(spark, output_dir)))
 
 
 def csv_to_kpi_report(

@@ -124,3 +124,21 @@ def test_a_large_table_is_rewritten_only_for_many_changes(spark, tmp_path, outpu
         merged = merge_posting_updates(spark, data_dir, output_dir, batches)
         assert len(list(tmp_path.glob("output/merged_postings/starting_rows/*"))) == writes
         assert_matches_definition(merged, "merge_posting_updates", data_dir)
+
+
+def test_postings_that_occur_once_reach_the_report_unshuffled(
+    spark, tmp_path, as_if_huge, monkeypatch
+):
+    plans = []
+
+    def note_plan(postings):
+        plans.append(physical_plan(postings))
+        return cached(postings)
+
+    monkeypatch.setattr("jobmetrics.plans.kpis.report.cached", note_plan)
+    postings = [posting(10, job_id=n) for n in range(9)]
+    data_dir = write_data(tmp_path, postings=postings, posting_updates=[update(1, 1, pay=19)])
+    changes = kpi_report_changes(spark, data_dir).where("kpi = 'top_categories'")
+    assert rows_of(changes.select("old_value", "new_value")) == [(10.0, 11.0)]
+    assert "Exchange" not in plans[0]
+    assert "Aggregate" not in plans[1]
