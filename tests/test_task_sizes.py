@@ -56,3 +56,9 @@ def test_segments_are_found_in_tasks_of_bounded_size(spark, many_postings, monke
 
 def test_repeats_are_removed_in_tasks_of_bounded_size(spark, many_postings):
     assert_spread(JOBS["clean_postings"](spark, many_postings), F.spark_partition_id())
+
+
+def test_categories_are_learned_in_tasks_of_bounded_size(spark, many_postings, monkeypatch):
+    expect_spread_input(monkeypatch, "predict_job_category", POSTINGS // 4)
+    proposed = JOBS["predict_job_category"](spark, many_postings)
+    assert proposed.where("predicted_category = 'Transit'").count() == POSTINGS * 3 // 4
