@@ -4,25 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmetrics.operators.listings import is_withdrawal
+from jobmetrics.operators.sieve import Total, distinct_rows, merge_repeats
 from jobmetrics.schema import POSTING_COLUMNS
 from jobmetrics.sources.outputs import output_folder, replace_table
 from jobmetrics.sources.postings import read_postings
 from jobmetrics.sources.tables import Inputs, read_table
+from jobmetrics.sources.workspace import materialize, temporary_tables
 
 
 def distinct_versions(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """Each distinct raw row of both tables, with its ``export_copies`` and ``update_count``."""
-    announced = updates.where(~is_withdrawal()).select("update_id", *POSTING_COLUMNS).distinct()
-    return (
-        announced.unionByName(raw, allowMissingColumns=True)
-        .groupBy(*POSTING_COLUMNS)
-        .agg(
-            F.count_if(F.col("update_id").isNull()).alias("export_copies"),
-            F.count("update_id").alias("update_count"),
-        )
+    announced = distinct_rows(updates.where(~is_withdrawal()).select("update_id", *POSTING_COLUMNS))
+    is_exported = F.col("update_id").isNull()
+    return merge_repeats(
+        materialize(announced).unionByName(raw, allowMissingColumns=True),
+        POSTING_COLUMNS,
+        export_copies=Total(F.count_if(is_exported), is_exported.cast("long")),
+        update_count=Total(F.count_if(~is_exported), (~is_exported).cast("long")),
     )
 
 
+@temporary_tables()
 def union_posting_versions(
     spark: SparkSession, data: Inputs, output_dir: str | None = None
 ) -> DataFrame:

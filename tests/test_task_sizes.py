@@ -62,3 +62,9 @@ def test_categories_are_learned_in_tasks_of_bounded_size(spark, many_postings, m
     expect_spread_input(monkeypatch, "predict_job_category", POSTINGS // 4)
     proposed = JOBS["predict_job_category"](spark, many_postings)
     assert proposed.where("predicted_category = 'Transit'").count() == POSTINGS * 3 // 4
+
+
+def test_versions_are_archived_in_tasks_of_bounded_size(spark, many_postings):
+    data = many_postings | {"posting_updates": as_frame(spark, [], "posting_updates")}
+    archive = JOBS["union_posting_versions"](spark, data)
+    assert_spread(archive.where("export_copies = 2 AND update_count = 0"), F.input_file_name())
