@@ -68,3 +68,7 @@ def test_versions_are_archived_in_tasks_of_bounded_size(spark, many_postings):
     data = many_postings | {"posting_updates": as_frame(spark, [], "posting_updates")}
     archive = JOBS["union_posting_versions"](spark, data)
     assert_spread(archive.where("export_copies = 2 AND update_count = 0"), F.input_file_name())
+
+
+def test_the_curated_table_is_built_in_tasks_of_bounded_size(spark, many_postings):
+    assert_spread(JOBS["enrich_postings"](spark, many_postings), F.input_file_name())
