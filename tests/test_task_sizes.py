@@ -72,3 +72,8 @@ def test_versions_are_archived_in_tasks_of_bounded_size(spark, many_postings):
 
 def test_the_curated_table_is_built_in_tasks_of_bounded_size(spark, many_postings):
     assert_spread(JOBS["enrich_postings"](spark, many_postings), F.input_file_name())
+
+
+def test_the_table_behind_the_view_is_built_in_tasks_of_bounded_size(spark, many_postings):
+    statement = "SELECT input_file_name() AS file FROM jobs"
+    assert_spread(JOBS["sql_over_postings"](spark, many_postings, statement), F.col("file"))
