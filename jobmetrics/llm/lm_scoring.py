@@ -48,7 +48,8 @@ _END_TOKEN = 0
 _END_SYMBOL = 0
 _ENDING_BYTES = 3
 _DIRECT_WORDS = 1024
-_WEIGHTS_PER_SLICE = 2**12
+_WEIGHTS_PER_SLICE = 2**14
+_TALLIES_PER_MERGE = 2**20
 
 
 class _Tokens(NamedTuple):
@@ -110,11 +111,30 @@ def _trigrams(tokens: _Tokens, lexicon: Lexicon) -> np.ndarray:
     return np.stack([older, newer, targets], axis=1)
 
 
+def _merged(tallies: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[pa.RecordBatch]:
+    ids, endings, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(ids, kind="stable")
+    ids = ids.take(order)
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    sums = {
+        "token": ids.take(starts),
+        "ending": endings.take(order.take(starts)),
+        "count": np.add.reduceat(counts.take(order), starts),
+    }
+    return pa.table(sums).to_batches(_TALLIES_PER_MERGE // 16)
+
+
 def _count_tokens(chunks: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
+    """Count the tokens of several chunks together, which leaves Spark far fewer rows to add up."""
+    tallies = []
     for chunk in chunks:
         tokens = _tokenize(chunk["text"], classes)
-        counts = np.bincount(tokens.index)
-        yield pa.record_batch({"token": tokens.ids, "ending": tokens.endings, "count": counts})
+        tallies.append((tokens.ids, tokens.endings, np.bincount(tokens.index)))
+        if sum(len(ids) for ids, _, _ in tallies) >= _TALLIES_PER_MERGE:
+            yield from _merged(tallies)
+            tallies = []
+    if tallies:
+        yield from _merged(tallies)
 
 
 def _build_lexicon(
@@ -146,9 +166,10 @@ def _build_lexicon(
 
 
 def _train_in_task(
-    chunks: Iterator[pa.RecordBatch], start: LogBilinear, lexicon: Broadcast, seed: int
+    chunks: Iterator[pa.RecordBatch], start: Broadcast, lexicon: Broadcast, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    network = start.with_state(start.state)
+    unigram, dimensions, state, parents = start.value
+    network = LogBilinear(unigram, dimensions, state, parents)
     random = np.random.default_rng([seed, TaskContext.get().partitionId()])
     seen = 0
     for chunk in chunks:
@@ -157,9 +178,9 @@ def _train_in_task(
         seen += len(trigrams)
     if seen:
         # Changes are zero for the words that a task did not meet, and so compress well.
-        for place in range(0, len(start.state), _WEIGHTS_PER_SLICE):
+        for place in range(0, len(state), _WEIGHTS_PER_SLICE):
             part = slice(place, place + _WEIGHTS_PER_SLICE)
-            change = network.state[part] - start.state[part]
+            change = network.state[part] - state[part]
             yield pa.record_batch({"place": [place], "change": [change.tobytes()], "seen": [seen]})
 
 
@@ -176,16 +197,18 @@ def _in_few_tasks(texts: DataFrame, tokens: float) -> DataFrame:
 
 
 @temporary_tables()
-def _train(texts: DataFrame, network: LogBilinear, lexicon: Broadcast, seed: int) -> LogBilinear:
-    """Let every task train the network on its own texts, and average the results by tokens."""
-    train = partial(_train_in_task, start=network, lexicon=lexicon, seed=seed)
+def _train(texts: DataFrame, network: LogBilinear, lexicon: Broadcast, seed: int) -> None:
+    """Let every task train a copy on its own texts, and add their changes, averaged by tokens."""
+    # Bare arrays are broadcast without a pickled copy in memory.
+    parts = network.unigram, network.dimensions, network.state, network.parents
+    start = texts.sparkSession.sparkContext.broadcast(parts)
+    train = partial(_train_in_task, start=start, lexicon=lexicon, seed=seed)
     changes = map_chunks(texts, train, "place long, change binary, seen long").groupBy("place")
     # Storing the means frees the shuffled networks before the next part is trained.
-    means = materialize(changes.applyInArrow(_mean_change, "place long, change binary")).toArrow()
-    if not len(means):
-        return network
-    change, _ = from_blobs(means.sort_by("place")["change"], np.float32)
-    return network.with_state(network.state + change)
+    means = materialize(changes.applyInArrow(_mean_change, "place long, change binary"))
+    start.destroy()
+    for place, change in means.toLocalIterator():
+        network.state[place : place + _WEIGHTS_PER_SLICE] += np.frombuffer(change, np.float32)
 
 
 def train_language_model(
@@ -228,27 +251,27 @@ def train_language_model(
     for step, (low, high) in enumerate(list(pairwise(_PART_BORDERS)) * epochs):
         part = texts.where((draw("text") >= low) & (draw("text") < high))
         part = _in_few_tasks(part, train_tokens * (high - low))
-        network = _train(part, network, shared_lexicon, seed + step)
+        _train(part, network, shared_lexicon, seed + step)
     rare_counts = counts.where(~is_common).select("token", "count")
     return LanguageModel(network, lexicon, rare_counts, train_tokens, distinct_tokens)
 
 
 def _score_common(chunks: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     """Sums per text that count all tokens outside the lexicon as unseen, and a list of these."""
-    network, log_normalizers, lexicon = model.value
+    normalized, lexicon = model.value
     log_masses = np.log(lexicon.masses)
     for chunk in chunks:
         tokens = _tokenize(chunk["text"], lexicon.classes)
         trigrams = _trigrams(tokens, lexicon)
-        log_symbols = network.log_probabilities(trigrams, log_normalizers)
+        log_symbols = LogBilinear.log_probabilities(trigrams, normalized)
         counts = look_up(lexicon.ids, lexicon.counts, tokens.ids, 0)
-        is_rare = (counts == 0)[tokens.index]
+        is_rare = (counts == 0).take(tokens.index)
         per_text = partial(np.add.reduceat, indices=borders_of(tokens.per_text)[:-1])
         sums = {
             "doc_id": chunk["doc_id"],
             "n_tokens": tokens.per_text,
-            "log_counts": per_text(np.log10(counts + SMOOTHING)[tokens.index]),
-            "log_rates": per_text(log_symbols - log_masses[trigrams[:, 2]]) / np.log(10),
+            "log_counts": per_text(np.log10(counts + SMOOTHING).take(tokens.index)),
+            "log_rates": per_text(log_symbols - log_masses.take(trigrams[:, 2])) / np.log(10),
             "rare": to_lists(tokens.ids[tokens.index[is_rare]], per_text(is_rare, dtype=np.int64)),
         }
         yield pa.record_batch(sums)
@@ -265,7 +288,7 @@ def score_texts(
     empty text is just an end mark. Null ids and repeated rows are passed through, further columns
     are ignored, and an empty table gives an empty result.
     """
-    parts = model.network, model.network.log_normalizers(), model.lexicon
+    parts = model.network.log_normalizers(), model.lexicon
     texts = docs.select(column(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
     sums = map_chunks(
         texts,

@@ -11,19 +11,26 @@ choices are normalized in small steps, by :mod:`jobmetrics.llm.softmax_tree`.
 A trigram is a row of three symbol numbers: the one before the last, the last, and the target.
 """
 
+import math
+from itertools import accumulate, pairwise
+
 import numpy as np
 
-from jobmetrics.llm.softmax_tree import TOP, SoftmaxTree, build_tree, log_softmax
+from jobmetrics.llm.softmax_tree import TOP, build_tree, in_rank_order, lay_out, log_softmax
 
 _STEP_TOKENS = 1024
-_CONTEXTS_PER_BATCH = 2048
+_CONTEXTS_PER_BATCH = 1024
 _TOKENS_PER_NOISE_DRAW = 32
 _NOISE_SAMPLES = 8
 _LEARNING_RATE = np.float32(0.1)
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(np.minimum(-values, 80)))
+def _shares(total: float, log_odds_against: np.ndarray) -> np.ndarray:
+    """``total / (1 + exp(log_odds_against))``, in place."""
+    odds = np.minimum(log_odds_against, 80, out=log_odds_against)
+    np.exp(odds, out=odds)
+    odds += 1
+    return np.divide(total, odds, out=odds)
 
 
 def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
@@ -32,26 +39,6 @@ def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     matrix.view(item).put(rows, values.view(item))
 
 
-def _distinct(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``np.unique(symbols, return_inverse=True)``, by a plain sort in place of an indirect one."""
-    keys = np.sort(symbols << 32 | np.arange(len(symbols)))
-    in_order, is_new = keys >> 32, np.ones(len(keys), bool)
-    np.not_equal(in_order[1:], in_order[:-1], out=is_new[1:])
-    index = np.empty_like(keys)
-    index[keys & 0xFFFFFFFF] = np.cumsum(is_new) - 1
-    return in_order.compress(is_new), index
-
-
-def _sum_rows(vectors: np.ndarray, index: np.ndarray, size: int) -> np.ndarray:
-    """The sum of the vectors for each ``index`` below ``size``."""
-    sums = np.zeros((size, vectors.shape[1]), np.float32)
-    # As complex numbers, two components are added at a time.
-    items = sums.view(np.float32 if vectors.shape[1] % 2 else np.complex64)
-    places = np.arange(items.size).reshape(items.shape).take(index, axis=0)
-    np.add.at(items.ravel(), places.ravel(), vectors.view(items.dtype).ravel())
-    return sums
-
-
 def _in_draws(trigrams: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """The given rows shuffled, in equal runs that each share one draw of noise."""
     draws = -(-len(rows) // _TOKENS_PER_NOISE_DRAW)
@@ -59,6 +46,51 @@ def _in_draws(trigrams: np.ndarray, rows: np.ndarray, random: np.random.Generato
     return trigrams.take(order, axis=0)
 
 
+def _contrast(
+    predicted: np.ndarray,
+    vectors: np.ndarray,
+    biases: np.ndarray,
+    targets: slice,
+    noise: slice,
+    draws: int,
+) -> np.ndarray:
+    """The slopes at ``predicted``. Those at the vectors and biases take the place of these."""
+    width = predicted.shape[1]
+    per_draw = predicted.reshape(draws, -1, width)
+    true_vectors, noise_vectors = vectors[targets], vectors[noise].reshape(draws, -1, width)
+
+    offset = np.float32(math.log(noise_vectors.shape[1]))
+    true_logits = np.einsum("ij,ij->i", predicted, true_vectors) + biases[targets]
+    noise_logits = noise_vectors @ per_draw.swapaxes(1, 2)
+    noise_logits += (biases[noise] - offset).reshape(draws, -1, 1)
+    pull = _shares(1, true_logits - offset)
+    push = _shares(-1, np.negative(noise_logits, out=noise_logits))
+    pulls = pull.repeat(width).reshape(-1, width)
+    at_predicted = (push.swapaxes(1, 2) @ noise_vectors).reshape(-1, width)
+    at_predicted += np.multiply(pulls, true_vectors, out=true_vectors)
+    np.multiply(pulls, predicted, out=true_vectors)
+    np.matmul(push, per_draw, out=noise_vectors)
+    biases[targets], biases[noise] = pull, np.einsum("ijk->ij", push).ravel()
+    return at_predicted
+
+
+class Normalized:
+    """All that scoring needs of a model. It is small to send, and laid out where it is used."""
+
+    def __init__(self, nodes: tuple, parents: np.ndarray, mixing: np.ndarray) -> None:
+        self._nodes, self._parents, self._mixing, self._layout = nodes, parents, mixing, None
+
+    def layout(self) -> tuple:
+        """The embeddings with their parents' added, the mixing matrix, and the tree."""
+        if self._layout is None:
+            embeddings = self._nodes[0][: len(self._parents), :-1]
+            contexts = embeddings[self._parents]
+            contexts[self._parents == TOP] = 0
+            contexts += embeddings
+            self._layout = contexts, self._mixing, lay_out(*self._nodes)
+        return self._layout
+
+
 class LogBilinear:
     """The model. Its weights and their AdaGrad sums are views of one flat array, ``state``."""
 
@@ -70,6 +102,7 @@ class LogBilinear:
         self._weights, squares = np.split(self.state, 2)
         self._squares = self._parts(squares)
         self._embeddings, self._mixing, self._bias = self._parts(self._weights)
+        self._first_use, self._item_numbers = np.empty(len(unigram), np.int32), np.arange(0)
         self._rivals: dict[bool, tuple[np.ndarray, np.ndarray]] = {}
 
     def __reduce__(self):
@@ -97,16 +130,6 @@ class LogBilinear:
         matrices = flat[:-symbols].reshape(-1, self.dimensions)
         return matrices[:symbols], matrices[symbols:], flat[-symbols:].reshape(-1, 1)
 
-    def _contexts(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The context vectors, the symbols that add up to them, and the places of the members."""
-        symbols = trigrams[:, :2].ravel()
-        vectors, parents = self._embeddings.take(symbols, axis=0), self.parents.take(symbols)
-        members = np.flatnonzero(parents != TOP)
-        parents = parents.take(members)
-        sums = vectors.take(members, axis=0) + self._embeddings.take(parents, axis=0)
-        _put_rows(vectors, members, sums)
-        return vectors.reshape(len(trigrams), -1), np.concatenate([symbols, parents]), members
-
     def _noise(self, at_top: bool, draws: int, random: np.random.Generator) -> np.ndarray:
         """Rows of symbols that are drawn by frequency, from the top or from all members."""
         if not draws:
@@ -141,7 +164,7 @@ class LogBilinear:
             _put_rows(squares, rows, sums)
             slopes *= _LEARNING_RATE
             slopes /= np.sqrt(sums, out=sums)
-            slopes += part.take(rows, axis=0)
+            slopes += part.take(rows, axis=0, out=sums, mode="clip")
             _put_rows(part, rows, slopes)
 
     def gradient(
@@ -158,60 +181,69 @@ class LogBilinear:
             part[rows] = slopes
         return gradient
 
-    def _contrast(
-        self, predicted: np.ndarray, targets: np.ndarray, noise: np.ndarray
-    ) -> tuple[np.ndarray, list[tuple]]:
-        """The slopes at ``predicted``, and symbols with the slopes at their embedding and bias."""
-        width = self.dimensions
-        per_draw = predicted.reshape(len(noise), -1, width)
-        true_vectors = self._embeddings.take(targets, axis=0)
-        noise_vectors = self._embeddings.take(noise, axis=0)
-
-        offset = np.float32(np.log(noise.shape[1]))
-        true_logits = np.einsum("ij,ij->i", predicted, true_vectors) + self._bias.take(targets)
-        noise_logits = noise_vectors @ per_draw.swapaxes(1, 2)
-        noise_logits += self._bias.take(noise, axis=0) - offset
-        pull, push = _sigmoid(offset - true_logits), -_sigmoid(noise_logits)
-        pulls = pull.repeat(width).reshape(-1, width)
-        pushed = (push.swapaxes(1, 2) @ noise_vectors).reshape(-1, width)
-        at_noise = (push @ per_draw).reshape(-1, width)
-        return pulls * true_vectors + pushed, [
-            (targets, pulls * predicted, pull),
-            (noise.ravel(), at_noise, np.einsum("ijk->ij", push).ravel()),
-        ]
+    def _by_symbol(self, symbols: np.ndarray, vectors: np.ndarray, biases: np.ndarray) -> tuple:
+        """The distinct symbols with the sums of their vectors, and of the leading ones' biases."""
+        places = np.arange(len(symbols))
+        self._first_use.put(symbols[::-1], places[::-1])
+        firsts = self._first_use.take(symbols).astype(np.int64)
+        kept, repeats = np.flatnonzero(firsts == places), np.flatnonzero(firsts != places)
+        # As complex numbers, two components are added at a time.
+        items = vectors.view(np.float32 if self.dimensions % 2 else np.complex64)
+        if len(self._item_numbers) < len(items):
+            self._item_numbers = np.arange(items.size).reshape(items.shape)
+        targets = self._item_numbers.take(firsts.take(repeats), axis=0)
+        np.add.at(items.ravel(), targets.ravel(), items.take(repeats, axis=0).ravel())
+        sums = np.bincount(firsts[: len(biases)], biases).take(kept[kept < len(biases)])
+        return symbols.take(kept), vectors.take(kept, axis=0), sums.astype(np.float32)[:, None]
 
     def _slopes(self, trigrams: np.ndarray, noise: np.ndarray, member_noise: np.ndarray) -> list:
         """For each part of the weights, the rows that :meth:`gradient` touches and their values."""
-        targets, width = trigrams[:, 2], self.dimensions
-        contexts, before, members = self._contexts(trigrams)
-        predicted, parents = contexts @ self._mixing, self.parents.take(targets)
+        targets, before, width = trigrams[:, 2], trigrams.take([0, 1], axis=1), self.dimensions
+        count = len(member_noise) * len(trigrams) // len(noise)
+        parents, above = self.parents.take(targets), self.parents.take(before)
+        members = np.flatnonzero(above != TOP)
         at_top = np.where(parents == TOP, targets, parents)
-        at_predicted, touched = self._contrast(predicted, at_top, noise)
-        if count := len(member_noise) * len(trigrams) // len(noise):
-            at_members, more = self._contrast(predicted[:count], targets[:count], member_noise)
-            at_predicted[:count] += at_members
-            touched += more
-
-        symbols, vectors, at_logits = zip(*touched)
-        at_contexts = (at_predicted @ self._mixing.T).reshape(-1, width)
-        vectors = np.concatenate([*vectors, at_contexts, at_contexts.take(members, axis=0)])
-        rows, index = _distinct(np.concatenate([*symbols, before]))
-        at_logits = np.concatenate(at_logits)
-        at_bias = np.bincount(index[: len(at_logits)], at_logits).astype(np.float32)
-        return [
-            (rows, _sum_rows(vectors, index, len(rows))),
-            (np.arange(2 * width), contexts.T @ at_predicted),
-            (rows[: len(at_bias)], at_bias.reshape(-1, 1)),
-        ]
-
-    def log_normalizers(self) -> SoftmaxTree:
-        """The tree of small choices by which the present weights are normalized."""
-        return build_tree(self._embeddings, self._bias, self.unigram, self.parents)
-
-    def log_probabilities(self, trigrams: np.ndarray, log_normalizers: SoftmaxTree) -> np.ndarray:
+        uses = [at_top, noise, targets[:count], member_noise, before, above.take(members)]
+        spans = [slice(*ends) for ends in pairwise(accumulate([0, *(use.size for use in uses)]))]
+        symbols, on_top, as_members = np.concatenate(uses, axis=None), spans[:2], spans[2:4]
+
+        # Each use of a symbol gets a copy of its weights, which is then replaced by their slopes.
+        vectors = self._embeddings.take(symbols, axis=0)
+        biases = self._bias.take(symbols[: as_members[-1].stop])
+        own, inherited = (vectors[span] for span in spans[4:])
+        inherited += own.take(members, axis=0)
+        _put_rows(own, members, inherited)
+        contexts = own.reshape(len(trigrams), -1)
+        predicted = contexts @ self._mixing
+        at_predicted = _contrast(predicted, vectors, biases, *on_top, len(noise))
+        if count:
+            at_predicted[:count] += _contrast(
+                predicted[:count], vectors, biases, *as_members, len(member_noise)
+            )
+        at_mixing = contexts.T @ at_predicted
+        np.matmul(at_predicted, self._mixing.T.copy(), out=contexts)
+        own.take(members, axis=0, out=inherited, mode="clip")
+
+        rows, at_rows, at_bias = self._by_symbol(symbols, vectors, biases)
+        return [(rows, at_rows), (np.arange(2 * width), at_mixing), (rows[: len(at_bias)], at_bias)]
+
+    def log_normalizers(self) -> Normalized:
+        """The present weights, with the tree of small choices by which they are normalized."""
+        nodes = build_tree(self._embeddings, self._bias, self.unigram, self.parents)
+        return Normalized(nodes, self.parents, self._mixing.copy())
+
+    @staticmethod
+    def log_probabilities(trigrams: np.ndarray, log_normalizers: Normalized) -> np.ndarray:
         """The natural log of each target's probability after its two context symbols."""
-        predicted = np.ones((len(trigrams), self.dimensions + 1), np.float32)
+        contexts, mixing, tree = log_normalizers.layout()
+        ranks, order = in_rank_order(tree, trigrams[:, 2])
+        pairs = np.stack([trigrams[:, 0], trigrams[:, 1]], axis=1, dtype=np.int32).take(order, 0)
+        predicted = np.empty((len(trigrams), mixing.shape[1] + 1), np.float32)
         for start in range(0, len(trigrams), _CONTEXTS_PER_BATCH):
             rows = slice(start, start + _CONTEXTS_PER_BATCH)
-            predicted[rows, :-1] = self._contexts(trigrams[rows])[0] @ self._mixing
-        return log_softmax(log_normalizers, predicted, trigrams[:, 2])
+            before = contexts.take(pairs[rows], axis=0)
+            np.matmul(before.reshape(len(before), -1), mixing, out=predicted[rows, :-1])
+            predicted[rows, -1] = 1
+        logs = np.empty(len(trigrams))
+        logs[order] = log_softmax(tree, predicted, ranks)
+        return logs

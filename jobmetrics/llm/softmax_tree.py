@@ -6,38 +6,41 @@ chosen first, by the mean embedding and bias of what it holds. Each choice sums
 tree does, and the work for a token grows only with the logarithm of the vocabulary.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from jobmetrics.llm.arrays import borders_of, ranges
-
 # The parent of the symbols that are members of no other.
 TOP = -1
 
 FAN_OUT = 48
 
 _CLUSTERING_PASSES = 6
+_TOKENS_PER_BATCH = 1024
 _LOGITS_PER_BATCH = 2**17
 _SMALLEST = np.finfo(np.float32).tiny
 
-# Tokens that face the same choice are multiplied together, in tiles of the first size they fill.
-_TILE_TOKENS = (128, 16, 4, 1)
+# Choices that fewer tokens face are padded to equal shapes, and multiplied many at a time.
+_FEW_TOKENS = 256
+_WIDTH_STEP = 8
 
 
 class SoftmaxTree(NamedTuple):
-    """The nodes are the symbols, then the groups, and last one of no weight that fills up rows.
+    """The symbols have ``ranks`` such that those below a choice fill its range in ``spans``.
 
-    ``vectors`` holds each node's embedding followed by its log prior. A choice is a row of
-    ``alternatives`` with ``widths`` nodes, and ``seats`` gives each node's place in that table.
+    An alternative is an embedding followed by a log prior. Those of a choice are the columns at its
+    place in the table for its width, filled up with some of no weight. ``paths`` holds, by rank,
+    the sum of the alternatives that lead to a symbol.
     """
 
-    vectors: np.ndarray
-    parents: np.ndarray
-    seats: np.ndarray
-    alternatives: np.ndarray
+    ranks: np.ndarray
+    paths: np.ndarray
+    spans: np.ndarray
     widths: np.ndarray
+    places: np.ndarray
+    tables: dict[int, np.ndarray]
 
 
 def _grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -64,10 +67,38 @@ def _similar_groups(members: np.ndarray, vectors: np.ndarray, unigram: np.ndarra
     ]
 
 
+def lay_out(vectors: np.ndarray, parents: np.ndarray) -> SoftmaxTree:
+    """Rank the nodes from :func:`build_tree` depth first, and arrange them for scoring."""
+    choices = dict(_grouped(parents))
+    padded = {parent: len(nodes) + -len(nodes) % _WIDTH_STEP for parent, nodes in choices.items()}
+    free, filler = Counter(padded.values()), np.float32([[0]] * (vectors.shape[1] - 1) + [[-1e30]])
+    tables = {width: np.tile(filler, (count, 1, width)) for width, count in free.items()}
+    ranks, paths, visits = np.empty(len(vectors), np.int64), np.empty_like(vectors), []
+    end, waiting = 0, [(TOP, [])]
+    while waiting:
+        parent, above = waiting.pop()
+        nodes, width = choices[parent], padded[parent]
+        start, end, alternatives = end, end + len(nodes), vectors[nodes]
+        alternatives[:, -1] -= alternatives[:, -1].max()
+        ranks[nodes] = np.arange(start, end)
+        paths[start:end] = alternatives if parent == TOP else alternatives + paths[ranks[parent]]
+        free[width] -= 1
+        tables[width][free[width], :, : len(nodes)] = alternatives.T
+        visits.append([start, end, width, free[width]])
+        for visit in above:
+            visit[1] = end
+        waiting += [(node, [*above, visits[-1]]) for node in nodes.tolist() if node in choices]
+    starts, ends, widths, places = np.transpose(visits)
+    return SoftmaxTree(ranks, paths, np.stack([starts, ends]), widths, places, tables)
+
+
 def build_tree(
     embeddings: np.ndarray, bias: np.ndarray, unigram: np.ndarray, parents: np.ndarray
-) -> SoftmaxTree:
-    """Put groups between the symbols and their ``parents``, until every choice is small."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Put groups between the symbols and their ``parents``, until every choice is small.
+
+    Returns the vector and the parent of every node: first of the symbols, then of the groups.
+    """
     vectors = np.column_stack([embeddings, bias])
     groups, choices, waiting = [], {}, list(_grouped(parents))
     while waiting:
@@ -86,62 +117,58 @@ def build_tree(
             choices[parent].append(node)
 
     vectors[:, -1] += np.log(unigram)
-    filler = np.append(np.zeros(embeddings.shape[1]), -1e30)
-    vectors = np.vstack([vectors, np.float32([*groups, filler])])
-    alternatives = np.full((len(choices), FAN_OUT), len(vectors) - 1, np.int32)
-    seats = np.zeros(len(vectors), np.int64)
-    for choice, nodes in enumerate(choices.values()):
-        alternatives[choice, : len(nodes)] = nodes
-    seats[alternatives.ravel()] = np.arange(alternatives.size)
-    widths = np.int32([len(nodes) for nodes in choices.values()])
-    above = np.int32(list(choices))[seats // FAN_OUT]
-    return SoftmaxTree(vectors, above, seats, alternatives, widths)
-
-
-def _tiles(tree: SoftmaxTree, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of tiles, as the places of tokens sorted by choice, and their alternatives."""
-    borders = borders_of(counts)
-    for size, larger in zip(_TILE_TOKENS, (np.inf, *_TILE_TOKENS)):
-        picked = np.flatnonzero((counts >= size) & (counts < larger))
-        picked = picked[np.argsort(-tree.widths[picked], kind="stable")]
-        tiles = -(-counts[picked] // size)
-        choices = np.repeat(picked, tiles)
-        starts = borders[choices] + size * ranges(np.zeros_like(tiles), tiles)
-        lasts, step = borders[choices + 1] - 1, _LOGITS_PER_BATCH // (max(size, 8) * FAN_OUT)
-        for first in range(0, len(choices), step):
-            batch = slice(first, first + step)
-            places = np.minimum(starts[batch, None] + np.arange(size), lasts[batch, None])
-            yield places, tree.alternatives[choices[batch], : tree.widths[choices[first]]]
-
-
-def _paths(tree: SoftmaxTree, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes from each symbol up to the top, and for each of them the symbol's place."""
-    nodes, rows = [symbols], [np.arange(len(symbols))]
-    while len(nodes[-1]):
-        parents = tree.parents.take(nodes[-1])
-        inner = np.flatnonzero(parents != TOP)
-        nodes.append(parents.take(inner))
-        rows.append(rows[-1].take(inner))
-    return np.concatenate(nodes), np.concatenate(rows)
-
-
-def log_softmax(tree: SoftmaxTree, predicted: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The natural log of each symbol's probability; the rows of ``predicted`` end in a 1."""
-    nodes, rows = _paths(tree, symbols)
-    keys = np.sort(tree.seats.take(nodes) << 32 | rows)
-    seats, rows = (keys >> 32).astype(np.int32), keys & 0xFFFFFFFF
-    choices = seats // FAN_OUT
-    chosen = seats - choices * FAN_OUT
-    shares, ones = np.empty(len(rows), np.float32), np.ones(FAN_OUT, np.float32)
-    with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
-        for places, alternatives in _tiles(tree, np.bincount(choices)):
-            columns, width = tree.vectors.take(alternatives, axis=0), alternatives.shape[1]
-            weights = predicted.take(rows.take(places), axis=0) @ columns.swapaxes(1, 2)
-            weights, places = np.exp(weights, out=weights).reshape(-1, width), places.ravel()
-            own = weights.take(np.arange(0, weights.size, width) + chosen.take(places))
-            shares[places] = np.where(own < _SMALLEST, 0, own) / (weights @ ones[:width])
-        logs = np.log(shares)
-    for place in np.flatnonzero(~(shares >= _SMALLEST)):
-        logits = tree.vectors[tree.alternatives[choices[place]]] @ predicted[rows[place]]
-        logs[place] = logits[chosen[place]] - np.logaddexp.reduce(logits, dtype=float)
-    return np.bincount(rows, logs, len(symbols))
+    above = np.empty(len(vectors) + len(groups), np.int32)
+    for parent, nodes in choices.items():
+        above[nodes] = parent
+    return np.vstack([vectors, *groups], dtype=np.float32), above
+
+
+def _log_sums(alternatives: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    """The log of the alternatives' total weight for each predicted vector; both may be stacks."""
+    weights = predicted @ alternatives
+    sums = np.exp(weights, out=weights) @ np.ones(weights.shape[-1], np.float32)
+    if sums.min() >= _SMALLEST and sums.max() < np.inf:
+        return np.log(sums)
+    return np.logaddexp.reduce(predicted @ alternatives, axis=-1, dtype=float)
+
+
+def _tiles(tree: SoftmaxTree, counts: np.ndarray) -> Iterator[tuple[np.ndarray, int, int]]:
+    """Batches of the choices that few tokens face, with their width and a bound on their tokens."""
+    few = np.flatnonzero((counts > 0) & (counts < _FEW_TOKENS))
+    for size, places in _grouped(1 << np.frexp(counts[few] - 1)[1]):
+        for width, alike in _grouped(tree.widths[few[places]]):
+            choices, step = few[places[alike]], _LOGITS_PER_BATCH // (max(size, 16) * width)
+            for first in range(0, len(choices), step):
+                yield choices[first : first + step], width, size
+
+
+def in_rank_order(tree: SoftmaxTree, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted ranks of the symbols, and the place that each of them came from."""
+    keys = np.sort(tree.ranks.take(symbols) << 32 | np.arange(len(symbols)))
+    return keys >> 32, keys & 0xFFFFFFFF
+
+
+def log_softmax(tree: SoftmaxTree, predicted: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The natural log of the probability of each of the sorted ``ranks``.
+
+    The rows of ``predicted`` end in a 1. Those that face a choice lie together, at every depth.
+    """
+    logs, step = np.empty(len(ranks)), _TOKENS_PER_BATCH
+    for first in range(0, len(ranks), step):
+        rows = slice(first, first + step)
+        logs[rows] = np.einsum("ij,ij->i", predicted[rows], tree.paths.take(ranks[rows], axis=0))
+
+    starts, ends = np.searchsorted(ranks, tree.spans)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for choice in np.flatnonzero(ends - starts >= _FEW_TOKENS):
+            alternatives = tree.tables[tree.widths[choice]][tree.places[choice]]
+            for first in range(starts[choice], ends[choice], step):
+                rows = slice(first, min(first + step, ends[choice]))
+                logs[rows] -= _log_sums(alternatives, predicted[rows])
+        for choices, width, size in _tiles(tree, ends - starts):
+            alternatives = tree.tables[width].take(tree.places[choices], axis=0)
+            rows = starts[choices, None] + np.arange(size)
+            sums = _log_sums(alternatives, predicted.take(rows, axis=0, mode="clip"))
+            is_own = rows < ends[choices, None]
+            np.subtract.at(logs, rows[is_own], sums[is_own].astype(float))
+    return logs

@@ -2,10 +2,12 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from jobmetrics.llm import lm_scoring
@@ -182,3 +184,63 @@ def test_the_gradient_covers_members_and_their_parents():
     weights = network.state[:23].astype(float)
     slopes = [(objective(weights + h) - objective(weights - h)) / 2e-6 for h in np.eye(23) * 1e-6]
     assert network.gradient(trigrams, noise, member_noise) == pytest.approx(slopes, abs=1e-4)
+
+
+def test_tokens_are_sorted_once_for_scoring_and_not_for_training(monkeypatch):
+    network, rng = random_network(5000), np.random.default_rng(8)
+    trigrams, sort, sizes = rng.integers(0, 5000, (20_000, 3)), np.sort, []
+
+    def counted_sort(values):
+        sizes.append(len(values))
+        return sort(values)
+
+    monkeypatch.setattr(np, "sort", counted_sort)
+    network.log_probabilities(trigrams, network.log_normalizers())
+    assert sum(sizes) == len(trigrams)
+    sizes.clear()
+    network.with_state(np.abs(network.state)).train(trigrams, rng)
+    assert sum(sizes) < len(trigrams) / 2
+
+
+@pytest.mark.parametrize("spread", [0.7, 4.0])
+def test_common_and_rare_choices_are_scored_as_by_a_plain_softmax(spread):
+    rng, sizes = np.random.default_rng(9), [30, 1, 2, 7, 8, 9, 25, 48]
+    parents = np.repeat(np.arange(-1, 7), sizes)
+    network = LogBilinear.untrained(rng.dirichlet([1] * 130), 2, 0, parents)
+    network = network.with_state(rng.normal(0, spread, len(network.state)))
+    members = [np.flatnonzero(parents == parent) for parent in range(-1, 7)]
+    targets = np.concatenate(list(map(rng.choice, members, [900, 1, 3, 4, 37, 255, 256, 1500])))
+    trigrams = np.column_stack([rng.integers(0, 130, (len(targets), 2)), rng.permutation(targets)])
+
+    embeddings, mixing, bias, _ = np.split(network.state.astype(float), [260, 268, 398])
+    embeddings = embeddings.reshape(130, 2)
+    in_context = embeddings + (parents >= 0)[:, None] * embeddings[parents]
+    predicted = in_context[trigrams[:, :2]].reshape(-1, 4) @ mixing.reshape(4, 2)
+    logs = predicted @ embeddings.T + bias + np.log(network.unigram)
+    for rivals in members:
+        logs[:, rivals] -= np.logaddexp.reduce(logs[:, rivals], axis=1, keepdims=True)
+    logs += (parents >= 0) * logs[:, parents]
+    expected = logs[np.arange(len(logs)), trigrams[:, 2]]
+    found = network.log_probabilities(trigrams, network.log_normalizers())
+    assert found == pytest.approx(expected, abs=2e-5 * spread**3)
+
+
+@pytest.mark.parametrize(("held", "merges"), [(2**20, 1), (16, 3)])
+def test_counts_of_several_chunks_are_added_up_in_their_task(monkeypatch, held, merges):
+    monkeypatch.setattr(lm_scoring, "_TALLIES_PER_MERGE", held)
+    chunks = [pa.record_batch({"text": ["the tide", "The sea"]})] * 10
+    tallies = pa.Table.from_batches(lm_scoring._count_tokens(iter(chunks), classes=4))
+    totals = tallies.group_by(["token", "ending"]).aggregate([("count", "sum")])
+    assert sorted(totals["count_sum"].to_pylist()) == [10, 10, 20, 20]
+    assert len(tallies) == 4 * merges
+
+
+def test_training_makes_few_copies_of_the_network_outside_the_tasks(spark):
+    corpus = spark.range(0, 240, 1, 1).selectExpr("concat('the tide ', id) AS text")
+    tracemalloc.start()
+    try:
+        model = train_language_model(corpus, classes=2**18)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * model.network.state.nbytes
